@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.checks.base import CHECK_KINDS, Check
+from martwright.checks.shape import SchemaCheck
 from martwright.operators.frames import literal_rows, single_row, union_all
 from martwright.session import run_concurrently
 from martwright.sources.scratch import checkpointed
@@ -170,7 +171,8 @@ def _failure_counts(checks: Sequence[_BoundCheck]) -> DataFrame:
     if first.fail_calc:
         units, counts = first.check.violations(first.table), [F.ceil(F.abs(F.zeroifnull(F.expr(first.fail_calc))))]
     elif first.tally is not None:
-        units, counts = first.table, [each.tally for each in checks]
+        needs_no_rows = all(isinstance(each.check, SchemaCheck) for each in checks)
+        units, counts = first.table.limit(0) if needs_no_rows else first.table, [each.tally for each in checks]
     else:
         findings = first.check.examine(first.table, [each.check for each in checks])
         units, counts = findings.units, [verdict.failures() for verdict in findings.verdicts]
@@ -181,17 +183,14 @@ def _failure_counts(checks: Sequence[_BoundCheck]) -> DataFrame:
 
 def summarise(report: DataFrame, *group_by: str) -> DataFrame:
     """Count a report's checks by status, overall or per group. Errors outrank warnings in the `status`."""
-
-    def with_status(status: str) -> Column:
-        return F.count_if(F.col("status") == status).cast("int")
-
+    passed, warned, errored = (F.count_if(F.col("status") == each).cast("int") for each in ("pass", "warn", "error"))
     return report.groupBy(*group_by).agg(
         F.count("*").cast("int").alias("checks"),
-        with_status("pass").alias("passed"),
-        with_status("warn").alias("warned"),
-        with_status("error").alias("errored"),
+        passed.alias("passed"),
+        warned.alias("warned"),
+        errored.alias("errored"),
         F.sum("failures").alias("failures"),
-        F.when(with_status("error") > 0, "error").when(with_status("warn") > 0, "warn").otherwise("pass").alias("status"),
+        F.when(errored > 0, "error").when(warned > 0, "warn").otherwise("pass").alias("status"),
     )
 
 

@@ -15,6 +15,7 @@ from martwright.functions import dates
 from martwright.functions.clock import Clock
 from martwright.functions.columns import Moment, instant
 from martwright.operators.frames import repeated, with_summary
+from martwright.sources.scratch import checkpointed
 
 
 @kind
@@ -93,16 +94,15 @@ def expect_row_values_to_have_data_for_every_n_datepart(
         return dates.period_start(date_part, F.to_date(found) if given is None else instant(given))
 
     def empty_spans(rows: DataFrame) -> DataFrame:
-        periods = rows.select(period.alias("period")).distinct()
+        periods = checkpointed(rows.select(period.alias("period")).distinct())
         bounds = periods.agg(
             bound(test_start_date, F.min("period")).alias("start"), bound(test_end_date, F.max("period")).alias("end")
         )
         spans = repeated(bounds, F.ceil(dates.periods_elapsed(date_part, "start", "end") / interval), "span")
         filled = with_summary(periods, bounds).select(
-            F.floor(dates.periods_elapsed(date_part, "start", "period") / interval).alias("filled_span")
+            F.floor(dates.periods_elapsed(date_part, "start", "period") / interval).alias("span")
         )
-        # Null-safe equality adds no filter to `periods`, so all its uses share one scan and shuffle.
-        gaps = spans.join(filled, F.col("span").eqNullSafe(F.col("filled_span")), "anti").select(
+        gaps = spans.join(filled, "span", "anti").select(
             dates.add_periods(date_part, F.col("span") * interval, "start").alias(f"date_{date_part}")
         )
         return rows_meeting(gaps, exclusion_condition)

@@ -23,8 +23,8 @@ def csv_records(text: ColumnOrName) -> Column:
 
 
 def csv_header(text: ColumnOrName) -> Column:
-    """The column names in the first record of a file; none for an empty file."""
-    return F.array_remove(csv_fields(F.regexp_extract(text, _RECORD, 0)), "")
+    """The lower-cased column names in the first record of a file."""
+    return F.transform(csv_fields(F.regexp_extract(text, _RECORD, 0)), F.lower)
 
 
 def csv_fields(record: ColumnOrName) -> Column:

@@ -74,10 +74,11 @@ def repeated(
     Long runs are cut into chunks that are spread over the cluster before they are expanded.
     """
     last, first = F.col("_last"), F.col("_first")
+    chunk_starts = F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(rows_per_chunk))
     chunks = (
         rows.withColumn("_last", column(count).cast("bigint") - 1)
         .where(last >= 0)
-        .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(rows_per_chunk))))
+        .withColumn("_first", F.explode(chunk_starts))
         .hint("rebalance")
     )
     numbers = F.sequence(first, F.least(first + (rows_per_chunk - 1), last))

@@ -1,4 +1,4 @@
-"""Thin recipes over Spark MLlib: a probability model, its quality report, and k-means groups."""
+"""Learning with Spark MLlib: a probability model, its quality report, and k-means groups."""
 
 from __future__ import annotations
 
@@ -37,12 +37,13 @@ def with_probability(
     examples, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, examples):
         return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
-    hashing = [HashingTF(inputCol=tags, outputCol="_tags", numFeatures=HASHED_TAG_FEATURES, binary=True)] if tags else []
-    assembler = VectorAssembler(inputCols=[*numbers, *(["_tags"] if tags else [])], outputCol="_features")
+    hashing = HashingTF(inputCol=tags, outputCol="_tags", numFeatures=HASHED_TAG_FEATURES, binary=True)
+    encoders, features = ([hashing], [*numbers, "_tags"]) if tags else ([], list(numbers))
+    assembler = VectorAssembler(inputCols=features, outputCol="_features")
     regression = LogisticRegression(
         featuresCol="_features", labelCol="_label", regParam=prior_strength / examples, standardization=False, tol=1e-4
     )
-    model = Pipeline(stages=[*hashing, assembler, regression]).fit(training.withColumn("_label", _as_label(outcome)))
+    model = Pipeline(stages=[*encoders, assembler, regression]).fit(training.withColumn("_label", _as_label(outcome)))
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 
@@ -94,9 +95,11 @@ def with_cluster(
         return rows.withColumn(name, F.lit(0))
 
     points = placed.withColumn("_point", array_to_vector(F.col("_point")))
+    # The default block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(featuresCol="_point", predictionCol=name, k=clusters, maxIter=200, tol=2e-3, solver="row")
     fits = []
     for seed in range(attempts):
-        model = KMeans(featuresCol="_point", predictionCol=name, k=clusters, maxIter=200, tol=2e-3, seed=seed).fit(points)
+        model = k_means.setSeed(seed).fit(points)
         empty_groups = clusters - sum(size > 0 for size in model.summary.clusterSizes)
         unexplained = model.summary.trainingCost / variance
         fits.append((empty_groups, unexplained, seed, model))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import stacked
+from martwright.operators.profiling import schema_report
 from martwright.operators.quantiles import estimated_quantiles
 
 # Tasks' sketches are first merged in this many groups, so that no task receives those of all others.
@@ -31,17 +32,16 @@ def estimated_cardinalities(table: DataFrame, log2_registers: int = 15) -> DataF
         }
         for name in table.columns
     }
-    partial = table.groupBy(_merge_group()).agg(stacked("column_name", sketches))
-    every_column = table.limit(0).agg(F.lit(None).alias("_merge_group"), stacked("column_name", sketches))
-    filled_rows = F.sum("filled_rows")
-    return (
-        partial.unionByName(every_column)
+    estimates = (
+        table.groupBy(_merge_group())
+        .agg(stacked("column_name", sketches))
         .groupBy("column_name")
         .agg(
-            filled_rows.alias("filled_rows"),
-            F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), filled_rows).alias("distinct_estimate"),
+            F.sum("filled_rows").alias("filled_rows"),
+            F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("filled_rows")).alias("distinct_estimate"),
         )
     )
+    return schema_report(table).select("column_name").join(estimates, "column_name", "left").fillna(0)
 
 
 def estimated_group_quantiles(

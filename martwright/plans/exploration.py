@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import money
 from martwright.operators import profiling
-from martwright.operators.frames import labelled_union, single_row, union_all
+from martwright.operators.frames import labelled_union, literal_rows
 from martwright.session import run_concurrently
 from martwright.sources.schemas import SOURCES, Source
 from martwright.sources.warehouse import Warehouse
@@ -45,7 +45,7 @@ def order_status_distribution(raw_orders: DataFrame) -> DataFrame:
 
 
 def payment_type_stats(raw_order_payments: DataFrame) -> DataFrame:
-    """Payment rows per type as delivered, and their mean value in cents' precision."""
+    """Payment rows per type as delivered, and their mean value rounded to cents."""
     value = money.exact("payment_value")
     # A narrow dividend leaves the quotient enough places that only the final rounding counts.
     mean = F.try_divide(F.sum(value).cast("decimal(27,9)"), F.count(value))
@@ -66,30 +66,28 @@ def top_categories_by_orders(raw_order_items: DataFrame, raw_products: DataFrame
     )
 
 
-def column_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every column of the tables with its type and how often it is null."""
-    return labelled_union("table_name", {name: profiling.null_report(table) for name, table in tables.items()})
+def per_table(report: Callable[[DataFrame], DataFrame], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One report on each of the tables, under a first column `table_name`."""
+    return labelled_union("table_name", {name: report(table) for name, table in tables.items()})
 
 
 def table_summary(spark: SparkSession, tables: Mapping[str, DataFrame], expected: Sequence[Source]) -> DataFrame:
     """Whether each expected table is among `tables`, with its rows and duplicate keys, and a `total` row."""
+    no_counts = literal_rows(spark, [{}], "row_count bigint, distinct_keys bigint, duplicate_keys bigint")
 
     def describe(source: Source) -> DataFrame:
         found = source.table in tables
-        counts = profiling.duplicate_keys(tables[source.table], source.key) if found else single_row(spark)
-        return counts.withColumns(
-            {"table_name": F.lit(source.table), "found": F.lit(found), "key_column": F.lit(source.key)}
-            | {name: F.lit(None).cast("bigint") for name in ("row_count", "distinct_keys", "duplicate_keys") if not found}
-        )
+        counts = profiling.duplicate_keys(tables[source.table], source.key) if found else no_counts
+        return counts.withColumns({"found": F.lit(found), "key_column": F.lit(source.key)})
 
-    per_table = F.isnotnull("table_name")
+    not_totalled = ("key_column", "distinct_keys", "duplicate_keys")
     return (
-        union_all(map(describe, expected))
+        labelled_union("table_name", {source.table: describe(source) for source in expected})
         .rollup("table_name")
         .agg(
             F.every("found").alias("found"),
             F.sum("row_count").alias("row_count"),
-            *(F.when(per_table, F.max(name)).alias(name) for name in ("key_column", "distinct_keys", "duplicate_keys")),
+            *(F.when(F.isnotnull("table_name"), F.max(name)).alias(name) for name in not_totalled),
         )
         .fillna({"table_name": "total"})
     )
@@ -106,16 +104,16 @@ def profile_raw_layer(warehouse: Warehouse, expected: Sequence[Source] = SOURCES
 
     reports = {"table_summary": table_summary(spark, tables, expected)}
     if tables:
-        reports["table_schemas"] = labelled_union("table_name", {n: profiling.schema_report(t) for n, t in tables.items()})
-        reports["table_previews"] = labelled_union("table_name", {n: profiling.preview(t) for n, t in tables.items()})
-        reports["raw_column_report"] = column_report(tables)
-    for report, inputs in {
-        order_date_range: ["raw_orders"],
-        monthly_order_volume: ["raw_orders"],
-        order_status_distribution: ["raw_orders"],
-        payment_type_stats: ["raw_order_payments"],
-        top_categories_by_orders: ["raw_order_items", "raw_products"],
-    }.items():
-        if tables.keys() >= set(inputs):
-            reports[report.__name__] = report(*(tables[name] for name in inputs))
+        reports["table_schemas"] = per_table(profiling.schema_report, tables)
+        reports["table_previews"] = per_table(profiling.preview, tables)
+        reports["raw_column_report"] = per_table(profiling.null_report, tables)
+    if "raw_orders" in tables:
+        reports["order_date_range"] = order_date_range(tables["raw_orders"])
+        reports["monthly_order_volume"] = monthly_order_volume(tables["raw_orders"])
+        reports["order_status_distribution"] = order_status_distribution(tables["raw_orders"])
+    if "raw_order_payments" in tables:
+        reports["payment_type_stats"] = payment_type_stats(tables["raw_order_payments"])
+    if "raw_order_items" in tables and "raw_products" in tables:
+        items, products = tables["raw_order_items"], tables["raw_products"]
+        reports["top_categories_by_orders"] = top_categories_by_orders(items, products)
     return warehouse.export_all(reports)

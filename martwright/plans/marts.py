@@ -60,12 +60,7 @@ def dim_date(spark: SparkSession, first_day: date = FIRST_DAY, last_day: date =
 
 def fact_orders(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """One sale per item and matching order row, whatever the order's status."""
-    return fact_rows(stg_order_items.join(stg_orders, "order_id"))
-
-
-def fact_rows(ordered_items: DataFrame) -> DataFrame:
-    """The fact table's columns, from staged items that are already joined to their orders."""
-    return ordered_items.select(
+    return stg_order_items.join(stg_orders, "order_id").select(
         F.concat("order_id", F.lit("-"), F.col("order_item_id").cast("string")).alias("order_item_sk"),
         F.col("order_id").alias("order_key"),
         F.col("product_id").alias("product_key"),

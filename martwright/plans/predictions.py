@@ -85,7 +85,8 @@ def repeat_buyer_propensity(
 
 
 def _tagged(topic: str, values: Column) -> Column:
-    return F.transform(F.array_compact(F.coalesce(values, F.array())), lambda value: F.concat(F.lit(f"{topic}="), value))
+    present = F.array_compact(F.coalesce(values, F.array()))
+    return F.transform(present, lambda value: F.concat(F.lit(f"{topic}="), value))
 
 
 def _first_orders(purchases: DataFrame, stg_orders: DataFrame, horizon_days: int) -> DataFrame:
@@ -110,12 +111,16 @@ def _first_orders(purchases: DataFrame, stg_orders: DataFrame, horizon_days: int
     days = (
         purchases.join(timing, ["order_key", "customer_key", "purchase_date"])
         .groupBy("customer_unique_id", "purchase_date")
-        .agg(F.min(first_to_last).alias("first"), F.min("order_key").alias("least"), F.max("order_key").alias("greatest"))
+        .agg(
+            F.min(first_to_last).alias("first"),
+            F.min("order_key").alias("least_key"),
+            F.max("order_key").alias("greatest_key"),
+        )
     )
     # A person has at most one row per day here, however many orders they placed.
     history = Window.partitionBy("customer_unique_id").orderBy("purchase_date")
     first_order = F.col("first.order_key")
-    has_other_order = (F.col("least") != first_order) | (F.col("greatest") != first_order)
+    has_other_order = (F.col("least_key") != first_order) | (F.col("greatest_key") != first_order)
     days_later = F.datediff("purchase_date", "first.purchased_at")
     return (
         days.withColumn("first", F.first("first").over(history))

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.functions import money
-from martwright.operators import sketches
-from martwright.operators.frames import labelled_union, union_all
+from martwright.operators import profiling, sketches
+from martwright.operators.frames import union_all
 from martwright.plans import exploration
 from martwright.session import run_concurrently
 from martwright.sources.schemas import SOURCES
@@ -27,7 +26,7 @@ def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw column with its type and its nulls."""
-    return exploration.column_report(_raw_tables_as_stored(spark, data_dir))
+    return exploration.per_table(profiling.null_report, _raw_tables_as_stored(spark, data_dir))
 
 
 def order_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +57,7 @@ def top_categories_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct values of every raw column."""
-    tables = _raw_tables_as_stored(spark, data_dir)
-    return labelled_union("table_name", {name: sketches.estimated_cardinalities(rows) for name, rows in tables.items()})
+    return exploration.per_table(sketches.estimated_cardinalities, _raw_tables_as_stored(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +71,7 @@ def approx_common_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sellers, products, prices and buyers that hold at least 0.3% of their column, give or take 0.1%."""
     read = TableFolder(spark, data_dir).read
     tables = [
-        read("raw_order_items").select("seller_id", "product_id", money.as_text(F.col("price")).alias("price")),
+        read("raw_order_items").select("seller_id", "product_id", money.as_text("price").alias("price")),
         read("raw_customers").select("customer_unique_id"),
     ]
     return union_all(sketches.estimated_common_values(table, min_share=0.003, share_error=0.0005) for table in tables)

@@ -80,7 +80,9 @@ def check_value_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
         "zip_length": checks.expect_column_value_lengths_to_equal("customer_zip_code_prefix", 5),
         "city_length": checks.expect_column_value_lengths_to_be_between("customer_city", 2, 40),
     }
-    review_rules = {"message_length": checks.expect_column_value_lengths_to_be_between("review_comment_message", 2, 200)}
+    review_rules = {
+        "message_length": checks.expect_column_value_lengths_to_be_between("review_comment_message", 2, 200)
+    }
     customers = find_violations(read("raw_customers"), customer_rules)
     reviews = find_violations(read("raw_order_reviews"), review_rules)
     return _by_row_id(customers, "customer_id", "value_length").union(_by_row_id(reviews, "review_id", "value_length"))
@@ -146,4 +148,6 @@ def check_unique_within_record(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = ["product_length_cm", "product_height_cm", "product_width_cm"]
     orders = find_violations(read("raw_orders"), {"stage_times": all_differ(ORDER_STAGES, "any_value_is_missing")})
     products = find_violations(read("raw_products"), {"product_sides": all_differ(sides, "all_values_are_missing")})
-    return _by_row_id(orders, "order_id", "distinct_values").union(_by_row_id(products, "product_id", "distinct_values"))
+    return _by_row_id(orders, "order_id", "distinct_values").union(
+        _by_row_id(products, "product_id", "distinct_values")
+    )

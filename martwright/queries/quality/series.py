@@ -10,6 +10,7 @@ from martwright.functions import dates, money
 from martwright.operators.frames import labelled_union, stacked
 from martwright.operators.ordering import with_previous
 from martwright.plans.build import derived_models
+from martwright.sources.scratch import checkpointed
 from martwright.sources.tables import TableFolder
 
 # The moment at which the raw tables were extracted, against which their freshness is judged.
@@ -76,20 +77,22 @@ def check_moving_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     on_trend = checks.expect_column_values_to_be_within_n_moving_stdevs(
         "total_sale_amount", "day", ["scope", "seller_id"], as_of="2017-12-01"
     )
-    return on_trend.violations(sales).select(
-        "scope", "seller_id", F.to_date("period_start").alias("day"), F.col("total").cast(money.TOTAL), "change", "z_score"
-    )
+    day, total = F.to_date("period_start").alias("day"), F.col("total").cast(money.TOTAL)
+    return on_trend.violations(sales).select("scope", "seller_id", day, total, "change", "z_score")
 
 
 def check_period_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days, months and weekday spans of six hours in which no order was placed."""
     orders = TableFolder(spark, data_dir).read("raw_orders")
-    no_gaps, purchased = checks.expect_row_values_to_have_data_for_every_n_datepart, "order_purchase_timestamp"
+    # No rule looks closer than an hour, so one scan for the distinct hours serves all three.
+    hour = dates.period_start("hour", F.col("order_purchase_timestamp").cast("timestamp"))
+    hours = checkpointed(orders.select(hour.alias("purchased")).distinct())
+    no_gaps = checks.expect_row_values_to_have_data_for_every_n_datepart
     rules = {
-        "daily": no_gaps(purchased, "day"),
-        "monthly": no_gaps(purchased, "month"),
+        "daily": no_gaps("purchased", "day"),
+        "monthly": no_gaps("purchased", "month"),
         "six_hourly": no_gaps(
-            purchased,
+            "purchased",
             "hour",
             6,
             test_start_date="2017-01-01",
@@ -97,4 +100,5 @@ def check_period_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             exclusion_condition=dates.day_of_week("date_hour") <= 5,
         ),
     }
-    return labelled_union("rule", {rule: check.violations(orders).toDF("period_start") for rule, check in rules.items()})
+    period_start = F.coalesce("date_day", "date_month", "date_hour").alias("period_start")
+    return checks.find_violations(hours, rules).select("rule", period_start)

@@ -23,7 +23,7 @@ def stream_daily_order_activity(spark: SparkSession, data_dir: str) -> DataFrame
     """Order changes per day and status, with redelivered records counted once."""
     tables, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
     order_feed.maintain_daily_activity(tables.stream("order_feed"), warehouse).awaitTermination()
-    return warehouse.read(order_feed.DAILY_ACTIVITY_TABLE)
+    return order_feed.DAILY_ACTIVITY.read(warehouse)
 
 
 def stream_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, warehouse = TableFolder(spark, data_dir), Warehouse.scratch(spark)
     items, orders = tables.stream("raw_order_items"), tables.read("raw_orders")
     order_items.maintain_monthly_sales(items, orders, dim_date(spark), warehouse).awaitTermination()
-    return warehouse.read(order_items.MONTHLY_SALES_TABLE)
+    return order_items.MONTHLY_SALES.read(warehouse)
 
 
 def stream_item_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

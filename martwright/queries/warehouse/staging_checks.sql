@@ -1,8 +1,10 @@
 -- uses: stg_customers, stg_orders, stg_order_items, stg_payments, stg_products, stg_reviews, stg_sellers
-SELECT *, CASE WHEN failures = 0 THEN 'pass' WHEN column_name = 'product_weight_g' THEN 'warn' ELSE 'error' END AS status
+SELECT *,
+       CASE WHEN failures = 0 THEN 'pass' WHEN column_name = 'product_weight_g' THEN 'warn' ELSE 'error' END AS status
 FROM (VALUES
     ('stg_customers', 'customer_id', 'not_null', (SELECT count(*) - count(customer_id) FROM stg_customers)),
-    ('stg_customers', 'customer_unique_id', 'not_null', (SELECT count(*) - count(customer_unique_id) FROM stg_customers)),
+    ('stg_customers', 'customer_unique_id', 'not_null',
+     (SELECT count(*) - count(customer_unique_id) FROM stg_customers)),
     ('stg_orders', 'order_id', 'not_null', (SELECT count(*) - count(order_id) FROM stg_orders)),
     ('stg_orders', 'customer_id', 'not_null', (SELECT count(*) - count(customer_id) FROM stg_orders)),
     ('stg_order_items', 'order_id', 'not_null', (SELECT count(*) - count(order_id) FROM stg_order_items)),

@@ -1,4 +1,4 @@
-"""What differs between deployments: the days covered, the check thresholds and the segment rules."""
+"""What differs between deployments: file names, the days covered, check thresholds and segment rules."""
 
 from __future__ import annotations
 
@@ -15,12 +15,13 @@ from martwright.plans.validation import Thresholds
 
 @dataclass(frozen=True)
 class Settings:
-    """The parameters of a whole run."""
+    """The parameters of a whole run. `file_patterns` maps a source to a regular expression for its file names."""
 
     first_day: date = FIRST_DAY
     last_day: date = LAST_DAY
     thresholds: Thresholds = Thresholds()
     segment_rules: Mapping[str, str] = field(default_factory=SEGMENT_RULES.copy)
+    file_patterns: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_file(cls, path: str | Path) -> Settings:

@@ -37,5 +37,11 @@ def read_csv(
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows into the new folder `path`, one headered file per task."""
+    """Write the rows into the new folder `path`, one headered file per task. Null is an empty field."""
     rows.write.options(**CSV_DIALECT).csv(path)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Exactly the rows that `write_csv` wrote."""
+    # With a null marker that is never written, Spark tells an empty field from the empty text "".
+    return spark.read.options(**CSV_DIALECT, multiLine=True, nullValue="\0").csv(path, schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,46 +17,66 @@ NUMBER_FORMATS = {"bigint": WHOLE_NUMBER, "double": r"\A-?[0-9]{1,18}(\.[0-9]+)?
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    return records.withColumns({"header": F.transform("header", F.lower), "fields": csv_fields("record")})
+    """Add `fields`. As a generator's output they are computed once, not again inside each later filter."""
+    return records.withColumn("fields", F.explode(F.array(csv_fields("record"))))
 
 
-def _field(name: str) -> Column:
-    """The field under this header name; null if it is empty or the file has no such column."""
-    position = F.array_position("header", name.lower()).cast("int")
-    return F.nullif(F.get("fields", position - 1), F.lit(""))
+def _declared_names(sources: Sequence[Source], case: Callable[[str], str]) -> Column:
+    """The column names of the row's `source`."""
+    names = [F.when(F.col("source") == each.name, F.lit([case(name) for name in each.columns])) for each in sources]
+    return F.coalesce(*names)
 
 
 def parse_records(records: DataFrame, sources: Sequence[Source]) -> DataFrame:
-    """Split the records of all sources into `fields` in one pass, with the `reason` to reject any.
+    """Judge the records of all sources in one pass, giving a `reason` for those that are malformed.
 
-    Only rejected records keep their text.
+    `value_0`, `value_1` and so on hold a record's fields in the declared order of its source, with null
+    for empty and absent ones. Only malformed records keep their text.
     """
+    declared, fields = _declared_names(sources, str.lower), F.col("fields")
+
+    def field_of_column(position: int) -> Column:
+        field = F.get(fields, F.array_position("header", F.get(declared, position)).cast("int") - 1)
+        return F.nullif(field, F.lit(""))
+
+    widest = max(len(source.columns) for source in sources)
+    values = {f"value_{position}": field_of_column(position) for position in range(widest)}
     wrong_count = F.when(
-        F.size("fields") != F.size("header"),
-        F.format_string("%d fields under %d column names", F.size("fields"), F.size("header")),
+        F.size(fields) != F.size("header"),
+        F.format_string("%d fields under %d column names", F.size(fields), F.size("header")),
     )
     bad_numbers = [
         F.when(
-            (F.col("source") == source.name) & ~_field(name).rlike(NUMBER_FORMATS[data_type]),
+            (F.col("source") == source.name) & ~F.col(value).rlike(NUMBER_FORMATS[data_type]),
             f"{name} is not a {data_type}",
         )
         for source in sources
-        for name, data_type in source.columns.items()
+        for value, (name, data_type) in zip(values, source.columns.items())
         if data_type in NUMBER_FORMATS
     ]
+    is_malformed = F.isnotnull("reason")
     return (
         _with_fields(records)
+        .withColumns(values)
         .withColumn("reason", F.coalesce(wrong_count, *bad_numbers))
-        .withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+        .select(
+            "source",
+            "file_path",
+            (F.isnotnull("record") & ~is_malformed).alias("accepted"),
+            "reason",
+            F.when(is_malformed, F.col("record")).alias("record"),
+            *values,
+        )
     )
 
 
 def accepted_rows(parsed: DataFrame, source: Source) -> DataFrame:
     """The well-formed records of one source in its raw table's columns, followed by `file_path`."""
-    is_accepted = F.col("fields").isNotNull() & F.col("reason").isNull()
-    return parsed.where((F.col("source") == source.name) & is_accepted).select(
-        *(_field(name).cast(data_type).alias(name) for name, data_type in source.columns.items()), "file_path"
-    )
+    typed = [
+        F.col(f"value_{position}").cast(data_type).alias(name)
+        for position, (name, data_type) in enumerate(source.columns.items())
+    ]
+    return parsed.where((F.col("source") == source.name) & F.col("accepted")).select(*typed, "file_path")
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
@@ -67,7 +87,7 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
 def file_counts(parsed: DataFrame) -> DataFrame:
     """How many records of each file were accepted and rejected."""
     return parsed.groupBy("source", "file_path").agg(
-        (F.count("fields") - F.count("reason")).alias("rows_loaded"), F.count("reason").alias("rows_rejected")
+        F.count_if("accepted").alias("rows_loaded"), F.count("reason").alias("rows_rejected")
     )
 
 
@@ -106,16 +126,10 @@ def header_drift(headers: DataFrame, sources: Sequence[Source]) -> DataFrame:
 
     `position_mismatches` counts pairs of position and name on one side only: a swap makes four.
     """
-    declared = F.coalesce(
-        *(
-            F.when(F.col("source") == source.name, F.lit([name.upper() for name in source.columns]))
-            for source in sources
-        )
-    )
     found, expected = F.col("found"), F.col("expected")
     in_place = F.size(F.filter(found, lambda name, position: name == F.get(expected, position)))
     return (
-        headers.withColumns({"found": F.transform("header", F.upper), "expected": declared})
+        headers.withColumns({"found": F.transform("header", F.upper), "expected": _declared_names(sources, str.upper)})
         .where(found != expected)
         .select(
             "file_path",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import Moment, instant
-from martwright.functions.csv_text import csv_fields, csv_header, csv_records
+from martwright.functions.csv_text import csv_header, csv_records
 from martwright.session import configure
 from martwright.sources.schemas import SOURCES, Source
 from martwright.sources.tables import TableFolder, file_stream_options
@@ -50,13 +50,13 @@ class Landing(ABC):
 
     @abstractmethod
     def records(self, contents: DataFrame) -> DataFrame:
-        """The `source`, `file_path`, `header` names and text (`record`) of each record.
+        """The `source`, `file_path`, lower-cased `header` names and text (`record`) of each record.
 
         Rows with a null `record` may be added, and ensure that a file with only a header is present.
         """
 
     def headers(self) -> DataFrame:
-        """The `source`, `file_path` and `header` names of each file."""
+        """The `source`, `file_path` and lower-cased `header` names of each file."""
         return self.records(self.contents()).select("source", "file_path", "header").distinct()
 
     def fingerprint(self) -> str:
@@ -95,7 +95,7 @@ class FileTable(Landing):
         chunks = F.transform(chunk_starts, lambda start: F.slice(records, start, RECORDS_PER_CHUNK))
         return (
             contents.select("source", "file_path", csv_records("content").alias("records"))
-            .select("source", "file_path", csv_fields(F.get(records, 0)).alias("header"), chunks.alias("chunks"))
+            .select("source", "file_path", csv_header(F.get(records, 0)).alias("header"), chunks.alias("chunks"))
             .select("source", "file_path", "header", F.explode_outer("chunks").alias("chunk"))
             .hint("rebalance")
             .select("source", "file_path", "header", F.explode_outer("chunk").alias("record"))
@@ -151,17 +151,16 @@ class DropFolder(Landing):
             {"line_number": F.monotonically_increasing_id(), "is_odd": F.regexp_count("line", F.lit('"')) % 2}
         )
         in_file = Window.partitionBy("file_path").orderBy("split")
-        header_line = F.regexp_replace(F.first("first_line").over(in_file), r"\A\uFEFF|\r\z", "")
         splits = (
             lines.groupBy("file_path", "split")
             .agg(F.sum("is_odd").alias("odd_lines"), F.min_by("line", "line_number").alias("first_line"))
             .select(
                 "file_path",
                 "split",
-                header_line.alias("header"),
+                F.first("first_line").over(in_file).alias("header"),
                 (F.sum("odd_lines").over(in_file) - F.col("odd_lines")).alias("odd_before_split"),
             )
-            .withColumn("header", csv_fields("header"))
+            .withColumn("header", csv_header(F.concat("header", F.lit("\n"))))
         )
         in_split = Window.partitionBy("file_path", "split").orderBy("line_number")
         is_header = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)

@@ -40,6 +40,8 @@ class TableFolder:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that takes each of its files once, including those added later."""
+        if not self.exists(name):
+            raise FileNotFoundError(self.location(name).path)
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**file_stream_options(files_per_batch))
         # A stream refuses the path of a single file, but accepts a glob that matches only that path.
         return reader.parquet((self._folder / f"{{{name}.parquet}}").path)

@@ -17,11 +17,11 @@ import re
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from martwright.session import configure, run_concurrently
-from martwright.sources.csv_files import read_csv, write_csv
+from martwright.sources.csv_files import read_written_csv, write_csv
 from martwright.sources.filesystem import Folder
 from martwright.sources.scratch import new_scratch_folder
 from martwright.sources.tables import TableFolder
@@ -92,7 +92,7 @@ class Warehouse:
         """The current contents of a table or view. With `schema`, a table's files are read as that."""
         location = self._location(name)
         if location is not None:
-            return self._scan(location, schema).drop(BATCH_COLUMN)
+            return self._reader(location, schema).parquet(location.path).drop(BATCH_COLUMN)
         if not self._in_catalog(name):
             raise LookupError(f"{name} has not been published in {self.root.path}")
         return self.spark.table(self.sql_name(name))
@@ -104,7 +104,7 @@ class Warehouse:
         self._written_schemas[version.path] = rows.schema
         if self._database or self._in_catalog(name):
             self.expose(name)
-        return self._scan(version).drop(BATCH_COLUMN)
+        return self._reader(version).parquet(version.path).drop(BATCH_COLUMN)
 
     def append(self, name: str, rows: DataFrame, batch: str) -> bool:
         """Add `rows` to a table under the label `batch`, creating the table if need be.
@@ -121,6 +121,10 @@ class Warehouse:
         pending.move_to(target)
         return True
 
+    def append_all(self, tables: Mapping[str, DataFrame], batch: str) -> None:
+        """`append` to several tables side by side."""
+        run_concurrently(self.spark, lambda name: self.append(name, tables[name], batch), tables)
+
     def create(self, name: str, schema: StructType | str) -> None:
         """Store a table unless it is stored already: empty, or as a working copy of the raw folder's."""
         if self._table_versions(name).current() is not None:
@@ -130,9 +134,11 @@ class Warehouse:
         else:
             self.replace(name, self.spark.createDataFrame([], schema).limit(0))
 
-    def read_batch(self, name: str, batch: str) -> DataFrame:
-        """The rows that were appended under the label `batch`."""
-        return self.spark.read.parquet(self._batch_folder(name, batch).path)
+    def split_off_batch(self, name: str, batch: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that were appended under the label `batch`, and all the table's other rows."""
+        version, own = self._table_versions(name).current(), self._batch_folder(name, batch)
+        others = {(version / child).path for child in version.children()} - {own.path}
+        return self._reader(version).parquet(own.path), self._reader(version).parquet(*sorted(others))
 
     def appended_batches(self, name: str) -> int:
         """How many batches have been appended since the table was last replaced."""
@@ -168,7 +174,7 @@ class Warehouse:
         """Make `rows` the whole contents of a headered CSV export, and return them as read back."""
         version = self._export_versions(name).unused()
         write_csv(rows, version.path)
-        return read_csv(self.spark, version.path, schema=rows.schema)
+        return read_written_csv(self.spark, version.path, rows.schema)
 
     def export_all(self, exports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`export_csv` for several exports side by side."""
@@ -203,10 +209,9 @@ class Warehouse:
     def _in_catalog(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.sql_name(name))
 
-    def _scan(self, location: Folder, schema: StructType | str | None = None) -> DataFrame:
+    def _reader(self, location: Folder, schema: StructType | str | None = None) -> DataFrameReader:
         schema = schema or self._written_schemas.get(location.path)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(location.path)
+        return self.spark.read.schema(schema) if schema else self.spark.read
 
 
 def _identifier(name: str) -> str:

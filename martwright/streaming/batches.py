@@ -1,14 +1,15 @@
 """Running a stream batch by batch into a warehouse, so that a restart loses and doubles nothing.
 
 After a stop, Spark replays the unfinished batch with the same rows. Each batch has a label, and
-`Warehouse.append` ignores a label that it has seen, which makes the replay harmless.
+`Warehouse.append` and `RunningTotals.add` ignore a label that they have seen, so the replay is harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,10 +44,35 @@ def start_stream(
     )
 
 
-def append_stateful_batch(warehouse: Warehouse, table: str, rows: DataFrame, label: str) -> None:
-    """Append the output of a stateful stream. A replayed batch is computed anyway, as that saves the state."""
-    if not warehouse.append(table, rows, label):
-        rows.write.format("noop").mode("append").save()
+@dataclass(frozen=True)
+class RunningTotals:
+    """A small table of measures per key, into which each batch's own measures are folded exactly once.
+
+    `combine` gives each measure's aggregate, such as `sum`; the other columns of `schema` are the key.
+    The stored rows name the last batch that they include, so totals and progress change together.
+    """
+
+    table: str
+    schema: str
+    combine: Mapping[str, Callable[[str], Column]]
+
+    def create(self, warehouse: Warehouse) -> None:
+        """Store the table without rows, unless it exists."""
+        warehouse.create(self.table, f"{self.schema}, last_batch string")
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The totals so far."""
+        return warehouse.read(self.table).drop("last_batch")
+
+    def add(self, warehouse: Warehouse, measures: DataFrame, label: str) -> bool:
+        """Fold in a batch's measures. For a replayed batch nothing changes, and the result is False."""
+        if not warehouse.read(self.table).where(F.col("last_batch") == label).isEmpty():
+            return False
+        both = self.read(warehouse).unionByName(measures)
+        keys = [name for name in both.columns if name not in self.combine]
+        totals = both.groupBy(*keys).agg(*(aggregate(name).alias(name) for name, aggregate in self.combine.items()))
+        warehouse.replace(self.table, totals.withColumn("last_batch", F.lit(label)))
+        return True
 
 
 def first_arrivals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -36,7 +36,7 @@ def load_new_files(
         parsed = _without_loaded_files(parsed, warehouse)
         tables = {source.table: deliveries.accepted_rows(parsed, source) for source in sources}
         tables[REJECTS_TABLE] = deliveries.rejected_records(parsed)
-        run_concurrently(spark, lambda name: warehouse.append(name, tables[name], label), tables)
+        warehouse.append_all(tables, label)
         # The ledger comes last, so a replay still sees these files as new and finishes the other tables.
         warehouse.append(LEDGER_TABLE, deliveries.file_counts(parsed), label)
 

@@ -10,10 +10,14 @@ from martwright.functions import dates
 from martwright.functions.text import standardised, trimmed
 from martwright.sources.schemas import ORDERS
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.batches import append_stateful_batch, first_arrivals, start_stream
+from martwright.streaming.batches import RunningTotals, first_arrivals, start_stream
 
 ORDER_STATES_TABLE = "order_states"
-DAILY_ACTIVITY_TABLE = "daily_order_activity"
+DAILY_ACTIVITY = RunningTotals(
+    "daily_order_activity",
+    "day date, order_status string, records bigint, late_records bigint, last_received_at timestamp_ntz",
+    combine={"records": F.sum, "late_records": F.sum, "last_received_at": F.max},
+)
 
 _VERSION = ("extracted_ms", "record_id")
 
@@ -55,9 +59,9 @@ def _newest_states(records: DataFrame) -> DataFrame:
 
 
 def _merged(states: DataFrame) -> DataFrame:
-    changes = states.where(F.isnotnull("record_id"))
+    starting_rows, changes = states.where(F.isnull("record_id")), states.where(F.isnotnull("record_id"))
     changed_ids = changes.select(trimmed("order_id").alias("changed_id"))
-    unchanged = states.where(F.isnull("record_id")).join(changed_ids, trimmed("order_id") == F.col("changed_id"), "anti")
+    unchanged = starting_rows.join(changed_ids, trimmed("order_id") == F.col("changed_id"), "anti")
     return unchanged.unionByName(_newest_states(changes))
 
 
@@ -78,25 +82,17 @@ def maintain_daily_activity(
         standardised("order_status").alias("order_status"),
         is_late.alias("is_late"),
     )
-    changes_table = f"{DAILY_ACTIVITY_TABLE}_changes"
 
     def count_new_records(new_records: DataFrame, label: str) -> None:
-        changes = new_records.groupBy("day", "order_status").agg(
+        activity = new_records.groupBy("day", "order_status").agg(
             F.count("*").alias("records"),
             F.count_if("is_late").alias("late_records"),
             F.max("received_at").alias("last_received_at"),
         )
-        append_stateful_batch(warehouse, changes_table, changes, label)
-        totals = (
-            warehouse.read(changes_table)
-            .groupBy("day", "order_status")
-            .agg(
-                F.sum("records").alias("records"),
-                F.sum("late_records").alias("late_records"),
-                F.max("last_received_at").alias("last_received_at"),
-            )
-        )
-        warehouse.replace(DAILY_ACTIVITY_TABLE, totals)
+        if not DAILY_ACTIVITY.add(warehouse, activity, label):
+            # Spark saves a stream's state while computing the batch, so a replay has to compute it too.
+            new_records.write.format("noop").mode("append").save()
 
+    DAILY_ACTIVITY.create(warehouse)
     new_records = first_arrivals(records, records.columns)
-    return start_stream(new_records, warehouse, DAILY_ACTIVITY_TABLE, count_new_records, interval, "update")
+    return start_stream(new_records, warehouse, DAILY_ACTIVITY.table, count_new_records, interval, "update")

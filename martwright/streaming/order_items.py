@@ -8,39 +8,52 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright import checks
 from martwright.functions import dates, money
-from martwright.operators.frames import collapsed
-from martwright.plans.marts import fact_rows
+from martwright.operators.frames import collapsed, union_all
+from martwright.plans.marts import fact_orders
 from martwright.plans.staging import stg_order_items, stg_orders
 from martwright.session import run_concurrently
-from martwright.sources.scratch import checkpointed
+from martwright.sources.scratch import checkpointed, staged
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.batches import append_stateful_batch, start_stream
+from martwright.streaming.batches import RunningTotals, start_stream
 
 LIVE_FACT_TABLE = "live_fact_orders"
-MONTHLY_SALES_TABLE = "live_monthly_sales"
+ARRIVED_ITEMS_TABLE = "arrived_order_items"
+ARRIVED_ORDERS_TABLE = "arrived_orders"
+COUNTED_ORDERS_TABLE = "counted_orders"
 ACCEPTED_TABLE = "accepted_order_items"
 QUARANTINE_TABLE = "quarantined_order_items"
+MONTHLY_SALES = RunningTotals(
+    "live_monthly_sales",
+    f"year int, month int, revenue {money.TOTAL}, items_sold bigint, order_count bigint",
+    combine={"revenue": F.sum, "items_sold": F.sum, "order_count": F.sum},
+)
 
 
 def maintain_fact_orders(
-    raw_items: DataFrame, raw_orders: DataFrame, warehouse: Warehouse, lanes: int = 4, interval: str | None = None
+    raw_items: DataFrame, raw_orders: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Start appending a row to `live_fact_orders` whenever an item and an order row have both arrived.
 
-    Either may come any time after the other, so both stay in the join's state, and a batch costs only
-    its own lookups. An order's items are salted over `lanes` and the order is copied to each, which
-    divides a huge order among that many tasks. A checkpoint must always be resumed with the same `lanes`.
+    Either may come any time after the other, so neither can ever be forgotten. A stream-stream join
+    would hold both whole tables in its state store, where a huge order cannot be split. Instead the
+    arrivals are kept as Parquet, and each batch adds the pairs that it completes: its items with all
+    orders, and its orders with earlier items. A batch small enough to broadcast shuffles no history.
     """
-    items = stg_order_items(raw_items)
-    items = items.withColumn("lane", F.pmod(F.hash(*items.columns), F.lit(lanes)))
-    orders = stg_orders(raw_orders).withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+    streams = {
+        ARRIVED_ITEMS_TABLE: stg_order_items(raw_items).drop("shipping_limit_date"),
+        ARRIVED_ORDERS_TABLE: stg_orders(raw_orders).select("order_id", "customer_id", "order_purchase_date"),
+    }
 
-    def append_sales(sales: DataFrame, label: str) -> None:
-        append_stateful_batch(warehouse, LIVE_FACT_TABLE, sales, label)
+    def add_sales(arrivals: DataFrame, label: str) -> None:
+        warehouse.append_all({name: arrivals.dropna(subset=[name]).select(f"{name}.*") for name in streams}, label)
+        new_items, earlier_items = warehouse.split_off_batch(ARRIVED_ITEMS_TABLE, label)
+        new_orders, earlier_orders = warehouse.split_off_batch(ARRIVED_ORDERS_TABLE, label)
+        sales = fact_orders(new_items, new_orders.union(earlier_orders)).union(fact_orders(earlier_items, new_orders))
+        warehouse.append(LIVE_FACT_TABLE, sales, label)
 
-    sales = fact_rows(items.join(orders, ["order_id", "lane"]))
-    warehouse.create(LIVE_FACT_TABLE, sales.schema)
-    return start_stream(sales, warehouse, LIVE_FACT_TABLE, append_sales, interval)
+    warehouse.create(LIVE_FACT_TABLE, fact_orders(*streams.values()).schema)
+    both = union_all((rows.select(F.struct("*").alias(name)) for name, rows in streams.items()), fill_missing=True)
+    return start_stream(both, warehouse, LIVE_FACT_TABLE, add_sales, interval)
 
 
 def maintain_monthly_sales(
@@ -52,28 +65,29 @@ def maintain_monthly_sales(
     arrive in several batches counts once.
     """
     dated_orders = stg_orders(raw_orders).withColumn("date_key", dates.date_key("order_purchase_date"))
-    order_month = ["order_id", "year", "month"]
-    order_months = checkpointed(collapsed(dated_orders.join(dim_date, "date_key").select(*order_month)))
-    counted_table, changes_table = "counted_orders", f"{MONTHLY_SALES_TABLE}_changes"
-    warehouse.create(counted_table, order_months.select(*order_month).schema)
+    order_months = dated_orders.join(dim_date, "date_key").select("order_id", "year", "month")
+    order_rows = checkpointed(collapsed(order_months))
 
     def add_items(items: DataFrame, label: str) -> None:
-        per_order = items.groupBy("order_id").agg(F.sum("total_item_value").alias("amount"), F.count("*").alias("items"))
-        counted = warehouse.read(counted_table).withColumn("counted", F.lit(True))
-        sales = checkpointed(per_order.join(order_months, "order_id").join(counted, order_month, "left"))
-        changes = sales.groupBy("year", "month").agg(
+        sales = checkpointed(
+            items.groupBy("order_id")
+            .agg(F.sum("total_item_value").alias("amount"), F.count("*").alias("items"))
+            .join(order_rows, "order_id")
+            .join(warehouse.read(COUNTED_ORDERS_TABLE).withColumn("counted", F.lit(True)), order_months.columns, "left")
+        )
+        months = sales.groupBy("year", "month").agg(
             money.total(money.times("amount", "copies")).alias("revenue"),
             F.sum(F.col("items") * F.col("copies")).alias("items_sold"),
             F.count_if(F.isnull("counted")).alias("order_count"),
         )
-        # The changes go first: once the orders are marked as counted, a replay could not work them out.
-        warehouse.append(changes_table, changes, label)
-        warehouse.append(counted_table, sales.where(F.isnull("counted")).select(*order_month), label)
-        measures = (F.sum(name).alias(name) for name in ("revenue", "items_sold", "order_count"))
-        warehouse.replace(MONTHLY_SALES_TABLE, warehouse.read(changes_table).groupBy("year", "month").agg(*measures))
+        # The totals go first: once the orders are marked as counted, a replay could not work them out.
+        MONTHLY_SALES.add(warehouse, months, label)
+        warehouse.append(COUNTED_ORDERS_TABLE, sales.where(F.isnull("counted")).select(*order_months.columns), label)
 
+    MONTHLY_SALES.create(warehouse)
+    warehouse.create(COUNTED_ORDERS_TABLE, order_months.schema)
     items = stg_order_items(raw_items).select("order_id", "total_item_value")
-    return start_stream(items, warehouse, MONTHLY_SALES_TABLE, add_items, interval)
+    return start_stream(items, warehouse, MONTHLY_SALES.table, add_items, interval)
 
 
 def gate_order_items(
@@ -83,32 +97,35 @@ def gate_order_items(
     warehouse: Warehouse,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start passing each item on to `accepted_order_items`, or to `quarantined_order_items` with its `reasons`."""
+    """Start passing each item on to `accepted_order_items`, or to `quarantined_order_items` with its `reasons`.
+
+    Items are joined with a batch's unknown ids rather than with all known ones. Those are normally few
+    enough for Spark to broadcast, so no item is shuffled and a dominant seller does no harm.
+    """
+    parents = {"product_id": raw_products, "seller_id": raw_sellers}
     rules = {
         "null_id": checks.RowCheck("order_id IS NOT NULL AND product_id IS NOT NULL AND seller_id IS NOT NULL"),
         "bad_price": checks.expect_column_values_to_be_between("price", 0, strictly=True),
         "bad_freight": checks.expect_column_values_to_be_between("freight_value", 0),
-        "unknown_product": checks.not_null("known_product_id", row_condition="product_id IS NOT NULL"),
-        "unknown_seller": checks.not_null("known_seller_id", row_condition="seller_id IS NOT NULL"),
+        "unknown_product": checks.expect_column_values_to_be_null("unknown_product_id"),
+        "unknown_seller": checks.expect_column_values_to_be_null("unknown_seller_id"),
     }
     reasons = F.concat_ws(",", *(F.when(rule.failed(), reason) for reason, rule in rules.items()))
-    products, sellers = _known_ids(raw_products, "product_id"), _known_ids(raw_sellers, "seller_id")
 
     def route(items: DataFrame, label: str) -> None:
-        judged = checkpointed(
-            items.join(products, F.col("product_id") == F.col("known_product_id"), "left")
-            .join(sellers, F.col("seller_id") == F.col("known_seller_id"), "left")
-            .select(*items.columns, reasons.alias("reasons"))
+        def unknown_ids(key: str) -> DataFrame:
+            orphans = checks.relationships(key, to=parents[key]).violations(items)
+            return staged(orphans.select(F.col("missing_value").alias(f"unknown_{key}")))
+
+        flagged = items
+        for key, unknown in zip(parents, run_concurrently(warehouse.spark, unknown_ids, parents)):
+            flagged = flagged.join(unknown, F.col(key) == F.col(f"unknown_{key}"), "left")
+        judged = flagged.select(*items.columns, reasons.alias("reasons"))
+        is_clean = F.col("reasons") == ""
+        warehouse.append_all(
+            {ACCEPTED_TABLE: judged.where(is_clean).drop("reasons"), QUARANTINE_TABLE: judged.where(~is_clean)}, label
         )
-        tables = {
-            ACCEPTED_TABLE: judged.where(F.col("reasons") == "").drop("reasons"),
-            QUARANTINE_TABLE: judged.where(F.col("reasons") != ""),
-        }
-        run_concurrently(warehouse.spark, lambda name: warehouse.append(name, tables[name], label), tables)
 
+    warehouse.create(ACCEPTED_TABLE, raw_items.schema)
+    warehouse.create(QUARANTINE_TABLE, raw_items.withColumn("reasons", F.lit("")).schema)
     return start_stream(raw_items, warehouse, "gate_order_items", route, interval)
-
-
-def _known_ids(table: DataFrame, key: str) -> DataFrame:
-    """The distinct ids, computed once. Spark can split a hot key in a join with these, not with an aggregate."""
-    return checkpointed(table.select(F.col(key).alias(f"known_{key}")).distinct())
