@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import with_summary
 from martwright.sources.scratch import checkpointed
 
-HASHED_TAG_FEATURES = 4096
+HASHED_TAG_FEATURES = 512
+
+# The side of a k-means grid cell, in standard deviations.
+GRID_STEP = 0.05
 
 
 def with_probability(
@@ -37,19 +39,24 @@ def with_probability(
     examples, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, examples):
         return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
-    hashing = HashingTF(inputCol=tags, outputCol="_tags", numFeatures=HASHED_TAG_FEATURES, binary=True)
-    encoders, features = ([hashing], [*numbers, "_tags"]) if tags else ([], list(numbers))
-    assembler = VectorAssembler(inputCols=features, outputCol="_features")
-    regression = LogisticRegression(
-        featuresCol="_features", labelCol="_label", regParam=prior_strength / examples, standardization=False, tol=1e-4
+
+    def with_features(table: DataFrame) -> DataFrame:
+        if tags is None:
+            return VectorAssembler(inputCols=list(numbers), outputCol="_features").transform(table)
+        hashing = HashingTF(inputCol=tags, outputCol="_tags", numFeatures=HASHED_TAG_FEATURES, binary=True)
+        return VectorAssembler(inputCols=[*numbers, "_tags"], outputCol="_features").transform(hashing.transform(table))
+
+    # Newton's method needs a handful of passes over the examples, where `LogisticRegression` needs dozens.
+    regression = GeneralizedLinearRegression(
+        family="binomial", featuresCol="_features", predictionCol=name, regParam=prior_strength / examples, tol=1e-4
     )
-    model = Pipeline(stages=[*encoders, assembler, regression]).fit(training.withColumn("_label", _as_label(outcome)))
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+    model = regression.fit(checkpointed(with_features(training).select("_features", _as_label(outcome))))
+    return model.transform(with_features(rows)).select(*rows.columns, name)
 
 
 def prediction_quality(scored: DataFrame, probability: str, outcome: str) -> DataFrame:
     """One row on how well the probabilities foretold the outcomes; `roc_auc` is null unless both occurred."""
-    pairs = checkpointed(scored.select(F.col(probability).alias("score"), _as_label(outcome).alias("label")))
+    pairs = checkpointed(scored.select(F.col(probability).alias("score"), _as_label(outcome)))
     has_both = pairs.select("label").distinct().count() == 2
     area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(pairs) if has_both else None
     return pairs.agg(
@@ -62,47 +69,53 @@ def prediction_quality(scored: DataFrame, probability: str, outcome: str) -> Dat
 
 
 def _as_label(outcome: str) -> Column:
-    return F.col(outcome).cast("double")
+    return F.col(outcome).cast("double").alias("label")
 
 
 def with_cluster(
     rows: DataFrame,
     name: str,
-    coordinates: Mapping[str, Column],
+    coordinates: Sequence[Column],
     clusters: int,
     max_unexplained: float = 0.3,
-    attempts: int = 4,
+    attempts: int = 5,
 ) -> DataFrame:
     """Add each row's k-means group, numbered from 0, after standardising the coordinates.
 
-    An unlucky start can leave a group empty or more than `max_unexplained` of the variance within the
-    groups. The fit is then repeated from other starts, up to `attempts` times, and the best one is kept.
+    Rows are first merged into the cells of a fine grid, each weighted by its rows, so the many passes of
+    k-means cost the same at any size. An unlucky start can leave a group empty, or more than
+    `max_unexplained` of the variance within groups; up to `attempts` starts are tried and the best is kept.
     """
     spread = rows.agg(
-        *(F.avg(value).alias(f"_mean_{axis}") for axis, value in coordinates.items()),
-        *(F.stddev_pop(value).alias(f"_stdev_{axis}") for axis, value in coordinates.items()),
+        F.array(*map(F.avg, coordinates)).alias("_means"), F.array(*map(F.stddev_pop, coordinates)).alias("_stdevs")
     )
-    standardised = F.array(
-        *(
-            F.zeroifnull(F.try_divide(value - F.col(f"_mean_{axis}"), F.col(f"_stdev_{axis}")))
-            for axis, value in coordinates.items()
+    axes = [
+        F.zeroifnull(F.try_divide(value - F.col("_means")[axis], F.col("_stdevs")[axis]))
+        for axis, value in enumerate(coordinates)
+    ]
+    with_spread = with_summary(rows, checkpointed(spread))
+    cells = checkpointed(
+        with_spread.groupBy(*(F.floor(axis / GRID_STEP) for axis in axes))
+        .agg(
+            array_to_vector(F.array(*map(F.avg, axes))).alias("_point"),
+            F.count("*").alias("weight"),
+            F.sum(sum(axis * axis for axis in axes)).alias("squared_length"),
         )
+        .select("_point", "weight", "squared_length")
     )
-    placed = checkpointed(with_summary(rows, spread).select(*rows.columns, standardised.alias("_point")))
-    squared_length = F.aggregate("_point", F.lit(0.0), lambda total, axis: total + axis * axis)
-    (variance,) = placed.agg(F.sum(squared_length)).first()
-    if not variance:
+    occupied_cells, variance = cells.agg(F.count("*"), F.sum("squared_length")).first()
+    if occupied_cells < 2:
         return rows.withColumn(name, F.lit(0))
 
-    points = placed.withColumn("_point", array_to_vector(F.col("_point")))
-    # The default block solver fails when there are fewer distinct points than clusters.
-    k_means = KMeans(featuresCol="_point", predictionCol=name, k=clusters, maxIter=200, tol=2e-3, solver="row")
+    k_means = KMeans(featuresCol="_point", weightCol="weight", predictionCol=name, solver="row")
+    k_means.setK(min(clusters, occupied_cells)).setMaxIter(200).setTol(2e-3)
     fits = []
     for seed in range(attempts):
-        model = k_means.setSeed(seed).fit(points)
-        empty_groups = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        model = k_means.setSeed(seed).fit(cells)
+        empty_groups = k_means.getK() - sum(size > 0 for size in model.summary.clusterSizes)
         unexplained = model.summary.trainingCost / variance
         fits.append((empty_groups, unexplained, seed, model))
         if not empty_groups and unexplained <= max_unexplained:
             break
-    return min(fits)[-1].transform(points).drop("_point")
+    *_, best = min(fits)
+    return best.transform(with_spread.withColumn("_point", array_to_vector(F.array(*axes)))).select(*rows.columns, name)

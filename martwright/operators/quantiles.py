@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,28 +26,33 @@ def exact_quantiles(
     The results are those of SQL's `percentile_cont`, or of `percentile_disc` without `interpolate`.
     Spark's versions keep all of a group's distinct values in one task's memory and compute in
     doubles; this one ranks a table of value counts across the cluster, and keeps decimals exact.
+    Each fraction stands for the nearest ratio with a denominator of up to a million, so 5/6 is exact too.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions):
         raise ValueError(f"quantiles lie between 0 and 1; got {list(fractions)}")
     value_counts = collapsed(rows.select(*group_by, value).dropna(subset=[value]), "_copies")
     ranked = with_running_total(value_counts, "_copies", [value], group_by)
     quantile = _interpolated if interpolate else _occurring
-    quantiles = [quantile(F.col(value), F.lit(Decimal(str(fraction)))) for fraction in fractions]
+    quantiles = [quantile(F.col(value), Fraction(fraction).limit_denominator()) for fraction in fractions]
     return ranked.groupBy(*group_by).agg(F.array(*quantiles).alias("quantiles"))
 
 
-def _at_rank(value: Column, rank: Column) -> Column:
-    return F.min(F.when(F.col("running_total") >= rank, value))
+def _least_value_where(value: Column, condition: Column) -> Column:
+    return F.min(F.when(condition, value))
 
 
-def _occurring(value: Column, fraction: Column) -> Column:
-    return _at_rank(value, fraction * F.col("group_total"))
+def _occurring(value: Column, fraction: Fraction) -> Column:
+    reached = F.col("running_total") * fraction.denominator >= F.col("group_total") * fraction.numerator
+    return _least_value_where(value, reached)
 
 
-def _interpolated(value: Column, fraction: Column) -> Column:
-    position = fraction * (F.col("group_total") - 1)
-    below, above = _at_rank(value, F.floor(position) + 1), _at_rank(value, position + 1)
-    return below + (above - below) * F.max(position % 1).cast("decimal(12,11)")
+def _interpolated(value: Column, fraction: Fraction) -> Column:
+    # Positions count from 0 and are scaled by the denominator, which makes them whole numbers.
+    step = fraction.denominator
+    target, last_position = (F.col("group_total") - 1) * fraction.numerator, (F.col("running_total") - 1) * step
+    below = _least_value_where(value, last_position > target - step)
+    above = _least_value_where(value, last_position >= target)
+    return below + (above - below) * F.max(target % step).cast("decimal(7,0)") / step
 
 
 def estimated_quantiles(value: ColumnOrName, fractions: Sequence[float], rank_error: float) -> Column:

@@ -36,19 +36,20 @@ def build_models(
     last_day: date = LAST_DAY,
 ) -> list[str]:
     """Publish the selected staging views, rebuild the selected marts in full, and return their names."""
-    spark = warehouse.spark
+
+    def staged_rows(name: str) -> DataFrame:
+        model = STAGING_MODELS[name]
+        return model(warehouse.read(model.source.table, model.source.schema))
+
+    def build(name: str) -> None:
+        if name in STAGING_MODELS:
+            _publish_staging_view(warehouse, name)
+        else:
+            warehouse.replace(name, mart(warehouse.spark, name, staged_rows, first_day, last_day))
+
+    # A mart applies the staging definitions itself, so no model waits for another. The largest go first.
     models = select_models(selection)
-    read = published_models(warehouse)
-    run_concurrently(
-        spark,
-        lambda name: _publish_staging_view(warehouse, name),
-        [name for name in models if name in STAGING_MODELS],
-    )
-    run_concurrently(
-        spark,
-        lambda name: warehouse.replace(name, mart(spark, name, read, first_day, last_day)),
-        [name for name in models if name in MART_MODELS],
-    )
+    run_concurrently(warehouse.spark, build, reversed(models))
     return models
 
 

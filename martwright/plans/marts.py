@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import dates, money
+from martwright.functions.text import trimmed
 from martwright.sources.tables import TableReader
 
 # The days that the warehouse covers unless told otherwise.
@@ -74,6 +75,28 @@ def fact_orders(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
     )
 
 
+def fact_coverage(raw_order_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """How many raw items, and how much revenue, reach the fact table, and for what `outcome` the rest do not."""
+    has_ids = F.isnotnull("order_id") & F.isnotnull("product_id") & F.isnotnull("seller_id")
+    items = raw_order_items.groupBy("order_id", has_ids.alias("has_ids")).agg(
+        F.count("*").alias("items"), F.sum(money.exact("price") + money.exact("freight_value")).alias("amount")
+    )
+    orders = raw_orders.groupBy(trimmed("order_id").alias("known_id")).agg(F.count("customer_id").alias("usable_rows"))
+    outcome = (
+        F.when(~F.col("has_ids"), "item lacks an id")
+        .when(F.isnull("known_id"), "unknown order")
+        .when(F.col("usable_rows") == 0, "order lacks a customer")
+        .when(F.col("order_id") != F.col("known_id"), "padded order id")
+        .when(F.col("usable_rows") > 1, "counted more than once")
+        .otherwise("counted once")
+    )
+    return (
+        items.join(orders, trimmed("order_id") == F.col("known_id"), "left")
+        .groupBy(outcome.alias("outcome"))
+        .agg(F.sum("items").alias("item_rows"), money.total("amount").alias("amount"))
+    )
+
+
 def mart(
     spark: SparkSession, name: str, read: TableReader, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:

@@ -198,7 +198,7 @@ def churn_risk(purchases: DataFrame, cutoff: date, horizon_days: int = HORIZON_D
 def customer_clusters(metrics: DataFrame, clusters: int = 6) -> DataFrame:
     """Group persons by the logarithms of their RFM measures. `cluster_id` 1 has the highest mean spend."""
     persons = metrics.select("customer_unique_id", *MEASURES)
-    grouped = with_cluster(persons, "group", {name: _log_size(name) for name in MEASURES}, clusters)
+    grouped = with_cluster(persons, "group", [_log_size(name) for name in MEASURES], clusters)
     # One row per cluster, which bounds both the window and the broadcast.
     numbering = grouped.groupBy("group").agg(
         F.row_number().over(Window.orderBy(F.avg("monetary").desc(), "group")).alias("cluster_id")

@@ -42,16 +42,15 @@ def sales_summary(monthly: DataFrame) -> DataFrame:
 def weekly_sales_against_prior_year(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Every Sunday-based week from the first sale to the last, set against the week 364 days earlier."""
     days = dim_date.select("date_key", dates.week_start("full_date").alias("week_start_date"))
-    sales = fact_orders.join(days, "date_key").select(*days.columns, "order_key", "total_sale_amount")
-    # One empty row per calendar day keeps the weeks without sales.
-    weeks = (
-        sales.unionByName(days, allowMissingColumns=True)
+    weeks_with_sales = (
+        fact_orders.join(days, "date_key")
         .groupBy("week_start_date")
         .agg(money.total("total_sale_amount").alias("revenue"), F.count_distinct("order_key").alias("order_count"))
     )
+    weeks = days.select("week_start_date").distinct().join(weeks_with_sales, "week_start_date", "left").fillna(0)
     in_order = Window.orderBy("week_start_date")
     orders_so_far = F.sum("order_count").over(in_order)
-    orders_from_here = F.sum("order_count").over(Window.orderBy(F.desc("week_start_date")))
+    orders_from_here = F.sum("order_count").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     return (
         weeks.withColumn("in_span", (orders_so_far > 0) & (orders_from_here > 0))
         .where("in_span")

@@ -49,6 +49,12 @@ def read_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.accepted_rows(parsed, ORDER_REVIEWS).select("file_path", *ORDER_REVIEWS.columns)
 
 
+def rejected_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that a load would set aside, as written and with the reason, to send back to their source."""
+    landing = FileTable(spark, data_dir)
+    return deliveries.rejected_records(deliveries.parse_records(landing.records(landing.contents()), landing.sources))
+
+
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's columns and types, as all of its files suggest them."""
     landing = FileTable(spark, data_dir)

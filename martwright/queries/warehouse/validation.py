@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright import checks
-from martwright.plans import validation
+from martwright.plans import marts, validation
 from martwright.plans.build import build_models, derived_models
 from martwright.sources.scratch import staged
-from martwright.sources.tables import TableReader
+from martwright.sources.tables import TableFolder, TableReader
 from martwright.sources.warehouse import Warehouse
 
 
@@ -36,6 +36,12 @@ def fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _graded(spark, lambda name: fact if name == "fact_orders" else models(name), validation.fact_checks())
 
 
+def fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items and revenue that the fact table counts once, counts repeatedly, or loses for each reason."""
+    read = TableFolder(spark, data_dir).read
+    return marts.fact_coverage(read("raw_order_items"), read("raw_orders"))
+
+
 def warehouse_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and return the stored report of its 62 checks."""
     warehouse = Warehouse.scratch(spark, data_dir)

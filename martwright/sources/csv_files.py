@@ -7,6 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martwright.sources.filesystem import MARK_SUCCESS
+
 # RFC 4180: a quote inside a quoted field is doubled, and padding is part of the value.
 CSV_DIALECT = {
     "header": "true",
@@ -38,7 +40,7 @@ def read_csv(
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write the rows into the new folder `path`, one headered file per task. Null is an empty field."""
-    rows.write.options(**CSV_DIALECT).csv(path)
+    rows.write.options(**CSV_DIALECT, **MARK_SUCCESS).csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Write options that make Spark add `_SUCCESS` to a finished folder, even where the cluster turns that off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Folder:
     """A path on the file system that Spark reads and writes: local, HDFS or an object store."""
@@ -15,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def absolute(self) -> str:
+        """The path with its file system, so that it means the same to any other process."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at the path."""
         file_system, path = self._resolve()

@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import Moment, instant
@@ -55,9 +55,9 @@ class Landing(ABC):
         Rows with a null `record` may be added, and ensure that a file with only a header is present.
         """
 
+    @abstractmethod
     def headers(self) -> DataFrame:
         """The `source`, `file_path` and lower-cased `header` names of each file."""
-        return self.records(self.contents()).select("source", "file_path", "header").distinct()
 
     def fingerprint(self) -> str:
         """A short name that is the same for landings which choose the same files."""
@@ -118,6 +118,10 @@ class DropFolder(Landing):
         reader = self.spark.readStream.options(**self._TEXT_OPTIONS, **file_stream_options(files_per_batch))
         return self._lines(reader.text(self.path))
 
+    def headers(self) -> DataFrame:
+        first_splits = self.contents().where("split = 0").withColumn("line_number", F.monotonically_increasing_id())
+        return first_splits.groupBy("source", "file_path").agg(_header_of(F.min_by("line", "line_number")))
+
     def records(self, contents: DataFrame) -> DataFrame:
         # A line with an odd number of quotes opens or closes a quoted line break. Counting those
         # before each line tells whether it continues a record and, if so, which one.
@@ -157,10 +161,9 @@ class DropFolder(Landing):
             .select(
                 "file_path",
                 "split",
-                F.first("first_line").over(in_file).alias("header"),
+                _header_of(F.first("first_line").over(in_file)),
                 (F.sum("odd_lines").over(in_file) - F.col("odd_lines")).alias("odd_before_split"),
             )
-            .withColumn("header", csv_header(F.concat("header", F.lit("\n"))))
         )
         in_split = Window.partitionBy("file_path", "split").orderBy("line_number")
         is_header = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
@@ -170,3 +173,7 @@ class DropFolder(Landing):
                 "line": F.when(~is_header, F.col("line")),
             }
         )
+
+
+def _header_of(line: Column) -> Column:
+    return csv_header(F.concat(line, F.lit("\n"))).alias("header")

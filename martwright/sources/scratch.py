@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.session import runs_on_one_machine
 from martwright.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not runs_on_one_machine(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="martwright-")
         if context.getCheckpointDir() is None:

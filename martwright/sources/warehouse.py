@@ -22,12 +22,14 @@ from pyspark.sql.types import StructType
 
 from martwright.session import configure, run_concurrently
 from martwright.sources.csv_files import read_written_csv, write_csv
-from martwright.sources.filesystem import Folder
+from martwright.sources.filesystem import MARK_SUCCESS, Folder
 from martwright.sources.scratch import new_scratch_folder
 from martwright.sources.tables import TableFolder
 
 BATCH_COLUMN = "load_batch"
-FIRST_BATCH = f"{BATCH_COLUMN}=0"
+
+# The label of the rows that a table was last replaced with.
+BASE_BATCH = "0"
 
 
 class _Versions:
@@ -100,7 +102,7 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole contents of a table, and return them as stored."""
         version = self._table_versions(name).unused()
-        rows.write.parquet((version / FIRST_BATCH).path)
+        rows.write.options(**MARK_SUCCESS).parquet((version / _batch_name(BASE_BATCH)).path)
         self._written_schemas[version.path] = rows.schema
         if self._database or self._in_catalog(name):
             self.expose(name)
@@ -135,7 +137,7 @@ class Warehouse:
             self.replace(name, self.spark.createDataFrame([], schema).limit(0))
 
     def split_off_batch(self, name: str, batch: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that were appended under the label `batch`, and all the table's other rows."""
+        """The rows stored under the label `batch`, and all the table's other rows."""
         version, own = self._table_versions(name).current(), self._batch_folder(name, batch)
         others = {(version / child).path for child in version.children()} - {own.path}
         return self._reader(version).parquet(own.path), self._reader(version).parquet(*sorted(others))
@@ -164,7 +166,7 @@ class Warehouse:
         location = self._location(name)
         if location is None:
             raise LookupError(f"{name} has not been published in {self.root.path}")
-        quoted_path = location.path.replace("`", "``")
+        quoted_path = location.absolute().replace("`", "``")
         is_own = self._table_versions(name).current() is not None
         columns = f"* EXCEPT ({BATCH_COLUMN})" if is_own else "*"
         self.publish_view(name, f"SELECT {columns} FROM parquet.`{quoted_path}`")
@@ -192,13 +194,13 @@ class Warehouse:
         return (self.root / "checkpoints" / _identifier(job)).path
 
     def _table_versions(self, name: str) -> _Versions:
-        return _Versions(self.root / _identifier(name), f"{FIRST_BATCH}/_SUCCESS")
+        return _Versions(self.root / _identifier(name), f"{_batch_name(BASE_BATCH)}/_SUCCESS")
 
     def _export_versions(self, name: str) -> _Versions:
         return _Versions(self.root / "exports" / _identifier(name), "_SUCCESS")
 
     def _batch_folder(self, name: str, batch: str) -> Folder:
-        return self._table_versions(name).current() / f"{BATCH_COLUMN}={_identifier(batch)}"
+        return self._table_versions(name).current() / _batch_name(batch)
 
     def _location(self, name: str) -> Folder | None:
         version = self._table_versions(name).current()
@@ -214,8 +216,12 @@ class Warehouse:
         return self.spark.read.schema(schema) if schema else self.spark.read
 
 
+def _batch_name(batch: str) -> str:
+    return f"{BATCH_COLUMN}={_identifier(batch)}"
+
+
 def _identifier(name: str) -> str:
     """The name, once it is known to be safe in both a path and a SQL statement."""
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-        raise ValueError(f"{name!r} must be a letter followed by letters, digits or underscores")
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]*", name):
+        raise ValueError(f"{name!r} must consist of letters, digits and underscores, and not start with an underscore")
     return name

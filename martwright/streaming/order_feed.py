@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions import dates
 from martwright.functions.text import standardised, trimmed
 from martwright.sources.schemas import ORDERS
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import BASE_BATCH, Warehouse
 from martwright.streaming.batches import RunningTotals, first_arrivals, start_stream
 
 ORDER_STATES_TABLE = "order_states"
@@ -42,14 +42,14 @@ def upsert_orders(
     def merge(records: DataFrame, label: str) -> None:
         warehouse.append(ORDER_STATES_TABLE, _newest_states(records), label)
         if warehouse.appended_batches(ORDER_STATES_TABLE) >= compact_after:
-            warehouse.replace(ORDER_STATES_TABLE, _merged(warehouse.read(ORDER_STATES_TABLE)))
+            warehouse.replace(ORDER_STATES_TABLE, _merged(warehouse))
 
     return start_stream(feed.dropna(subset=["order_id"]), warehouse, "upsert_orders", merge, interval)
 
 
 def current_orders(warehouse: Warehouse) -> DataFrame:
     """The stored orders as they stand, with the `record_id` that last changed each, if any has."""
-    return _merged(warehouse.read(ORDER_STATES_TABLE)).select(*ORDERS.columns, "record_id")
+    return _merged(warehouse).select(*ORDERS.columns, "record_id")
 
 
 def _newest_states(records: DataFrame) -> DataFrame:
@@ -58,11 +58,14 @@ def _newest_states(records: DataFrame) -> DataFrame:
     return records.groupBy(trimmed("order_id")).agg(newest).select("newest.*")
 
 
-def _merged(states: DataFrame) -> DataFrame:
-    starting_rows, changes = states.where(F.isnull("record_id")), states.where(F.isnotnull("record_id"))
+def _merged(warehouse: Warehouse) -> DataFrame:
+    """The table with its appended changes applied. While those are few, the table itself is not shuffled."""
+    stored, changes = warehouse.split_off_batch(ORDER_STATES_TABLE, BASE_BATCH)
     changed_ids = changes.select(trimmed("order_id").alias("changed_id"))
-    unchanged = starting_rows.join(changed_ids, trimmed("order_id") == F.col("changed_id"), "anti")
-    return unchanged.unionByName(_newest_states(changes))
+    same_order = trimmed("order_id") == F.col("changed_id")
+    # A starting row loses to any change, but a state merged earlier may be newer than a late record.
+    contenders = stored.where(F.isnotnull("record_id")).join(changed_ids, same_order, "semi")
+    return stored.join(changed_ids, same_order, "anti").unionByName(_newest_states(changes.unionByName(contenders)))
 
 
 def maintain_daily_activity(
