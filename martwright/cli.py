@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import inspect
 import logging
 import pkgutil
@@ -21,7 +20,7 @@ from martwright.plans.retention import purchases
 from martwright.session import create_session
 from martwright.settings import Settings
 from martwright.sources.landing import EARLIEST_MODIFICATION, DropFolder, FileTable, Landing
-from martwright.sources.schemas import SOURCES, sources_named
+from martwright.sources.schemas import SOURCES
 from martwright.sources.tables import TableFolder
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming import order_feed, order_items
@@ -138,10 +137,9 @@ class Commands:
         _show(self.warehouse.replace(f"report_{name}", ready_made_queries()[name](self.spark, self.options.raw)))
 
     def _landing(self) -> Landing:
-        options, patterns = self.options, self.settings.file_patterns
-        sources = [dataclasses.replace(each, pattern=patterns.get(each.name)) for each in sources_named(options.source)]
+        options = self.options
         kind = FileTable if options.file_table else DropFolder
-        return kind(self.spark, options.landing, sources, options.modified_after)
+        return kind(self.spark, options.landing, self.settings.sources(options.source), options.modified_after)
 
     def _list_exports(self, exports: Mapping[str, DataFrame]) -> None:
         for name in exports:

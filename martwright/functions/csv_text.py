@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName, column
 
-# Every quantifier is possessive, so matching takes linear time and constant stack on texts of any length.
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
-_FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
+# Every repeated group is possessive, so matching takes linear time and constant stack on texts of any length.
+_QUOTED = r'(?:"(?:[^"]+|"")*+")?+'
+_FIELD = rf"{_QUOTED}(?:[^,\r\n]+|\r(?!\n))*+"
 _RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -30,7 +30,7 @@ def csv_header(text: ColumnOrName) -> Column:
 def csv_fields(record: ColumnOrName) -> Column:
     """The fields of one record, without their enclosing quotes and with doubled quotes made single."""
     record = column(record)
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*+)"))
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*)"))
     return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
 
 

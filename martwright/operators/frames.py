@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from martwright.functions.columns import ColumnOrName, column
 
@@ -47,8 +48,8 @@ def single_row(spark: SparkSession) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows of metadata as a plan constant; `createDataFrame` would start Python workers for them."""
-    records = F.explode(F.from_json(F.lit(json.dumps(list(rows))), "array<string>")).alias("record")
-    return single_row(spark).select(records).select(F.inline(F.array(F.from_json("record", schema))))
+    records = F.from_json(F.lit(json.dumps(list(rows))), ArrayType(StructType.fromDDL(schema)))
+    return single_row(spark).select(F.inline(records))
 
 
 def collapsed(rows: DataFrame, copies: str = "copies") -> DataFrame:

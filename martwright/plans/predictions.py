@@ -18,6 +18,10 @@ from martwright.sources.tables import TableReader
 
 HORIZON_DAYS = 180
 
+# Features are centred on these rough values, which only keeps the fit well conditioned.
+TYPICAL_REVIEW_SCORE = 4
+TYPICAL_LOG_SPEND = 5
+
 
 @dataclass(frozen=True)
 class Prediction:
@@ -48,10 +52,10 @@ def repeat_buyer_propensity(
     horizon = timedelta(horizon_days)
     first_orders = _first_orders(purchases, read("stg_orders"), horizon_days)
     numbers = {
-        "review_stars": F.zeroifnull(F.col("review_score") - 4),
+        "review_stars": F.zeroifnull(F.col("review_score") - TYPICAL_REVIEW_SCORE),
         "top_review": F.zeroifnull((F.col("review_score") == 5).cast("int")),
         "no_review": F.isnull("review_score").cast("int"),
-        "order_size": _log_size("spend") - 5,
+        "dearest_product": _log_size("spend") - TYPICAL_LOG_SPEND,
         "installment_count": _log_size("installments"),
         "weeks_late": _clamped(F.col("days_late") / 7, 2),
     }
@@ -166,7 +170,7 @@ def churn_risk(purchases: DataFrame, cutoff: date, horizon_days: int = HORIZON_D
     numbers = {
         "horizons_away": F.col("recency_days") / horizon_days,
         "order_count": F.log("frequency"),
-        "spend_size": _log_size("monetary") - 5,
+        "spend_size": _log_size("monetary") - TYPICAL_LOG_SPEND,
     }
     snapshots = checkpointed(
         purchases.withColumn("as_of", F.explode(F.lit([training_date, cutoff])))

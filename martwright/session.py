@@ -32,6 +32,15 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For sessions that the library starts itself, which run unattended and plan many small queries.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -55,13 +64,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session. Without `master`, the one given to spark-submit is used."""
-    builder = (
-        SparkSession.builder.appName("martwright")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("martwright").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

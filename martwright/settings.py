@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
 from pathlib import Path
 
 from martwright.plans.marts import FIRST_DAY, LAST_DAY
 from martwright.plans.retention import SEGMENT_RULES
 from martwright.plans.validation import Thresholds
+from martwright.sources.schemas import SOURCES, Source, sources_named
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,15 @@ class Settings:
     segment_rules: Mapping[str, str] = field(default_factory=SEGMENT_RULES.copy)
     file_patterns: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        unknown = set(self.file_patterns) - {source.name for source in SOURCES}
+        if unknown:
+            raise ValueError(f"file patterns for unknown sources: {', '.join(sorted(unknown))}")
+
+    def sources(self, names: Collection[str] | None = None) -> list[Source]:
+        """The sources of these names, or all of them, with this deployment's file patterns."""
+        return [replace(source, pattern=self.file_patterns.get(source.name)) for source in sources_named(names)]
+
     @classmethod
     def from_file(cls, path: str | Path) -> Settings:
         """Read a TOML file with any of the fields. The expected number of days follows the days given."""

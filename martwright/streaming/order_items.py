@@ -66,14 +66,18 @@ def maintain_monthly_sales(
     """
     dated_orders = stg_orders(raw_orders).withColumn("date_key", dates.date_key("order_purchase_date"))
     order_months = dated_orders.join(dim_date, "date_key").select("order_id", "year", "month")
-    order_rows = checkpointed(collapsed(order_months))
+    order_rows = staged(collapsed(order_months))
 
     def add_items(items: DataFrame, label: str) -> None:
+        # Once stored, a small batch is known to be small, and is broadcast to the orders and to the counted ones.
+        per_order = staged(
+            items.groupBy("order_id").agg(F.sum("total_item_value").alias("amount"), F.count("*").alias("items"))
+        )
+        counted = warehouse.read(COUNTED_ORDERS_TABLE).join(per_order, "order_id", "semi")
         sales = checkpointed(
-            items.groupBy("order_id")
-            .agg(F.sum("total_item_value").alias("amount"), F.count("*").alias("items"))
-            .join(order_rows, "order_id")
-            .join(warehouse.read(COUNTED_ORDERS_TABLE).withColumn("counted", F.lit(True)), order_months.columns, "left")
+            per_order.join(order_rows, "order_id").join(
+                counted.withColumn("counted", F.lit(True)), order_months.columns, "left"
+            )
         )
         months = sales.groupBy("year", "month").agg(
             money.total(money.times("amount", "copies")).alias("revenue"),
@@ -114,8 +118,9 @@ def gate_order_items(
 
     def route(items: DataFrame, label: str) -> None:
         def unknown_ids(key: str) -> DataFrame:
-            orphans = checks.relationships(key, to=parents[key]).violations(items)
-            return staged(orphans.select(F.col("missing_value").alias(f"unknown_{key}")))
+            used = staged(items.select(key).dropna().distinct())
+            known = parents[key].join(used, key, "semi").select(key).distinct()
+            return staged(used.join(known, key, "anti").toDF(f"unknown_{key}"))
 
         flagged = items
         for key, unknown in zip(parents, run_concurrently(warehouse.spark, unknown_ids, parents)):

@@ -25,6 +25,40 @@ def test_rules_report_whole_rows_once_per_rule_and_copy(spark):
     assert_same_rows(checks.find_violations(rows, rules), expected)
 
 
+def test_a_worked_example_with_shares_that_add_up(spark):
+    rows = frame(
+        spark,
+        [("2020-10-21", 0.0, 1.0), ("2020-10-22", 1.0, 0.0), ("2020-10-23", 0.5, 0.5), ("2020-10-23", 0.5, 0.5)],
+        "day string, first double, second double, nothing string",
+    )
+    passing = [
+        checks.expect_compound_columns_to_be_unique(["day", "nothing"], "any_value_is_missing"),
+        checks.expect_multicolumn_sum_to_equal(["first", "second"], 4),
+        checks.expression_is_true("first + second = 1"),
+        checks.expect_column_distinct_count_to_equal("first", 3),
+        checks.expect_column_most_common_value_to_be_in_set("first", [0.5]),
+        checks.expect_column_median_to_be_between("first", 0.5, 0.5, rank_error=0.01),
+        checks.expect_row_values_to_have_data_for_every_n_datepart("day"),
+    ]
+    assert [rows_of(check.violations(rows)) for check in passing] == [[]] * len(passing)
+    repeated_days = checks.expect_compound_columns_to_be_unique(["day", "nothing"]).violations(rows)
+    assert rows_of(repeated_days) == [("2020-10-23", None, 2)]
+
+
+def test_sequences_are_judged_within_their_groups(spark):
+    rows = frame(
+        spark,
+        [(1, 21, 0.0, 0.0), (2, 22, 1.0, 4.0), (2, 23, 3.0, 3.0), (2, 24, 4.0, 1.0), (3, 23, 0.5, 0.5)],
+        "id int, day int, rising double, falling double",
+    )
+    for kind, column in [
+        (checks.expect_column_values_to_be_increasing, "rising"),
+        (checks.expect_column_values_to_be_decreasing, "falling"),
+    ]:
+        assert kind(column, "day", group_by=["id"]).violations(rows).isEmpty()
+        assert not kind(column, "day").violations(rows).isEmpty()
+
+
 def test_groups_can_be_expressions(spark):
     rows = frame(spark, [(1,), (2,), (3,)], "id int")
     violations = checks.expect_table_row_count_to_equal(1, group_by=["id % 2", F.lit("all")]).violations(rows)
