@@ -108,11 +108,13 @@ def profile_raw_layer(warehouse: Warehouse, expected: Sequence[Source] = SOURCES
         reports["table_previews"] = per_table(profiling.preview, tables)
         reports["raw_column_report"] = per_table(profiling.null_report, tables)
     if "raw_orders" in tables:
-        reports["order_date_range"] = order_date_range(tables["raw_orders"])
-        reports["monthly_order_volume"] = monthly_order_volume(tables["raw_orders"])
-        reports["order_status_distribution"] = order_status_distribution(tables["raw_orders"])
+        orders = tables["raw_orders"]
+        reports["order_date_range"] = order_date_range(orders)
+        reports["monthly_order_volume"] = monthly_order_volume(orders).orderBy("month")
+        reports["order_status_distribution"] = order_status_distribution(orders).orderBy(F.desc("order_count"))
     if "raw_order_payments" in tables:
-        reports["payment_type_stats"] = payment_type_stats(tables["raw_order_payments"])
+        payments = tables["raw_order_payments"]
+        reports["payment_type_stats"] = payment_type_stats(payments).orderBy(F.desc("payment_count"))
     if "raw_order_items" in tables and "raw_products" in tables:
         items, products = tables["raw_order_items"], tables["raw_products"]
         reports["top_categories_by_orders"] = top_categories_by_orders(items, products)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import dates, money
 from martwright.functions.text import trimmed
+from martwright.operators.frames import collapsed
 from martwright.sources.tables import TableReader
 
 # The days that the warehouse covers unless told otherwise.
@@ -60,7 +61,10 @@ def dim_date(spark: SparkSession, first_day: date = FIRST_DAY, last_day: date =
 
 
 def fact_orders(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
-    """One sale per item and matching order row, whatever the order's status."""
+    """One sale per item and matching order row, whatever the order's status.
+
+    Neither side is aggregated or repartitioned first, which lets adaptive execution split a hot order.
+    """
     return stg_order_items.join(stg_orders, "order_id").select(
         F.concat("order_id", F.lit("-"), F.col("order_item_id").cast("string")).alias("order_item_sk"),
         F.col("order_id").alias("order_key"),
@@ -75,6 +79,23 @@ def fact_orders(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
     )
 
 
+def order_sales(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """`fact_orders` summed up per order and day, with `items_sold`, for reports that need no other key.
+
+    Both sides are aggregated before they are shuffled, so neither a huge order nor repeats of one
+    leave any task with more than a row per day.
+    """
+    items = stg_order_items.groupBy("order_id").agg(
+        F.sum("total_item_value").alias("amount"), F.count("*").alias("items")
+    )
+    return items.join(collapsed(stg_orders.select("order_id", "order_purchase_date")), "order_id").select(
+        F.col("order_id").alias("order_key"),
+        dates.date_key("order_purchase_date").alias("date_key"),
+        money.times("amount", "copies").alias("total_sale_amount"),
+        (F.col("items") * F.col("copies")).alias("items_sold"),
+    )
+
+
 def fact_coverage(raw_order_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """How many raw items, and how much revenue, reach the fact table, and for what `outcome` the rest do not."""
     has_ids = F.isnotnull("order_id") & F.isnotnull("product_id") & F.isnotnull("seller_id")

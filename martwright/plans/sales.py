@@ -14,10 +14,10 @@ from martwright.functions.text import trimmed
 from martwright.operators.frames import collapsed
 
 
-def monthly_sales(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Revenue and distinct orders for each month with sales."""
+def monthly_sales(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Revenue and distinct orders for each month with sales, from `fact_orders` or `order_sales`."""
     return (
-        fact_orders.join(dim_date, "date_key")
+        sales.join(dim_date, "date_key")
         .groupBy("year", "month")
         .agg(money.total("total_sale_amount").alias("revenue"), F.count_distinct("order_key").alias("order_count"))
     )
@@ -39,11 +39,14 @@ def sales_summary(monthly: DataFrame) -> DataFrame:
     )
 
 
-def weekly_sales_against_prior_year(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Every Sunday-based week from the first sale to the last, set against the week 364 days earlier."""
+def weekly_sales_against_prior_year(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Every Sunday-based week from the first sale to the last, set against the week 364 days earlier.
+
+    `sales` is `fact_orders` or `order_sales`.
+    """
     days = dim_date.select("date_key", dates.week_start("full_date").alias("week_start_date"))
     weeks_with_sales = (
-        fact_orders.join(days, "date_key")
+        sales.join(days, "date_key")
         .groupBy("week_start_date")
         .agg(money.total("total_sale_amount").alias("revenue"), F.count_distinct("order_key").alias("order_count"))
     )
@@ -60,14 +63,17 @@ def weekly_sales_against_prior_year(fact_orders: DataFrame, dim_date: DataFrame)
     )
 
 
-def fiscal_period_sales(fact_orders: DataFrame, fiscal_calendar: DataFrame) -> DataFrame:
-    """Sales for each 4-5-4 period of the calendar, with revenue so far in the fiscal year."""
+def fiscal_period_sales(sales: DataFrame, fiscal_calendar: DataFrame, items: str | None = None) -> DataFrame:
+    """Sales for each 4-5-4 period of the calendar, with revenue so far in the fiscal year.
+
+    Each row of `sales` is one item, as in `fact_orders`, unless `items` names a column that counts them.
+    """
     periods = (
-        fact_orders.join(fiscal_calendar.withColumn("date_key", dates.date_key("date_day")), "date_key")
+        sales.join(fiscal_calendar.withColumn("date_key", dates.date_key("date_day")), "date_key")
         .groupBy("fiscal_year_number", "fiscal_period_number")
         .agg(
             money.total("total_sale_amount").alias("revenue"),
-            F.count("*").alias("items_sold"),
+            F.sum(items or F.lit(1)).alias("items_sold"),
             F.count_distinct("order_key").alias("order_count"),
         )
     )

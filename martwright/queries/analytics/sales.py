@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.plans import sales
+from martwright.plans import marts, sales
 from martwright.plans.build import derived_models
 from martwright.plans.calendar_tables import retail_calendar
+from martwright.sources.tables import TableReader
+
+
+def _order_sales(read: TableReader) -> DataFrame:
+    return marts.order_sales(read("stg_order_items"), read("stg_orders"))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and distinct orders per month."""
     read = derived_models(spark, data_dir)
-    return sales.monthly_sales(read("fact_orders"), read("dim_date"))
+    return sales.monthly_sales(_order_sales(read), read("dim_date"))
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,13 +28,13 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_sales_against_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's sales, without gaps, against those 52 weeks earlier."""
     read = derived_models(spark, data_dir)
-    return sales.weekly_sales_against_prior_year(read("fact_orders"), read("dim_date"))
+    return sales.weekly_sales_against_prior_year(_order_sales(read), read("dim_date"))
 
 
 def fiscal_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per 4-5-4 period of the retail calendar, with year-to-date revenue."""
     read = derived_models(spark, data_dir)
-    return sales.fiscal_period_sales(read("fact_orders"), retail_calendar(spark))
+    return sales.fiscal_period_sales(_order_sales(read), retail_calendar(spark), items="items_sold")
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:

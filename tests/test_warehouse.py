@@ -8,18 +8,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martwright import Warehouse, checks
-from martwright.plans import elt
+from martwright.plans import elt, sales
 from martwright.plans.analysis import export_analysis
 from martwright.plans.build import build_models, published_models, select_models
+from martwright.plans.calendar_tables import retail_calendar
 from martwright.plans.exploration import profile_raw_layer
-from martwright.plans.marts import fact_orders
+from martwright.plans.marts import fact_orders, order_sales
 from martwright.plans.staging import stg_customers, stg_order_items, stg_orders
 from martwright.plans.validation import Thresholds, validate_warehouse, warehouse_checks
 from martwright.queries.analytics.customers import export_retention_analysis
-from martwright.queries.ingest.files import refresh_warehouse
+from martwright.queries.ingest.files import refresh_warehouse, rejected_file_records
+from martwright.queries.plain_sql import plain_sql
 from martwright.sources.landing import FileTable
-from martwright.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, SELLERS
-from tests.support import assert_same_rows, frame, rows_of, shared_tables, sql_rows, write_tables
+from martwright.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, SELLERS, SOURCES
+from tests.support import assert_same_rows, duck, frame, rows_of, shared_tables, sql_rows, write_tables
 
 
 def test_a_failed_rebuild_leaves_the_earlier_table_visible(spark, warehouse):
@@ -148,6 +150,23 @@ def test_a_refresh_appends_to_copies_and_then_rebuilds(spark, tmp_path):
     }
 
 
+def test_a_refresh_equals_a_fresh_build_on_old_and_new_rows(spark, damaged_tables):
+    connection, column_types = duck(damaged_tables), {"string": "VARCHAR", "bigint": "BIGINT", "double": "DOUBLE"}
+    before = {model: rows for model, _, rows, *_ in connection.sql(plain_sql("build_warehouse")).fetchall()}
+    connection.execute(f"CREATE TABLE delivered AS {plain_sql('accepted_records')}")
+    for source in SOURCES:
+        fields = ", ".join(f"record['{name}']::{column_types[kind]}" for name, kind in source.columns.items())
+        connection.execute(
+            f"CREATE OR REPLACE VIEW {source.table} AS FROM '{damaged_tables}/{source.table}.parquet'"
+            f" UNION ALL SELECT {fields} FROM delivered WHERE source = '{source.name}'"
+        )
+    expected = [
+        (model, before[model], rows if kind == "view" else before[model], rows)
+        for model, kind, rows, *_ in connection.sql(plain_sql("build_warehouse")).fetchall()
+    ]
+    assert_same_rows(refresh_warehouse(spark, damaged_tables), expected)
+
+
 def test_exports_add_up_to_their_queries(spark, damaged_tables):
     months, categories, persons = (
         sql_rows(name, damaged_tables) for name in ("monthly_sales", "category_performance", "rfm_segments")
@@ -182,6 +201,24 @@ def test_a_refresh_skips_what_a_full_load_has_loaded(spark, built):
     assert all(before == loaded == rebuilt > 0 for _, before, loaded, rebuilt in counts)
 
 
+def test_the_listed_rejects_are_those_that_the_load_set_aside(spark, built):
+    data_dir = shared_tables("sf0.01")
+    rejects = rows_of(built.read("rejected_records"))
+    assert len(rejects) == sum(row[3] for row in sql_rows("load_raw_tables", data_dir)) > 0
+    assert_same_rows(rejected_file_records(spark, data_dir), rejects)
+
+
+def test_period_reports_are_the_same_from_the_fact_and_from_order_totals(spark, built):
+    read, fiscal_days = published_models(built), retail_calendar(spark)
+    fact, per_order = read("fact_orders"), order_sales(read("stg_order_items"), read("stg_orders"))
+    for report in (sales.monthly_sales, sales.weekly_sales_against_prior_year):
+        assert_same_rows(report(fact, read("dim_date")), report(per_order, read("dim_date")).collect())
+    assert_same_rows(
+        sales.fiscal_period_sales(fact, fiscal_days),
+        sales.fiscal_period_sales(per_order, fiscal_days, items="items_sold").collect(),
+    )
+
+
 def test_validation_can_be_narrowed_and_rescaled(built):
     sellers = published_models(built)("dim_sellers").count()
     report = validate_warehouse(built, ["marts"], ["row_count"], Thresholds(seller_rows=(sellers, sellers)))
