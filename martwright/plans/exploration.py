@@ -58,7 +58,9 @@ def top_categories_by_orders(raw_order_items: DataFrame, raw_products: DataFrame
     """The categories that appear in the most distinct orders, ties going to the first name."""
     categories = raw_products.select("product_id", "product_category_name").dropna().distinct()
     return (
-        raw_order_items.join(categories, "product_id")
+        raw_order_items.select("order_id", "product_id")
+        .distinct()
+        .join(categories, "product_id")
         .groupBy("product_category_name")
         .agg(F.count_distinct("order_id").alias("order_count"))
         .orderBy(F.desc("order_count"), "product_category_name")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martwright.functions import dates, money
 from martwright.functions.text import trimmed
 from martwright.operators.frames import collapsed
+from martwright.operators.joins import salted_join
 from martwright.sources.tables import TableReader
 
 # The days that the warehouse covers unless told otherwise.
@@ -61,11 +62,9 @@ def dim_date(spark: SparkSession, first_day: date = FIRST_DAY, last_day: date =
 
 
 def fact_orders(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
-    """One sale per item and matching order row, whatever the order's status.
-
-    Neither side is aggregated or repartitioned first, which lets adaptive execution split a hot order.
-    """
-    return stg_order_items.join(stg_orders, "order_id").select(
+    """One sale per item and matching order row, whatever the order's status."""
+    orders = stg_orders.select("order_id", "customer_id", "order_purchase_date")
+    return salted_join(stg_order_items, orders, "order_id").select(
         F.concat("order_id", F.lit("-"), F.col("order_item_id").cast("string")).alias("order_item_sk"),
         F.col("order_id").alias("order_key"),
         F.col("product_id").alias("product_key"),

@@ -146,10 +146,12 @@ def sales_by_state_and_category(
     sellers = collapsed(
         dim_sellers.select("seller_key", F.upper(trimmed("seller_state")).alias("seller_state")), "seller_rows"
     )
-    weight = F.col("customer_rows") * F.col("product_rows") * F.col("seller_rows")
+    keys = ["order_key", "date_key", "seller_key", "product_key", "customer_key"]
+    sales = collapsed(fact_orders.select(*keys, "total_sale_amount", "freight_value"), "sale_rows")
+    weight = F.col("sale_rows") * F.col("customer_rows") * F.col("product_rows") * F.col("seller_rows")
     cell = ["year", "quarter", "customer_state", "category_name"]
     return (
-        fact_orders.join(dim_date, "date_key")
+        sales.join(dim_date, "date_key")
         .join(sellers, "seller_key")
         .join(product_categories(dim_products), "product_key")
         .join(customers, "customer_key")

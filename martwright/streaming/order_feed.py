@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions import dates
 from martwright.functions.text import standardised, trimmed
+from martwright.operators.joins import salted_join
 from martwright.sources.schemas import ORDERS
 from martwright.sources.warehouse import BASE_BATCH, Warehouse
 from martwright.streaming.batches import RunningTotals, first_arrivals, start_stream
@@ -61,11 +62,12 @@ def _newest_states(records: DataFrame) -> DataFrame:
 def _merged(warehouse: Warehouse) -> DataFrame:
     """The table with its appended changes applied. While those are few, the table itself is not shuffled."""
     stored, changes = warehouse.split_off_batch(ORDER_STATES_TABLE, BASE_BATCH)
-    changed_ids = changes.select(trimmed("order_id").alias("changed_id"))
-    same_order = trimmed("order_id") == F.col("changed_id")
+    stored = stored.withColumn("key", trimmed("order_id"))
+    changed_keys = changes.select(trimmed("order_id").alias("key"))
     # A starting row loses to any change, but a state merged earlier may be newer than a late record.
-    contenders = stored.where(F.isnotnull("record_id")).join(changed_ids, same_order, "semi")
-    return stored.join(changed_ids, same_order, "anti").unionByName(_newest_states(changes.unionByName(contenders)))
+    contenders = stored.where(F.isnotnull("record_id")).join(changed_keys, "key", "semi").drop("key")
+    unchanged = salted_join(stored, changed_keys, "key", "anti").drop("key")
+    return unchanged.unionByName(_newest_states(changes.unionByName(contenders)))
 
 
 def maintain_daily_activity(

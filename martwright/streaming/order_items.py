@@ -51,7 +51,9 @@ def maintain_fact_orders(
         sales = fact_orders(new_items, new_orders.union(earlier_orders)).union(fact_orders(earlier_items, new_orders))
         warehouse.append(LIVE_FACT_TABLE, sales, label)
 
-    warehouse.create(LIVE_FACT_TABLE, fact_orders(*streams.values()).schema)
+    for name, rows in streams.items():
+        warehouse.create(name, rows.schema)
+    warehouse.create(LIVE_FACT_TABLE, fact_orders(*(warehouse.read(name).limit(0) for name in streams)).schema)
     both = union_all((rows.select(F.struct("*").alias(name)) for name, rows in streams.items()), fill_missing=True)
     return start_stream(both, warehouse, LIVE_FACT_TABLE, add_sales, interval)
 

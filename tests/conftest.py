@@ -51,6 +51,12 @@ def many_partitions(set_conf) -> None:
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def no_broadcasts(set_conf) -> None:
+    """Treat every table as too large to broadcast."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture(scope="session")
 def damaged_tables(spark, tmp_path_factory) -> str:
     """The smallest shared tables, deliberately damaged with nulls, repeated rows and repeated keys."""

@@ -9,7 +9,7 @@ from martwright import checks
 from martwright.cli import ready_made_queries
 from martwright.functions.text import WHITE_SPACE
 from martwright.plans import marts, sales
-from martwright.plans.staging import stg_order_items, stg_orders
+from martwright.plans.build import derived_models
 from martwright.sources.tables import TableFolder
 from tests.support import shared_tables
 
@@ -58,27 +58,32 @@ def test_monthly_sales_read_only_what_they_need(spark):
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(product_id), IsNotNull(seller_id)]" in plan
 
 
-def test_children_are_counted_before_they_meet_their_parents(spark, set_conf):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_children_are_counted_before_they_meet_their_parents(spark, no_broadcasts):
     read = TableFolder(spark, shared_tables("sf0.01")).read
     plan = final_plan(checks.relationships("seller_id", read("raw_sellers")).violations(read("raw_order_items")))
     assert plan.index("Join") < plan.index("partial_count") and plan.count("Exchange") == 2
 
 
-def test_a_hot_order_is_split_in_the_fact_join(spark, set_conf):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_hot_order_is_divided_among_tasks_in_the_fact_join(spark, no_broadcasts, many_partitions):
+    read = derived_models(spark, shared_tables("sf0.001"))
+    items, orders = read("stg_order_items"), read("stg_orders")
+    copies = spark.range(0, 100_000, 1, 8).select(F.lit(orders.first().order_id).alias("order_id"))
+    fact = marts.fact_orders(items.unionByName(copies, allowMissingColumns=True), orders)
+    per_task = [rows for _, rows in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) <= 50_000 < 100_000 < sum(per_task)
+
+
+def test_a_dominant_seller_is_split_in_the_star_join(spark, no_broadcasts, set_conf):
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    read = TableFolder(spark, shared_tables("sf0.001")).read
-    items, orders = stg_order_items(read("raw_order_items")), stg_orders(read("raw_orders"))
-    hot_items = spark.range(0, 100_000, 1, 8).select(
-        F.when(F.col("id") > 0, orders.first().order_id).alias("order_id"), F.col("id").alias("total_item_value")
-    )
-    fact = marts.fact_orders(items.unionByName(hot_items, allowMissingColumns=True), orders)
-    assert re.search(r"Join\(skew=true\) \[order_id", final_plan(sales.monthly_sales(fact, marts.dim_date(spark))))
+    set_conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    read = derived_models(spark, shared_tables("sf0.01"))
+    seller = F.when(F.col("price") > 20, read("dim_sellers").first().seller_key).otherwise(F.col("seller_key"))
+    dimensions = map(read, ["dim_date", "dim_customers", "dim_products", "dim_sellers"])
+    report = sales.sales_by_state_and_category(read("fact_orders").withColumn("seller_key", seller), *dimensions)
+    assert re.search(r"Join\(skew=true\) \[seller_key", final_plan(report))
 
 
 @pytest.mark.parametrize("name", ["sales_by_state_and_category", "category_performance", "cohort_retention"])
-def test_no_growing_table_is_forced_into_a_broadcast(spark, set_conf, name):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_no_growing_table_is_forced_into_a_broadcast(spark, no_broadcasts, name):
     assert "Broadcast" not in final_plan(QUERIES[name](spark, shared_tables("sf0.001")))
