@@ -32,7 +32,8 @@ class Declaration:
     """A check of the given `kind` on the table `model`.
 
     Failures make its status `severity`. They are the number of violations, unless `fail_calc` gives
-    another SQL aggregate over the violations, such as `sum(occurrences - 1)`.
+    another SQL aggregate over the violations, such as `sum(occurrences - 1)`. Any result other than
+    0 or null then fails, and is reported by its size, rounded up.
     """
 
     model: str
@@ -112,6 +113,8 @@ def select_declarations(
 
 @dataclass(frozen=True, eq=False)
 class _BoundCheck:
+    """A declared check with its table, and its `number` in the report."""
+
     number: int
     table: DataFrame
     check: Check
@@ -121,7 +124,8 @@ class _BoundCheck:
     def pass_key(self) -> Hashable:
         if self.fail_calc:
             return self.number
-        return id(self.table), self.check.pass_key() if self.tally is None else None
+        shared_work = self.check.pass_key() if self.tally is None else "tallies"
+        return id(self.table), shared_work
 
 
 def validate(spark: SparkSession, read: TableReader, declarations: Sequence[Declaration]) -> DataFrame:
@@ -169,13 +173,16 @@ def _run_pass(checks: Sequence[_BoundCheck]) -> DataFrame:
 def _failure_counts(checks: Sequence[_BoundCheck]) -> DataFrame:
     first = checks[0]
     if first.fail_calc:
-        units, counts = first.check.violations(first.table), [F.ceil(F.abs(F.zeroifnull(F.expr(first.fail_calc))))]
+        units = first.check.violations(first.table)
+        counts = [F.ceil(F.abs(F.zeroifnull(F.expr(first.fail_calc))))]
     elif first.tally is not None:
         needs_no_rows = all(isinstance(each.check, SchemaCheck) for each in checks)
-        units, counts = first.table.limit(0) if needs_no_rows else first.table, [each.tally for each in checks]
+        units = first.table.limit(0) if needs_no_rows else first.table
+        counts = [each.tally for each in checks]
     else:
         findings = first.check.examine(first.table, [each.check for each in checks])
-        units, counts = findings.units, [verdict.failures() for verdict in findings.verdicts]
+        units = findings.units
+        counts = [verdict.failures() for verdict in findings.verdicts]
     totals = units.agg(F.array(*(count.cast("bigint") for count in counts)).alias("failures"))
     numbers = F.lit([each.number for each in checks]).alias("check_number")
     return totals.select(F.inline(F.arrays_zip(numbers, "failures")))

@@ -19,6 +19,9 @@ from martwright.sources.warehouse import Warehouse
 LAYERS = {"staging": tuple(STAGING_MODELS), "marts": MART_MODELS}
 MODELS = (*STAGING_MODELS, *MART_MODELS)
 
+# Sorting each file needs no shuffle, and lets a query on a range of days skip most of its Parquet pages.
+FILE_ORDER = {"fact_orders": "date_key"}
+
 
 def select_models(selection: Collection[str] | None) -> list[str]:
     """The models that a list of model and layer names stands for; all of them for an empty list."""
@@ -45,7 +48,8 @@ def build_models(
         if name in STAGING_MODELS:
             _publish_staging_view(warehouse, name)
         else:
-            warehouse.replace(name, mart(warehouse.spark, name, staged_rows, first_day, last_day))
+            rows = mart(warehouse.spark, name, staged_rows, first_day, last_day)
+            warehouse.replace(name, rows.sortWithinPartitions(FILE_ORDER[name]) if name in FILE_ORDER else rows)
 
     # A mart applies the staging definitions itself, so no model waits for another. The largest go first.
     models = select_models(selection)

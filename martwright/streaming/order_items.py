@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright import checks
 from martwright.functions import dates, money
 from martwright.operators.frames import collapsed, union_all
+from martwright.operators.joins import salted_join
 from martwright.plans.marts import fact_orders
 from martwright.plans.staging import stg_order_items, stg_orders
 from martwright.session import run_concurrently
@@ -121,7 +122,7 @@ def gate_order_items(
     def route(items: DataFrame, label: str) -> None:
         def unknown_ids(key: str) -> DataFrame:
             used = staged(items.select(key).dropna().distinct())
-            known = parents[key].join(used, key, "semi").select(key).distinct()
+            known = salted_join(parents[key].select(key), used, key, "semi").distinct()
             return staged(used.join(known, key, "anti").toDF(f"unknown_{key}"))
 
         flagged = items
