@@ -1,4 +1,4 @@
-"""Running totals, row numbers and previous rows for groups of any size.
+"""Running totals, row numbers, ranks and previous rows for groups of any size.
 
 A window function sends each group to one task, which fails when a group is a third of the table or
 all of it. Here the rows are sorted into range partitions, called blocks, so a large group spans
@@ -8,7 +8,7 @@ need across the boundaries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from martwright.functions.columns import ColumnOrName, all_of
 from martwright.operators.frames import collapsed, repeated
 from martwright.sources.scratch import checkpointed
 
+# A table of at most this many rows is ranked faster by one task than in blocks.
+MAX_WINDOW_ROWS = 100_000
+
 
 def _in_blocks(rows: DataFrame, sort_keys: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the rows, and add each one's `_block` and a `_position` that rises in sort order.
@@ -73,6 +76,19 @@ def with_row_number(
     return counted.select(*rows.columns, F.col("running_total").alias(name))
 
 
+def with_ranks(rows: DataFrame, measures: Mapping[str, str], max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+    """For each name in `measures`, add the rank by that non-null column: 1 plus the rows with a greater value."""
+    rows = checkpointed(rows)
+    if rows.count() <= max_window_rows:
+        return rows.withColumns({name: F.rank().over(Window.orderBy(F.desc(by))) for name, by in measures.items()})
+    ranked = rows
+    for name, measure in measures.items():
+        values = with_running_total(collapsed(rows.select(measure), "_copies"), "_copies", [F.desc(measure)])
+        rank = (F.col("running_total") - F.col("_copies") + 1).cast("int")
+        ranked = ranked.join(values.select(measure, rank.alias(name)), measure)
+    return ranked.select(*rows.columns, *measures)
+
+
 def with_previous(
     rows: DataFrame, order_by: Sequence[ColumnOrName], partition_by: Sequence[str] = ()
 ) -> DataFrame:

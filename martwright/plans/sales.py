@@ -1,7 +1,7 @@
 """Sales analyses on the star schema. Revenue is price plus freight, whatever the order's status.
 
 No dimension is broadcast by hint: customers and products grow with the orders, so Spark decides
-from their measured size. Windows here run over months, weeks or categories, never over sales.
+from their measured size. Windows here run over one row per calendar period, never over sales.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martwright.functions import dates, money
 from martwright.functions.text import trimmed
 from martwright.operators.frames import collapsed
+from martwright.operators.ordering import with_ranks
 
 
 def monthly_sales(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -115,15 +116,10 @@ def category_performance(fact_orders: DataFrame, dim_products: DataFrame, catego
             money.ratio(price_total, prices).alias("avg_price"),
         )
     )
-    return translate_categories(per_category, category_translation).select(
-        "category_name",
-        "category_english",
-        "revenue",
-        "items_sold",
-        "avg_price",
-        F.rank().over(Window.orderBy(F.desc("revenue"))).alias("revenue_rank"),
-        F.rank().over(Window.orderBy(F.desc("items_sold"))).alias("items_rank"),
+    translated = translate_categories(per_category, category_translation).select(
+        "category_name", "category_english", "revenue", "items_sold", "avg_price"
     )
+    return with_ranks(translated, {"revenue_rank": "revenue", "items_rank": "items_sold"})
 
 
 def top_categories(performance: DataFrame, top: int = 15, by: str = "revenue") -> DataFrame:

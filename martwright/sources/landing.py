@@ -24,6 +24,9 @@ EARLIEST_MODIFICATION = datetime(2000, 1, 1)
 
 RECORDS_PER_CHUNK = 2_000
 
+# A quote that is doubled or at the edge of a field. A lone one in the middle, as in 5" disk, is just text.
+_QUOTING_MARK = r'(?<![^,"\uFEFF])"|"(?![^,"\r])'
+
 
 class Landing(ABC):
     """The delivered files that are named like one of `sources` and were modified after `modified_after`."""
@@ -106,7 +109,7 @@ class DropFolder(Landing):
     """UTF-8 files anywhere under the folder `path`.
 
     Files are read line by line in Spark's usual splits, so one of any size is shared among tasks.
-    This relies on quotes appearing only in quoted fields, and on a header of one line.
+    This relies on a header of one line, and on unquoted fields not ending in a quote.
     """
 
     _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
@@ -151,9 +154,8 @@ class DropFolder(Landing):
     @staticmethod
     def _with_earlier_odd_lines(contents: DataFrame) -> DataFrame:
         """Add each line's `header`, `is_odd` and `odd_before`, and blank out the header lines."""
-        lines = contents.withColumns(
-            {"line_number": F.monotonically_increasing_id(), "is_odd": F.regexp_count("line", F.lit('"')) % 2}
-        )
+        is_odd = F.when(F.col("line").contains('"'), F.regexp_count("line", F.lit(_QUOTING_MARK)) % 2).otherwise(0)
+        lines = contents.withColumns({"line_number": F.monotonically_increasing_id(), "is_odd": is_odd})
         in_file = Window.partitionBy("file_path").orderBy("split")
         splits = (
             lines.groupBy("file_path", "split")

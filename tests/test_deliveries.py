@@ -108,6 +108,13 @@ def test_schema_inference_and_header_drift(deliver):
     ]
 
 
+def test_a_stray_quote_does_not_swallow_the_following_records(deliver):
+    landing = deliver({"notes_1.csv": 'id,text\n1,5" disk\n2,"two\nlines"\n3,8" disk\n'})
+    parsed = deliveries.parse_records(landing.records(landing.contents()), landing.sources)
+    texts = deliveries.accepted_rows(parsed, NOTES).select("id", "text")
+    assert rows_of(texts) == [(1, '5" disk'), (2, "two\nlines"), (3, '8" disk')]
+
+
 def test_a_backfill_is_divided_without_breaking_quoted_line_feeds(deliver, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "20000")
     texts = ["plain", 'say "hi"', "two\nlines", '\n\n"\n', "crlf\r\ninside", "é,😀"]

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import sketches
+from martwright.operators.learning import with_probability
 from martwright.plans import predictions, retention
 from martwright.plans.build import derived_models
 from martwright.queries.analytics import customers
@@ -167,6 +168,17 @@ def test_clusters_are_tight_and_numbered_by_spend(spark):
     assert persons.groupby("cluster_id").monetary.mean().is_monotonic_decreasing
 
 
+@pytest.mark.parametrize("first_size", [-1.0, 1.0])
+def test_two_examples_give_sane_probabilities_whether_or_not_they_can_be_told_apart(spark, first_size):
+    schema = "size double, tags array<string>, bought boolean"
+    training = frame(spark, [(first_size, [], False), (1.0, [], True)], schema)
+    unseen = frame(spark, [(-1.0, ["new"]), (1.0, [])], schema)
+    scored = with_probability(unseen, "chance", training, "bought", ["size"], "tags")
+    small, large = (row.chance for row in scored.collect())
+    assert 0 <= small <= large <= 1
+    assert (small < 0.5 < large) == (first_size < 0)
+
+
 def test_models_score_everyone_when_there_is_nothing_to_learn_from(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,

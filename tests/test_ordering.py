@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.clipping import clip_until_stable
 from martwright.operators.frames import repeated
-from martwright.operators.ordering import with_previous, with_row_number, with_running_total
+from martwright.operators.ordering import with_previous, with_ranks, with_row_number, with_running_total
 from martwright.operators.quantiles import exact_quantiles
 from martwright.queries.quality.groups import clip_outliers_until_stable
 from tests.support import assert_same_rows, frame, rows_of, shared_tables, sql_rows
@@ -50,6 +50,24 @@ def test_running_totals_and_row_numbers(spark, partition_by):
     )
 
 
+@pytest.mark.parametrize("max_window_rows", [10, 1000])
+def test_ties_share_a_rank(spark, max_window_rows):
+    pairs = [(n % 7, n * n % 101) for n in range(300)]
+    ranked = with_ranks(frame(spark, pairs, "a int, b int"), {"a_rank": "a", "b_rank": "b"}, max_window_rows)
+    assert_same_rows(
+        ranked, [(a, b, 1 + sum(x > a for x, _ in pairs), 1 + sum(y > b for _, y in pairs)) for a, b in pairs]
+    )
+
+
+def test_row_numbers_are_the_same_after_shuffle_output_is_lost(spark):
+    numbered = with_row_number(spark.range(5_000), "number", [F.desc("id")])
+    expected = [(number, 5_000 - number) for number in range(5_000)]
+    assert sorted(numbered.collect()) == expected
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect()) == expected
+
+
 def test_one_huge_group_is_shared_among_tasks(spark):
     numbered = with_row_number(spark.range(20_000).withColumn("key", F.lit("all")), "number", ["id"], ["key"])
     sizes = numbered.groupBy(F.spark_partition_id()).agg(F.count("number")).collect()
@@ -88,6 +106,11 @@ def test_exact_quantiles(spark, interpolate, method):
     )
 
 
+def test_sixths_are_exact_although_no_double_is(spark):
+    sixths = [step / 6 for step in range(1, 6)]
+    assert rows_of(exact_quantiles(spark.range(1, 7), "id", sixths, interpolate=False)) == [([1, 2, 3, 4, 5],)]
+
+
 def clipped_by_brute_force(key, values):
     kept, passes = [Fraction(value) for value in values], 0
     while len(kept) > 1:
