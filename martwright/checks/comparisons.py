@@ -108,12 +108,12 @@ def equal_expression(
 @kind
 def expect_column_distinct_count_to_equal_other_table(
     column_name: Expression,
-    compare_model: DataFrame,
+    compare_model: DataFrame | None = None,
     compare_column_name: Expression | None = None,
     row_condition: Expression | None = None,
     compare_row_condition: Expression | None = None,
 ) -> Check:
-    """Two columns must have equally many distinct non-null values."""
+    """Two columns must have equally many distinct non-null values. The second may be in the same table."""
     other_column = column_name if compare_column_name is None else compare_column_name
     return equal_expression(
         F.count_distinct(parsed(column_name)),

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,25 @@ from martwright.operators.frames import repeated, with_summary
 from martwright.sources.scratch import checkpointed
 
 
+def _latest_times(
+    time: Expression, group_by: Sequence[Expression] | None, datepart: str, interval: int, clock: Clock
+) -> Callable[[DataFrame], DataFrame]:
+    """Finds each group's `latest_time` that is not in the future, next to the `cutoff` it is held against."""
+    keys = group_keys(group_by)
+    now = clock.now().cast("timestamp")
+    cutoff = dates.add_periods(datepart, -interval, now)
+    return lambda rows: (
+        rows.select(*keys.values(), parsed(time).cast("timestamp").alias("_time"))
+        .dropna(subset=list(keys))
+        .where(F.col("_time") <= now)
+        .groupBy(*keys)
+        .agg(F.max("_time").alias("latest_time"), cutoff.alias("cutoff"))
+    )
+
+
 @kind
-def expect_grouped_row_values_to_have_recent_data(
-    group_by: Sequence[Expression],
-    timestamp_column: Expression,
+def expect_row_values_to_have_recent_data(
+    column_name: Expression,
     datepart: str,
     interval: int,
     *,
@@ -29,44 +44,31 @@ def expect_grouped_row_values_to_have_recent_data(
     as_of: Moment | None = None,
     tz: str = "UTC",
 ) -> Check:
-    """Each group's `latest_time` must not be before the `cutoff`, `interval` periods before now.
+    """The table's `latest_time` must not be before the `cutoff`, `interval` periods before now.
 
-    Times in the future are ignored, and so are groups that have no others or have a null key.
+    Times in the future are ignored, and a table that has no others fails.
     """
-    keys = group_keys(group_by)
-    now = Clock(as_of, tz).now().cast("timestamp")
-    cutoff = dates.add_periods(datepart, -interval, now)
-
-    def latest_times(rows: DataFrame) -> DataFrame:
-        return (
-            rows.select(*keys.values(), parsed(timestamp_column).cast("timestamp").alias("_time"))
-            .dropna(subset=list(keys))
-            .where(F.col("_time") <= now)
-            .groupBy(*keys)
-            .agg(F.max("_time").alias("latest_time"), cutoff.alias("cutoff"))
-        )
-
-    latest_time = F.col("latest_time")
-    return QueryCheck(latest_times, latest_time.isNotNull() & (latest_time >= F.col("cutoff")), row_condition)
+    latest = _latest_times(column_name, None, datepart, interval, Clock(as_of, tz))
+    return QueryCheck(latest, F.expr("latest_time IS NOT NULL AND latest_time >= cutoff"), row_condition)
 
 
 @kind
-def expect_row_values_to_have_recent_data(
-    column_name: Expression,
+def expect_grouped_row_values_to_have_recent_data(
+    timestamp_column: Expression,
     datepart: str,
     interval: int,
+    group_by: Sequence[Expression] | None = None,
     *,
     row_condition: Expression | None = None,
     as_of: Moment | None = None,
     tz: str = "UTC",
 ) -> Check:
-    """The table's `latest_time` must not be before the `cutoff`, `interval` periods before now.
+    """Each group's `latest_time` must not be before the `cutoff`, `interval` periods before now.
 
-    Times in the future are ignored, and a table that has no others fails.
+    Times in the future are ignored, and so are groups that have no others or have a null key.
     """
-    return expect_grouped_row_values_to_have_recent_data(
-        (), column_name, datepart, interval, row_condition=row_condition, as_of=as_of, tz=tz
-    )
+    latest = _latest_times(timestamp_column, group_by, datepart, interval, Clock(as_of, tz))
+    return QueryCheck(latest, F.expr("latest_time >= cutoff"), row_condition)
 
 
 @kind

@@ -64,7 +64,7 @@ def check_grouped_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seller and product pairs that have had no order item for 90 days."""
     items = TableFolder(spark, data_dir).read("raw_order_items")
     recently_sold = checks.expect_grouped_row_values_to_have_recent_data(
-        ["seller_id", "product_id"], "shipping_limit_date", "day", 90, as_of=SNAPSHOT_TIME
+        "shipping_limit_date", "day", 90, ["seller_id", "product_id"], as_of=SNAPSHOT_TIME
     )
     return recently_sold.violations(items).drop("cutoff")
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from martwright import checks
 from martwright.checks import declare
+from martwright.functions.clock import Clock
+from martwright.operators.calendars import base_dates
 from martwright.queries.quality import tables as table_queries
 from tests.support import assert_same_rows, duck, frame, rows_of, shared_tables
 
@@ -108,6 +110,12 @@ def test_gaps_are_aligned_to_periods_and_can_be_excused(spark):
     assert rows_of(weeks.violations(rows)) == [(datetime(2021, 1, 10),), (datetime(2021, 1, 24),)]
 
 
+def test_hours_are_tested_from_midnight_of_the_first_day(spark):
+    from_noon = base_dates(spark, "2021-01-01 12:00:00", "2021-01-03", period="hour")
+    gaps = checks.expect_row_values_to_have_data_for_every_n_datepart("date_hour", "hour").violations(from_noon)
+    assert rows_of(gaps) == [(datetime(2021, 1, 1, hour),) for hour in range(12)]
+
+
 def test_freshness_reads_the_clock_in_the_given_zone(spark):
     rows = frame(spark, [(datetime(2021, 6, 1, 4, 30),)], "seen timestamp_ntz")
     recent = checks.expect_row_values_to_have_recent_data
@@ -116,6 +124,31 @@ def test_freshness_reads_the_clock_in_the_given_zone(spark):
     assert not recent("seen", "year", 1).violations(rows).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "data_type, period", [("date", "day"), ("string", "day"), ("timestamp", "hour"), ("timestamp_ntz", "hour")]
+)
+def test_a_steady_series_up_to_now_passes_every_check_over_time(spark, data_type, period):
+    now = {"as_of": "2021-10-20 15:00:00", "tz": "America/Los_Angeles"}
+    series = base_dates(spark, periods_back=72, period=period, clock=Clock(**now)).select(
+        F.col(f"date_{period}").cast(data_type).alias("time"), (100 + F.col("position") % 5).alias("amount")
+    )
+    recent = {"datepart": period, "interval": 1, **now}
+    no_gaps = checks.expect_row_values_to_have_data_for_every_n_datepart
+    on_trend = checks.expect_column_values_to_be_within_n_moving_stdevs
+    declarations = [
+        declare("series", checks.expect_row_values_to_have_recent_data, "time", **recent),
+        declare("series", checks.expect_grouped_row_values_to_have_recent_data, timestamp_column="time", **recent),
+        declare("empty", checks.expect_grouped_row_values_to_have_recent_data, timestamp_column="time", **recent),
+        declare("series", no_gaps, date_col="time", date_part=period),
+        declare("series", no_gaps, date_col="time", date_part=period, interval=7, row_condition="amount > 100"),
+        declare("series", on_trend, "amount", date_column_name="time", period=period, **now),
+        declare("series", checks.expect_column_values_to_be_increasing, "time"),
+        declare("series", checks.expect_column_distinct_count_to_equal_other_table, "time"),
+    ]
+    report = checks.validate(spark, {"series": series, "empty": series.limit(0)}.get, declarations)
+    assert rows_of(report.where("status <> 'pass'")) == []
+
+
 def test_a_planted_spike_is_found_in_its_own_series_only(spark):
     first = date(2021, 3, 1)
     points = [
