@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,12 +20,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
 }
 
-# Only speed depends on these, so a value chosen by the cluster or the caller wins.
+# Only speed and memory depend on these, so a value chosen by the cluster or the caller wins.
 PREFERRED_SETTINGS = {
     # Split a hot join key even when the aggregation that follows then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing rather than sorting whenever every partition of one side turns out to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Hand long texts to Python a few megabytes at a time, since these buffers lie outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Streams accept data however late it is, so their state has to live on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,6 +65,27 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session. Without `master`, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("martwright").config(map={**STARTUP_SETTINGS, **(settings or {})})
