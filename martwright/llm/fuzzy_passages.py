@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import LOW_HALF, is_new, minimizers, mixed
@@ -71,7 +71,14 @@ def fuzzy_passages(
         .mapInArrow(search.chains, ", ".join(f"{name} long" for name in CHAIN_COLUMNS) + ", matches array<long>")
     )
     columns = ", ".join(f"{name} long" for name in PASSAGE_COLUMNS) + ", identity double"
-    return _with_excerpts(chains, texts, search.margin).mapInArrow(search.passages, columns).distinct()
+    return _outermost(_with_excerpts(chains, texts, search.margin).mapInArrow(search.passages, columns))
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Leave out passages that lie within another of their document. Of equal ones, the earliest source's stays."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), *PASSAGE_COLUMNS[3:])
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reached", F.zeroifnull(reached)).where(F.col("end") > F.col("reached")).drop("reached")
 
 
 def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
