@@ -194,7 +194,7 @@ class _Mixers:
         self.weights[:] = np.reshape(FIRST_WEIGHTS, (-1, 1, 1, 1))
         self.corrections = np.zeros(documents * MAP_BUCKETS, np.float32)
         self.first_gates = np.arange(documents)[:, None] * GATES
-        self.map_centres = (np.arange(documents, dtype=np.float32)[:, None, None] + 0.5) * MAP_BUCKETS
+        self.first_buckets = np.arange(documents, dtype=np.int32)[:, None, None] * MAP_BUCKETS
 
     def predict_then_learn(self, inputs: np.ndarray, step: _Symbols) -> np.ndarray:
         """The log2 probability of each bit of the first documents. `inputs` is by predictor, document, byte and bit."""
@@ -203,7 +203,7 @@ class _Mixers:
         weight_rows = (self.weights * LOGIT_UNIT).reshape(PREDICTORS, -1, 8)
         weights = weight_rows.take(self.first_gates[:lanes] + gates, axis=1, mode="wrap")
         logits = np.einsum("k...,k...->...", weights, inputs).clip(-LARGEST_LOGIT, LARGEST_LOGIT)
-        buckets = (logits + self.map_centres[:lanes]).astype(np.int32)
+        buckets = (logits + MAP_BUCKETS // 2).astype(np.int32) + self.first_buckets[:lanes]
         logits += self.corrections.take(buckets, mode="wrap")
         errors = np.unpackbits(step.values).reshape(logits.shape) - 1 / (1 + np.exp(-logits))
 
