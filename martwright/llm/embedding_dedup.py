@@ -53,8 +53,9 @@ def embedding_near_duplicates(
     is_usable = _is_usable(F.col("embedding"))
     usable = rows.where(is_usable)
     vectors = materialized(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    hashing = StableHashing.tuned(vectors.count(), threshold, recall)
-    centres = _clique_centres(vectors, threshold)
+    count = vectors.count()
+    hashing = StableHashing.tuned(count, threshold, recall)
+    centres = _clique_centres(vectors.where(F.pmod(F.xxhash64("id"), 1 + count // CLIQUE_SAMPLE) == 0), threshold)
 
     def add_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _by_dimensions(batches):
@@ -156,14 +157,13 @@ def _clique_cosine(threshold: float) -> float:
     return math.cos(math.acos(threshold) / 2) + 1e-9
 
 
-def _clique_centres(vectors: DataFrame, threshold: float) -> list[np.ndarray]:
+def _clique_centres(sample: DataFrame, threshold: float) -> list[np.ndarray]:
     """The centres of the tight groups that hold over about 1% of a bounded sample, largest first.
 
     These only save comparisons: groups that the sample misses are compared tile by tile.
     """
-    sample = vectors.orderBy(F.xxhash64("id")).limit(CLIQUE_SAMPLE).select("embedding").toArrow()
     centres = []
-    for batch in _by_dimensions(sample.combine_chunks().to_batches()):
+    for batch in _by_dimensions(sample.select("embedding").toArrow().combine_chunks().to_batches()):
         units = _unit_vectors(batch["embedding"])
         is_near = units @ units.T >= _clique_cosine(threshold)
         while (sizes := is_near.sum(axis=1)).max() >= CLIQUE_SAMPLE_MEMBERS:
