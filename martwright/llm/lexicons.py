@@ -38,7 +38,7 @@ DISGUISED = r"\pL[0-9!@$*._-]+\pL|^[0-9@$]\pL\pL"
 STEM_LENGTHS = (3, 4, 5, 6, 7, 64)
 MOST_HITS_PER_DOCUMENT = 3
 CANDIDATE_STEMS = 4000
-LEAST_PRECISION = 0.7
+LEAST_PRECISION = 0.55
 LEAST_NEW_DOCUMENTS = 2
 LEAST_EVIDENCE = 8.0
 
@@ -106,27 +106,28 @@ class StemEvidence:
         return cls(stems, numbers, np.unique_inverse(doc_ids).inverse_indices, folds, labels == 1, hits, toxic_share)
 
     def lexicon(self, without_fold: int | None = None) -> list[str]:
-        """Stems chosen one by one for the toxic documents that no earlier stem explains.
+        """Stems chosen one by one for the hits in toxic documents that earlier stems leave unexplained.
 
-        Crediting a document only once keeps out the innocent words of a toxic text that was copied many times.
+        Crediting a document only for its first few hits keeps out the innocent words of a much copied toxic text.
         """
         usable = self.folds != without_fold
         clean_hits = np.bincount(self.stem_numbers, self.hits * (usable & ~self.is_toxic), len(self.stems))
-        unexplained, chosen = np.flatnonzero(usable & self.is_toxic), []
-        while len(unexplained):
-            numbers = self.stem_numbers[unexplained]
-            toxic_hits = np.bincount(numbers, self.hits[unexplained], len(self.stems))
+        numbers, documents, hits = (each[usable & self.is_toxic] for each in (self.stem_numbers, self.documents, self.hits))
+        unexplained = np.full(documents.max(initial=0) + 1, MOST_HITS_PER_DOCUMENT)
+        chosen = []
+        while (credits := np.minimum(hits, unexplained[documents])).any():
+            toxic_hits = np.bincount(numbers, credits, len(self.stems))
             precision = (toxic_hits + self.toxic_share) / (toxic_hits + clean_hits + 1)
             evidence = toxic_hits * np.log(precision / self.toxic_share)
             evidence += clean_hits * np.log((1 - precision) / (1 - self.toxic_share))
-            is_widespread = np.bincount(numbers, minlength=len(self.stems)) >= LEAST_NEW_DOCUMENTS
-            evidence[(precision < LEAST_PRECISION) | ~is_widespread] = 0
-            best = evidence.argmax()
-            if evidence[best] < LEAST_EVIDENCE:
+            is_widespread = np.bincount(numbers, credits > 0, len(self.stems)) >= LEAST_NEW_DOCUMENTS
+            evidence[(precision < max(LEAST_PRECISION, self.toxic_share)) | ~is_widespread] = 0
+            if evidence.max() < LEAST_EVIDENCE:
                 break
-            chosen.append(self.stems[best])
-            explained = self.documents[unexplained[numbers == best]]
-            unexplained = unexplained[~np.isin(self.documents[unexplained], explained)]
+            chosen.append(self.stems[evidence.argmax()])
+            is_chosen = numbers == evidence.argmax()
+            unexplained[documents[is_chosen]] -= credits[is_chosen]
+            hits[is_chosen] = 0
         return chosen
 
 
