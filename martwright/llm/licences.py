@@ -11,10 +11,11 @@ from martwright.functions.columns import any_of
 from martwright.llm.corpus import plain_texts
 from martwright.llm.licence_rules import CATEGORIES, CUES, RULES, SENTENCES, UNKNOWN, Rule
 
-# Notices are often wrapped, so a line break ends a sentence only before a blank line or the start of a notice.
+# Notices are often wrapped, so a line break ends a sentence only before a blank line or beside a one-line tag.
 SENTENCE_END = (
     r"(?<=[.!?])(?<!\bv\.)\s+|(?<=met:|conditions:|restrictions:)\s+"
     r"|\n(?=[^\p{L}\p{N}\n]{0,20}(?:\n|spdx-|copyright [(©\d]|licen[cs]e:))"
+    r"|\n(?<=-identifier:[^\n]{0,80}\n)"
 )
 MOST_UNKNOWN_BETWEEN = 1
 
