@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.checks.base import Check, Expression, QueryCheck, group_keys, kind, parsed
-from martwright.operators.ordering import with_previous
+from martwright.operators.ordering import Descending, SortKey, with_previous
 
 
 def _sequence_check(
     follows: Callable[[Column, Column], Column],
-    tie_order: Callable[[str], Column],
+    tie_order: SortKey,
     column_name: Expression,
     sort_column: Expression | None,
     group_by: Sequence[Expression] | None,
@@ -25,7 +25,7 @@ def _sequence_check(
 
     def pair_up(rows: DataFrame) -> DataFrame:
         steps = rows.select(*keys.values(), sort_value.alias("sort_value"), parsed(column_name).alias("value"))
-        return with_previous(steps, ["sort_value", tie_order("value")], list(keys)).select(
+        return with_previous(steps, ["sort_value", tie_order], list(keys)).select(
             *steps.columns,
             F.col("previous.sort_value").alias("previous_sort_value"),
             F.col("previous.value").alias("previous_value"),
@@ -48,7 +48,7 @@ def expect_column_values_to_be_increasing(
     Rows that tie in the order are arranged so as to pass if they can. A pair with a null passes.
     """
     follows = operator.gt if strictly else operator.ge
-    return _sequence_check(follows, F.asc, column_name, sort_column, group_by, row_condition)
+    return _sequence_check(follows, "value", column_name, sort_column, group_by, row_condition)
 
 
 @kind
@@ -65,4 +65,4 @@ def expect_column_values_to_be_decreasing(
     Rows that tie in the order are arranged so as to pass if they can. A pair with a null passes.
     """
     follows = operator.lt if strictly else operator.le
-    return _sequence_check(follows, F.desc, column_name, sort_column, group_by, row_condition)
+    return _sequence_check(follows, Descending("value"), column_name, sort_column, group_by, row_condition)

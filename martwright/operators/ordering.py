@@ -1,115 +1,166 @@
 """Running totals, row numbers, ranks and previous rows for groups of any size.
 
 A window function sends each group to one task, which fails when a group is a third of the table or
-all of it. Here the rows are sorted into range partitions, called blocks, so a large group spans
-many. Windows run inside a block, and a summary of at most two rows per block carries what they
-need across the boundaries.
+all of it. Here a sample fixes boundary rows that cut the sort order into blocks, so a large group
+spans many. One shuffle gives each block its own task, windows run inside it, and a summary of at most
+two rows per block carries what they need across the boundaries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from martwright.functions.columns import ColumnOrName, all_of
-from martwright.operators.frames import collapsed, repeated
+from martwright.functions.columns import all_of
+from martwright.operators.frames import collapsed, repeated, stacked
+from martwright.session import shuffle_partitions
 from martwright.sources.scratch import checkpointed
 
-# A table of at most this many rows is ranked faster by one task than in blocks.
-MAX_WINDOW_ROWS = 100_000
+SAMPLED_ROWS_PER_BLOCK = 32
 
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
-def _in_blocks(rows: DataFrame, sort_keys: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort the rows, and add each one's `_block` and a `_position` that rises in sort order.
 
-    Range boundaries come from a sample, so the checkpoint is what makes every reader, and every
-    retry after a lost executor, see the same blocks.
-    """
-    ordered = rows.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
-    return checkpointed(
-        ordered.withColumns({"_block": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
-    )
+@dataclass(frozen=True)
+class Descending:
+    """A column to sort by from the greatest value down, with nulls last."""
+
+    name: str
+
+
+SortKey = str | Descending
+
+
+class _Blocks:
+    """Checkpointed `rows`, each with the number of its `_block`. Every block but the last ends with a boundary row."""
+
+    def __init__(self, rows: DataFrame, sort_keys: Sequence[SortKey]) -> None:
+        self._descends: dict[str, bool] = {}
+        for key in sort_keys:
+            self._descends.setdefault(*((key.name, True) if isinstance(key, Descending) else (key, False)))
+        self.order = [F.desc(name) if descends else F.asc(name) for name, descends in self._descends.items()]
+
+        rows = checkpointed(rows)
+        keys = rows.select(*self._descends)
+        boundaries = self._sample_boundaries(keys)
+        self.count = len(boundaries) + 1
+        self._boundaries = F.from_json(F.lit(f"[{','.join(boundaries)}]"), ArrayType(keys.schema), _EXACT_JSON)
+        self.rows = rows.withColumn("_block", self._binary_search())
+
+    def boundary(self, block: Column) -> Column:
+        """The sort keys of the row that ends a block, as a struct; null if no boundary does."""
+        return F.get(self._boundaries, block)
+
+    def _sample_boundaries(self, keys: DataFrame) -> list[str]:
+        blocks = shuffle_partitions(keys.sparkSession)
+        fraction = min(blocks * SAMPLED_ROWS_PER_BLOCK / max(keys.count(), 1), 1.0)
+        in_order = keys.sample(fraction, seed=0).repartition(1).sortWithinPartitions(*self.order)
+        sample = [text for (text,) in in_order.select(F.to_json(F.struct("*"), _EXACT_JSON)).collect()]
+        return list(dict.fromkeys(sample[len(sample) * block // blocks] for block in range(1, blocks) if sample))
 
+    def _binary_search(self) -> Column:
+        def is_before_row(boundary: Column) -> Column:
+            pairs = {
+                name: (F.col(name), boundary[name]) if descends else (boundary[name], F.col(name))
+                for name, descends in self._descends.items()
+            }
+            lesser, greater = (F.struct(*(pair[side].alias(name) for name, pair in pairs.items())) for side in (0, 1))
+            return lesser < greater
 
-def _same_values(names: Sequence[str], struct: str) -> Column:
-    return all_of(F.col(name).eqNullSafe(F.col(struct)[name]) for name in names)
+        def advance(block: Column, step: Column) -> Column:
+            further = block + step
+            return F.when((further < self.count) & is_before_row(self.boundary(further - 1)), further).otherwise(block)
+
+        return F.aggregate(F.lit([2**power for power in reversed(range(self.count.bit_length()))]), F.lit(0), advance)
+
+
+def _same_values(names: Sequence[str], struct: Column) -> Column:
+    return all_of(F.col(name).eqNullSafe(struct[name]) for name in names)
 
 
 def with_running_total(
-    rows: DataFrame, count: ColumnOrName, order_by: Sequence[ColumnOrName], partition_by: Sequence[str] = ()
+    rows: DataFrame, count: Column | str, order_by: Sequence[SortKey], partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of `count` up to and including each row (`running_total`) and overall (`group_total`)."""
-    blocks = _in_blocks(rows, [*partition_by, *order_by])
+    """Add the sum of `count` up to and including each row (`running_total`) and overall (`group_total`).
+
+    Rows that tie in `order_by` stay in one task and come in no fixed order, so it should tell rows apart.
+    """
+    blocks, block = _Blocks(rows, [*partition_by, *order_by]), F.col("_block")
     piece = [*partition_by, "_block"]
 
     group = Window.partitionBy(*partition_by)
     earlier_pieces = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # Only a block's first and last group can reach into another block, which bounds the broadcast.
+    # Only the groups of a block's two boundaries can reach into another block, which bounds the broadcast.
+    may_be_split = _same_values(partition_by, blocks.boundary(block - 1)) | _same_values(
+        partition_by, blocks.boundary(block)
+    )
     split_groups = (
-        blocks.groupBy(*piece)
+        blocks.rows.where(may_be_split)
+        .groupBy(*piece)
         .agg(F.sum(count).alias("_piece_total"))
         .select(
             F.struct(*piece).alias("_piece"),
             F.sum("_piece_total").over(earlier_pieces).alias("_before"),
             F.sum("_piece_total").over(group).alias("_overall"),
-            F.count("*").over(group).alias("_pieces"),
         )
-        .where(F.col("_pieces") > 1)
     )
 
     own_piece = Window.partitionBy(*piece)
-    so_far = own_piece.orderBy("_position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return blocks.join(F.broadcast(split_groups), _same_values(piece, "_piece"), "left").select(
-        *rows.columns,
-        (F.sum(count).over(so_far) + F.coalesce("_before", F.lit(0))).alias("running_total"),
-        F.coalesce("_overall", F.sum(count).over(own_piece)).alias("group_total"),
+    so_far = own_piece.orderBy(*blocks.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        blocks.rows.repartitionById(blocks.count, block)
+        .join(F.broadcast(split_groups), _same_values(piece, F.col("_piece")), "left")
+        .select(
+            *rows.columns,
+            (F.sum(count).over(so_far) + F.coalesce("_before", F.lit(0))).alias("running_total"),
+            F.coalesce("_overall", F.sum(count).over(own_piece)).alias("group_total"),
+        )
     )
 
 
 def with_row_number(
-    rows: DataFrame, name: str, order_by: Sequence[ColumnOrName], partition_by: Sequence[str] = ()
+    rows: DataFrame, name: str, order_by: Sequence[SortKey], partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add a column that numbers each group's rows from 1."""
     counted = with_running_total(rows, F.lit(1), order_by, partition_by)
     return counted.select(*rows.columns, F.col("running_total").alias(name))
 
 
-def with_ranks(rows: DataFrame, measures: Mapping[str, str], max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
-    """For each name in `measures`, add the rank by that non-null column: 1 plus the rows with a greater value."""
+def with_ranks(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """For each name in `measures`, add the rank by that non-null number: 1 plus the rows with a greater one."""
     rows = checkpointed(rows)
-    if rows.count() <= max_window_rows:
-        return rows.withColumns({name: F.rank().over(Window.orderBy(F.desc(by))) for name, by in measures.items()})
+    values = rows.select(stacked("_rank", {name: {"_value": F.col(measure)} for name, measure in measures.items()}))
+    totals = with_running_total(collapsed(values, "_copies"), "_copies", [Descending("_value")], ["_rank"])
+    ranks = checkpointed(totals.withColumn("_place", (F.col("running_total") - F.col("_copies") + 1).cast("int")))
     ranked = rows
     for name, measure in measures.items():
-        values = with_running_total(collapsed(rows.select(measure), "_copies"), "_copies", [F.desc(measure)])
-        rank = (F.col("running_total") - F.col("_copies") + 1).cast("int")
-        ranked = ranked.join(values.select(measure, rank.alias(name)), measure)
+        own = ranks.where(F.col("_rank") == name).select(F.col("_value").alias(measure), F.col("_place").alias(name))
+        ranked = ranked.join(own, measure)
     return ranked.select(*rows.columns, *measures)
 
 
-def with_previous(
-    rows: DataFrame, order_by: Sequence[ColumnOrName], partition_by: Sequence[str] = ()
-) -> DataFrame:
+def with_previous(rows: DataFrame, order_by: Sequence[SortKey], partition_by: Sequence[str] = ()) -> DataFrame:
     """Add `previous`, a struct of the row just before each one in its group; null for a first row.
 
     Ties in `order_by` are settled by the other columns, so identical rows lie next to each other.
     They are sorted as one row, and every further copy is given itself as its predecessor.
     """
-    whole_row = F.struct(*rows.columns)
-    blocks = _in_blocks(collapsed(rows, "_copies"), [*partition_by, *order_by, *rows.columns])
-
-    # One row per block, which bounds both the unpartitioned window and the broadcast.
-    handovers = (
-        blocks.groupBy("_block")
-        .agg(F.max_by(whole_row, "_position").alias("_last_row"))
-        .select("_block", F.lag("_last_row").over(Window.orderBy("_block")).alias("_handover"))
-    )
-    own_piece = Window.partitionBy(*partition_by, "_block").orderBy("_position")
+    whole_row, block = F.struct(*rows.columns), F.col("_block")
+    blocks = _Blocks(collapsed(rows, "_copies"), [*partition_by, *order_by, *rows.columns])
+
+    boundary = blocks.boundary(block - 1)
+    handover = F.struct(*(boundary[name].alias(name) for name in rows.columns))
+    own_piece = Window.partitionBy(*partition_by, block).orderBy(*blocks.order)
     previous = F.coalesce(
-        F.lag(whole_row).over(own_piece), F.when(_same_values(partition_by, "_handover"), F.col("_handover"))
+        F.lag(whole_row).over(own_piece), F.when((block > 0) & _same_values(partition_by, boundary), handover)
     )
-    first_copies = blocks.join(F.broadcast(handovers), "_block").select(*rows.columns, previous.alias("previous"))
-    further_copies = repeated(blocks, F.col("_copies") - 1, "_copy")
+    first_copies = blocks.rows.repartitionById(blocks.count, block).select(*rows.columns, previous.alias("previous"))
+    further_copies = repeated(blocks.rows, F.col("_copies") - 1, "_copy")
     return first_copies.unionByName(further_copies.select(*rows.columns, whole_row.alias("previous")))

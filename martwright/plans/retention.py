@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martwright.functions import dates, money
 from martwright.functions.columns import Moment, instant
 from martwright.operators.frames import collapsed, stacked, with_summary
-from martwright.operators.ordering import with_row_number
+from martwright.operators.ordering import Descending, with_row_number
 from martwright.operators.quantiles import estimated_quantiles, exact_quantiles
 from martwright.plans.sales import product_categories
 from martwright.sources.scratch import checkpointed
@@ -163,7 +163,7 @@ def campaign_targets(
         .dropna(subset=["campaign"])
         .join(favourites, "customer_unique_id", "left")
     )
-    ranked = with_row_number(targets, "priority", [F.desc("monetary"), "customer_unique_id"], ["campaign"])
+    ranked = with_row_number(targets, "priority", [Descending("monetary"), "customer_unique_id"], ["campaign"])
     return ranked.select("customer_unique_id", "campaign", "monetary", "priority", "top_category")
 
 

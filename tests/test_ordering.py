@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.clipping import clip_until_stable
 from martwright.operators.frames import repeated
-from martwright.operators.ordering import with_previous, with_ranks, with_row_number, with_running_total
+from martwright.operators.ordering import Descending, with_previous, with_ranks, with_row_number, with_running_total
 from martwright.operators.quantiles import exact_quantiles
 from martwright.queries.quality.groups import clip_outliers_until_stable
 from tests.support import assert_same_rows, frame, rows_of, shared_tables, sql_rows
@@ -41,26 +41,25 @@ def test_running_totals_and_row_numbers(spark, partition_by):
     group = Window.partitionBy(*partition_by)
     in_order = group.orderBy(F.desc("id"))
     assert_same_rows(
-        with_running_total(rows, "n", [F.desc("id")], partition_by),
+        with_running_total(rows, "n", [Descending("id")], partition_by),
         rows.select("*", F.sum("n").over(in_order), F.sum("n").over(group)).collect(),
     )
     assert_same_rows(
-        with_row_number(rows, "number", [F.desc("id")], partition_by),
+        with_row_number(rows, "number", [Descending("id")], partition_by),
         rows.select("*", F.row_number().over(in_order)).collect(),
     )
 
 
-@pytest.mark.parametrize("max_window_rows", [10, 1000])
-def test_ties_share_a_rank(spark, max_window_rows):
+def test_ties_share_a_rank(spark):
     pairs = [(n % 7, n * n % 101) for n in range(300)]
-    ranked = with_ranks(frame(spark, pairs, "a int, b int"), {"a_rank": "a", "b_rank": "b"}, max_window_rows)
+    ranked = with_ranks(frame(spark, pairs, "a int, b int"), {"a_rank": "a", "b_rank": "b"})
     assert_same_rows(
         ranked, [(a, b, 1 + sum(x > a for x, _ in pairs), 1 + sum(y > b for _, y in pairs)) for a, b in pairs]
     )
 
 
 def test_row_numbers_are_the_same_after_shuffle_output_is_lost(spark):
-    numbered = with_row_number(spark.range(5_000), "number", [F.desc("id")])
+    numbered = with_row_number(spark.range(5_000), "number", [Descending("id")])
     expected = [(number, 5_000 - number) for number in range(5_000)]
     assert sorted(numbered.collect()) == expected
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
@@ -85,6 +84,19 @@ def test_previous_rows_with_copies_and_nulls(spark, partition_by):
     )
 
 
+def test_boundaries_keep_times_fractions_and_odd_text_exactly(spark):
+    rows = spark.range(200).selectExpr(
+        "timestamp_micros(id div 4) AS at",
+        "CAST(timestamp_micros(id) AS timestamp_ntz) AS local",
+        "if(id % 4 = 0, NULL, id / 7) AS share",
+        "CAST(id / 7 AS decimal(38,9)) AS amount",
+        "concat(char(id), '\"') AS text",
+    )
+    in_order = Window.orderBy("at", F.desc("share"))
+    expected = rows.withColumn("previous", F.lag(F.struct(*rows.columns)).over(in_order))
+    assert set(with_previous(rows, ["at", Descending("share")]).collect()) == set(expected.collect())
+
+
 def test_repeating_rows_across_chunks(spark):
     rows = frame(spark, [("a", 7), ("b", 3), ("c", 0), ("d", -1), ("e", None)], "key string, times int")
     expected = [("a", 7, n) for n in range(7)] + [("b", 3, n) for n in range(3)]
