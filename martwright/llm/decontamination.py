@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-Items fall into size classes, each with a window of words that is sure to fit inside any copy of the item
-even though documents are only sampled at every half window. All of an item's windows are indexed by their
+Items fall into size classes, each with a window of word pairs that is sure to fit inside any copy of the item
+even though documents' windows start only every few words. All of an item's windows are indexed by their
 SimHash. A document window within the Hamming radius of one tells where the item would start, and the
 item-sized stretch there is verified exactly. Only the documents with candidates are looked at twice.
 """
@@ -20,18 +20,17 @@ from martwright.operators.frames import union_all
 
 class _SizeClass(NamedTuple):
     window: int
-    stride: int
     shortest_item: int
     longest_item: float
 
 
 # An item is in the largest class that fits it, and in the next smaller so that edits cannot spoil all its windows.
 SIZE_CLASSES = (
-    _SizeClass(window=3, stride=3, shortest_item=5, longest_item=9),
-    _SizeClass(window=7, stride=4, shortest_item=10, longest_item=45),
-    _SizeClass(window=15, stride=8, shortest_item=22, longest_item=93),
-    _SizeClass(window=31, stride=16, shortest_item=46, longest_item=float("inf")),
-    _SizeClass(window=63, stride=32, shortest_item=94, longest_item=float("inf")),
+    _SizeClass(window=3, shortest_item=5, longest_item=10),
+    _SizeClass(window=7, shortest_item=11, longest_item=46),
+    _SizeClass(window=15, shortest_item=23, longest_item=94),
+    _SizeClass(window=31, shortest_item=47, longest_item=float("inf")),
+    _SizeClass(window=63, shortest_item=95, longest_item=float("inf")),
 )
 SHINGLE_WORDS = 5
 SLACK_PER_WORD = 0.15
@@ -48,8 +47,8 @@ def benchmark_leaks(
 
     Words are lower-cased runs of letters and digits. `similarity` is the share of an item's five-word shingles
     that a stretch of about its own length contains, each shingle weighted by its rarity among the items so that
-    shared templates count for little. Returns `doc_id`, `item_id`, `similarity` and `start_word` for the best
-    stretch of each pair that reaches `threshold`; of equally good stretches, the first.
+    shared templates count for little. Returns `doc_id`, `item_id`, `similarity` and `start_word`, where the first
+    shared shingle is, for the best stretch of each pair that reaches `threshold`; of equally good ones, the first.
 
     Null and empty texts, and items of fewer than five words, match nothing. On either side rows without an id
     are left out and a repeated id counts once. The index is broadcast if it has at most `max_broadcast_keys`
@@ -67,22 +66,25 @@ def benchmark_leaks(
         slack = F.ceil(place["item_words"] * SLACK_PER_WORD).cast("int")
         first = F.greatest(place["start_word"] - slack, F.lit(0))
         length = place["start_word"] + place["item_words"] + slack - first
-        return place.withField("stretch", F.slice("words", first + 1, length))
+        stretch_words = F.slice("words", first + 1, length)
+        return F.struct(place["item_id"].alias("item_id"), first.alias("first_word"), stretch_words.alias("stretch"))
 
     stretches = (
         texts.join(candidates, "doc_id")
         .select("doc_id", "places", _words(F.col("text")).alias("words"))
         .select("doc_id", F.inline(F.transform("places", stretch)))
+        .withColumn("shingles", _shingles(F.col("stretch")))
     )
-    shared = F.array_intersect(F.map_keys("weights"), _shingles(F.col("stretch")))
+    shared = F.array_intersect("shingles", F.map_keys("weights"))
+    start_word = F.col("first_word") + F.array_position("shingles", F.get(shared, 0)) - 1
     shared_weight = F.aggregate(shared, F.lit(0.0), lambda total, shingle: total + F.col("weights")[shingle])
     return (
         stretches.join(_shingle_weights(items), "item_id")
-        .select("doc_id", "item_id", "start_word", (shared_weight / F.col("total_weight")).alias("similarity"))
+        .withColumns({"similarity": shared_weight / F.col("total_weight"), "earliness": -start_word})
         .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("similarity", (-F.col("start_word")).alias("earliness"))).alias("best"))
+        .agg(F.max(F.struct("similarity", "earliness")).alias("best"))
         .where(F.col("best.similarity") >= threshold)
-        .select("doc_id", "item_id", "best.similarity", F.greatest(-F.col("best.earliness"), F.lit(0)).alias("start_word"))
+        .select("doc_id", "item_id", "best.similarity", (-F.col("best.earliness")).alias("start_word"))
     )
 
 
@@ -95,14 +97,16 @@ def _shingles(words: Column) -> Column:
     return F.transform(starts, lambda start: F.array_join(F.slice(words, start, SHINGLE_WORDS), " "))
 
 
-def _word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _pair_hashes(words: Column) -> Column:
+    """A hash of each two neighbouring words. Single words would let one frequent word decide a fingerprint."""
+    hashes = F.transform(words, lambda word, position: F.xxhash64(F.get(words, position - 1), word))
+    return F.slice(hashes, 2, F.size(words)).alias("hashes")
 
 
 def _candidates(texts: DataFrame, items: DataFrame, radius: int, max_broadcast_keys: int) -> DataFrame:
     """For each document with any, the `places` (`item_id`, `item_words`, `start_word`) where an item may lie."""
     hashes, keys = F.col("hashes"), F.explode(block_keys(F.col("size"), F.col("fingerprint")))
-    hashed_items = items.select("item_id", F.size("words").alias("item_words"), _word_hashes("words").alias("hashes"))
+    hashed_items = items.select("item_id", F.size("words").alias("item_words"), _pair_hashes(F.col("words")))
     item_windows = materialized(
         union_all(
             hashed_items.where(F.col("item_words").between(each.shortest_item, each.longest_item)).select(
@@ -111,7 +115,8 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int, max_broadcast_k
             for each in SIZE_CLASSES
         ).withColumn("key", keys)
     )
-    keys_by_size, variations = dict(item_windows.groupBy("size").count().collect()), key_variations(radius)
+    in_use = item_windows.groupBy("size").agg(F.count("*"), F.min("item_words")).collect()
+    variations = key_variations(radius)
     index = item_windows.withColumn("flipped", F.explode(F.lit(variations))).select(
         F.col("key").bitwiseXOR(F.col("flipped")).alias("key"),
         F.col("fingerprint").alias("item_fingerprint"),
@@ -119,13 +124,15 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int, max_broadcast_k
         "item_id",
         "item_words",
     )
-    if sum(keys_by_size.values()) * len(variations) <= max_broadcast_keys:
+    if sum(count for _, count, _ in in_use) * len(variations) <= max_broadcast_keys:
         index = F.broadcast(index)
 
-    in_use = [each for each in SIZE_CLASSES if each.window in keys_by_size] or SIZE_CLASSES[-1:]
-    windows = F.concat(*(window_fingerprints(hashes, each.window, each.stride) for each in in_use))
+    # The longest stride that still puts a whole window inside any copy of the class's shortest item.
+    strides = {size: min(shortest - size, size) for size, _, shortest in in_use} or {SIZE_CLASSES[-1].window: 2**30}
+    windows = F.concat(*(window_fingerprints(hashes, size, stride) for size, stride in strides.items()))
     return (
-        texts.select("doc_id", _word_hashes(_words(F.col("text"))).alias("hashes"))
+        texts.select("doc_id", _words(F.col("text")).alias("words"))
+        .select("doc_id", _pair_hashes(F.col("words")))
         .select("doc_id", F.inline(windows))
         .withColumn("key", keys)
         .join(index, "key")
