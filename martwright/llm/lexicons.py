@@ -37,8 +37,9 @@ DISGUISED = r"\pL[0-9!@$*._-]+\pL|^[0-9@$]\pL\pL"
 # A stem is the first characters of a word that is followed by a space; the longest is in effect the whole word.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 64)
 MOST_HITS_PER_DOCUMENT = 3
+CREDITED_HITS_PER_DOCUMENT = 6
 CANDIDATE_STEMS = 4000
-LEAST_PRECISION = 0.55
+LEAST_PRECISION = 0.4
 LEAST_NEW_DOCUMENTS = 2
 LEAST_EVIDENCE = 8.0
 
@@ -90,8 +91,11 @@ class StemEvidence:
         """Count all stems of a sample (`doc_id`, `text`, `label`, `fold`), and locate those that mark toxic text."""
         counts = sample.select("text", "label").mapInArrow(_stem_counts, "stem string, toxic long, hits long")
         totals = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("hits").alias("hits"))
-        telling = totals.where((F.col("toxic") > MOST_HITS_PER_DOCUMENT) & (F.col("toxic") >= F.col("hits") / 2))
-        stems = [row.stem for row in telling.orderBy(F.desc("toxic"), "stem").take(CANDIDATE_STEMS)]
+        telling = totals.where((F.col("toxic") > MOST_HITS_PER_DOCUMENT) & (F.col("toxic") >= F.col("hits") * LEAST_PRECISION))
+        surprise = F.col("toxic") * F.log(F.col("toxic") / F.col("hits") / toxic_share)
+        best = telling.orderBy(surprise.desc(), "stem").take(CANDIDATE_STEMS)
+        # Of stems with equal evidence the first is chosen, and the longest takes in the fewest innocent words.
+        stems = sorted((row.stem for row in best), key=len, reverse=True)
 
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches, MEGABYTE):
@@ -113,7 +117,7 @@ class StemEvidence:
         usable = self.folds != without_fold
         clean_hits = np.bincount(self.stem_numbers, self.hits * (usable & ~self.is_toxic), len(self.stems))
         numbers, documents, hits = (each[usable & self.is_toxic] for each in (self.stem_numbers, self.documents, self.hits))
-        unexplained = np.full(documents.max(initial=0) + 1, MOST_HITS_PER_DOCUMENT)
+        unexplained = np.full(documents.max(initial=0) + 1, CREDITED_HITS_PER_DOCUMENT)
         chosen = []
         while (credits := np.minimum(hits, unexplained[documents])).any():
             toxic_hits = np.bincount(numbers, credits, len(self.stems))
@@ -127,7 +131,11 @@ class StemEvidence:
             chosen.append(self.stems[evidence.argmax()])
             is_chosen = numbers == evidence.argmax()
             unexplained[documents[is_chosen]] -= credits[is_chosen]
-            hits[is_chosen] = 0
+            # Longer and shorter forms of the stem cannot claim the same words again.
+            overlaps = np.array([stem.startswith(chosen[-1]) or chosen[-1].startswith(stem) for stem in self.stems])
+            taken = np.zeros_like(unexplained)
+            taken[documents[is_chosen]] = hits[is_chosen]
+            hits = np.maximum(hits - taken[documents] * overlaps[numbers], 0)
         return chosen
 
 
