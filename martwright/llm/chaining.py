@@ -23,10 +23,17 @@ class Match(NamedTuple):
     source_end: int
     edits: int = 0
 
+    @property
+    def words(self) -> int:
+        """The length of the longer side."""
+        return max(self.end - self.start, self.source_end - self.source_start)
+
     @property
     def identity(self) -> float:
-        """One minus the edits per word of the longer side."""
-        return 1 - self.edits / max(self.end - self.start, self.source_end - self.source_start, 1)
+        return 1 - self.edits / max(self.words, 1)
+
+    def gap_to(self, following: Match) -> Match:
+        return Match(self.end, following.start, self.source_end, following.source_start)
 
 
 class PrefixMaxima:
@@ -96,7 +103,7 @@ def best_chains(matches: Sequence[Match]) -> list[list[Match]]:
         while index not in used:
             used.add(index)
             match = matches[index]
-            if not following or max(following.start - match.end, following.source_start - match.source_end) > LONGEST_GAP:
+            if not following or match.gap_to(following).words > LONGEST_GAP:
                 chains.append([])
             chains[-1].append(match)
             following, index = match, predecessors[index]
@@ -106,16 +113,18 @@ def best_chains(matches: Sequence[Match]) -> list[list[Match]]:
 def aligned_passages(words: Sequence, source: Sequence, chain: Sequence[Match], min_identity: float) -> list[Match]:
     """Align the two word lists through the chain's matches, breaking where they diverge, and extend each end."""
 
-    def aligned(start: int, end: int, source_start: int, source_end: int) -> Match:
+    def aligned(match: Match) -> Match:
+        start, end, source_start, source_end, _ = match
         edits = edit_distance(words[start:end], source[source_start:source_end], MOST_EDITS_IN_GAP)
         return Match(start, end, source_start, source_end, edits)
 
     passages: list[Match] = []
-    for match in (aligned(*match[:4]) for match in chain):
+    for match in map(aligned, chain):
         if passages:
             last = passages[-1]
-            gap = aligned(last.end, match.start, last.source_end, match.source_start)
-            joined = last._replace(end=match.end, source_end=match.source_end, edits=last.edits + gap.edits + match.edits)
+            gap = aligned(last.gap_to(match))
+            edits = last.edits + gap.edits + match.edits
+            joined = Match(last.start, match.end, last.source_start, match.source_end, edits)
             if gap.edits <= MOST_EDITS_IN_GAP and joined.identity >= min_identity:
                 passages[-1] = joined
                 continue

@@ -139,13 +139,14 @@ class _Search:
             found = [
                 (doc_id, *chain)
                 for doc_id, hits in zip(batch["doc_id"].to_pylist(), batch["hits"])
-                for chain in self._document_chains(sorted(zip(*(part.to_numpy().tolist() for part in hits.values.flatten()))))
+                for chain in self._document_chains(hits.values)
             ]
             if found:
                 yield pa.record_batch(list(map(list, zip(*found))), names=[*CHAIN_COLUMNS, "matches"])
 
-    def _document_chains(self, hits: list[tuple[int, int, int]]) -> Iterator[tuple]:
+    def _document_chains(self, found: pa.StructArray) -> Iterator[tuple]:
         """The chains worth aligning, with their matches counted in words from the chain's first seed."""
+        hits = sorted(zip(*(field.to_numpy().tolist() for field in found.flatten())))
         least_span = self.min_words - 2 * (self.window - 1)
         if (hits[-1][0] >> 32) - (hits[0][0] >> 32) + self.seed_words < least_span:
             return

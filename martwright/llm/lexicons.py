@@ -91,8 +91,9 @@ class StemEvidence:
         """Count all stems of a sample (`doc_id`, `text`, `label`, `fold`), and locate those that mark toxic text."""
         counts = sample.select("text", "label").mapInArrow(_stem_counts, "stem string, toxic long, hits long")
         totals = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("hits").alias("hits"))
-        telling = totals.where((F.col("toxic") > MOST_HITS_PER_DOCUMENT) & (F.col("toxic") >= F.col("hits") * LEAST_PRECISION))
-        surprise = F.col("toxic") * F.log(F.col("toxic") / F.col("hits") / toxic_share)
+        toxic, precision = F.col("toxic"), F.col("toxic") / F.col("hits")
+        telling = totals.where((toxic > MOST_HITS_PER_DOCUMENT) & (precision >= LEAST_PRECISION))
+        surprise = toxic * F.log(precision / toxic_share)
         best = telling.orderBy(surprise.desc(), "stem").take(CANDIDATE_STEMS)
         # Of stems with equal evidence the first is chosen, and the longest takes in the fewest innocent words.
         stems = sorted((row.stem for row in best), key=len, reverse=True)
@@ -116,7 +117,8 @@ class StemEvidence:
         """
         usable = self.folds != without_fold
         clean_hits = np.bincount(self.stem_numbers, self.hits * (usable & ~self.is_toxic), len(self.stems))
-        numbers, documents, hits = (each[usable & self.is_toxic] for each in (self.stem_numbers, self.documents, self.hits))
+        toxic = usable & self.is_toxic
+        numbers, documents, hits = self.stem_numbers[toxic], self.documents[toxic], self.hits[toxic]
         unexplained = np.full(documents.max(initial=0) + 1, CREDITED_HITS_PER_DOCUMENT)
         chosen = []
         while (credits := np.minimum(hits, unexplained[documents])).any():

@@ -53,7 +53,8 @@ def scan_licences(
         return F.when(has_cue(text), F.filter(F.split(text, SENTENCE_END), has_cue)).otherwise(F.array())
 
     def identifier(sentence: Column) -> Column:
-        return F.coalesce(*(F.when(sentence.rlike(pattern), name) for name, pattern in sentences.items()), F.lit(UNKNOWN))
+        matches = (F.when(sentence.rlike(pattern), name) for name, pattern in sentences.items())
+        return F.coalesce(*matches, F.lit(UNKNOWN))
 
     identified = (
         plain_texts(documents)
@@ -76,7 +77,8 @@ def _normalised(sentence: Column) -> Column:
 def _matched_licences(identifiers: Column, rules: Sequence[Rule]) -> Column:
     """Write the identifiers as `<a><b>`, and let each rule in turn replace its run of them with `[licence]`."""
     between = f"(?:<{UNKNOWN}>){{0,{MOST_UNKNOWN_BETWEEN}}}"
-    rewrites = F.lit([[between.join(rf"\Q<{name}>\E" for name in rule.sentences), f"[{rule.licence}]"] for rule in rules])
+    patterns = [between.join(rf"\Q<{name}>\E" for name in rule.sentences) for rule in rules]
+    rewrites = F.lit([[pattern, f"[{rule.licence}]"] for pattern, rule in zip(patterns, rules)])
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     rewritten = F.aggregate(rewrites, sequence, lambda text, rewrite: F.regexp_replace(text, rewrite[0], rewrite[1]))
     return F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[(.+?)\]")))

@@ -38,7 +38,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int = 40
             shared.value["encoder"] = Encoder(shared.value["definition"])
         for chunk in text_chunks(batches, 16 * MEGABYTE):
             ids, bounds = shared.value["encoder"].encode(chunk["text"])
-            yield _pieces(chunk["doc_id"].to_numpy(), np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_tokens)
+            ended = np.insert(ids, bounds[1:], end_id)
+            yield _pieces(chunk["doc_id"].to_numpy(), ended, np.diff(bounds) + 1, max_tokens)
 
     return plain_texts(documents).mapInArrow(cut, PIECE_COLUMNS)
 
@@ -69,8 +70,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 4096) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["sequence_id", "offset"])
 
     ranked = with_row_number(pieces, "rank", ["length", "doc_id", "piece"]).withColumn("place", place("rank"))
-    placed = F.col("row").withField("sequence_id", F.col("place.sequence_id")).withField("offset", F.col("place.offset"))
-    return ranked.select(placed.alias("row")).select("row.*")
+    placed = F.col("row").withField("sequence_id", F.col("place.sequence_id"))
+    return ranked.select(placed.withField("offset", F.col("place.offset")).alias("row")).select("row.*")
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Lengths are rounded to a few classes, and all patterns of a few classes that fill a sequence are listed.
 Non-negative least squares fits how often to repeat each pattern so that together they make up the
-histogram. The rounded repeats are then staffed with real lengths, the last place of a pattern taking
-the best fit, and whatever remains is packed best fit, longest first. No step depends on the corpus size.
+histogram. The rounded repeats are then staffed with real lengths that fill a sequence exactly, and
+whatever remains is packed best fit, longest first. No step depends on the size of the corpus.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def plan_packing(histogram: np.ndarray) -> list[Layout]:
     """Layouts that hold exactly `histogram[n]` pieces of each length n. A sequence holds the largest n."""
     capacity = len(histogram) - 1
     remaining = histogram.astype(np.int64)
-    planned = [layout for pattern, repeats in fit_patterns(histogram) for layout in _staffed(pattern, repeats, remaining)]
+    planned = [layout for fitted in fit_patterns(histogram) for layout in _staffed(*fitted, remaining)]
     return _best_fit(planned, remaining, capacity)
 
 

@@ -1,8 +1,8 @@
 """Quality scores by a vote of the nearest labelled documents in a latent-semantic space.
 
 A document's terms are its lower-cased words, their shapes (case, length and punctuation) and marks for
-repeated words and word pairs, since style tells more about quality than topic does. Terms are hashed into
-columns, weighted by TF-IDF, and projected on the leading singular vectors of the labelled examples.
+its length and its repeated phrases, since style tells more about quality than topic does. Terms are hashed
+into columns, weighted by TF-IDF, and projected on the leading singular vectors of the labelled examples.
 """
 
 from __future__ import annotations
@@ -85,7 +85,8 @@ def train_quality_model(
 
     frequencies = sum(np.count_nonzero(block, axis=0) for block in blocks)
     rarity = 1 + np.log((1 + examples.num_rows) / (1 + frequencies))
-    strengths, directions = np.linalg.eigh(sum(rows.T @ rows for rows in (_unit_rows(each * rarity) for each in blocks)))
+    weighted = (_unit_rows(block * rarity) for block in blocks)
+    strengths, directions = np.linalg.eigh(sum(block.T @ block for block in weighted))
     is_real = strengths[-dimensions:] > 1e-9 * strengths[-1]
     projection = rarity[:, None] * directions[:, -dimensions:][:, is_real]
     vectors = _unit_rows(np.concatenate([block @ projection for block in blocks]))
@@ -104,7 +105,8 @@ def quality_scores(documents: DataFrame, model: QualityModel, neighbours: int =
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = QualityModel(**fields.value)
         for chunk in text_chunks(batches, MEGABYTE // 2):
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "score": local.vote(local.embed(chunk["text"]), neighbours)})
+            scores = local.vote(local.embed(chunk["text"]), neighbours)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores})
 
     return plain_texts(documents).mapInArrow(score, "doc_id long, score double")
 

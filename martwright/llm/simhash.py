@@ -28,12 +28,13 @@ def window_fingerprints(hashes: Column, size: int, stride: int) -> Column:
 
     def majorities(window: Column, first_bit: int) -> Column:
         zero = F.lit(0).cast("long")
-        votes = F.aggregate(window, zero, lambda total, each: total + F.shiftright(each, first_bit).bitwiseAND(counters))
+        votes = F.aggregate(window, zero, lambda sums, each: sums + F.shiftright(each, first_bit).bitwiseAND(counters))
         return F.shiftleft(F.shiftright(votes, width - 1).bitwiseAND(counters), first_bit)
 
     def described(window: Column, number: Column) -> Column:
         fingerprint = reduce(add, (majorities(window, first_bit) for first_bit in range(width)))
-        return F.struct(F.lit(size).alias("size"), (number * stride).alias("position"), fingerprint.alias("fingerprint"))
+        position = number * stride
+        return F.struct(F.lit(size).alias("size"), position.alias("position"), fingerprint.alias("fingerprint"))
 
     last_start = F.size(hashes) - size + 1
     starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start, F.lit(stride))).otherwise(F.array())

@@ -51,7 +51,7 @@ class Encoder:
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new_words))
 
-        new_ids = [self._encode_words(some) for some in batched(new_words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)]
+        new_ids = map(self._encode_words, batched(new_words.to_numpy(zero_copy_only=False), WORDS_PER_CALL))
         ids = pa.concat_arrays([self._known_ids, *new_ids])
         self._known_words = pa.concat_arrays([self._known_words, new_words])[:REMEMBERED_WORDS]
         self._known_ids = ids[:REMEMBERED_WORDS]

@@ -88,7 +88,7 @@ def train_toxicity_model(
     fitted = boosting.fit(featured.where(~calibrates))
 
     # One example at either end keeps the curve running from 0 to 1 even if the fold lacks a class.
-    ends = literal_rows(documents.sparkSession, [{"label": 0, "raw": 0}, {"label": 1, "raw": 1}], "label int, raw double")
+    ends = literal_rows(documents.sparkSession, [{"label": n, "raw": n} for n in (0, 1)], "label int, raw double")
     outcomes = _with_raw_score(fitted, featured.where(calibrates)).select("label", "raw").unionByName(ends)
     calibration = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(outcomes)
     return ToxicityModel(base_rate, evidence.lexicon(), fitted, calibration)
@@ -98,8 +98,9 @@ def dense_features(texts: pa.Array, stems: Sequence[str]) -> np.ndarray:
     """One row of `FEATURES` for each text."""
     words = CodedWords.of(texts)
     plain = PlainWords.of(words.vocabulary)
-    is_abusive, has_stem, addresses = plain.is_in(ABUSIVE_WORDS), plain.has_stem(stems), plain.is_in(SECOND_PERSON_WORDS)
-    is_listed = is_abusive | has_stem
+    is_abusive, has_stem = plain.is_in(ABUSIVE_WORDS), plain.has_stem(stems)
+    is_listed, addresses = is_abusive | has_stem, plain.is_in(SECOND_PERSON_WORDS)
+    is_capitalised = pc.utf8_is_upper(words.vocabulary).to_numpy(zero_copy_only=False)
     sizes, data = np.maximum(words.sizes(), 1), utf8(texts)
     features = {
         "lexicon_hits": words.totals(is_listed),
@@ -108,7 +109,7 @@ def dense_features(texts: pa.Array, stems: Sequence[str]) -> np.ndarray:
         "learned_stem_density": words.totals(has_stem) / sizes,
         "second_person_density": words.totals(addresses) / sizes,
         "second_person_proximity": _proximity(words, is_listed, addresses),
-        "capitalised_word_rate": words.totals(pc.utf8_is_upper(words.vocabulary).to_numpy(zero_copy_only=False)) / sizes,
+        "capitalised_word_rate": words.totals(is_capitalised) / sizes,
         "punctuation_rate": [(len(text) - len(text.translate(None, PUNCTUATION))) / max(len(text), 1) for text in data],
         "exclamation_rate": [text.count(b"!") for text in data] / sizes,
         "obfuscation_rate": words.totals(plain.is_disguised) / sizes,
