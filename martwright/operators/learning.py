@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -12,13 +13,17 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import with_summary
+from martwright.operators.frames import collapsed, with_summary
 from martwright.sources.scratch import checkpointed
 
+logger = logging.getLogger(__name__)
+
 HASHED_TAG_FEATURES = 512
 
-# The side of a k-means grid cell, in standard deviations.
-GRID_STEP = 0.05
+# K-means has settled once no more than this share of the rows is nearer to another group's mean than to its own.
+UNSETTLED_SHARE = 0.005
+
+Centres = Sequence[Sequence[float]]
 
 
 def with_probability(
@@ -58,7 +63,7 @@ def prediction_quality(scored: DataFrame, probability: str, outcome: str) -> Dat
     """One row on how well the probabilities foretold the outcomes; `roc_auc` is null unless both occurred."""
     pairs = checkpointed(scored.select(F.col(probability).alias("score"), _as_label(outcome)))
     has_both = pairs.select("label").distinct().count() == 2
-    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(pairs) if has_both else None
+    area = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(pairs) if has_both else None
     return pairs.agg(
         F.count("*").alias("persons"),
         F.lit(area).cast("double").alias("roc_auc"),
@@ -82,9 +87,9 @@ def with_cluster(
 ) -> DataFrame:
     """Add each row's k-means group, numbered from 0, after standardising the coordinates.
 
-    Rows are first merged into the cells of a fine grid, each weighted by its rows, so the many passes of
-    k-means cost the same at any size. An unlucky start can leave a group empty, or more than
-    `max_unexplained` of the variance within groups; up to `attempts` starts are tried and the best is kept.
+    The fit is on the exact distinct points, each weighted by its rows, and every group is used if there are
+    that many points. An unlucky start can leave more than `max_unexplained` of the variance within groups;
+    up to `attempts` starts are tried, and if none does better the best is kept with a warning.
     """
     spread = rows.agg(
         F.array(*map(F.avg, coordinates)).alias("_means"), F.array(*map(F.stddev_pop, coordinates)).alias("_stdevs")
@@ -93,29 +98,65 @@ def with_cluster(
         F.zeroifnull(F.try_divide(value - F.col("_means")[axis], F.col("_stdevs")[axis]))
         for axis, value in enumerate(coordinates)
     ]
-    with_spread = with_summary(rows, checkpointed(spread))
-    cells = checkpointed(
-        with_spread.groupBy(*(F.floor(axis / GRID_STEP) for axis in axes))
-        .agg(
-            array_to_vector(F.array(*map(F.avg, axes))).alias("_point"),
-            F.count("*").alias("weight"),
-            F.sum(sum(axis * axis for axis in axes)).alias("squared_length"),
-        )
-        .select("_point", "weight", "squared_length")
-    )
-    occupied_cells, variance = cells.agg(F.count("*"), F.sum("squared_length")).first()
-    if occupied_cells < 2:
+    located = with_summary(rows, checkpointed(spread)).withColumn("_point", F.array(*axes))
+    points = checkpointed(collapsed(located.select("_point"), "weight"))
+    squared_length = _squared_distance([0.0] * len(axes))
+    distinct_points, variance = points.agg(F.count("*"), F.sum(squared_length * F.col("weight"))).first()
+    if distinct_points < 2:
         return rows.withColumn(name, F.lit(0))
 
-    k_means = KMeans(featuresCol="_point", weightCol="weight", predictionCol=name, solver="row")
-    k_means.setK(min(clusters, occupied_cells)).setMaxIter(200).setTol(2e-3)
+    k_means = KMeans(weightCol="weight", solver="row", k=min(clusters, distinct_points), maxIter=200, tol=2e-3)
     fits = []
     for seed in range(attempts):
-        model = k_means.setSeed(seed).fit(cells)
-        empty_groups = k_means.getK() - sum(size > 0 for size in model.summary.clusterSizes)
-        unexplained = model.summary.trainingCost / variance
-        fits.append((empty_groups, unexplained, seed, model))
-        if not empty_groups and unexplained <= max_unexplained:
+        model = k_means.setSeed(seed).fit(points.withColumn("features", array_to_vector("_point")))
+        cost, centres = _settled(points, [centre.tolist() for centre in model.clusterCenters()], k_means.getK())
+        fits.append((cost / variance, centres))
+        if cost / variance <= max_unexplained:
             break
-    *_, best = min(fits)
-    return best.transform(with_spread.withColumn("_point", array_to_vector(F.array(*axes)))).select(*rows.columns, name)
+    else:
+        logger.warning("the best of %d k-means starts leaves %.2f of the variance", attempts, min(fits)[0])
+    return located.select(*rows.columns, _nearest(min(fits)[1])["group"].alias(name))
+
+
+def _settled(points: DataFrame, centres: Centres, clusters: int) -> tuple[float, Centres]:
+    """Go on with Lloyd's steps until the groups hold, re-seeding a missing or empty one at the farthest point.
+
+    Returns the summed squared distances, and the centres that the points are nearest to.
+    """
+    weight, earlier = F.col("weight"), None
+    while True:
+        nearest = F.col("nearest")
+        means = (F.sum(F.col("_point")[axis] * weight) / F.sum(weight) for axis in range(len(centres[0])))
+        has_moved = nearest["group"] != _nearest(earlier or centres)["group"]
+        groups = sorted(
+            points.withColumn("nearest", _nearest(centres))
+            .groupBy(nearest["group"])
+            .agg(
+                F.array(*means).alias("mean"),
+                F.sum(weight).alias("rows"),
+                F.sum(weight * has_moved.cast("int")).alias("moved"),
+                F.sum(weight * nearest["distance"]).alias("cost"),
+                F.max(F.struct(nearest["distance"], "_point")).alias("farthest"),
+            )
+            .collect()
+        )
+        if len(groups) < clusters:
+            _, farthest_point = max(group.farthest for group in groups)
+            earlier, centres = None, [*(group.mean for group in groups), farthest_point]
+        elif earlier and sum(group.moved for group in groups) <= UNSETTLED_SHARE * sum(group.rows for group in groups):
+            return sum(group.cost for group in groups), earlier
+        else:
+            earlier, centres = centres, [group.mean for group in groups]
+
+
+def _squared_distance(centre: Sequence[float]) -> Column:
+    return F.expr(" + ".join(f"pow(_point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre)))
+
+
+def _nearest(centres: Centres) -> Column:
+    """The squared `distance` to the nearest centre, and its number as `group`."""
+    choices = (
+        F.struct(_squared_distance(centre).alias("distance"), F.lit(number).alias("group"))
+        for number, centre in enumerate(centres)
+    )
+    return F.array_min(F.array(*choices))

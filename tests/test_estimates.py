@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import sketches
-from martwright.operators.learning import with_probability
+from martwright.operators.learning import _settled, prediction_quality, with_probability
 from martwright.plans import predictions, retention
 from martwright.plans.build import derived_models
 from martwright.queries.analytics import customers
@@ -153,11 +153,37 @@ def test_churn_scores_do_not_depend_on_the_future(spark, damaged_tables):
     assert with_future == pytest.approx(without, abs=1e-6)
 
 
+def test_the_area_under_the_curve_is_exact_on_many_scores(spark):
+    chance = np.random.default_rng(0)
+    scores = chance.random(20_000).round(5)
+    outcomes = chance.random(20_000) < scores
+    scored = frame(spark, zip(scores.tolist(), outcomes.tolist()), "score double, bought boolean")
+    area = prediction_quality(scored, "score", "bought").first().roc_auc
+    assert area == pytest.approx(roc_auc(scores, outcomes), abs=1e-9)
+
+
 def test_clusters_are_tight_and_numbered_by_spend(spark):
     data_dir = shared_tables("sf0.01")
-    persons = customers.customer_clusters(spark, data_dir).toPandas().astype({"monetary": float})
-    assert len(persons) == len(sql_rows("rfm_metrics", data_dir))
+    assert_six_good_clusters(customers.customer_clusters(spark, data_dir), len(sql_rows("rfm_metrics", data_dir)))
+
+
+def test_an_outlier_does_not_merge_the_other_persons_into_one_cluster(spark):
+    spends = [100 + cents / 100 for cents in range(150)] + [1_000_000.0]
+    schema = "customer_unique_id string, recency_days int, frequency bigint, monetary double"
+    metrics = frame(spark, [(str(spend), 1, 1, spend) for spend in spends], schema)
+    assert_six_good_clusters(predictions.customer_clusters(metrics), 151)
+
+
+def test_an_empty_cluster_is_seeded_again(spark):
+    points = frame(spark, [([place], 1) for place in (0.0, 1.0, 10.0, 11.0, 30.0)], "_point array<double>, weight long")
+    assert _settled(points, [[5.0], [1000.0]], clusters=3) == (1.0, [[0.5], [30.0], [10.5]])
+
+
+def assert_six_good_clusters(clustered, expected_persons):
+    persons = clustered.toPandas().astype({"monetary": float})
+    assert len(persons) == expected_persons
     points = np.log1p(persons[list(retention.MEASURES)].clip(lower=0))
+    points = points.loc[:, points.nunique() > 1]
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(persons.cluster_id).mean()
     assert list(centres.index) == [1, 2, 3, 4, 5, 6]
