@@ -6,68 +6,62 @@ nothing, so it leaves them in a single task. Here hot keys are found by their nu
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import math
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.columns import any_of
-from martwright.session import run_concurrently
+from martwright.session import run_concurrently, shuffle_partitions
 
-# A key is hot if it has this share of a sample of the rows, and enough of them for that to be no accident.
+# A key is hot if it alone has this much of the rows that a shuffle partition gets on average.
+HOT_LOAD = 0.5
+# Many small pieces, since they are dealt to tasks by hash.
+PIECES_PER_LOAD = 32
+# Keys are counted in a sample, in which a hot one must have enough rows for that to be no accident.
 SAMPLE_FRACTION = 0.01
-HOT_SHARE = 0.01
-MIN_SAMPLED_ROWS = 100
+MIN_SAMPLED_ROWS = 30
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Exactly `left.join(right, key, how)`, for `inner`, `left`, `semi` and `anti` joins.
 
-    A hot key's rows are divided among all shuffle partitions, and their partners are copied to each.
-    Finding hot keys costs a scan of the key columns, so the sides should be cheap to read. It is
-    skipped if Spark is going to broadcast a side, because then nothing is shuffled.
+    A hot key's rows are dealt out in pieces, wherever they lie, and their partners are copied to each piece.
+    Finding hot keys costs a scan of the key columns, so the sides should be cheap to read.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    is_inner = how == "inner"
-    if _fits_broadcast(right) or (is_inner and _fits_broadcast(left)):
-        return left.join(right, key, how)
-
     # Only an inner join allows copying left rows, as a hot key on the right would require.
     spark = left.sparkSession
-    found = run_concurrently(spark, lambda side: hot_keys(side, key), [left, right] if is_inner else [left])
-    hot_on_left, hot_on_right = found[0], found[-1] - found[0]
-    if not hot_on_left and not hot_on_right:
+    found = run_concurrently(spark, lambda side: hot_keys(side, key), [left, right] if how == "inner" else [left])
+    loads = found[-1] | found[0]
+    if not loads:
         return left.join(right, key, how)
 
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted_left = left.withColumn("_salt", _salt(key, salts, divided=hot_on_left, copied=hot_on_right))
-    salted_right = right.withColumn("_salt", _salt(key, salts, divided=hot_on_right, copied=hot_on_left))
+    plan = spark.createDataFrame(
+        [(value, math.ceil(load * PIECES_PER_LOAD), value in found[0]) for value, load in loads.items()],
+        f"_hot_key {left.schema[key].dataType.simpleString()}, _pieces int, _divides_left boolean",
+    )
+    salted_left, salted_right = _salted(left, key, plan, is_left=True), _salted(right, key, plan, is_left=False)
     return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, key: str) -> set[Any]:
-    """The values of `key` that hold about `HOT_SHARE` of the rows or more, so at most a hundred."""
+def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
+    """Each hot value of `key` with its load, in shuffle partitions. There can be two per partition at most."""
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).rollup(key).agg(F.grouping(key), F.count("*"))
-    largest = counts.toDF("key", "is_total", "rows").orderBy(F.desc("rows")).take(round(1 / HOT_SHARE) + 1)
-    sampled_rows = largest[0].rows if largest else 0
-    threshold = max(MIN_SAMPLED_ROWS, HOT_SHARE * sampled_rows)
-    return {row.key for row in largest if row.rows >= threshold and not row.is_total}
-
-
-def _salt(key: str, salts: int, divided: Collection[Any], copied: Collection[Any]) -> Column:
-    def is_one_of(keys: Collection[Any]) -> Column:
-        return any_of(F.col(key).eqNullSafe(each) for each in keys)
-
-    # Copies of a row differ only in where they lie. Unlike a random salt, that is the same when a task is retried.
-    own_salt = F.array(F.spark_partition_id() % salts)
-    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-    return F.explode(F.when(is_one_of(divided), own_salt).when(is_one_of(copied), every_salt).otherwise(F.lit([0])))
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size, which has no public accessor, is within its broadcast threshold."""
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(estimated_bytes)) <= threshold
+    frequent = counts.toDF("key", "is_total", "rows").where(F.col("rows") >= MIN_SAMPLED_ROWS)
+    largest = frequent.orderBy(F.desc("rows")).take(math.ceil(partitions / HOT_LOAD) + 1)
+    loads = {row.key: row.rows * partitions / largest[0].rows for row in largest if not row.is_total}
+    return {value: load for value, load in loads.items() if load >= HOT_LOAD}
+
+
+def _salted(rows: DataFrame, key: str, plan: DataFrame, is_left: bool) -> DataFrame:
+    planned = rows.join(F.broadcast(plan), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+    is_divided = F.col("_divides_left").eqNullSafe(is_left)
+    # Copies of a row differ only in their place. Sorting first gives a retried task the same places again.
+    turn = (F.monotonically_increasing_id() + F.spark_partition_id()) % F.col("_pieces")
+    divided = planned.where(is_divided).sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn("_salt", turn)
+    every_piece = F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)
+    others = planned.where(~is_divided).withColumn("_salt", F.explode(every_piece))
+    return divided.unionByName(others).select(*rows.columns, "_salt")

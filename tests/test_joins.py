@@ -22,9 +22,26 @@ def counted(rows):
 
 
 def test_hot_keys_include_null(spark):
-    assert hot_keys(table(spark, "value", "7", None), "key") == {"7", None}
-    assert hot_keys(table(spark, "value"), "key") == set()
-    assert hot_keys(table(spark, "value").limit(0), "key") == set()
+    assert set(hot_keys(table(spark, "value", "7", None), "key")) == {"7", None}
+    assert hot_keys(table(spark, "value"), "key") == {}
+    assert hot_keys(table(spark, "value").limit(0), "key") == {}
+
+
+def test_a_key_is_hot_by_its_load_on_one_partition_however_small_its_share(spark, set_conf):
+    rows = spark.range(1_000_000).selectExpr("if(id % 125 = 0, -1, id) AS key")
+    assert hot_keys(rows, "key") == {}
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    set_conf("spark.sql.shuffle.partitions", "8000")
+    assert hot_keys(rows, "key") == {-1: pytest.approx(64, rel=0.3)}
+
+
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_copies_in_one_file_leave_no_task_with_twice_the_mean(spark, tmp_path, hot_side):
+    spark.range(0, 200_000, 1, 1).select(F.lit("7").alias("key")).write.parquet(str(tmp_path / "copies"))
+    sides = [table(spark, "value")]
+    sides.insert(hot_side, spark.read.parquet(str(tmp_path / "copies")))
+    per_task = [rows for _, rows in salted_join(*sides, "key").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400_000 and max(per_task) < 2 * 400_000 / 8
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
