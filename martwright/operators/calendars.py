@@ -20,11 +20,11 @@ FISCAL_YEAR_COLUMNS = (
 )
 
 
-def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
-    """`generated_number` from 1 to `upper_bound`."""
-    if upper_bound <= 0:
+def generate_series(spark: SparkSession, upper_bound: int | Column) -> DataFrame:
+    """`generated_number` from 1 to `upper_bound`. A constant expression that is below 1 gives no rows."""
+    if isinstance(upper_bound, int) and upper_bound <= 0:
         raise ValueError(f"upper_bound must be positive; got {upper_bound}")
-    return spark.range(1, upper_bound + 1).toDF("generated_number")
+    return repeated(single_row(spark), F.lit(upper_bound), "step").select((F.col("step") + 1).alias("generated_number"))
 
 
 def date_spine(spark: SparkSession, period: str, start: Moment, end: Moment) -> DataFrame:
@@ -33,11 +33,8 @@ def date_spine(spark: SparkSession, period: str, start: Moment, end: Moment) ->
     There is one for each period boundary between the two, so the period that holds `end` is left out.
     """
     start, end = instant(start), instant(end)
-    steps = repeated(single_row(spark), dates.periods_between(period, start, end), "step")
-    return steps.select(
-        (F.col("step") + 1).alias("position"),
-        dates.add_periods(period, F.col("step"), start).alias(f"date_{period}"),
-    )
+    positions = generate_series(spark, dates.periods_between(period, start, end)).toDF("position")
+    return positions.withColumn(f"date_{period}", dates.add_periods(period, F.col("position") - 1, start))
 
 
 def recent_span(period: str, periods_back: int, clock: Clock = Clock()) -> tuple[Column, Column]:

@@ -87,8 +87,8 @@ def with_relative_periods(
             "days_since": clock.periods_since(date, "day").cast("int"),
             "weeks_since": weeks_since.cast("int"),
             "months_since": months_since.cast("int"),
-            "week_label": _label(weeks_since),
-            "month_label": _label(months_since),
+            "week_label": _label(dates.week_start(date), clock.last_week(), clock.next_week()),
+            "month_label": _label(F.trunc(date, "month"), clock.last_month(), clock.next_month()),
             "adjacent_month_name": F.when(in_last_month, clock.last_month_name()).when(
                 in_next_month, clock.next_month_name()
             ),
@@ -101,5 +101,6 @@ def with_relative_periods(
     )
 
 
-def _label(periods_since: Column) -> Column:
-    return F.when(periods_since == 1, "last").when(periods_since == 0, "this").when(periods_since == -1, "next")
+def _label(start: Column, last: Column, following: Column) -> Column:
+    """Name a period by its start, given those of the periods before and after the current one."""
+    return F.when(start == last, "last").when(start == following, "next").when(start.between(last, following), "this")

@@ -29,16 +29,15 @@ def date_spines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series of minutes, hours, days, weeks and months as of 2018-11-01, with each period's order rows."""
     purchases = _order_times(spark, data_dir, "order_purchase_timestamp", "purchase_date")
     clock = Clock("2018-11-01")
-    spans = {
-        "minute": ("2017-11-24", "2017-11-28"),
-        "hour": calendars.recent_span("hour", 672, clock),
-        "day": ("2016-01-01", "2018-12-31"),
-        "week": calendars.recent_span("week", 52, clock),
-        "month": ("2016-01-01", "2018-12-31"),
-    }
+    whole_range = ("2016-01-01", "2018-12-31")
+    fixed = {"minute": ("2017-11-24", "2017-11-28"), "day": whole_range, "month": whole_range}
+    recent = {"hour": 672, "week": 52}
+    spans = fixed | {unit: calendars.recent_span(unit, back, clock) for unit, back in recent.items()}
     spines = {
-        unit: calendars.date_spine(spark, unit, start, end).withColumnRenamed(f"date_{unit}", "period_start")
-        for unit, (start, end) in spans.items()
+        unit: calendars.base_dates(
+            spark, *fixed.get(unit, ()), periods_back=recent.get(unit), period=unit, clock=clock
+        ).withColumnRenamed(f"date_{unit}", "period_start")
+        for unit in spans
     }
     # A time's position in a spine follows by arithmetic, so one count per minute serves all five.
     minute = F.col("minute")
