@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tomllib
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -73,6 +74,12 @@ def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
+def assert_promised_columns(name: str, result: DataFrame) -> None:
+    """The result of the query of this name has exactly the columns and types that are on record for it."""
+    promised = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())[name]
+    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(promised)]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of each input table."""
     connection = duckdb.connect()

@@ -7,7 +7,7 @@ import pytest
 from martwright import queries
 from martwright.cli import ready_made_queries
 from martwright.queries.plain_sql import plain_sql
-from tests.support import assert_same_rows, duck, shared_tables
+from tests.support import assert_promised_columns, assert_same_rows, duck, shared_tables
 
 QUERIES = ready_made_queries()
 DEFINED_IN_SQL = sorted({path.stem for path in Path(queries.__path__[0]).glob("*/*.sql")} & set(QUERIES))
@@ -16,6 +16,7 @@ DEFINED_IN_SQL = sorted({path.stem for path in Path(queries.__path__[0]).glob("*
 def assert_matches_sql(spark, name, data_dir):
     result, expected = QUERIES[name](spark, data_dir), duck(data_dir).sql(plain_sql(name))
     assert result.columns == expected.columns
+    assert_promised_columns(name, result)
     assert_same_rows(result, expected.fetchall())
     return result
 
