@@ -38,3 +38,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """SQL `OR` over the conditions; false if there are none."""
     return reduce(or_, conditions, F.lit(False))
+
+
+def quoted(name: str) -> str:
+    """A name written so that Spark takes it literally, whatever dots, spaces or backticks it holds."""
+    return f"`{name.replace('`', '``')}`"

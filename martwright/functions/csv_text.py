@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName, column
 
+# A quote opens a field only if it is closed within this many lines, so a stray one cannot swallow a file.
+MAX_FIELD_LINES = 10_000
+
 # Every repeated group is possessive, so matching takes linear time and constant stack on texts of any length.
-_QUOTED = r'(?:"(?:[^"]+|"")*+")?+'
+_QUOTED_LINE = r'(?:[^"\n]+|"")*+'
+_QUOTED = rf'(?:"{_QUOTED_LINE}(?:\n{_QUOTED_LINE}){{0,{MAX_FIELD_LINES}}}+")?+'
 _FIELD = rf"{_QUOTED}(?:[^,\r\n]+|\r(?!\n))*+"
 _RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_ENDING_OPEN = rf'(?:(?:"{_QUOTED_LINE}"|(?!"))[^,]*+,)*+"{_QUOTED_LINE}\z'
 
 
 def csv_records(text: ColumnOrName) -> Column:
@@ -34,6 +39,17 @@ def csv_fields(record: ColumnOrName) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
 
 
+def closes_field(line: ColumnOrName) -> Column:
+    """Whether a quoted field that runs into this line ends in it."""
+    return column(line).contains('"') & column(line).rlike(rf'\A{_QUOTED_LINE}"')
+
+
+def leaves_field_open(line: ColumnOrName, starts_in_field: bool) -> Column:
+    """Whether the line opens a quoted field and does not close it. Only a quote at a field's start opens one."""
+    before = rf'{_QUOTED_LINE}"[^,]*+,' if starts_in_field else ""
+    return column(line).rlike(rf"\A{before}{_ENDING_OPEN}")
+
+
 def _unquoted(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.substring(field, 2, F.length(field) - 2)

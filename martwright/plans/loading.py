@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import union_all
+from martwright.functions.columns import quoted
+from martwright.operators.frames import literal_rows, stacked, union_all
 from martwright.session import run_concurrently
 from martwright.sources import deliveries
 from martwright.sources.landing import Landing
@@ -22,12 +24,11 @@ LEDGER_TABLE = "loaded_files"
 def load_raw_tables(landing: Landing, warehouse: Warehouse) -> None:
     """Replace the raw table of each of the landing's sources with the records of all its files.
 
-    Malformed records go to `rejected_records`, and `loaded_files` lists every file that was read.
+    Each row notes its `file_path`. Malformed records go to `rejected_records`, and `loaded_files` lists
+    every file that was read.
     """
     parsed = staged(deliveries.parse_records(landing.records(landing.contents()), landing.sources), "source")
-    tables = {
-        source.table: deliveries.accepted_rows(parsed, source).drop("file_path") for source in landing.sources
-    }
+    tables = {source.table: deliveries.accepted_rows(parsed, source) for source in landing.sources}
     tables[REJECTS_TABLE] = _with_other_sources(
         warehouse, REJECTS_TABLE, deliveries.rejected_records(parsed), landing.sources
     )
@@ -37,6 +38,26 @@ def load_raw_tables(landing: Landing, warehouse: Warehouse) -> None:
     warehouse.replace(LEDGER_TABLE, ledger)
 
 
+def load_inferred_tables(landing: Landing, warehouse: Warehouse) -> list[Source]:
+    """Replace each source's table, taking its columns and types from all of its files rather than its declaration.
+
+    Only records with the wrong number of fields are rejected. Returns the sources that have files, with their columns.
+    """
+    records = staged(landing.records(landing.contents()), "source")
+    columns = sorted(deliveries.infer_schemas(records).select("source", "column_name", "inferred_type").collect())
+    described = (
+        replace(source, columns={name: data_type for owner, name, data_type in columns if owner == source.name})
+        for source in landing.sources
+    )
+    sources = [source for source in described if source.columns]
+    tables = {source.table: deliveries.inferred_rows(records, source) for source in sources}
+    untyped = [Source(each.name) for each in landing.sources]
+    rejects = deliveries.rejected_records(deliveries.parse_records(records, untyped))
+    tables[REJECTS_TABLE] = _with_other_sources(warehouse, REJECTS_TABLE, rejects, landing.sources)
+    run_concurrently(warehouse.spark, lambda name: warehouse.replace(name, tables[name]), tables)
+    return sources
+
+
 def _with_other_sources(warehouse: Warehouse, name: str, rows: DataFrame, loaded: Sequence[Source]) -> DataFrame:
     """The new rows of a table that all sources share, plus its old rows for the sources not being loaded."""
     if not warehouse.exists(name):
@@ -68,3 +89,35 @@ def load_report(warehouse: Warehouse, sources: Sequence[Source] = SOURCES) -> Da
         .fillna(0)
         .select("source", "files", "rows_loaded", "rows_rejected", "null_values", "text_chars")
     )
+
+
+def column_report(warehouse: Warehouse, sources: Sequence[Source]) -> DataFrame:
+    """Per column of the sources' tables: its type, its rows, nulls and distinct values, and its total or characters."""
+
+    def cell(name: str, data_type: str) -> dict[str, Column]:
+        value, is_text = F.col(quoted(name)), data_type == "string"
+        return {
+            "data_type": F.lit(data_type),
+            # Adding zero makes -0.0 and 0.0 the same text.
+            "value": value if is_text else (value + 0).cast("string"),
+            "number": (F.lit(None) if is_text else value).cast("double"),
+            "chars": F.length(value) if is_text else F.lit(0),
+        }
+
+    def cells(source: Source) -> DataFrame:
+        table = warehouse.read(source.table)
+        by_column = {name: cell(name, data_type) for name, data_type in table.dtypes}
+        return table.select(F.lit(source.name).alias("source"), stacked("column_name", by_column))
+
+    no_cells = "source string, column_name string, data_type string, value string, number double, chars int"
+    return (
+        union_all([literal_rows(warehouse.spark, [], no_cells), *map(cells, sources)])
+        .groupBy("source", "column_name", "data_type")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("value")).alias("null_count"),
+            F.count_distinct("value").alias("distinct_values"),
+            F.sum("number").alias("number_total"),
+            F.zeroifnull(F.sum("chars")).alias("text_chars"),
+        )
+    )

@@ -13,9 +13,9 @@ from martwright.plans.staging import STAGING_MODELS
 from martwright.session import run_concurrently
 from martwright.sources import deliveries
 from martwright.sources.landing import FileTable
-from martwright.sources.schemas import ORDER_REVIEWS, SOURCES
+from martwright.sources.schemas import ORDER_REVIEWS, SOURCES, Source
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.file_loads import load_new_files, schema_with_file_path
+from martwright.streaming.file_loads import load_new_files
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +25,20 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_report(warehouse)
 
 
+def load_declared_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the eight sources and the order drafts by name alone, and measure each column that was inferred."""
+    warehouse = Warehouse.scratch(spark)
+    declared = [Source(name) for name in ("draft_orders", *(source.name for source in SOURCES))]
+    loaded = loading.load_inferred_tables(FileTable(spark, data_dir, declared), warehouse)
+    return loading.column_report(warehouse, loaded)
+
+
 def load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files as a stream, and count the rows and distinct keys that each left in the raw tables."""
     warehouse = Warehouse.scratch(spark)
     load_new_files(FileTable(spark, data_dir), warehouse).awaitTermination()
     keys = {
-        source.name: warehouse.read(source.table, schema_with_file_path(source)).select(
+        source.name: warehouse.read(source.table, source.loaded_schema).select(
             "file_path", F.col(source.key).alias("key")
         )
         for source in SOURCES

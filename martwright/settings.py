@@ -7,6 +7,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 from pathlib import Path
+from typing import Any
 
 from martwright.plans.marts import FIRST_DAY, LAST_DAY
 from martwright.plans.retention import SEGMENT_RULES
@@ -16,13 +17,17 @@ from martwright.sources.schemas import SOURCES, Source, sources_named
 
 @dataclass(frozen=True)
 class Settings:
-    """The parameters of a whole run. `file_patterns` maps a source to a regular expression for its file names."""
+    """The parameters of a whole run. `file_patterns` maps a source to a regular expression for its file names.
+
+    `declared_sources` maps the name of any further source to its `pattern` and `start_date`, both optional.
+    """
 
     first_day: date = FIRST_DAY
     last_day: date = LAST_DAY
     thresholds: Thresholds = Thresholds()
     segment_rules: Mapping[str, str] = field(default_factory=SEGMENT_RULES.copy)
     file_patterns: Mapping[str, str] = field(default_factory=dict)
+    declared_sources: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         unknown = set(self.file_patterns) - {source.name for source in SOURCES}
@@ -33,6 +38,10 @@ class Settings:
         """The sources of these names, or all of them, with this deployment's file patterns."""
         return [replace(source, pattern=self.file_patterns.get(source.name)) for source in sources_named(names)]
 
+    def sources_to_infer(self) -> list[Source]:
+        """The declared sources, whose columns are known only from their files."""
+        return [Source(name, **declared) for name, declared in self.declared_sources.items()]
+
     @classmethod
     def from_file(cls, path: str | Path) -> Settings:
         """Read a TOML file with any of the fields. The expected number of days follows the days given."""

@@ -21,6 +21,11 @@ def _with_fields(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", F.explode(F.array(csv_fields("record"))))
 
 
+def _field(name: Column) -> Column:
+    """The record's field under this header name; null if it is empty or absent."""
+    return F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit(""))
+
+
 def _declared_names(sources: Sequence[Source], case: Callable[[str], str]) -> Column:
     """The column names of the row's `source`."""
     names = [F.when(F.col("source") == each.name, F.lit([case(name) for name in each.columns])) for each in sources]
@@ -34,13 +39,8 @@ def parse_records(records: DataFrame, sources: Sequence[Source]) -> DataFrame:
     for empty and absent ones. Only malformed records keep their text.
     """
     declared, fields = _declared_names(sources, str.lower), F.col("fields")
-
-    def field_of_column(position: int) -> Column:
-        field = F.get(fields, F.array_position("header", F.get(declared, position)).cast("int") - 1)
-        return F.nullif(field, F.lit(""))
-
     widest = max(len(source.columns) for source in sources)
-    values = {f"value_{position}": field_of_column(position) for position in range(widest)}
+    values = {f"value_{position}": _field(F.get(declared, position)) for position in range(widest)}
     wrong_count = F.when(
         F.size(fields) != F.size("header"),
         F.format_string("%d fields under %d column names", F.size(fields), F.size("header")),
@@ -121,6 +121,13 @@ def infer_schemas(records: DataFrame) -> DataFrame:
     )
 
 
+def inferred_rows(records: DataFrame, source: Source) -> DataFrame:
+    """The records of a source that have as many fields as their header, in the columns that were inferred for it."""
+    complete = _with_fields(records.where(F.col("source") == source.name)).where(F.size("fields") == F.size("header"))
+    typed = [_field(F.lit(name)).cast(data_type).alias(name) for name, data_type in source.columns.items()]
+    return complete.select(typed)
+
+
 def header_drift(headers: DataFrame, sources: Sequence[Source]) -> DataFrame:
     """The files whose columns, ignoring case, are not those declared, in the declared order.
 

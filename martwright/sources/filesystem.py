@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Write options that make Spark add `_SUCCESS` to a finished folder, even where the cluster turns that off.
@@ -35,6 +37,23 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def matching(self, glob: str) -> list[Folder]:
+        """What lies inside at the relative paths that fit `glob`."""
+        file_system, pattern = (self / glob)._resolve()
+        return [Folder(self._spark, status.getPath().toString()) for status in file_system.globStatus(pattern) or ()]
+
+    def read_text(self) -> str:
+        """The contents of the small file at this path."""
+        file_system, path = self._resolve()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file at this path, where there must be none yet."""
+        file_system, path = self._resolve()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder. The target must not exist yet."""
         file_system, path = self._resolve()
@@ -42,13 +61,25 @@ class Folder:
         if target.exists() or not file_system.rename(path, target_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the Spark application ends."""
+    def create(self, temporary: bool = False) -> OwnFolder:
+        """Create the folder, which must be new. A temporary one is removed when the Spark application ends."""
         file_system, path = self._resolve()
         if file_system.exists(path) or not file_system.mkdirs(path):
             raise OSError(f"could not create {self.path} as a new folder")
-        file_system.deleteOnExit(path)
+        if temporary:
+            file_system.deleteOnExit(path)
+        return OwnFolder(self._spark, self.path)
 
     def _resolve(self):
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Folder):
+    """A folder that this run has created, which is the only kind that the library ever removes."""
+
+    def remove(self) -> None:
+        """Delete the folder with everything in it."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

@@ -7,16 +7,17 @@ from __future__ import annotations
 
 import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import Moment, instant
-from martwright.functions.csv_text import csv_header, csv_records
+from martwright.functions.csv_text import MAX_FIELD_LINES, closes_field, csv_header, csv_records, leaves_field_open
 from martwright.session import configure
 from martwright.sources.schemas import SOURCES, Source
+from martwright.sources.scratch import Stager, staged
 from martwright.sources.tables import TableFolder, file_stream_options
 
 # Files stamped earlier than this come from a machine without a clock, and are not trusted.
@@ -24,12 +25,12 @@ EARLIEST_MODIFICATION = datetime(2000, 1, 1)
 
 RECORDS_PER_CHUNK = 2_000
 
-# A quote that is doubled or at the edge of a field. A lone one in the middle, as in 5" disk, is just text.
-_QUOTING_MARK = r'(?<![^,"\uFEFF])"|"(?![^,"\r])'
-
 
 class Landing(ABC):
-    """The delivered files that are named like one of `sources` and were modified after `modified_after`."""
+    """The delivered files that are named like one of `sources` and were modified after `modified_after`.
+
+    A source's own `start_date` takes the place of `modified_after`. A file belongs to the first source that it fits.
+    """
 
     def __init__(
         self,
@@ -52,10 +53,11 @@ class Landing(ABC):
         """`contents` as a stream, in which no file is divided between batches."""
 
     @abstractmethod
-    def records(self, contents: DataFrame) -> DataFrame:
+    def records(self, contents: DataFrame, stage: Stager = staged) -> DataFrame:
         """The `source`, `file_path`, lower-cased `header` names and text (`record`) of each record.
 
         Rows with a null `record` may be added, and ensure that a file with only a header is present.
+        `stage` stores any small tables that are needed on the way.
         """
 
     @abstractmethod
@@ -69,12 +71,13 @@ class Landing(ABC):
 
     def _chosen(self, files: DataFrame) -> DataFrame:
         name = F.substring_index("file_path", "/", -1)
-        matches = [F.when(name.rlike(rf"\A(?:{each.file_pattern})\z"), each.name) for each in self.sources]
-        return (
-            files.where(F.col("modified_at") > instant(self.modified_after).cast("timestamp_ntz"))
-            .withColumn("source", F.coalesce(*matches))
-            .dropna(subset=["source"])
-        )
+
+        def is_file_of(source: Source) -> Column:
+            is_recent = F.col("modified_at") > instant(source.start_date or self.modified_after).cast("timestamp_ntz")
+            return name.rlike(rf"\A(?:{source.file_pattern})\z") & is_recent
+
+        source = F.coalesce(*(F.when(is_file_of(each), each.name) for each in self.sources))
+        return files.withColumn("source", source).dropna(subset=["source"])
 
 
 class FileTable(Landing):
@@ -91,7 +94,7 @@ class FileTable(Landing):
     def headers(self) -> DataFrame:
         return self.contents().select("source", "file_path", csv_header("content").alias("header"))
 
-    def records(self, contents: DataFrame) -> DataFrame:
+    def records(self, contents: DataFrame, stage: Stager = staged) -> DataFrame:
         # One task finds a file's record boundaries; chunks then spread a backfill over the cluster.
         records = F.col("records")
         chunk_starts = F.sequence(F.lit(2), F.greatest(F.size(records), F.lit(2)), F.lit(RECORDS_PER_CHUNK))
@@ -109,7 +112,7 @@ class DropFolder(Landing):
     """UTF-8 files anywhere under the folder `path`.
 
     Files are read line by line in Spark's usual splits, so one of any size is shared among tasks.
-    This relies on a header of one line, and on unquoted fields not ending in a quote.
+    This relies on the header being the first line and no more.
     """
 
     _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
@@ -125,21 +128,18 @@ class DropFolder(Landing):
         first_splits = self.contents().where("split = 0").withColumn("line_number", F.monotonically_increasing_id())
         return first_splits.groupBy("source", "file_path").agg(_header_of(F.min_by("line", "line_number")))
 
-    def records(self, contents: DataFrame) -> DataFrame:
-        # A line with an odd number of quotes opens or closes a quoted line break. Counting those
-        # before each line tells whether it continues a record and, if so, which one.
-        lines = self._with_earlier_odd_lines(contents)
-        continues = F.col("odd_before") % 2 == 1
-        is_fragment = continues | (F.col("is_odd") == 1)
-        in_order = F.sort_array(F.collect_list(F.struct("split", "line_number", "line")))
+    def records(self, contents: DataFrame, stage: Stager = staged) -> DataFrame:
+        lines = _numbered_lines(contents, stage)
+        fragments, line_key = _record_fragments(lines, stage), ["file_path", "number"]
         file_columns = ["source", "file_path", "header"]
         rejoined = (
-            lines.where(is_fragment)
-            .groupBy(*file_columns, F.floor(F.col("odd_before") / 2))
-            .agg(F.array_join(in_order["line"], "\n").alias("line"))
+            lines.join(fragments, line_key)
+            .groupBy(*file_columns, "record_start")
+            .agg(F.array_join(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], "\n").alias("line"))
         )
         record = F.nullif(F.regexp_replace("line", r"\r\z", ""), F.lit("")).alias("record")
-        return lines.where(~is_fragment).select(*file_columns, record).union(rejoined.select(*file_columns, record))
+        whole_lines = lines.join(fragments, line_key, "anti")
+        return whole_lines.select(*file_columns, record).union(rejoined.select(*file_columns, record))
 
     def _lines(self, text: DataFrame) -> DataFrame:
         return self._chosen(
@@ -151,30 +151,77 @@ class DropFolder(Landing):
             )
         )
 
-    @staticmethod
-    def _with_earlier_odd_lines(contents: DataFrame) -> DataFrame:
-        """Add each line's `header`, `is_odd` and `odd_before`, and blank out the header lines."""
-        is_odd = F.when(F.col("line").contains('"'), F.regexp_count("line", F.lit(_QUOTING_MARK)) % 2).otherwise(0)
-        lines = contents.withColumns({"line_number": F.monotonically_increasing_id(), "is_odd": is_odd})
-        in_file = Window.partitionBy("file_path").orderBy("split")
-        splits = (
-            lines.groupBy("file_path", "split")
-            .agg(F.sum("is_odd").alias("odd_lines"), F.min_by("line", "line_number").alias("first_line"))
-            .select(
-                "file_path",
-                "split",
-                _header_of(F.first("first_line").over(in_file)),
-                (F.sum("odd_lines").over(in_file) - F.col("odd_lines")).alias("odd_before_split"),
-            )
+
+def _numbered_lines(contents: DataFrame, stage: Stager) -> DataFrame:
+    """Add each line's `number` in its file and the file's `header`, and blank out the header lines."""
+    lines = contents.withColumn("line_id", F.monotonically_increasing_id())
+    in_file = Window.partitionBy("file_path").orderBy("split")
+    splits = stage(
+        lines.groupBy("file_path", "split")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("line_id").alias("first_id"),
+            F.min_by("line", "line_id").alias("first_line"),
         )
-        in_split = Window.partitionBy("file_path", "split").orderBy("line_number")
-        is_header = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
-        return lines.join(splits, ["file_path", "split"]).withColumns(
-            {
-                "odd_before": F.col("odd_before_split") + F.sum("is_odd").over(in_split) - F.col("is_odd"),
-                "line": F.when(~is_header, F.col("line")),
-            }
+        .select(
+            "file_path",
+            "split",
+            _header_of(F.first("first_line").over(in_file)),
+            (F.sum("lines").over(in_file) - F.col("lines") - F.col("first_id")).alias("id_to_number"),
+        )
+    )
+    number = F.col("line_id") + F.col("id_to_number")
+    numbered = {"number": number, "line": F.when(number > 0, F.col("line"))}
+    return lines.join(splits, ["file_path", "split"]).withColumns(numbered)
+
+
+def _record_fragments(lines: DataFrame, stage: Stager) -> DataFrame:
+    """The `file_path` and `number` of each line of a record that has several, and the number of its `record_start`.
+
+    Only lines with an unpaired quote, called marks, can open or close a field. Each has an outcome for both
+    states that it may start in. Where the two agree the state is known; from there on, marks keep or swap it.
+    """
+    number, previous = F.col("number"), F.col("previous")
+    marks = stage(
+        lines.where(closes_field("line")).select(
+            "file_path",
+            "split",
+            "number",
+            leaves_field_open("line", starts_in_field=False).alias("opens"),
+            leaves_field_open("line", starts_in_field=True).alias("reopens"),
         )
+    )
+    if marks.where("opens").isEmpty():
+        return marks.select("file_path", "number", number.alias("record_start")).limit(0)
+
+    marks = stage(_with_earlier(marks, "previous", F.max, number))
+    from_outside = F.col("opens").cast("int")
+    in_reach = number - previous <= MAX_FIELD_LINES
+    from_inside = F.when(in_reach, F.col("reopens").cast("int")).otherwise(from_outside)
+    marks = stage(_with_earlier(marks, "swaps", F.sum, (from_outside > from_inside).cast("int")))
+    # Its lowest bit is the state after the latest mark with a known outcome, less the swaps up to there.
+    known = F.when(from_outside == from_inside, 2 * number + (from_outside + F.col("swaps")) % 2)
+    marks = stage(_with_earlier(marks, "known", F.max, known))
+    continues = in_reach & ((F.col("known") + F.col("swaps")) % 2 == 1)
+    marks = _with_earlier(marks, "record_start", F.max, F.when(~continues, number))
+    first_line = F.when(previous == F.col("record_start"), previous).otherwise(previous + 1)
+    covered = F.explode(F.sequence(first_line, number)).alias("number")
+    return stage(marks.where(continues).select("file_path", covered, "record_start"))
+
+
+def _with_earlier(marks: DataFrame, name: str, aggregate: Callable[[Column], Column], value: Column) -> DataFrame:
+    """Add the sum or maximum of `value` over the file's earlier marks, or 0, without a window over a whole file."""
+    split, earlier = ["file_path", "split"], (Window.unboundedPreceding, -1)
+    earlier_splits = Window.partitionBy("file_path").orderBy("split").rowsBetween(*earlier)
+    # Each split begins with one extra row, whose number is null, that stands for all splits before it.
+    carried = marks.groupBy(*split).agg(aggregate(aggregate(value)).over(earlier_splits).alias(name))
+    in_split = Window.partitionBy(*split).orderBy("number").rowsBetween(*earlier)
+    return (
+        marks.withColumn(name, value)
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, F.zeroifnull(aggregate(F.col(name)).over(in_split)))
+        .dropna(subset=["number"])
+    )
 
 
 def _header_of(line: Column) -> Column:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
+
+from martwright.functions.columns import quoted
 
 
 @dataclass(frozen=True)
@@ -11,12 +14,14 @@ class Source:
     """One kind of CSV file and the raw table that it loads into.
 
     `columns` maps each name to `string`, `bigint` or `double`. `pattern` is a regular expression for
-    the whole file name; without one, files are named like `orders_0042.csv`.
+    the whole file name; without one, files are named like `orders_0042.csv`. Files modified up to `start_date`
+    are ignored. A source without columns gets them from its files when it is loaded.
     """
 
     name: str
-    columns: Mapping[str, str]
+    columns: Mapping[str, str] = field(default_factory=dict)
     pattern: str | None = None
+    start_date: date | None = None
 
     @property
     def table(self) -> str:
@@ -31,7 +36,12 @@ class Source:
     @property
     def schema(self) -> str:
         """The columns as a DDL string."""
-        return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
+        return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in self.columns.items())
+
+    @property
+    def loaded_schema(self) -> str:
+        """The columns followed by `file_path`, which full and incremental loads both note for each row."""
+        return f"{self.schema}, file_path string"
 
     @property
     def file_pattern(self) -> str:

@@ -5,14 +5,20 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import runs_on_one_machine
-from martwright.sources.filesystem import Folder
+from martwright.sources.filesystem import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# `staged`, or what `short_lived_staging` gives in its place.
+Stager = Callable[..., DataFrame]
+
 _setup_lock = threading.Lock()
 
 
@@ -30,11 +36,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def new_scratch_folder(spark: SparkSession) -> Folder:
+def new_scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new, empty folder inside the shared one, which lasts until the Spark application ends."""
-    folder = Folder(spark, shared_folder(spark)) / f"martwright-{uuid.uuid4().hex}"
-    folder.create_temporary()
-    return folder
+    return (Folder(spark, shared_folder(spark)) / f"martwright-{uuid.uuid4().hex}").create(temporary=True)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -45,6 +49,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once into a scratch Parquet table, for readers that each need only a part."""
-    path = (new_scratch_folder(rows.sparkSession) / "rows").path
+    return _staged_in(new_scratch_folder(rows.sparkSession), rows, *partition_by)
+
+
+@contextmanager
+def short_lived_staging(spark: SparkSession) -> Iterator[Stager]:
+    """A function like `staged` whose tables are removed at the end of the `with` block, as a stream batch needs."""
+    folder = new_scratch_folder(spark)
+    try:
+        yield partial(_staged_in, folder)
+    finally:
+        folder.remove()
+
+
+def _staged_in(folder: Folder, rows: DataFrame, *partition_by: str) -> DataFrame:
+    path = (folder / uuid.uuid4().hex).path
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -3,57 +3,39 @@
 Every rebuild goes into a new numbered folder, and readers take the newest one that Spark has marked
 with `_SUCCESS`:
 
-    <root>/fact_orders/v000002/load_batch=0/part-*.parquet
+    <root>/dim_sellers/v000002/load_batch=0/part-*.parquet
+    <root>/fact_orders/v000002/load_batch=0/table_part=201711/part-*.parquet
     <root>/exports/monthly_sales/v000002/part-*.csv
 
 A stopped job therefore leaves the earlier contents in place, and a query that is still reading them
-can finish. Nothing is ever deleted; `Warehouse.superseded` lists what a retention job may expire.
+can finish. Nothing from an earlier run is ever deleted; `Warehouse.superseded` lists what a retention
+job may expire.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martwright.functions.columns import quoted
 from martwright.session import configure, run_concurrently
 from martwright.sources.csv_files import read_written_csv, write_csv
-from martwright.sources.filesystem import MARK_SUCCESS, Folder
+from martwright.sources.filesystem import Folder, OwnFolder
 from martwright.sources.scratch import new_scratch_folder
 from martwright.sources.tables import TableFolder
+from martwright.sources.versions import BASE_BATCH, BATCH_COLUMN, PARTITION_COLUMN, Definition, Layout, Versions
 
-BATCH_COLUMN = "load_batch"
+# How many superseded versions a stream leaves for queries that are still reading them.
+SPARE_VERSIONS = 3
 
-# The label of the rows that a table was last replaced with.
-BASE_BATCH = "0"
-
-
-class _Versions:
-    """The numbered folders of one table or export. `marker` exists inside those that are complete."""
-
-    def __init__(self, folder: Folder, marker: str) -> None:
-        self._folder = folder
-        self._marker = marker
-        self._numbers = sorted(int(name[1:]) for name in folder.children() if re.fullmatch(r"v\d+", name))
-
-    def current(self) -> Folder | None:
-        newest_first = map(self._numbered, reversed(self._numbers))
-        return next((version for version in newest_first if (version / self._marker).exists()), None)
-
-    def unused(self) -> Folder:
-        return self._numbered(max(self._numbers, default=0) + 1)
-
-    def superseded(self) -> list[str]:
-        paths = [self._numbered(number).path for number in self._numbers]
-        current = self.current()
-        return paths[: paths.index(current.path)] if current else []
-
-    def _numbered(self, number: int) -> Folder:
-        return self._folder / f"v{number:06d}"
+DESCRIPTION_FILE = "description.txt"
 
 
 class Warehouse:
@@ -71,7 +53,7 @@ class Warehouse:
         self.root = Folder(spark, root)
         self._raw = TableFolder(spark, raw_folder) if raw_folder else None
         self._database = database and _identifier(database)
-        self._written_schemas: dict[str, StructType] = {}
+        self._own_versions: dict[str, OwnFolder] = {}
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}")
 
@@ -90,23 +72,50 @@ class Warehouse:
             return "table"
         return "view" if self._in_catalog(name) else None
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """The current contents of a table or view. With `schema`, a table's files are read as that."""
-        location = self._location(name)
-        if location is not None:
-            return self._reader(location, schema).parquet(location.path).drop(BATCH_COLUMN)
-        if not self._in_catalog(name):
-            raise LookupError(f"{name} has not been published in {self.root.path}")
-        return self.spark.table(self.sql_name(name))
+    def description(self, name: str) -> str | None:
+        """The description that a table or view was published with. Those of columns are in the schema."""
+        if self.exists(name):
+            return self._definition(name).description
+        version = self._view_versions(name).current()
+        return version and (version / DESCRIPTION_FILE).read_text()
+
+    def read(
+        self, name: str, schema: StructType | str | None = None, partitions: Collection[Any] | None = None
+    ) -> DataFrame:
+        """The current contents of a table or view.
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        With `schema`, a table's files are read as that. With `partitions`, only those of its layout are opened.
+        """
+        location = self._location(name)
+        if location is None:
+            if not self._in_catalog(name):
+                raise LookupError(f"{name} has not been published in {self.root.path}")
+            return self.spark.table(self.sql_name(name))
+        definition = Definition.of(location)
+        if partitions is not None and not definition.layout:
+            raise ValueError(f"{name} has no partitions")
+        is_whole_folder = partitions is None and not definition.partial
+        paths = [location.path] if is_whole_folder else self._partition_paths(name, partitions)
+        return self._read_paths(paths, schema or definition.schema)
+
+    def partitions_of(self, name: str, rows: DataFrame) -> list[Any]:
+        """The partitions of a table that can hold rows with the same keys as these."""
+        return self._definition(name).layout.partitions_of(rows)
+
+    def replace(
+        self, name: str, rows: DataFrame, layout: Layout | None = None, description: str | None = None
+    ) -> DataFrame:
         """Make `rows` the whole contents of a table, and return them as stored."""
-        version = self._table_versions(name).unused()
-        rows.write.options(**MARK_SUCCESS).parquet((version / _batch_name(BASE_BATCH)).path)
-        self._written_schemas[version.path] = rows.schema
-        if self._database or self._in_catalog(name):
-            self.expose(name)
-        return self._reader(version).parquet(version.path).drop(BATCH_COLUMN)
+        self._write_version(name, rows, Definition(rows.schema, layout, description))
+        return self.read(name)
+
+    def replace_partitions(self, name: str, rows: DataFrame) -> None:
+        """Make `rows` the whole contents of the partitions that they fall into, all at once, and keep the rest."""
+        self._write_version(name, rows, dataclasses.replace(self._definition(name), partial=True))
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that consists of many appended batches as one, with the same rows."""
+        self._write_version(name, self.read(name), dataclasses.replace(self._definition(name), partial=False))
 
     def append(self, name: str, rows: DataFrame, batch: str) -> bool:
         """Add `rows` to a table under the label `batch`, creating the table if need be.
@@ -115,61 +124,93 @@ class Warehouse:
         written and the result is False.
         """
         self.create(name, rows.schema)
-        target = self._batch_folder(name, batch)
-        if target.exists():
+        if self.has_batch(name, batch):
             return False
+        definition = self._definition(name)
+        if definition.partial:
+            raise ValueError(f"{name} has replaced partitions, and must be compacted before rows are appended")
         pending = self.root / name / f"pending-{uuid.uuid4().hex}"
-        rows.write.parquet(pending.path)
-        pending.move_to(target)
+        definition.write(rows, pending)
+        pending.move_to(self._batch_folder(name, batch))
+        self._keep_exposed(name)
         return True
 
     def append_all(self, tables: Mapping[str, DataFrame], batch: str) -> None:
         """`append` to several tables side by side."""
         run_concurrently(self.spark, lambda name: self.append(name, tables[name], batch), tables)
 
-    def create(self, name: str, schema: StructType | str) -> None:
+    def create(self, name: str, schema: StructType | str, layout: Layout | None = None) -> None:
         """Store a table unless it is stored already: empty, or as a working copy of the raw folder's."""
-        if self._table_versions(name).current() is not None:
-            return
-        if self._raw and self._raw.exists(name):
-            self.replace(name, self._raw.read(name))
-        else:
-            self.replace(name, self.spark.createDataFrame([], schema).limit(0))
+        if self._table_versions(name).current() is None:
+            has_raw = self._raw and self._raw.exists(name)
+            self.replace(name, self._read_paths([self._raw.location(name).path] if has_raw else [], schema), layout)
+
+    def has_batch(self, name: str, batch: str) -> bool:
+        """Whether rows have been appended under this label since the table was last replaced or compacted."""
+        return self._batch_folder(name, batch).exists()
+
+    def read_batch(self, name: str, batch: str) -> DataFrame:
+        """The rows stored under the label `batch`."""
+        return self._read_paths([self._batch_folder(name, batch).path], self._definition(name).schema)
 
-    def split_off_batch(self, name: str, batch: str) -> tuple[DataFrame, DataFrame]:
-        """The rows stored under the label `batch`, and all the table's other rows."""
-        version, own = self._table_versions(name).current(), self._batch_folder(name, batch)
-        others = {(version / child).path for child in version.children()} - {own.path}
-        return self._reader(version).parquet(own.path), self._reader(version).parquet(*sorted(others))
+    def read_other_batches(self, name: str, batch: str, partitions: Collection[Any]) -> DataFrame:
+        """The rows in these partitions that are not stored under the label `batch`."""
+        paths = [path for path in self._partition_paths(name, partitions) if f"/{_batch_name(batch)}/" not in path]
+        return self._read_paths(paths, self._definition(name).schema)
 
     def appended_batches(self, name: str) -> int:
-        """How many batches have been appended since the table was last replaced."""
-        return len(self._table_versions(name).current().children()) - 1
+        """How many batches have been appended since the table was last replaced or compacted."""
+        return len(self._table_versions(name).current().matching(f"{BATCH_COLUMN}=*")) - 1
 
     def superseded(self, name: str) -> list[str]:
         """The folders that hold earlier versions of the table or export of this name."""
         return self._table_versions(name).superseded() + self._export_versions(name).superseded()
 
+    def release_superseded(self, name: str) -> None:
+        """Remove the superseded versions of a table that this very object wrote, except for the latest few."""
+        for path in self._table_versions(name).superseded()[:-SPARE_VERSIONS]:
+            if path in self._own_versions:
+                self._own_versions.pop(path).remove()
+
     def sql_name(self, name: str) -> str:
         """What SQL calls a view or exposed table. Session views carry a prefix that is the warehouse's own."""
         if self._database:
             return f"{self._database}.{_identifier(name)}"
         return f"warehouse_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}_{_identifier(name)}"
 
-    def publish_view(self, name: str, query: str) -> None:
-        """Publish a SQL query as a view. Spark keeps its text, so it always reflects what it reads."""
+    def publish_view(
+        self, name: str, query: str, description: str | None = None, columns: Mapping[str, str | None] | None = None
+    ) -> None:
+        """Publish a SQL query as a view. Spark keeps its text, so it always reflects what it reads.
+
+        `columns` names all of its columns in order, each with a description or None.
+        """
         kind = "VIEW" if self._database else "TEMPORARY VIEW"
-        self.spark.sql(f"CREATE OR REPLACE {kind} {self.sql_name(name)} AS {query}")
+        listed = ", ".join(quoted(column) + _comment(text) for column, text in (columns or {}).items())
+        heading = f"{self.sql_name(name)} {f'({listed})' if listed else ''}{_comment(description)}"
+        self.spark.sql(f"CREATE OR REPLACE {kind} {heading} AS {query}")
+        # Spark forgets the comment of a session view, so the warehouse keeps descriptions itself.
+        if description and not self.exists(name) and description != self.description(name):
+            (self._view_versions(name).unused() / DESCRIPTION_FILE).write_text(description)
 
     def expose(self, name: str) -> str:
         """Make a table available to SQL, through later appends and rebuilds, and return its SQL name."""
         location = self._location(name)
         if location is None:
             raise LookupError(f"{name} has not been published in {self.root.path}")
-        quoted_path = location.absolute().replace("`", "``")
-        is_own = self._table_versions(name).current() is not None
-        columns = f"* EXCEPT ({BATCH_COLUMN})" if is_own else "*"
-        self.publish_view(name, f"SELECT {columns} FROM parquet.`{quoted_path}`")
+        definition = Definition.of(location)
+        fields = definition.schema or ()
+        paths = self._partition_paths(name) if definition.layout else [location.path]
+        if definition.partial:
+            location = self.root / name / f"{{{','.join('/'.join(path.split('/')[-3:]) for path in paths)}}}"
+        if paths:
+            listed = ", ".join(quoted(each.name) for each in fields) or "*"
+            query = f"SELECT {listed} FROM parquet.{quoted(location.absolute())}"
+        else:
+            nulls = (f"CAST(NULL AS {each.dataType.simpleString()}) AS {quoted(each.name)}" for each in fields)
+            query = f"SELECT {', '.join(nulls)} LIMIT 0"
+        columns = {each.name: each.metadata.get("comment") for each in fields}
+        self.publish_view(name, query, definition.description, columns)
         return self.sql_name(name)
 
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
@@ -193,27 +234,49 @@ class Warehouse:
         """Where a streaming job records its progress, next to the tables that it describes."""
         return (self.root / "checkpoints" / _identifier(job)).path
 
-    def _table_versions(self, name: str) -> _Versions:
-        return _Versions(self.root / _identifier(name), f"{_batch_name(BASE_BATCH)}/_SUCCESS")
+    def _write_version(self, name: str, rows: DataFrame, definition: Definition) -> None:
+        version = self._table_versions(name).unused().create()
+        self._own_versions[version.path] = version
+        definition.store(version)
+        definition.write(rows, version / _batch_name(BASE_BATCH))
+        self._keep_exposed(name)
 
-    def _export_versions(self, name: str) -> _Versions:
-        return _Versions(self.root / "exports" / _identifier(name), "_SUCCESS")
+    def _keep_exposed(self, name: str) -> None:
+        if self._database or self._in_catalog(name):
+            self.expose(name)
+
+    def _table_versions(self, name: str) -> Versions:
+        return Versions(self.root / _identifier(name), f"{_batch_name(BASE_BATCH)}/_SUCCESS")
+
+    def _view_versions(self, name: str) -> Versions:
+        return Versions(self.root / "views" / _identifier(name), DESCRIPTION_FILE)
+
+    def _export_versions(self, name: str) -> Versions:
+        return Versions(self.root / "exports" / _identifier(name), "_SUCCESS")
 
     def _batch_folder(self, name: str, batch: str) -> Folder:
         return self._table_versions(name).current() / _batch_name(batch)
 
+    def _partition_paths(self, name: str, partitions: Collection[Any] | None = None) -> list[str]:
+        return [path for paths in self._table_versions(name).partition_folders(partitions).values() for path in paths]
+
     def _location(self, name: str) -> Folder | None:
         version = self._table_versions(name).current()
         if version is None and self._raw and self._raw.exists(name):
             return self._raw.location(name)
         return version
 
+    def _definition(self, name: str) -> Definition:
+        return Definition.of(self._location(name))
+
     def _in_catalog(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.sql_name(name))
 
-    def _reader(self, location: Folder, schema: StructType | str | None = None) -> DataFrameReader:
-        schema = schema or self._written_schemas.get(location.path)
-        return self.spark.read.schema(schema) if schema else self.spark.read
+    def _read_paths(self, paths: Collection[str], schema: StructType | str | None) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*paths).drop(BATCH_COLUMN, PARTITION_COLUMN)
 
 
 def _batch_name(batch: str) -> str:
@@ -225,3 +288,7 @@ def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} must consist of letters, digits and underscores, and not start with an underscore")
     return name
+
+
+def _comment(text: str | None) -> str:
+    return "" if text is None else " COMMENT '{}'".format(re.sub(r"['\\]", r"\\\g<0>", text))

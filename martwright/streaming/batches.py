@@ -15,6 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.sources.warehouse import Warehouse
 
+# Tables that a stream looks keys up in are divided into this many buckets, unless it is told otherwise.
+# About one per gigabyte suits a large table. The number is fixed when the table is created.
+DEFAULT_BUCKETS = 16
+COMPACT_AFTER_BATCHES = 16
+
 
 def start_stream(
     rows: DataFrame,
@@ -44,6 +49,14 @@ def start_stream(
     )
 
 
+def remember(warehouse: Warehouse, table: str, rows: DataFrame, label: str) -> None:
+    """Append a batch to a stream's history, first merging the earlier batches if there are many of them."""
+    if not warehouse.has_batch(table, label) and warehouse.appended_batches(table) >= COMPACT_AFTER_BATCHES:
+        warehouse.compact(table)
+        warehouse.release_superseded(table)
+    warehouse.append(table, rows, label)
+
+
 @dataclass(frozen=True)
 class RunningTotals:
     """A small table of measures per key, into which each batch's own measures are folded exactly once.
@@ -72,6 +85,7 @@ class RunningTotals:
         keys = [name for name in both.columns if name not in self.combine]
         totals = both.groupBy(*keys).agg(*(aggregate(name).alias(name) for name, aggregate in self.combine.items()))
         warehouse.replace(self.table, totals.withColumn("last_batch", F.lit(label)))
+        warehouse.release_superseded(self.table)
         return True
 
 

@@ -9,17 +9,11 @@ from martwright.plans.loading import LEDGER_TABLE, REJECTS_TABLE
 from martwright.session import run_concurrently
 from martwright.sources import deliveries
 from martwright.sources.landing import Landing
-from martwright.sources.schemas import Source
-from martwright.sources.scratch import staged
+from martwright.sources.scratch import short_lived_staging
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.batches import start_stream
 
 
-def schema_with_file_path(source: Source) -> str:
-    """The columns of a raw table followed by `file_path`, which incremental loads note for each row."""
-    return f"{source.schema}, file_path string"
-
-
 def load_new_files(
     landing: Landing, warehouse: Warehouse, files_per_batch: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
@@ -29,16 +23,17 @@ def load_new_files(
     load put it there or the stream's checkpoint has been lost.
     """
     spark, sources = warehouse.spark, landing.sources
-    run_concurrently(spark, lambda source: warehouse.create(source.table, schema_with_file_path(source)), sources)
+    run_concurrently(spark, lambda source: warehouse.create(source.table, source.loaded_schema), sources)
 
     def append_files(contents: DataFrame, label: str) -> None:
-        parsed = staged(deliveries.parse_records(landing.records(contents), sources), "source")
-        parsed = _without_loaded_files(parsed, warehouse)
-        tables = {source.table: deliveries.accepted_rows(parsed, source) for source in sources}
-        tables[REJECTS_TABLE] = deliveries.rejected_records(parsed)
-        warehouse.append_all(tables, label)
-        # The ledger comes last, so a replay still sees these files as new and finishes the other tables.
-        warehouse.append(LEDGER_TABLE, deliveries.file_counts(parsed), label)
+        with short_lived_staging(spark) as stage:
+            parsed = stage(deliveries.parse_records(landing.records(contents, stage), sources), "source")
+            parsed = _without_loaded_files(parsed, warehouse)
+            tables = {source.table: deliveries.accepted_rows(parsed, source) for source in sources}
+            tables[REJECTS_TABLE] = deliveries.rejected_records(parsed)
+            warehouse.append_all(tables, label)
+            # The ledger comes last, so a replay still sees these files as new and finishes the other tables.
+            warehouse.append(LEDGER_TABLE, deliveries.file_counts(parsed), label)
 
     # A stream passes over other sources' files for good, so each choice of sources has its own checkpoint.
     job = f"load_{landing.fingerprint()}"

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions import dates
-from martwright.functions.text import standardised, trimmed
+from martwright.functions.text import standardised, trimmed, trimmed_sql
 from martwright.operators.joins import salted_join
 from martwright.sources.schemas import ORDERS
-from martwright.sources.warehouse import BASE_BATCH, Warehouse
-from martwright.streaming.batches import RunningTotals, first_arrivals, start_stream
+from martwright.sources.scratch import short_lived_staging
+from martwright.sources.versions import Layout
+from martwright.sources.warehouse import Warehouse
+from martwright.streaming.batches import DEFAULT_BUCKETS, RunningTotals, first_arrivals, start_stream
 
 ORDER_STATES_TABLE = "order_states"
 DAILY_ACTIVITY = RunningTotals(
@@ -27,30 +29,33 @@ def upsert_orders(
     feed: DataFrame,
     starting_orders: DataFrame,
     warehouse: Warehouse,
-    compact_after: int = 20,
+    buckets: int = DEFAULT_BUCKETS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start merging the feed into the stored orders, which begin as `starting_orders`.
+    """Start merging the feed into the table `order_states`, which begins as `starting_orders`.
 
-    Changed orders are scattered over all files of a table, so rewriting it for every batch would cost
-    as much as the table. A batch only appends its newest states, `current_orders` applies them on
-    reading, and every `compact_after` batches they are merged into the table for good.
+    After every batch the table holds the orders as they stand. It is bucketed by order, and a batch
+    replaces only the buckets that it touches, all at once.
     """
     if not warehouse.exists(ORDER_STATES_TABLE):
         unversioned = (F.lit(None).cast("bigint").alias(name) for name in _VERSION)
-        warehouse.replace(ORDER_STATES_TABLE, starting_orders.select(*unversioned, *ORDERS.columns))
+        layout = Layout.bucketed(trimmed_sql("order_id"), buckets)
+        warehouse.replace(ORDER_STATES_TABLE, starting_orders.select(*unversioned, *ORDERS.columns), layout)
 
     def merge(records: DataFrame, label: str) -> None:
-        warehouse.append(ORDER_STATES_TABLE, _newest_states(records), label)
-        if warehouse.appended_batches(ORDER_STATES_TABLE) >= compact_after:
-            warehouse.replace(ORDER_STATES_TABLE, _merged(warehouse))
+        with short_lived_staging(warehouse.spark) as stage:
+            changes = stage(_newest_states(records))
+            if touched := warehouse.partitions_of(ORDER_STATES_TABLE, changes):
+                stored = warehouse.read(ORDER_STATES_TABLE, partitions=touched)
+                warehouse.replace_partitions(ORDER_STATES_TABLE, _merged(stored, changes))
+                warehouse.release_superseded(ORDER_STATES_TABLE)
 
     return start_stream(feed.dropna(subset=["order_id"]), warehouse, "upsert_orders", merge, interval)
 
 
 def current_orders(warehouse: Warehouse) -> DataFrame:
-    """The stored orders as they stand, with the `record_id` that last changed each, if any has."""
-    return _merged(warehouse).select(*ORDERS.columns, "record_id")
+    """The stored orders, with the `record_id` that last changed each, if any has."""
+    return warehouse.read(ORDER_STATES_TABLE).select(*ORDERS.columns, "record_id")
 
 
 def _newest_states(records: DataFrame) -> DataFrame:
@@ -59,9 +64,8 @@ def _newest_states(records: DataFrame) -> DataFrame:
     return records.groupBy(trimmed("order_id")).agg(newest).select("newest.*")
 
 
-def _merged(warehouse: Warehouse) -> DataFrame:
-    """The table with its appended changes applied. While those are few, the table itself is not shuffled."""
-    stored, changes = warehouse.split_off_batch(ORDER_STATES_TABLE, BASE_BATCH)
+def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows with the changes applied. While those are few, the stored rows are not shuffled to join."""
     stored = stored.withColumn("key", trimmed("order_id"))
     changed_keys = changes.select(trimmed("order_id").alias("key"))
     # A starting row loses to any change, but a state merged earlier may be newer than a late record.

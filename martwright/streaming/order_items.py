@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,13 +15,15 @@ from martwright.operators.joins import salted_join
 from martwright.plans.marts import fact_orders
 from martwright.plans.staging import stg_order_items, stg_orders
 from martwright.session import run_concurrently
-from martwright.sources.scratch import checkpointed, staged
+from martwright.sources.scratch import Stager, short_lived_staging
+from martwright.sources.versions import Layout
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.batches import RunningTotals, start_stream
+from martwright.streaming.batches import DEFAULT_BUCKETS, RunningTotals, remember, start_stream
 
 LIVE_FACT_TABLE = "live_fact_orders"
 ARRIVED_ITEMS_TABLE = "arrived_order_items"
 ARRIVED_ORDERS_TABLE = "arrived_orders"
+ORDER_MONTHS_TABLE = "order_months"
 COUNTED_ORDERS_TABLE = "counted_orders"
 ACCEPTED_TABLE = "accepted_order_items"
 QUARANTINE_TABLE = "quarantined_order_items"
@@ -31,14 +35,18 @@ MONTHLY_SALES = RunningTotals(
 
 
 def maintain_fact_orders(
-    raw_items: DataFrame, raw_orders: DataFrame, warehouse: Warehouse, interval: str | None = None
+    raw_items: DataFrame,
+    raw_orders: DataFrame,
+    warehouse: Warehouse,
+    buckets: int = DEFAULT_BUCKETS,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Start appending a row to `live_fact_orders` whenever an item and an order row have both arrived.
 
     Either may come any time after the other, so neither can ever be forgotten. A stream-stream join
     would hold both whole tables in its state store, where a huge order cannot be split. Instead the
-    arrivals are kept as Parquet, and each batch adds the pairs that it completes: its items with all
-    orders, and its orders with earlier items. A batch small enough to broadcast shuffles no history.
+    arrivals are kept as Parquet, bucketed by order, and each batch adds the pairs that it completes: its
+    items with all orders, and its orders with earlier items. It opens only the buckets of its own orders.
     """
     streams = {
         ARRIVED_ITEMS_TABLE: stg_order_items(raw_items).drop("shipping_limit_date"),
@@ -46,53 +54,68 @@ def maintain_fact_orders(
     }
 
     def add_sales(arrivals: DataFrame, label: str) -> None:
-        warehouse.append_all({name: arrivals.dropna(subset=[name]).select(f"{name}.*") for name in streams}, label)
-        new_items, earlier_items = warehouse.split_off_batch(ARRIVED_ITEMS_TABLE, label)
-        new_orders, earlier_orders = warehouse.split_off_batch(ARRIVED_ORDERS_TABLE, label)
-        sales = fact_orders(new_items, new_orders.union(earlier_orders)).union(fact_orders(earlier_items, new_orders))
-        warehouse.append(LIVE_FACT_TABLE, sales, label)
+        def stored(name: str) -> DataFrame:
+            remember(warehouse, name, arrivals.dropna(subset=[name]).select(f"{name}.*"), label)
+            return warehouse.read_batch(name, label)
+
+        def earlier(name: str, partners: DataFrame) -> DataFrame:
+            return warehouse.read_other_batches(name, label, warehouse.partitions_of(name, partners))
+
+        new_items, new_orders = run_concurrently(warehouse.spark, stored, streams)
+        of_new_items = fact_orders(new_items, new_orders.union(earlier(ARRIVED_ORDERS_TABLE, new_items)))
+        of_earlier_items = fact_orders(earlier(ARRIVED_ITEMS_TABLE, new_orders), new_orders)
+        warehouse.append(LIVE_FACT_TABLE, of_new_items.union(of_earlier_items), label)
 
     for name, rows in streams.items():
-        warehouse.create(name, rows.schema)
-    warehouse.create(LIVE_FACT_TABLE, fact_orders(*(warehouse.read(name).limit(0) for name in streams)).schema)
+        warehouse.create(name, rows.schema, Layout.bucketed("order_id", buckets))
+    warehouse.create(LIVE_FACT_TABLE, fact_orders(*(warehouse.read(name, partitions=[]) for name in streams)).schema)
     both = union_all((rows.select(F.struct("*").alias(name)) for name, rows in streams.items()), fill_missing=True)
     return start_stream(both, warehouse, LIVE_FACT_TABLE, add_sales, interval)
 
 
 def maintain_monthly_sales(
-    raw_items: DataFrame, raw_orders: DataFrame, dim_date: DataFrame, warehouse: Warehouse, interval: str | None = None
+    raw_items: DataFrame,
+    raw_orders: DataFrame,
+    dim_date: DataFrame,
+    warehouse: Warehouse,
+    buckets: int = DEFAULT_BUCKETS,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Start keeping `live_monthly_sales` current as items arrive for orders that are known already.
+    """Start keeping `live_monthly_sales` current as items arrive for the orders that are known at its first start.
 
-    The table `counted_orders` remembers which orders a month has counted, so that one whose items
-    arrive in several batches counts once.
+    The table `order_months` keeps each order's month, and `counted_orders` which orders a month has counted,
+    so that one whose items arrive in several batches counts once. A batch opens only its own buckets of both.
     """
     dated_orders = stg_orders(raw_orders).withColumn("date_key", dates.date_key("order_purchase_date"))
     order_months = dated_orders.join(dim_date, "date_key").select("order_id", "year", "month")
-    order_rows = staged(collapsed(order_months))
 
     def add_items(items: DataFrame, label: str) -> None:
-        # Once stored, a small batch is known to be small, and is broadcast to the orders and to the counted ones.
-        per_order = staged(
-            items.groupBy("order_id").agg(F.sum("total_item_value").alias("amount"), F.count("*").alias("items"))
-        )
-        counted = warehouse.read(COUNTED_ORDERS_TABLE).join(per_order, "order_id", "semi")
-        sales = checkpointed(
-            per_order.join(order_rows, "order_id").join(
-                counted.withColumn("counted", F.lit(True)), order_months.columns, "left"
+        with short_lived_staging(warehouse.spark) as stage:
+            # Once stored, a small batch is known to be small, and is broadcast to the orders and to the counted ones.
+            per_order = stage(
+                items.groupBy("order_id").agg(F.sum("total_item_value").alias("amount"), F.count("*").alias("items"))
             )
-        )
-        months = sales.groupBy("year", "month").agg(
-            money.total(money.times("amount", "copies")).alias("revenue"),
-            F.sum(F.col("items") * F.col("copies")).alias("items_sold"),
-            F.count_if(F.isnull("counted")).alias("order_count"),
-        )
-        # The totals go first: once the orders are marked as counted, a replay could not work them out.
-        MONTHLY_SALES.add(warehouse, months, label)
-        warehouse.append(COUNTED_ORDERS_TABLE, sales.where(F.isnull("counted")).select(*order_months.columns), label)
-
+            orders, counted = (
+                warehouse.read(name, partitions=warehouse.partitions_of(name, per_order))
+                for name in (ORDER_MONTHS_TABLE, COUNTED_ORDERS_TABLE)
+            )
+            counted = counted.join(per_order, "order_id", "semi").withColumn("counted", F.lit(True))
+            sales = stage(per_order.join(orders, "order_id").join(counted, order_months.columns, "left"))
+            months = sales.groupBy("year", "month").agg(
+                money.total(money.times("amount", "copies")).alias("revenue"),
+                F.sum(F.col("items") * F.col("copies")).alias("items_sold"),
+                F.count_if(F.isnull("counted")).alias("order_count"),
+            )
+            # The totals go first: once the orders are marked as counted, a replay could not work them out.
+            MONTHLY_SALES.add(warehouse, months, label)
+            newly_counted = sales.where(F.isnull("counted")).select(*order_months.columns)
+            remember(warehouse, COUNTED_ORDERS_TABLE, newly_counted, label)
+
+    by_order = Layout.bucketed("order_id", buckets)
+    if not warehouse.exists(ORDER_MONTHS_TABLE):
+        warehouse.replace(ORDER_MONTHS_TABLE, collapsed(order_months), by_order)
+    warehouse.create(COUNTED_ORDERS_TABLE, order_months.schema, by_order)
     MONTHLY_SALES.create(warehouse)
-    warehouse.create(COUNTED_ORDERS_TABLE, order_months.schema)
     items = stg_order_items(raw_items).select("order_id", "total_item_value")
     return start_stream(items, warehouse, MONTHLY_SALES.table, add_items, interval)
 
@@ -119,20 +142,19 @@ def gate_order_items(
     }
     reasons = F.concat_ws(",", *(F.when(rule.failed(), reason) for reason, rule in rules.items()))
 
+    def unknown_ids(items: DataFrame, stage: Stager, key: str) -> DataFrame:
+        used = stage(items.select(key).dropna().distinct())
+        known = salted_join(parents[key].select(key), used, key, "semi").distinct()
+        return stage(used.join(known, key, "anti").toDF(f"unknown_{key}"))
+
     def route(items: DataFrame, label: str) -> None:
-        def unknown_ids(key: str) -> DataFrame:
-            used = staged(items.select(key).dropna().distinct())
-            known = salted_join(parents[key].select(key), used, key, "semi").distinct()
-            return staged(used.join(known, key, "anti").toDF(f"unknown_{key}"))
-
-        flagged = items
-        for key, unknown in zip(parents, run_concurrently(warehouse.spark, unknown_ids, parents)):
-            flagged = flagged.join(unknown, F.col(key) == F.col(f"unknown_{key}"), "left")
-        judged = flagged.select(*items.columns, reasons.alias("reasons"))
-        is_clean = F.col("reasons") == ""
-        warehouse.append_all(
-            {ACCEPTED_TABLE: judged.where(is_clean).drop("reasons"), QUARANTINE_TABLE: judged.where(~is_clean)}, label
-        )
+        with short_lived_staging(warehouse.spark) as stage:
+            flagged, found = items, run_concurrently(warehouse.spark, partial(unknown_ids, items, stage), parents)
+            for key, unknown in zip(parents, found):
+                flagged = flagged.join(unknown, F.col(key) == F.col(f"unknown_{key}"), "left")
+            judged, is_clean = flagged.select(*items.columns, reasons.alias("reasons")), F.col("reasons") == ""
+            routed = {ACCEPTED_TABLE: judged.where(is_clean).drop("reasons"), QUARANTINE_TABLE: judged.where(~is_clean)}
+            warehouse.append_all(routed, label)
 
     warehouse.create(ACCEPTED_TABLE, raw_items.schema)
     warehouse.create(QUARANTINE_TABLE, raw_items.withColumn("reasons", F.lit("")).schema)

@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import random
 from datetime import UTC, date, datetime
 
 import pytest
@@ -10,13 +11,15 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from martwright.functions.csv_text import csv_fields, csv_records
+from martwright.functions.csv_text import MAX_FIELD_LINES, csv_fields, csv_records
 from martwright.plans import loading
+from martwright.queries.ingest.files import load_declared_sources
 from martwright.sources import deliveries
 from martwright.sources.csv_files import read_csv
 from martwright.sources.landing import RECORDS_PER_CHUNK, DropFolder, FileTable
 from martwright.sources.schemas import Source
-from tests.support import assert_same_rows, frame, rows_of, write_tables
+from martwright.streaming.file_loads import load_new_files
+from tests.support import assert_promised_columns, assert_same_rows, frame, rows_of, sql_rows, write_tables
 
 NOTES = Source("notes", {"id": "bigint", "weight": "double", "text": "string"})
 TAGS = Source("tags", {"tag": "string"}, pattern=r"all-tags\.csv")
@@ -64,7 +67,7 @@ def test_a_load_maps_by_header_and_sets_malformed_records_aside(deliver, warehou
     for _ in range(2):
         loading.load_raw_tables(landing, warehouse)
     assert_same_rows(
-        warehouse.read("raw_notes"),
+        warehouse.read("raw_notes").drop("file_path"),
         [(-7, None, 'a,"b"\nc\\'), (None, None, "  padded "), (8, None, None), (5, -0.25, "g")],
     )
     assert_same_rows(
@@ -115,6 +118,72 @@ def test_a_stray_quote_does_not_swallow_the_following_records(deliver):
     assert rows_of(texts) == [(1, '5" disk'), (2, "two\nlines"), (3, '8" disk')]
 
 
+def test_an_unquoted_field_may_end_in_a_quote(deliver):
+    records = [(0, 'tv 42"'), *((n, "fine") for n in range(1, 1000))]
+    landing = deliver({"notes_1.csv": "text,id\n" + "".join(f"{text},{n}\n" for n, text in records)})
+    parsed = deliveries.parse_records(landing.records(landing.contents()), landing.sources)
+    assert rows_of(deliveries.accepted_rows(parsed, NOTES).select("id", "text")) == records
+
+
+def test_a_quote_that_is_closed_too_late_or_never_is_plain_text(deliver):
+    def quoted_over(lines):
+        return '1,"open' + "\n2,b" * lines + '"\n'
+
+    in_time, too_late = quoted_over(MAX_FIELD_LINES), quoted_over(MAX_FIELD_LINES + 1)
+    landing = deliver({"notes_1.csv": f'id,text\n{in_time}{too_late}3,"c\n4,d'})
+    assert landing.records(landing.contents()).dropna().count() == 1 + (MAX_FIELD_LINES + 2) + 2
+
+
+def test_both_landings_cut_any_text_into_the_same_records(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "400")
+    set_conf("spark.sql.files.openCostInBytes", "0")
+    chance, files = random.Random(0), {}
+    for number in range(8):
+        parts = ['"', '"', '""', ",", ",", "a", *[chance.choice(["\n", "\r\n"])] * (1 + number % 3)]
+        files[f"notes_{number}.csv"] = "id,text\n" + "".join(chance.choices(parts, k=1000))
+        (tmp_path / f"notes_{number}.csv").write_bytes(files[f"notes_{number}.csv"].encode())
+    table = write_tables(tmp_path / "_table", landing_files=[(name, RECENTLY, text) for name, text in files.items()])
+    from_folder, from_table = (
+        rows_of(landing.records(landing.contents()).dropna().select(F.substring_index("file_path", "/", -1), "record"))
+        for landing in (DropFolder(spark, tmp_path, [NOTES]), FileTable(spark, table, [NOTES]))
+    )
+    assert from_folder == from_table and sum("\n" in record for _, record in from_table) > 100
+
+
+def test_full_and_incremental_loads_write_the_same_columns(deliver, warehouse):
+    files = {"notes_1.csv": "id\n1\n"}
+    loading.load_raw_tables(deliver(files), warehouse)
+    load_new_files(deliver(files | {"notes_2.csv": "id\n2\n"}), warehouse).awaitTermination()
+    loaded = warehouse.read("raw_notes").select("id", F.substring_index("file_path", "/", -1))
+    assert rows_of(loaded) == [(1, "notes_1.csv"), (2, "notes_2.csv")]
+
+
+def test_a_source_is_loaded_from_its_name_and_pattern_alone(deliver, warehouse):
+    files = {"r-1.csv": "Zip,unit.price,no`te\n01310,1,n/a\nshort\n", "r-2.csv": "unit.price,no`te\n-0.0,7\n0,\n"}
+    too_early = Source("notes", start_date=date(2021, 1, 1))
+    landing = deliver(files | ODD_FILES, [Source("returns", pattern=r"r-\d\.csv"), too_early, Source("absent")])
+    for _ in range(2):
+        loaded = loading.load_inferred_tables(landing, warehouse)
+    assert rows_of(warehouse.read("raw_returns")) == [(None, 0, None), ("7", 0, None), ("n/a", 1, 1310)]
+    assert rows_of(warehouse.read(loading.REJECTS_TABLE).select("source", "record")) == [("returns", "short")]
+    assert rows_of(loading.column_report(warehouse, loaded)) == [
+        ("returns", "no`te", "string", 3, 1, 2, None, 4),
+        ("returns", "unit.price", "double", 3, 0, 2, 1.0, 0),
+        ("returns", "zip", "bigint", 3, 2, 1, 1310.0, 0),
+    ]
+    assert loading.column_report(warehouse, []).isEmpty()
+
+
+def test_declared_sources_get_the_types_and_values_that_their_files_suggest(spark, damaged_tables):
+    report = load_declared_sources(spark, damaged_tables)
+    assert_promised_columns("load_declared_sources", report)
+    known, inferred = report.where("source <> 'draft_orders'"), sql_rows("infer_file_schemas", damaged_tables)
+    assert_same_rows(
+        known.selectExpr("source", "column_name", "row_count - null_count", "data_type"),
+        [(source, name, filled, kind) for source, name, _, filled, *_, kind in inferred],
+    )
+
+
 def test_a_backfill_is_divided_without_breaking_quoted_line_feeds(deliver, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "20000")
     texts = ["plain", 'say "hi"', "two\nlines", '\n\n"\n', "crlf\r\ninside", "é,😀"]

@@ -12,11 +12,13 @@ from martwright import Warehouse
 from martwright.plans.loading import LEDGER_TABLE, load_report
 from martwright.plans.marts import dim_date
 from martwright.sources.landing import DropFolder, FileTable
-from martwright.sources.schemas import SELLERS
+from martwright.sources.schemas import ORDER_ITEMS, ORDERS, SELLERS, TABLE_SCHEMAS
+from martwright.sources.scratch import shared_folder
 from martwright.sources.tables import TableFolder
-from martwright.streaming import order_feed, order_items
-from martwright.streaming.file_loads import load_new_files, schema_with_file_path
-from tests.support import assert_same_rows, rows_of, sql_rows
+from martwright.sources.warehouse import SPARE_VERSIONS
+from martwright.streaming import batches, order_feed, order_items
+from martwright.streaming.file_loads import load_new_files
+from tests.support import arrow_table, assert_same_rows, frame, rows_of, sql_rows
 
 
 class StoppingWarehouse(Warehouse):
@@ -27,8 +29,11 @@ class StoppingWarehouse(Warehouse):
     def append(self, name, rows, batch):
         return self._then_stop(name, super().append(name, rows, batch))
 
-    def replace(self, name, rows):
-        return self._then_stop(name, super().replace(name, rows))
+    def replace(self, name, rows, *layout):
+        return self._then_stop(name, super().replace(name, rows, *layout))
+
+    def replace_partitions(self, name, rows):
+        return self._then_stop(name, super().replace_partitions(name, rows))
 
     def _then_stop(self, name, result):
         if name == self.stop_after:
@@ -44,11 +49,18 @@ def whole(spark, damaged_tables):
 
 @pytest.fixture
 def run_in_parts(spark, damaged_tables, tmp_path):
-    """Deliver tables in three shuffled parts, and run a job with a stop during the second and an idle last run."""
+    """Deliver tables in three shuffled parts, and run a job with a stop during the second and an idle last run.
+
+    Every run has a new `Warehouse`, as a new process would.
+    """
 
     def run(names, start, stop_after):
         arriving = TableFolder(spark, str(tmp_path / "arriving"))
-        warehouse = StoppingWarehouse(spark, str(tmp_path / "warehouse"))
+
+        def restart(stop_after=None):
+            warehouse = StoppingWarehouse(spark, str(tmp_path / "warehouse"))
+            warehouse.stop_after = stop_after
+            start(arriving, warehouse).awaitTermination()
 
         def deliver(part):
             for name in names:
@@ -59,15 +71,14 @@ def run_in_parts(spark, damaged_tables, tmp_path):
                 pq.write_table(table.take(positions[part::3]), folder / f"part-{part}.parquet")
 
         deliver(0)
-        start(arriving, warehouse).awaitTermination()
+        restart()
         deliver(1)
-        warehouse.stop_after = stop_after
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            start(arriving, warehouse).awaitTermination()
+            restart(stop_after)
         deliver(2)
         for _ in range(2):
-            start(arriving, warehouse).awaitTermination()
-        return warehouse
+            restart()
+        return Warehouse(spark, str(tmp_path / "warehouse"))
 
     return run
 
@@ -89,7 +100,7 @@ def test_a_drop_folder_loads_each_path_once_even_without_its_checkpoint(spark, w
         # The same made-up file is delivered under each name.
         (drop / file_name).write_text('seller_id,seller_city\ns1,"two\nlines"\n')
         load_new_files(DropFolder(spark, drop, [SELLERS]), warehouse).awaitTermination()
-        rows = warehouse.read(SELLERS.table, schema_with_file_path(SELLERS))
+        rows = warehouse.read(SELLERS.table, SELLERS.loaded_schema)
         return rows_of(rows.select(F.substring_index("file_path", "_", -1), "seller_city"))
 
     assert loaded_after("sellers_1.csv") == [("1.csv", "two\nlines")]
@@ -99,15 +110,13 @@ def test_a_drop_folder_loads_each_path_once_even_without_its_checkpoint(spark, w
     assert [name for name, _ in loaded_after("sellers_3.csv")] == ["1.csv", "2.csv", "3.csv"]
 
 
-@pytest.mark.parametrize("compact_after", [2, 20])
-def test_upsert(run_in_parts, whole, damaged_tables, compact_after):
+def test_upsert(run_in_parts, whole, damaged_tables):
     def start(arriving, warehouse):
-        feed, orders = arriving.stream("order_feed"), whole.read("raw_orders")
-        return order_feed.upsert_orders(feed, orders, warehouse, compact_after)
+        return order_feed.upsert_orders(arriving.stream("order_feed"), whole.read("raw_orders"), warehouse)
 
     warehouse = run_in_parts(["order_feed"], start, order_feed.ORDER_STATES_TABLE)
-    assert_same_rows(order_feed.current_orders(warehouse), sql_rows("upsert_orders", damaged_tables))
-    assert warehouse.appended_batches(order_feed.ORDER_STATES_TABLE) == 3 % compact_after
+    stored = warehouse.read(order_feed.ORDER_STATES_TABLE).select(*ORDERS.columns, "record_id")
+    assert_same_rows(stored, sql_rows("upsert_orders", damaged_tables))
 
 
 def test_daily_activity(run_in_parts, damaged_tables):
@@ -158,3 +167,63 @@ def test_a_stream_publishes_its_table_before_any_data_and_needs_its_input_to_exi
     (tmp_path / "order_feed.parquet").mkdir()
     order_feed.maintain_daily_activity(tables.stream("order_feed"), warehouse).awaitTermination()
     assert order_feed.DAILY_ACTIVITY.read(warehouse).isEmpty()
+
+
+class WatchedWarehouse(Warehouse):
+    """Notes how many buckets each lookup in a stream's history opens."""
+
+    def __init__(self, *arguments):
+        super().__init__(*arguments)
+        self.opened_buckets = []
+
+    def _read_paths(self, paths, schema):
+        rows = super()._read_paths(paths, schema)
+        self.opened_buckets.append(len({Path(file).parent.name for file in rows.inputFiles()}))
+        return rows
+
+
+def trickle(tables, name, number, rows):
+    folder = Path(tables.location(name).path)
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, TABLE_SCHEMAS[name]), folder / f"part-{number}.parquet")
+
+
+MANY_ORDERS = [(f"o{n}", "c", "created", "2018-01-01 00:00:00") for n in range(50)]
+
+
+def test_small_batches_open_one_bucket_and_leave_nothing_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER_BATCHES", 3)
+    tables, warehouse = TableFolder(spark, str(tmp_path)), WatchedWarehouse(spark, str(tmp_path / "warehouse"))
+    known = frame(spark, MANY_ORDERS, ORDERS.schema), dim_date(spark)
+    scratch_before = set(Path(shared_folder(spark).removeprefix("file:")).glob("martwright-*"))
+    for number, ids in enumerate([range(40), [1], [45], [2], [1]]):
+        warehouse.opened_buckets.clear()
+        trickle(tables, ORDER_ITEMS.table, number, [(f"o{n}", 1, "p", "s", None, 1.0, 1.0) for n in ids])
+        order_items.maintain_monthly_sales(tables.stream(ORDER_ITEMS.table), *known, warehouse, 4).awaitTermination()
+    assert rows_of(order_items.MONTHLY_SALES.read(warehouse)) == [(2018, 1, 88, 44, 41)]
+    assert max(warehouse.opened_buckets) == 1
+    assert warehouse.appended_batches(order_items.COUNTED_ORDERS_TABLE) == 2
+    assert len((warehouse.root / order_items.MONTHLY_SALES.table).children()) == 1 + SPARE_VERSIONS
+    assert set(Path(shared_folder(spark).removeprefix("file:")).glob("martwright-*")) == scratch_before
+
+
+def test_a_late_item_finds_its_order_in_one_bucket(spark, tmp_path):
+    tables, warehouse = TableFolder(spark, str(tmp_path)), WatchedWarehouse(spark, str(tmp_path / "warehouse"))
+    trickle(tables, ORDERS.table, 0, MANY_ORDERS)
+    for number, ids in enumerate([range(40), [45]]):
+        warehouse.opened_buckets.clear()
+        trickle(tables, ORDER_ITEMS.table, number, [(f"o{n}", 1, "p", "s") for n in ids])
+        streams = tables.stream(ORDER_ITEMS.table), tables.stream(ORDERS.table)
+        order_items.maintain_fact_orders(*streams, warehouse, 4).awaitTermination()
+    assert max(warehouse.opened_buckets) == 1
+    assert warehouse.read(order_items.LIVE_FACT_TABLE).count() == 41
+
+
+def test_one_changed_order_rewrites_one_bucket_and_a_late_record_loses(spark, warehouse, tmp_path):
+    tables, orders = TableFolder(spark, str(tmp_path)), frame(spark, MANY_ORDERS, ORDERS.schema)
+    for number, (extracted_ms, status) in enumerate([(20, "shipped"), (10, "approved")]):
+        trickle(tables, "order_feed", number, [(number, extracted_ms, None, " o7", "c", status)])
+        order_feed.upsert_orders(tables.stream("order_feed"), orders, warehouse, 4).awaitTermination()
+        statuses = warehouse.read(order_feed.ORDER_STATES_TABLE).groupBy("order_status").count()
+        assert rows_of(statuses) == [("created", 49), ("shipped", 1)]
+    assert len(list(Path(warehouse.root.path).glob("order_states/v000003/*/table_part=*"))) == 1
