@@ -43,6 +43,7 @@ from martwright.checks.distinct_values import (
     expect_column_values_to_have_consistent_casing,
 )
 from martwright.checks.expressions import expression_between, expression_is_true
+from martwright.checks.failures import failure_rows
 from martwright.checks.keys import (
     expect_column_values_to_be_unique,
     expect_compound_columns_to_be_unique,
@@ -107,6 +108,7 @@ __all__ = [
     "Check",
     "QueryCheck",
     "RowCheck",
+    "failure_rows",
     "find_violations",
     "kind",
     "Declaration",

@@ -190,12 +190,16 @@ class AggregateCheck(Check):
 
 @dataclass(frozen=True, eq=False)
 class QueryCheck(Check):
-    """`units` turns the rows that meet `row_condition` into units, each of which must satisfy `holds`."""
+    """`units` turns the rows that meet `row_condition` into units, each of which must satisfy `holds`.
+
+    If a unit counts as `weight` failing rows, `offending_rows` picks those rows themselves.
+    """
 
     units: Callable[[DataFrame], DataFrame]
     holds: Column
     row_condition: Expression | None = None
     weight: Column | int = 1
+    offending_rows: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def examine(cls, table: DataFrame, checks: Sequence[Self]) -> Findings:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.checks.base import Check, Expression, QueryCheck, group_keys, kind, parsed
 from martwright.checks.values import is_judged
 from martwright.operators.frames import collapsed
+from martwright.operators.joins import salted_join
 
 
 @kind
@@ -54,4 +55,9 @@ def relationships(
         matched = children.join(parents.withColumn("has_parent", F.lit(True)), "missing_value", "left")
         return matched.where(F.isnull("has_parent")).drop("has_parent")
 
-    return QueryCheck(orphans, F.lit(False), row_condition, weight=F.col("orphan_rows"))
+    def orphan_rows(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_parent", parsed(column_name))
+        missing = orphans(rows).select(F.col("missing_value").alias("_parent"))
+        return salted_join(keyed, missing, "_parent", "semi").drop("_parent")
+
+    return QueryCheck(orphans, F.lit(False), row_condition, F.col("orphan_rows"), orphan_rows)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import logging
 import tomllib
 from collections import defaultdict
 from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from pathlib import Path
 from typing import Any
 
@@ -16,11 +18,13 @@ from pyspark.sql import functions as F
 
 from martwright.checks.base import CHECK_KINDS, Check
 from martwright.checks.shape import SchemaCheck
-from martwright.operators.frames import literal_rows, single_row, union_all
+from martwright.operators.frames import literal_rows, union_all
 from martwright.session import run_concurrently
 from martwright.sources.scratch import checkpointed
 from martwright.sources.tables import TableReader
 
+logger = logging.getLogger(__name__)
+
 SEVERITIES = ("error", "warn")
 
 # The arguments through which a check names a second table.
@@ -112,69 +116,100 @@ def select_declarations(
 
 
 @dataclass(frozen=True, eq=False)
-class _BoundCheck:
+class BoundCheck:
     """A declared check with its table, and its `number` in the report."""
 
     number: int
+    declaration: Declaration
     table: DataFrame
     check: Check
-    fail_calc: str | None
-    tally: Column | None
 
-    def pass_key(self) -> Hashable:
-        if self.fail_calc:
-            return self.number
-        shared_work = self.check.pass_key() if self.tally is None else "tallies"
-        return id(self.table), shared_work
+    @cached_property
+    def tally(self) -> Column | None:
+        return self.check.tally(self.table)
 
 
 def validate(spark: SparkSession, read: TableReader, declarations: Sequence[Declaration]) -> DataFrame:
     """Run the checks now, and return one row for each with its `failures` and `status`: pass, warn or error.
 
     All row, schema and whole-table checks of a table are counted in one scan, and checks on the same
-    groups share one aggregation. A check that cannot be evaluated, say for a missing column, stops no
-    other; it has the status error, null failures and the reason in `problem`.
+    groups share one aggregation. A check that cannot be evaluated, say for a missing table or column, stops
+    no other; it has the status error, null failures and the reason in `problem`.
+    """
+
+    def pass_key(bound: BoundCheck) -> Hashable:
+        if bound.declaration.fail_calc:
+            return bound.number
+        return id(bound.table), bound.check.pass_key() if bound.tally is None else "tallies"
+
+    def count(checks: Sequence[BoundCheck]) -> DataFrame:
+        return checkpointed(_failure_counts(checks))
+
+    counts = run_in_passes(spark, read, declarations, pass_key, count, "failures bigint")
+    status = F.when(F.isnull("failures"), "error").when(F.col("failures") == 0, "pass").otherwise(F.col("severity"))
+    return counts.select(*counts.columns[:-1], status.alias("status"), "problem")
+
+
+def run_in_passes(
+    spark: SparkSession,
+    read: TableReader,
+    declarations: Sequence[Declaration],
+    pass_key: Callable[[BoundCheck], Hashable],
+    run_pass: Callable[[Sequence[BoundCheck]], DataFrame],
+    columns: str,
+) -> DataFrame:
+    """Run checks with the same `pass_key` together, and return the rows of all passes under each check's labels.
+
+    `run_pass` computes rows of `check_number` and `columns`. If it breaks, its checks are tried one by one.
+    A check that cannot be run gets a single row, with the reason in the last column, `problem`.
     """
     if not declarations:
         raise ValueError("there are no checks to run")
-    names = sorted({name for declaration in declarations for name in declaration.tables})
-    tables = dict(zip(names, run_concurrently(spark, read, names)))
+    problems: dict[int, Exception] = {}
 
-    passes: dict[Hashable, list[_BoundCheck]] = defaultdict(list)
-    for number, declaration in enumerate(declarations, 1):
-        table, check = tables[declaration.model], declaration.bind(tables)
-        bound = _BoundCheck(number, table, check, declaration.fail_calc, check.tally(table))
-        passes[bound.pass_key()].append(bound)
-    counts = union_all(run_concurrently(spark, _run_pass, passes.values()))
+    def read_or_error(name: str) -> DataFrame | Exception:
+        try:
+            return read(name)
+        except (PySparkException, LookupError) as error:
+            return error
+
+    def attempt(checks: Sequence[BoundCheck]) -> list[DataFrame]:
+        try:
+            return [run_pass(checks)]
+        except PySparkException as error:
+            if len(checks) > 1:
+                return [rows for check in checks for rows in attempt([check])]
+            problems[checks[0].number] = error
+            return []
 
+    names = sorted({name for declaration in declarations for name in declaration.tables})
+    tables = dict(zip(names, run_concurrently(spark, read_or_error, names)))
+    passes: dict[Hashable, list[BoundCheck]] = defaultdict(list)
+    for number, declaration in enumerate(declarations, 1):
+        if errors := [tables[name] for name in declaration.tables if isinstance(tables[name], Exception)]:
+            problems[number] = errors[0]
+        else:
+            bound = BoundCheck(number, declaration, tables[declaration.model], declaration.bind(tables))
+            passes[pass_key(bound)].append(bound)
+    results = [rows for found in run_concurrently(spark, attempt, passes.values()) for rows in found]
+
+    unevaluated = [{"check_number": each, "problem": str(error).splitlines()[0]} for each, error in problems.items()]
+    for each in unevaluated:
+        logger.warning("check %(check_number)d could not be evaluated: %(problem)s", each)
+    results.insert(0, literal_rows(spark, unevaluated, f"check_number int, {columns}, problem string"))
     labels = literal_rows(
         spark,
         [{"check_number": number, **each.labels()} for number, each in enumerate(declarations, 1)],
         "check_number int, check_name string, model string, column_name string, check_kind string, severity string",
     )
-    status = F.when(F.isnull("failures"), "error").when(F.col("failures") == 0, "pass").otherwise(F.col("severity"))
-    return labels.join(counts, "check_number").select(*labels.columns, "failures", status.alias("status"), "problem")
-
-
-def _run_pass(checks: Sequence[_BoundCheck]) -> DataFrame:
-    """Count the failures of checks that share a pass. If the pass breaks, try them one by one."""
-    try:
-        return checkpointed(_failure_counts(checks).withColumn("problem", F.lit(None).cast("string")))
-    except PySparkException as error:
-        if len(checks) > 1:
-            return union_all(_run_pass([check]) for check in checks)
-        return single_row(checks[0].table.sparkSession).select(
-            F.lit(checks[0].number).alias("check_number"),
-            F.lit(None).cast("bigint").alias("failures"),
-            F.lit(str(error).splitlines()[0]).alias("problem"),
-        )
+    return F.broadcast(labels).join(union_all(results, fill_missing=True), "check_number")
 
 
-def _failure_counts(checks: Sequence[_BoundCheck]) -> DataFrame:
+def _failure_counts(checks: Sequence[BoundCheck]) -> DataFrame:
     first = checks[0]
-    if first.fail_calc:
+    if fail_calc := first.declaration.fail_calc:
         units = first.check.violations(first.table)
-        counts = [F.ceil(F.abs(F.zeroifnull(F.expr(first.fail_calc))))]
+        counts = [F.ceil(F.abs(F.zeroifnull(F.expr(fail_calc))))]
     elif first.tally is not None:
         needs_no_rows = all(isinstance(each.check, SchemaCheck) for each in checks)
         units = first.table.limit(0) if needs_no_rows else first.table
@@ -189,14 +224,17 @@ def _failure_counts(checks: Sequence[_BoundCheck]) -> DataFrame:
 
 
 def summarise(report: DataFrame, *group_by: str) -> DataFrame:
-    """Count a report's checks by status, overall or per group. Errors outrank warnings in the `status`."""
+    """Count a report's checks by status, overall or per group. Errors outrank warnings in the `status`.
+
+    The sum of `failures` is null if a check could not be evaluated, since it is then unknown.
+    """
     passed, warned, errored = (F.count_if(F.col("status") == each).cast("int") for each in ("pass", "warn", "error"))
     return report.groupBy(*group_by).agg(
         F.count("*").cast("int").alias("checks"),
         passed.alias("passed"),
         warned.alias("warned"),
         errored.alias("errored"),
-        F.sum("failures").alias("failures"),
+        F.when(F.every(F.isnotnull("failures")), F.sum("failures")).alias("failures"),
         F.when(errored > 0, "error").when(warned > 0, "warn").otherwise("pass").alias("status"),
     )
 

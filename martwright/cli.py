@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright import checks, queries
 from martwright.plans import analysis, build, calendar_tables, elt, exploration, loading, validation
+from martwright.plans.dictionary import data_dictionary
 from martwright.plans.marts import dim_date
 from martwright.plans.predictions import churn_risk, repeat_buyer_propensity
 from martwright.plans.retention import purchases
 from martwright.session import create_session
 from martwright.settings import Settings
 from martwright.sources.landing import EARLIEST_MODIFICATION, DropFolder, FileTable, Landing
-from martwright.sources.schemas import SOURCES
+from martwright.sources.schemas import SOURCES, Source
 from martwright.sources.tables import TableFolder
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming import order_feed, order_items
@@ -48,6 +49,14 @@ class Commands:
             loading.load_raw_tables(landing, self.warehouse)
         _show(loading.load_report(self.warehouse, landing.sources))
 
+    def infer(self) -> None:
+        """Load the sources declared in the settings, taking their columns and types from their files."""
+        declared = self.settings.sources_to_infer()
+        if not declared:
+            raise SystemExit("infer needs --settings with at least one [declared_sources.NAME]")
+        loaded = loading.load_inferred_tables(self._landing(declared), self.warehouse)
+        _show(loading.column_report(self.warehouse, loaded).orderBy("source", "column_name"))
+
     def profile(self) -> None:
         """Export the exploration reports on the raw tables."""
         self._list_exports(exploration.profile_raw_layer(self.warehouse))
@@ -57,17 +66,23 @@ class Commands:
         built = build.build_models(self.warehouse, self.options.select, self.settings.first_day, self.settings.last_day)
         print("built", ", ".join(built))
 
+    def document(self) -> None:
+        """Export a data dictionary of the published models."""
+        self._list_exports(self.warehouse.export_all({"data_dictionary": data_dictionary(self.warehouse)}))
+
     def validate(self) -> int:
         """Run the warehouse's own checks, and exit with 1 if any is an error."""
-        options = self.options
-        return _verdict(
-            validation.validate_warehouse(self.warehouse, options.select, options.kind, self.settings.thresholds)
-        )
+        choice = self.options.select, self.options.kind, self.settings.thresholds
+        if self.options.store_failures:
+            validation.store_failures(self.warehouse, validation.chosen_checks(*choice))
+        return _verdict(validation.validate_warehouse(self.warehouse, *choice))
 
     def check(self) -> int:
         """Run the checks declared in a TOML or JSON file, and exit with 1 if any is an error."""
         options = self.options
         chosen = checks.select_declarations(checks.load_declarations(options.file), options.select, options.kind)
+        if options.store_failures:
+            validation.store_failures(self.warehouse, chosen, "declared_check_failures")
         report = checks.validate(self.spark, build.published_models(self.warehouse), chosen)
         return _verdict(self.warehouse.replace("declared_check_report", report))
 
@@ -136,10 +151,11 @@ class Commands:
         name = self.options.name
         _show(self.warehouse.replace(f"report_{name}", ready_made_queries()[name](self.spark, self.options.raw)))
 
-    def _landing(self) -> Landing:
+    def _landing(self, sources: Sequence[Source] = ()) -> Landing:
         options = self.options
         kind = FileTable if options.file_table else DropFolder
-        return kind(self.spark, options.landing, self.settings.sources(options.source), options.modified_after)
+        sources = sources or self.settings.sources(options.source)
+        return kind(self.spark, options.landing, sources, options.modified_after)
 
     def _list_exports(self, exports: Mapping[str, DataFrame]) -> None:
         for name in exports:
@@ -190,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     selection.add_argument("--select", nargs="+", default=(), help="only these models, or the layer staging or marts")
     kinds = argparse.ArgumentParser(add_help=False)
     kinds.add_argument("--kind", nargs="+", default=(), help="only these kinds of check")
+    kinds.add_argument("--store-failures", action="store_true", help="also store every offending row")
 
     parser = argparse.ArgumentParser(prog="martwright", description="Marketplace data jobs on Apache Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True)
@@ -201,8 +218,10 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.load, delivery, batches).add_argument(
         "--incremental", action="store_true", help="append unseen files instead of replacing the tables"
     )
+    command(Commands.infer, delivery)
     command(Commands.profile)
     command(Commands.build, selection)
+    command(Commands.document)
     command(Commands.validate, selection, kinds)
     command(Commands.check, selection, kinds).add_argument("file", help="the declared checks")
     command(Commands.export)

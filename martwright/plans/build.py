@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import union_all
+from martwright.plans.descriptions import COLUMN_DESCRIPTIONS, MODEL_DESCRIPTIONS, with_descriptions
 from martwright.plans.marts import FIRST_DAY, LAST_DAY, MART_MODELS, mart
 from martwright.plans.staging import STAGING_MODELS
 from martwright.session import run_concurrently
 from martwright.sources.tables import TableFolder, TableReader
+from martwright.sources.versions import Layout
 from martwright.sources.warehouse import Warehouse
 
 LAYERS = {"staging": tuple(STAGING_MODELS), "marts": MART_MODELS}
 MODELS = (*STAGING_MODELS, *MART_MODELS)
 
-# Sorting each file needs no shuffle, and lets a query on a range of days skip most of its Parquet pages.
-FILE_ORDER = {"fact_orders": "date_key"}
+# One folder per month, such as 201711, so that a query on some months opens only their files.
+LAYOUTS = {"fact_orders": Layout(partition="left(date_key, 6)", order="date_key")}
 
 
 def select_models(selection: Collection[str] | None) -> list[str]:
@@ -48,8 +50,8 @@ def build_models(
         if name in STAGING_MODELS:
             _publish_staging_view(warehouse, name)
         else:
-            rows = mart(warehouse.spark, name, staged_rows, first_day, last_day)
-            warehouse.replace(name, rows.sortWithinPartitions(FILE_ORDER[name]) if name in FILE_ORDER else rows)
+            rows = with_descriptions(mart(warehouse.spark, name, staged_rows, first_day, last_day))
+            warehouse.replace(name, rows, LAYOUTS.get(name), MODEL_DESCRIPTIONS[name])
 
     # A mart applies the staging definitions itself, so no model waits for another. The largest go first.
     models = select_models(selection)
@@ -59,7 +61,8 @@ def build_models(
 
 def _publish_staging_view(warehouse: Warehouse, name: str) -> None:
     model = STAGING_MODELS[name]
-    warehouse.publish_view(name, model.sql(warehouse.expose(model.source.table)))
+    columns = {column: COLUMN_DESCRIPTIONS.get(column) for column in model.column_names}
+    warehouse.publish_view(name, model.sql(warehouse.expose(model.source.table)), MODEL_DESCRIPTIONS[name], columns)
 
 
 def published_models(warehouse: Warehouse) -> TableReader:

@@ -5,7 +5,7 @@ Keys are not made unique here. Repeats are kept for validation to report, and mu
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,15 @@ from martwright.sources.tables import TableReader
 FIRST_DAY = date(2016, 1, 1)
 LAST_DAY = date(2018, 12, 31)
 
-MART_MODELS = ("dim_customers", "dim_products", "dim_sellers", "dim_date", "fact_orders")
+# Each mart with the staging models that it is built from.
+MART_INPUTS = {
+    "dim_customers": ("stg_customers",),
+    "dim_products": ("stg_products",),
+    "dim_sellers": ("stg_sellers",),
+    "dim_date": (),
+    "fact_orders": ("stg_order_items", "stg_orders"),
+}
+MART_MODELS = tuple(MART_INPUTS)
 
 
 def dim_customers(stg_customers: DataFrame) -> DataFrame:
@@ -78,23 +86,31 @@ def fact_orders(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
     )
 
 
-def order_sales(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
-    """`fact_orders` summed up per order and day, with `items_sold`, for reports that need no other key.
+def order_sales(
+    stg_order_items: DataFrame, stg_orders: DataFrame, by_item: Sequence[str] = (), by_order: Sequence[str] = ()
+) -> DataFrame:
+    """`fact_orders` summed up per order and day, with `items_sold`, for reports that need no single item.
 
-    Both sides are aggregated before they are shuffled, so neither a huge order nor repeats of one
-    leave any task with more than a row per day.
+    `by_item` and `by_order` name further staged columns to keep apart; ids become keys as in the fact table.
+    Both sides are aggregated before they are shuffled, so neither a huge order nor repeats of one fill a task.
     """
-    items = stg_order_items.groupBy("order_id").agg(
+    items = stg_order_items.groupBy("order_id", *by_item).agg(
         F.sum("total_item_value").alias("amount"), F.count("*").alias("items")
     )
-    return items.join(collapsed(stg_orders.select("order_id", "order_purchase_date")), "order_id").select(
-        F.col("order_id").alias("order_key"),
+    orders = collapsed(stg_orders.select("order_id", "order_purchase_date", *by_order))
+    return items.join(orders, "order_id").select(
+        *(F.col(name).alias(name.replace("_id", "_key")) for name in ("order_id", *by_item, *by_order)),
         dates.date_key("order_purchase_date").alias("date_key"),
         money.times("amount", "copies").alias("total_sale_amount"),
         (F.col("items") * F.col("copies")).alias("items_sold"),
     )
 
 
+def covered_orders(stg_orders: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
+    """The orders that were placed on the warehouse's days."""
+    return stg_orders.where(F.col("order_purchase_date").between(first_day, last_day))
+
+
 def fact_coverage(raw_order_items: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """How many raw items, and how much revenue, reach the fact table, and for what `outcome` the rest do not."""
     has_ids = F.isnotnull("order_id") & F.isnotnull("product_id") & F.isnotnull("seller_id")
@@ -121,11 +137,11 @@ def mart(
     spark: SparkSession, name: str, read: TableReader, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
     """The mart of this name, computed from the staging models that `read` returns."""
-    definitions: dict[str, Callable[[], DataFrame]] = {
-        "dim_customers": lambda: dim_customers(read("stg_customers")),
-        "dim_products": lambda: dim_products(read("stg_products")),
-        "dim_sellers": lambda: dim_sellers(read("stg_sellers")),
+    definitions: dict[str, Callable[..., DataFrame]] = {
+        "dim_customers": dim_customers,
+        "dim_products": dim_products,
+        "dim_sellers": dim_sellers,
         "dim_date": lambda: dim_date(spark, first_day, last_day),
-        "fact_orders": lambda: fact_orders(read("stg_order_items"), read("stg_orders")),
+        "fact_orders": fact_orders,
     }
-    return definitions[name]()
+    return definitions[name](*map(read, MART_INPUTS[name]))

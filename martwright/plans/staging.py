@@ -24,6 +24,11 @@ class StagingModel:
     keep: str
     columns: tuple[str, ...]
 
+    @property
+    def column_names(self) -> list[str]:
+        """The names of the model's columns, in order."""
+        return [column.split()[-1] for column in self.columns]
+
     def __call__(self, raw: DataFrame) -> DataFrame:
         """Stage a batch or streaming DataFrame of raw rows."""
         return raw.where(self.keep).selectExpr(*self.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from martwright.sources.schemas import ORDER_STATUSES, PAYMENT_TYPES
 from martwright.sources.warehouse import Warehouse
 
 REPORT_TABLE = "check_report"
+FAILURES_TABLE = "check_failures"
 
 EIGHT_DIGITS = r"\A[0-9]{8}\z"
 
@@ -141,16 +142,25 @@ def warehouse_checks(limits: Thresholds = Thresholds()) -> list[Declaration]:
     return [*staging_checks(limits), *dimension_checks(limits), *fact_checks(limits)]
 
 
+def chosen_checks(
+    models: Collection[str] | None = None, kinds: Collection[str] = (), limits: Thresholds = Thresholds()
+) -> list[Declaration]:
+    """The checks on some models or layers that are of some kinds, by name or label. Leaving either out means all."""
+    kinds = {*kinds, *(kind for kind, label in KIND_LABELS.items() if label in kinds)}
+    return checks.select_declarations(warehouse_checks(limits), select_models(models), kinds)
+
+
 def validate_warehouse(
     warehouse: Warehouse,
     models: Collection[str] | None = None,
     kinds: Collection[str] = (),
     limits: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """Check the published models, store the report as the table `check_report`, and return it.
+    """Run the `chosen_checks` on the published models, store the report as the table `check_report`, and return it."""
+    report = checks.validate(warehouse.spark, published_models(warehouse), chosen_checks(models, kinds, limits))
+    return warehouse.replace(REPORT_TABLE, report)
 
-    `models` narrows the run to some models or layers, and `kinds` to some kinds, by name or label.
-    """
-    kinds = {*kinds, *(kind for kind, label in KIND_LABELS.items() if label in kinds)}
-    chosen = checks.select_declarations(warehouse_checks(limits), select_models(models), kinds)
-    return warehouse.replace(REPORT_TABLE, checks.validate(warehouse.spark, published_models(warehouse), chosen))
+
+def store_failures(warehouse: Warehouse, declarations: Sequence[Declaration], table: str = FAILURES_TABLE) -> DataFrame:
+    """Replace `table` with every failure of any list of checks, so those of checks that now pass are gone too."""
+    return warehouse.replace(table, checks.failure_rows(warehouse.spark, published_models(warehouse), declarations))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright import checks
 from martwright.plans import marts, validation
 from martwright.plans.build import build_models, derived_models
+from martwright.plans.dictionary import data_dictionary
 from martwright.sources.scratch import staged
 from martwright.sources.tables import TableFolder, TableReader
 from martwright.sources.warehouse import Warehouse
@@ -52,3 +53,20 @@ def warehouse_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the warehouse, and count passes, warnings and errors per model."""
     return checks.summarise(warehouse_check_report(spark, data_dir), "model")
+
+
+def store_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, store every failure of its checks, and list each one's key and observed value."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    build_models(warehouse)
+    stored = validation.store_failures(warehouse, validation.warehouse_checks()).where("problem IS NULL")
+    return stored.replace(validation.KIND_LABELS, subset=["check_kind"]).select(
+        "model", "column_name", "check_kind", "severity", "row_key", "text_value", "number_value"
+    )
+
+
+def document_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and return its data dictionary."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    build_models(warehouse)
+    return data_dictionary(warehouse)

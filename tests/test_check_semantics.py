@@ -227,6 +227,24 @@ def test_a_broken_check_stops_no_other(spark, read):
     assert (sound.failures, sound.problem) == (1, None)
 
 
+def test_a_missing_table_fails_only_its_own_checks_and_leaves_the_sum_unknown(spark, read, tmp_path):
+    def read_or_miss(name):
+        return read(name) if name == "things" else spark.read.parquet(str(tmp_path / name))
+
+    declarations = [
+        declare("absent", "not_null", "id"),
+        declare("things", "relationships", "id", to="absent"),
+        declare("things", "not_null", "text"),
+    ]
+    report = checks.validate(spark, read_or_miss, declarations)
+    failures = checks.failure_rows(spark, read_or_miss, declarations)
+    for rows in (report, failures):
+        problems = rows.selectExpr("check_number", "problem LIKE '%PATH_NOT_FOUND%'")
+        assert rows_of(problems) == [(1, True), (2, True), (3, None)]
+    assert rows_of(report.select("failures")) == [(None,), (None,), (1,)]
+    assert rows_of(checks.summarise(report)) == [(3, 0, 0, 3, None, "error")]
+
+
 def test_declarations_load_from_json_and_can_be_narrowed(tmp_path):
     entries = [{"kind": "unique", "column_name": "id"}, {"kind": "not_null", "column_name": "id"}]
     (tmp_path / "checks.json").write_text(json.dumps({"first": entries, "second": entries}))

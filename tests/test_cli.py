@@ -23,6 +23,7 @@ SETTINGS = r"""
 first_day = 2024-01-01
 last_day = 2024-12-31
 file_patterns = { orders = 'shop_orders\.csv' }
+declared_sources = { coupons = { pattern = 'coupons\.csv', start_date = 2020-01-01 } }
 thresholds = { customer_rows = [1, 9], seller_rows = [1, 9], fact_rows = [1, 9] }
 segment_rules = { Newcomers = "frequency = 1" }
 """
@@ -48,7 +49,12 @@ def test_from_files_to_exports_and_on_to_the_next_delivery(spark, tmp_path):
     (drop / "order_items_2.csv").write_text(FILES["order_items_1.csv"])
     assert run("refresh", drop) == 0
     assert warehouse.read("fact_orders").count() == 2
-    assert run("validate", "--select", "fact_orders", "--kind", "unique") == 1
+    assert run("validate", "--select", "fact_orders", "--kind", "unique", "--store-failures") == 1
+    assert rows_of(warehouse.read("check_failures").select("row_key", "number_value")) == [("o1-1", 2)]
+
+    (drop / "coupons.csv").write_text("Code,percent\nspring,10\n")
+    assert run("infer", drop) == run("document") == 0
+    assert warehouse.read("raw_coupons").first().asDict() == {"code": "spring", "percent": 10}
 
     (tmp_path / "own.toml").write_text('[[stg_order_items]]\nkind = "expect_table_row_count_to_equal"\nvalue = 2\n')
     assert run("check", tmp_path / "own.toml") == 0

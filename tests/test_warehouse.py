@@ -12,16 +12,28 @@ from martwright.plans import elt, sales
 from martwright.plans.analysis import export_analysis
 from martwright.plans.build import build_models, published_models, select_models
 from martwright.plans.calendar_tables import retail_calendar
+from martwright.plans.descriptions import COLUMN_DESCRIPTIONS, MODEL_DESCRIPTIONS
 from martwright.plans.exploration import profile_raw_layer
 from martwright.plans.marts import fact_orders, order_sales
 from martwright.plans.staging import stg_customers, stg_order_items, stg_orders
-from martwright.plans.validation import Thresholds, validate_warehouse, warehouse_checks
+from martwright.plans.validation import Thresholds, store_failures, validate_warehouse, warehouse_checks
 from martwright.queries.analytics.customers import export_retention_analysis
 from martwright.queries.ingest.files import refresh_warehouse, rejected_file_records
 from martwright.queries.plain_sql import plain_sql
+from martwright.queries.warehouse.validation import document_warehouse, store_check_failures
 from martwright.sources.landing import FileTable
 from martwright.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, SELLERS, SOURCES
-from tests.support import assert_same_rows, duck, frame, rows_of, shared_tables, sql_rows, write_tables
+from martwright.sources.versions import Layout
+from tests.support import (
+    assert_promised_columns,
+    assert_same_rows,
+    duck,
+    frame,
+    rows_of,
+    shared_tables,
+    sql_rows,
+    write_tables,
+)
 
 
 def test_a_failed_rebuild_leaves_the_earlier_table_visible(spark, warehouse):
@@ -46,8 +58,76 @@ def test_a_batch_is_appended_once(spark, warehouse):
     assert warehouse.append("numbers", spark.range(2), "first")
     assert not warehouse.append("numbers", spark.range(2), "first")
     assert warehouse.append("numbers", spark.range(7, 8), "second")
-    second, others = warehouse.split_off_batch("numbers", "second")
-    assert (rows_of(second), rows_of(others), warehouse.appended_batches("numbers")) == ([(7,)], [(0,), (1,)], 2)
+    assert rows_of(warehouse.read("numbers")) == [(0,), (1,), (7,)]
+    assert (rows_of(warehouse.read_batch("numbers", "second")), warehouse.appended_batches("numbers")) == ([(7,)], 2)
+
+
+def test_partitions_are_replaced_one_by_one_and_only_own_versions_are_released(spark, tmp_path):
+    Warehouse(spark, str(tmp_path)).create("numbers", "id long", Layout("id % 3", "id"))
+    warehouse = Warehouse(spark, str(tmp_path), database="parts")
+    assert spark.table(warehouse.expose("numbers")).isEmpty()
+    warehouse.replace("numbers", spark.range(6), Layout("id % 3", "id"))
+    for number in (10, 20, 23, 26, 29, 32, 35):
+        warehouse.replace_partitions("numbers", spark.range(number, number + 1))
+        warehouse.release_superseded("numbers")
+    assert rows_of(warehouse.read("numbers")) == rows_of(spark.table("parts.numbers")) == [(0,), (3,), (10,), (35,)]
+    assert rows_of(warehouse.read("numbers", partitions=[1, 7])) == [(10,)]
+    assert [int(name[1:]) for name in (warehouse.root / "numbers").children()] == [1, 2, 3, 6, 7, 8, 9]
+
+
+def test_a_month_of_the_fact_table_is_read_from_its_own_files(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), shared_tables("sf0.001"))
+    build_models(warehouse, ["fact_orders"])
+    everything, november = warehouse.read("fact_orders"), warehouse.read("fact_orders", partitions=["201711"])
+    assert rows_of(november) == rows_of(everything.where("date_key LIKE '201711%'")) != []
+    assert len(november.inputFiles()) == 1 < len(everything.inputFiles())
+
+
+def test_every_failure_is_stored_with_its_columns_until_it_is_mended(spark, warehouse):
+    declarations = [
+        checks.declare("sales", "not_null", "shop"),
+        checks.declare("sales", "expect_column_values_to_be_between", "price", min_value=0),
+        checks.declare("sales", "unique", "id"),
+        checks.declare("sales", "relationships", "shop", to="shops"),
+        checks.declare("sales", "expect_column_mean_to_be_between", "price", min_value=1),
+        checks.declare("sales", "expect_column_values_to_be_of_type", "price", column_type="int"),
+    ]
+    warehouse.replace("shops", frame(spark, [("known",)], "shop string"))
+    sold = [("a", "lost", -1.5), ("a", "lost", -1.5), ("b", None, 4.5)]
+    warehouse.replace("sales", frame(spark, sold, "id string, shop string, price double"))
+    stored = store_failures(warehouse, declarations)
+    lost = '{"id":"a","shop":"lost","price":-1.5}'
+    assert rows_of(stored.select("check_number", "row_key", "text_value", "number_value", "details")) == [
+        (1, "b", None, None, '{"id":"b","shop":null,"price":4.5}'),
+        *[(2, "a", None, -1.5, lost)] * 2,
+        (3, "a", None, 2, '{"id":"a","occurrences":2}'),
+        *[(4, "a", "lost", None, lost)] * 2,
+        (5, None, None, 0.5, '{"observed":0.5}'),
+        (6, None, "double", None, '{"problem":"price is double, not int"}'),
+    ]
+    warehouse.replace("sales", frame(spark, [("a", "known", 2)], "id string, shop string, price int"))
+    assert store_failures(warehouse, declarations).isEmpty()
+
+
+def test_each_check_stores_as_many_rows_as_it_counts(spark, damaged_tables):
+    stored = store_check_failures(spark, damaged_tables)
+    assert_promised_columns("store_check_failures", stored)
+    graded = [row for layer in ("staging", "dimension", "fact") for row in sql_rows(f"{layer}_checks", damaged_tables)]
+    counted = stored.groupBy("model", "column_name", "check_kind").count()
+    assert_same_rows(counted, [row[:4] for row in graded if row[3]])
+
+
+def test_the_data_dictionary_describes_what_was_published(spark, damaged_tables):
+    dictionary = document_warehouse(spark, damaged_tables)
+    assert_promised_columns("document_warehouse", dictionary)
+    entries = {(row.model, row.column_name): row for row in dictionary.collect()}
+    assert len(entries) == 73
+    assert {row.model: row.model_description for row in entries.values()} == MODEL_DESCRIPTIONS
+    assert all(row.column_description == COLUMN_DESCRIPTIONS.get(row.column_name) for row in entries.values())
+    day_keys = [row[5] for row in sql_rows("fact_orders", damaged_tables)]
+    filled = len(day_keys) - day_keys.count(None)
+    expected = (6, "string", "stg_order_items,stg_orders", "not_null,regex,relationships", len(day_keys), filled)
+    assert entries["fact_orders", "date_key"][2:8] == expected
 
 
 def test_names_cannot_leave_the_warehouse(spark, warehouse):
@@ -82,6 +162,9 @@ def test_views_follow_the_raw_table_and_marts_wait_for_a_rebuild(spark, tmp_path
     assert counts() == [2, 1]
     build_models(warehouse, ["dim_sellers"])
     assert counts() == [2, 2]
+    for name in ("stg_sellers", "dim_sellers"):
+        in_catalog = spark.catalog.getTable(f"shop.{name}").description
+        assert in_catalog == warehouse.description(name) == MODEL_DESCRIPTIONS[name]
 
 
 def test_models_are_chosen_by_name_or_layer():
