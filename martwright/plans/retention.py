@@ -5,7 +5,7 @@ Every order has a customer record of its own, so a person is a `customer_unique_
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from martwright.operators.frames import collapsed, stacked, with_summary
 from martwright.operators.ordering import Descending, with_row_number
 from martwright.operators.quantiles import estimated_quantiles, exact_quantiles
 from martwright.plans.sales import product_categories
-from martwright.sources.scratch import checkpointed
+from martwright.sources.scratch import checkpointed, staged
 
 MEASURES = ("recency_days", "frequency", "monetary")
 
@@ -78,32 +78,38 @@ def rfm_scores(metrics: DataFrame, bins: int = 5, rank_error: float | None = Non
     Scores come from cut points rather than from a global sort, so equal values score equally. The cut
     points are exact, or with `rank_error` estimated in a single pass.
     """
+    return with_scores(metrics.select("customer_unique_id", *MEASURES), bins, rank_error)
+
+
+def with_scores(
+    metrics: DataFrame, bins: int = 5, rank_error: float | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the three scores of `rfm_scores`, comparing only persons who agree in the columns `within`."""
     if bins < 2:
         raise ValueError(f"scores need at least two bins; got {bins}")
     fractions = [step / bins for step in range(1, bins)]
     if rank_error is None:
-        cut_points = _exact_cut_points(metrics, fractions)
+        cut_points = _exact_cut_points(metrics, fractions, within)
     else:
-        cut_points = metrics.agg(
+        cut_points = metrics.groupBy(*within).agg(
             *(estimated_quantiles(name, fractions, rank_error).alias(f"{name}_cuts") for name in MEASURES)
         )
 
     def cuts_below(measure: str) -> Column:
         return sum((F.col(f"{measure}_cuts")[cut] < F.col(measure)).cast("int") for cut in range(bins - 1))
 
-    return with_summary(metrics, cut_points).select(
-        "customer_unique_id",
-        *MEASURES,
+    return (metrics.join(staged(cut_points), list(within)) if within else with_summary(metrics, cut_points)).select(
+        *metrics.columns,
         (bins - cuts_below("recency_days")).alias("r_score"),
         (1 + cuts_below("frequency")).alias("f_score"),
         (1 + cuts_below("monetary")).alias("m_score"),
     )
 
 
-def _exact_cut_points(metrics: DataFrame, fractions: list[float]) -> DataFrame:
-    values = metrics.select(stacked("measure", {name: {"value": F.col(name)} for name in MEASURES}))
-    per_measure = exact_quantiles(values, "value", fractions, ["measure"], interpolate=False)
-    return per_measure.agg(
+def _exact_cut_points(metrics: DataFrame, fractions: list[float], within: Sequence[str]) -> DataFrame:
+    values = metrics.select(*within, stacked("measure", {name: {"value": F.col(name)} for name in MEASURES}))
+    per_measure = exact_quantiles(values, "value", fractions, [*within, "measure"], interpolate=False)
+    return per_measure.groupBy(*within).agg(
         *(F.max(F.when(F.col("measure") == name, F.col("quantiles"))).alias(f"{name}_cuts") for name in MEASURES)
     )
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from martwright.functions import money
 from martwright.operators.frames import labelled_union
-from martwright.plans import predictions, retention
+from martwright.plans import loyalty, predictions, retention
 from martwright.plans.analysis import export_analysis
 from martwright.plans.build import build_models, derived_models
+from martwright.plans.marts import covered_orders, order_sales
 from martwright.sources.scratch import checkpointed
 from martwright.sources.tables import TableReader
 from martwright.sources.warehouse import Warehouse
@@ -21,7 +22,9 @@ logger = logging.getLogger(__name__)
 
 
 def _purchases(read: TableReader, *detail: str) -> DataFrame:
-    return retention.purchases(read("fact_orders"), read("dim_customers"), read("dim_date"), *detail)
+    by_item = [name.replace("_key", "_id") for name in detail]
+    sales = order_sales(read("stg_order_items"), covered_orders(read("stg_orders")), by_item, ["customer_id"])
+    return retention.purchases(sales, read("dim_customers"), read("dim_date"), *detail)
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +70,16 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_retention(_purchases(derived_models(spark, data_dir)))
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers, with what revenue, move from each retention segment to each other, month by month."""
+    return loyalty.segment_migration(_purchases(derived_models(spark, data_dir)))
+
+
+def repeat_purchase_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat buying and spend by the first order's category, review, payment and delivery."""
+    return loyalty.repeat_purchase_drivers(derived_models(spark, data_dir))
+
+
 def export_retention_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts that the analysis needs, export it as CSV, and total up the files as read back."""
     warehouse = Warehouse.scratch(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.plans import marts, sales
+from martwright.plans import fulfilment, marts, sales
 from martwright.plans.build import derived_models
 from martwright.plans.calendar_tables import retail_calendar
 from martwright.sources.tables import TableReader
@@ -55,3 +55,14 @@ def order_totals_without_fan_out(spark: SparkSession, data_dir: str) -> DataFram
     """Each order's item, payment and review totals on one row."""
     read = derived_models(spark, data_dir)
     return sales.order_totals(read("stg_orders"), read("stg_order_items"), read("stg_payments"), read("stg_reviews"))
+
+
+def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery times, their stages and delays, per purchase month and customer state."""
+    read = derived_models(spark, data_dir)
+    return fulfilment.delivery_performance(read("stg_orders"), read("dim_customers"))
+
+
+def seller_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's active span, sales, missed deadlines, returning buyers and review score."""
+    return fulfilment.seller_retention(derived_models(spark, data_dir))

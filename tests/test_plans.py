@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright import checks
 from martwright.cli import ready_made_queries
 from martwright.functions.text import WHITE_SPACE
+from martwright.operators.ordering import with_previous, with_row_number
 from martwright.plans import marts, sales
 from martwright.plans.build import derived_models
 from martwright.sources.tables import TableFolder
@@ -58,6 +59,20 @@ def test_monthly_sales_read_only_what_they_need(spark):
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(product_id), IsNotNull(seller_id)]" in plan
 
 
+@pytest.mark.parametrize("partition_by", [[], ["key"]])
+def test_ordered_operators_shuffle_their_rows_once(spark, partition_by):
+    rows = spark.range(1000).selectExpr("id", "id % 3 AS key")
+    for result in (with_row_number(rows, "number", ["id"], partition_by), with_previous(rows, ["id"], partition_by)):
+        above_the_scan = final_plan(result).partition("Scan ExistingRDD")[0]
+        assert re.findall(r"Exchange (\w+)", above_the_scan) == ["shufflepartitionidpassthrough"]
+
+
+def test_retention_reports_sum_items_and_filter_orders_before_they_join_them(spark, no_broadcasts):
+    plan = final_plan(QUERIES["repeat_buyer_stats"](spark, shared_tables("sf0.001")))
+    below_the_join = plan.split("Join [order_id")[-1]
+    assert "partial_sum(total_item_value" in below_the_join and "2016-01-01" in below_the_join
+
+
 def test_children_are_counted_before_they_meet_their_parents(spark, no_broadcasts):
     read = TableFolder(spark, shared_tables("sf0.01")).read
     plan = final_plan(checks.relationships("seller_id", read("raw_sellers")).violations(read("raw_order_items")))
@@ -67,10 +82,10 @@ def test_children_are_counted_before_they_meet_their_parents(spark, no_broadcast
 def test_a_hot_order_is_divided_among_tasks_in_the_fact_join(spark, no_broadcasts, many_partitions):
     read = derived_models(spark, shared_tables("sf0.001"))
     items, orders = read("stg_order_items"), read("stg_orders")
-    copies = spark.range(0, 100_000, 1, 8).select(F.lit(orders.first().order_id).alias("order_id"))
+    copies = spark.range(0, 100_000, 1, 1).select(F.lit(orders.first().order_id).alias("order_id"))
     fact = marts.fact_orders(items.unionByName(copies, allowMissingColumns=True), orders)
     per_task = [rows for _, rows in fact.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(per_task) <= 50_000 < 100_000 < sum(per_task)
+    assert max(per_task) <= 25_000 < 100_000 < sum(per_task)
 
 
 def test_a_dominant_seller_is_split_in_the_star_join(spark, no_broadcasts, set_conf):
