@@ -15,6 +15,7 @@ from martwright.llm.corpus import materialized, plain_texts
 from martwright.llm.words import CodedWords
 
 CHUNK_BYTES = 8 * MEGABYTE
+LONGEST_BROADCAST_WORD = 64
 
 
 def unigram_scores(documents: DataFrame, training: DataFrame, broadcast_words: int = 500_000) -> DataFrame:
@@ -24,8 +25,8 @@ def unigram_scores(documents: DataFrame, training: DataFrame, broadcast_words: i
     empty or null text has. Returns `doc_id`, `n_tokens`, `n_known` (tokens seen in training),
     `train_tokens` and `base_score`, the sum of log10((count + 1) / (train_tokens + distinct tokens + 1)).
 
-    The counts of the `broadcast_words` most frequent words are broadcast. The rest, among which no
-    word is hot, are looked up by a join, so the vocabulary may be of any size.
+    The counts of at most `broadcast_words` frequent, short words are broadcast. The rest are looked up by
+    a join, so the vocabulary may be of any size. Without training documents no token is known.
     """
     counts = materialized(
         plain_texts(training)
@@ -38,7 +39,8 @@ def unigram_scores(documents: DataFrame, training: DataFrame, broadcast_words: i
     train_tokens, vocabulary_size, ends = (total or 0 for total in totals)
 
     words = counts.where(~is_end)
-    is_frequent = F.col("occurrences") > _frequency_cut(words, broadcast_words)
+    is_short = F.octet_length("word") <= LONGEST_BROADCAST_WORD
+    is_frequent = is_short & (F.col("occurrences") > _frequency_cut(words, broadcast_words))
     frequent = documents.sparkSession.sparkContext.broadcast(words.where(is_frequent).toArrow().combine_chunks())
 
     def look_up_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
