@@ -25,6 +25,7 @@ from martwright.sources.schemas import SOURCES, Source
 from martwright.sources.tables import TableFolder
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming import order_feed, order_items
+from martwright.streaming.batches import DEFAULT_BUCKETS
 from martwright.streaming.file_loads import load_new_files
 
 SHOWN_ROWS = 100
@@ -127,20 +128,21 @@ class Commands:
         options = self.options
         tables = TableFolder(self.spark, options.raw)
         target = {"warehouse": self.warehouse, "interval": options.every}
+        keyed = target | {"buckets": options.buckets}
 
         def arriving(name: str) -> DataFrame:
             return tables.stream(name, options.files_per_batch)
 
         match options.job:
             case "orders":
-                query = order_feed.upsert_orders(arriving("order_feed"), tables.read("raw_orders"), **target)
+                query = order_feed.upsert_orders(arriving("order_feed"), tables.read("raw_orders"), **keyed)
             case "daily-activity":
                 query = order_feed.maintain_daily_activity(arriving("order_feed"), **target)
             case "fact":
-                query = order_items.maintain_fact_orders(arriving("raw_order_items"), arriving("raw_orders"), **target)
+                query = order_items.maintain_fact_orders(arriving("raw_order_items"), arriving("raw_orders"), **keyed)
             case "monthly-sales":
                 known = tables.read("raw_orders"), dim_date(self.spark, self.settings.first_day, self.settings.last_day)
-                query = order_items.maintain_monthly_sales(arriving("raw_order_items"), *known, **target)
+                query = order_items.maintain_monthly_sales(arriving("raw_order_items"), *known, **keyed)
             case _:
                 known = tables.read("raw_products"), tables.read("raw_sellers")
                 query = order_items.gate_order_items(arriving("raw_order_items"), *known, **target)
@@ -236,7 +238,9 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("model", choices=("churn", "repeat_buyer"))
     predict.add_argument("--cutoff", type=date.fromisoformat, required=True, help="learn only from before this day")
     predict.add_argument("--known-until", type=date.fromisoformat, default=date.today(), help="where the data ends")
-    command(Commands.stream, batches).add_argument("job", choices=STREAMS)
+    stream = command(Commands.stream, batches)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="for the tables made on the first run")
     command(Commands.query).add_argument("name", choices=sorted(ready_made_queries()), metavar="name")
     return parser
 
