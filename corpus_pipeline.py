@@ -69,4 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return one_row_per_id(docs).join(materialized(rejected.select("doc_id")), "doc_id", "anti").to(docs.schema)
+    docs, rejected = one_row_per_id(docs), materialized(rejected.select("doc_id"))
+    return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "anti")

@@ -75,7 +75,7 @@ def test_planted_passages_are_found_with_their_bounds(spark):
 
 
 def test_a_passage_in_every_document_gives_one_row_for_each_later_one(spark):
-    texts = {n: f"{prose(n, n % 40)} {prose(-1000, 70)}" for n in range(300)}
+    texts = {n: f"{prose(n, n % 40)} own{n} {prose(-1000, 70)}" for n in range(300)}
     found = fuzzy_passages(documents(spark, texts)).select("doc_id", "source_doc_id").collect()
     assert sorted(found) == [(n, 0) for n in range(1, 300)]
     assert fuzzy_passages(documents(spark, {})).isEmpty()
