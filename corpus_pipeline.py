@@ -20,8 +20,9 @@ from martwright.sources.tables import TableFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted to the labelled ones finds more likely toxic than not."""
-    model = train_toxicity_model(docs, labels_of(TableFolder(spark, sf_dir), "toxic"))
+    """Drop the documents that a model fitted to the folder's labelled ones finds at least as likely toxic as not."""
+    tables = TableFolder(spark, sf_dir)
+    model = train_toxicity_model(tables.read("documents"), labels_of(tables, "toxic"))
     return model.score(docs).where(F.col("score") < TOXIC_FROM).select("document.*")
 
 

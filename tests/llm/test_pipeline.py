@@ -21,6 +21,7 @@ LEAKING = {500: f"{prose(500, 60)} {ITEM} {prose(501, 60)}"}
 def side_tables(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     known = [(n, int(n in TOXIC)) for n in [*range(80), *range(200, 225)]] + [(None, 1), (81, None)]
+    documents(spark, CLEAN | TOXIC).write.parquet(f"{folder}/documents.parquet")
     frame(spark, known, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     frame(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
