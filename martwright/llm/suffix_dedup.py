@@ -81,8 +81,10 @@ def repeated_spans(
     splitters = _sample_splitters(texts, min_bytes, bucket_bytes, max_ranges)
     fields = documents.sparkSession.sparkContext.broadcast(vars(splitters))
 
+    # What a task sends depends on which documents share a chunk, so a retry must see them in the same order.
     found = materialized(
-        texts.mapInArrow(lambda batches: _deal_suffixes(batches, _Splitters(**fields.value)), PARCEL_COLUMNS)
+        texts.sortWithinPartitions("doc_id")
+        .mapInArrow(lambda batches: _deal_suffixes(batches, _Splitters(**fields.value)), PARCEL_COLUMNS)
         .repartitionById(splitters.buckets, "bucket")
         .mapInArrow(lambda batches: _sort_bucket(batches, _Splitters(**fields.value)), SPAN_COLUMNS)
     )
