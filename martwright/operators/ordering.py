@@ -61,8 +61,8 @@ class _Blocks:
     def _sample_boundaries(self, keys: DataFrame) -> list[str]:
         blocks = shuffle_partitions(keys.sparkSession)
         fraction = min(blocks * SAMPLED_ROWS_PER_BLOCK / max(keys.count(), 1), 1.0)
-        in_order = keys.sample(fraction, seed=0).repartition(1).sortWithinPartitions(*self.order)
-        sample = [text for (text,) in in_order.select(F.to_json(F.struct("*"), _EXACT_JSON)).collect()]
+        in_order = keys.sample(fraction, seed=0).orderBy(*self.order).select(F.to_json(F.struct("*"), _EXACT_JSON))
+        sample = [text for (text,) in in_order.take(2 * blocks * SAMPLED_ROWS_PER_BLOCK)]
         return list(dict.fromkeys(sample[len(sample) * block // blocks] for block in range(1, blocks) if sample))
 
     def _binary_search(self) -> Column:

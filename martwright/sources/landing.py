@@ -95,16 +95,14 @@ class FileTable(Landing):
         return self.contents().select("source", "file_path", csv_header("content").alias("header"))
 
     def records(self, contents: DataFrame, stage: Stager = staged) -> DataFrame:
-        # One task finds a file's record boundaries; chunks then spread a backfill over the cluster.
-        records = F.col("records")
-        chunk_starts = F.sequence(F.lit(2), F.greatest(F.size(records), F.lit(2)), F.lit(RECORDS_PER_CHUNK))
-        chunks = F.transform(chunk_starts, lambda start: F.slice(records, start, RECORDS_PER_CHUNK))
+        # One task finds a file's record boundaries; the shuffle then spreads a backfill over the cluster.
+        numbered = F.posexplode_outer(csv_records("content")).alias("number", "record")
         return (
-            contents.select("source", "file_path", csv_records("content").alias("records"))
-            .select("source", "file_path", csv_header(F.get(records, 0)).alias("header"), chunks.alias("chunks"))
-            .select("source", "file_path", "header", F.explode_outer("chunks").alias("chunk"))
-            .hint("rebalance")
-            .select("source", "file_path", "header", F.explode_outer("chunk").alias("record"))
+            contents.withColumn("header", csv_header("content"))
+            .select("source", "file_path", "header", numbered)
+            .withColumn("chunk", F.floor(F.col("number") / RECORDS_PER_CHUNK))
+            .hint("rebalance", "file_path", "chunk")
+            .select("source", "file_path", "header", F.when(F.col("number") > 0, F.col("record")).alias("record"))
         )
 
 

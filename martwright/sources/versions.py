@@ -50,7 +50,7 @@ class Definition:
 
     @classmethod
     def of(cls, version: Folder) -> Definition:
-        """The definition of a version; an empty one for plain Parquet files."""
+        """The definition of a version; an empty one if it has none."""
         if not (version / DEFINITION_FILE).exists():
             return cls()
         fields = json.loads((version / DEFINITION_FILE).read_text())

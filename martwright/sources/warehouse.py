@@ -91,7 +91,7 @@ class Warehouse:
             if not self._in_catalog(name):
                 raise LookupError(f"{name} has not been published in {self.root.path}")
             return self.spark.table(self.sql_name(name))
-        definition = Definition.of(location)
+        definition = self._definition(name)
         if partitions is not None and not definition.layout:
             raise ValueError(f"{name} has no partitions")
         is_whole_folder = partitions is None and not definition.partial
@@ -198,7 +198,7 @@ class Warehouse:
         location = self._location(name)
         if location is None:
             raise LookupError(f"{name} has not been published in {self.root.path}")
-        definition = Definition.of(location)
+        definition = self._definition(name)
         fields = definition.schema or ()
         paths = self._partition_paths(name) if definition.layout else [location.path]
         if definition.partial:
@@ -267,7 +267,8 @@ class Warehouse:
         return version
 
     def _definition(self, name: str) -> Definition:
-        return Definition.of(self._location(name))
+        version = self._table_versions(name).current()
+        return Definition.of(version) if version else Definition()
 
     def _in_catalog(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.sql_name(name))

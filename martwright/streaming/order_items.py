@@ -130,7 +130,7 @@ def gate_order_items(
     """Start passing each item on to `accepted_order_items`, or to `quarantined_order_items` with its `reasons`.
 
     Items are joined with a batch's unknown ids rather than with all known ones. Those are normally few
-    enough for Spark to broadcast, so no item is shuffled and a dominant seller does no harm.
+    enough for Spark to broadcast, so no item is shuffled; if they are not, a dominant seller is salted.
     """
     parents = {"product_id": raw_products, "seller_id": raw_sellers}
     rules = {
@@ -145,13 +145,13 @@ def gate_order_items(
     def unknown_ids(items: DataFrame, stage: Stager, key: str) -> DataFrame:
         used = stage(items.select(key).dropna().distinct())
         known = salted_join(parents[key].select(key), used, key, "semi").distinct()
-        return stage(used.join(known, key, "anti").toDF(f"unknown_{key}"))
+        return stage(used.join(known, key, "anti").withColumn(f"unknown_{key}", F.col(key)))
 
     def route(items: DataFrame, label: str) -> None:
         with short_lived_staging(warehouse.spark) as stage:
             flagged, found = items, run_concurrently(warehouse.spark, partial(unknown_ids, items, stage), parents)
             for key, unknown in zip(parents, found):
-                flagged = flagged.join(unknown, F.col(key) == F.col(f"unknown_{key}"), "left")
+                flagged = salted_join(flagged, unknown, key, "left")
             judged, is_clean = flagged.select(*items.columns, reasons.alias("reasons")), F.col("reasons") == ""
             routed = {ACCEPTED_TABLE: judged.where(is_clean).drop("reasons"), QUARANTINE_TABLE: judged.where(~is_clean)}
             warehouse.append_all(routed, label)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import sketches
-from martwright.operators.learning import _settled, prediction_quality, with_probability
+from martwright.operators.learning import _nearest, _settled, prediction_quality, with_probability
 from martwright.plans import predictions, retention
 from martwright.plans.build import derived_models
 from martwright.queries.analytics import customers
@@ -176,7 +176,8 @@ def test_an_outlier_does_not_merge_the_other_persons_into_one_cluster(spark):
 
 def test_an_empty_cluster_is_seeded_again(spark):
     points = frame(spark, [([place], 1) for place in (0.0, 1.0, 10.0, 11.0, 30.0)], "_point array<double>, weight long")
-    assert _settled(points, [[5.0], [1000.0]], clusters=3) == (1.0, [[0.5], [30.0], [10.5]])
+    cost, centres = _settled(points, [[5.0], [1000.0]], clusters=3)
+    assert cost == 1 and [group for (group,) in points.select(_nearest(centres)["group"]).collect()] == [2, 2, 0, 0, 1]
 
 
 def assert_six_good_clusters(clustered, expected_persons):

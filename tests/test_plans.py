@@ -68,9 +68,9 @@ def test_ordered_operators_shuffle_their_rows_once(spark, partition_by):
 
 
 def test_retention_reports_sum_items_and_filter_orders_before_they_join_them(spark, no_broadcasts):
-    plan = final_plan(QUERIES["repeat_buyer_stats"](spark, shared_tables("sf0.001")))
+    plan = final_plan(QUERIES["cohort_retention"](spark, shared_tables("sf0.001")))
     below_the_join = plan.split("Join [order_id")[-1]
-    assert "partial_sum(total_item_value" in below_the_join and "2016-01-01" in below_the_join
+    assert "partial_sum(total_item_value" in below_the_join and ">= 2016-01-01" in below_the_join
 
 
 def test_children_are_counted_before_they_meet_their_parents(spark, no_broadcasts):
