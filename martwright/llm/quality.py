@@ -34,6 +34,7 @@ SHAPES = bytes(
 ) + bytes(range(128, 256))
 OTHER_THAN_ASCII = bytes(range(128, 256))
 
+EXAMPLES_PER_BLOCK = 1024
 DOCUMENTS_PER_BLOCK = 64
 TIE_TOLERANCE = 1e-12
 
@@ -78,8 +79,8 @@ def train_quality_model(
             yield chunk.select(["doc_id", "label"]).append_column("terms", list_column(term_weights(chunk["text"])))
 
     sample = labelled_sample(documents, labels, max_examples)
-    examples = sample.mapInArrow(weigh, "doc_id long, label int, terms array<float>").toArrow()
-    blocks = [matrix_of(block) for block in examples["terms"].chunks if len(block)]
+    examples = sample.mapInArrow(weigh, "doc_id long, label int, terms array<float>").toArrow().sort_by("doc_id")
+    blocks = [matrix_of(block["terms"]) for block in examples.to_batches(EXAMPLES_PER_BLOCK) if block.num_rows]
     if not blocks:
         return QualityModel(np.zeros((COLUMNS, 0)), np.zeros((0, 0)), np.zeros(0))
 
