@@ -3,6 +3,7 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return documents with the columns that they were given. As in every corpus
 operator, rows without a `doc_id` are left out, a repeated id goes on once, and a null text counts as empty.
+Empty texts are kept, other columns never affect a decision, and an empty table stays empty.
 """
 
 from __future__ import annotations

@@ -127,6 +127,7 @@ def context_mixing_scores(documents: DataFrame, model: ContextModel) -> DataFram
 
     What is scored is the whole text as `normalised` gives it, so an empty or null text is one end byte,
     and equal texts get equal scores. Rows without an id are left out, and a repeated id is scored once.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     table_bits, logits = model.table_bits, documents.sparkSession.sparkContext.broadcast(model.logits)
 

@@ -35,7 +35,7 @@ def scan_licences(
     rules: Sequence[Rule] = RULES,
     cues: Sequence[str] = CUES,
 ) -> DataFrame:
-    """Find the licences that each whole text states. Nothing is shuffled.
+    """Find the licences that each whole text states. No text is shuffled.
 
     Sentences with one of the `cues` are normalised and given the identifier of the first of `sentences` that
     they match. The `rules` are then matched in order against the sequence of identifiers; one unknown sentence
@@ -44,6 +44,7 @@ def scan_licences(
     Returns for each document `doc_id`, its known `sentence_ids` and its `licences` in the order of the text,
     `has_licence`, and the most restrictive `category`. A null or empty text, like any without a notice, has
     empty lists and the category `none`. Rows without an id are left out, and a repeated id counts once.
+    Other columns are ignored, and an empty table gives an empty result.
     """
 
     def has_cue(text: Column) -> Column:

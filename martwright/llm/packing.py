@@ -28,6 +28,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int = 40
     Returns `doc_id`, `piece` (from 0), `start` (the ids before it), `length`, the `ids`, and `ids_crc32`,
     their checksum as little-endian 32-bit numbers. A null or empty text is one piece with just the end id.
     Rows without an id are left out, and a repeated id counts once. Only the submitting machine needs the file.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})

@@ -99,7 +99,8 @@ def quality_scores(documents: DataFrame, model: QualityModel, neighbours: int =
 
     Only the text counts, all of it, and a null text is an empty one. Examples that tie for the last place all
     vote. A document like none of the examples gets their mean label, or 0.5 if there were no examples.
-    Rows without an id are left out, and a repeated id is scored once. Nothing is shuffled.
+    Rows without an id are left out, and a repeated id is scored once. No text is shuffled.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     fields = documents.sparkSession.sparkContext.broadcast(vars(model))
 

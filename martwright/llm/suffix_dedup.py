@@ -39,7 +39,9 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 100, **siz
 
     Returns for each document: `doc_id`, the input row as `document`, `n_bytes`, the `spans` that
     `repeated_spans` finds, and what is left as `kept_bytes` and as `kept_text`. A cut may divide a
-    character; its remains are in `kept_bytes` only. A null text has no bytes.
+    character; its remains are in `kept_bytes` only. A null text has no bytes, and of equal texts the one
+    with the smallest id stays. Rows without an id are left out, and a repeated id counts once. Other columns
+    come along inside `document` whatever their names, and an empty table gives an empty result.
     """
     found = repeated_spans(documents, min_bytes, **sizing)
     marked = (

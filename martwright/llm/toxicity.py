@@ -52,7 +52,8 @@ class ToxicityModel:
         """For each document: `doc_id`, the input row as `document`, and `score`, the probability that it is toxic.
 
         Only the text counts, all of it; a null or empty one has every feature at zero. Rows without an id are
-        left out, and a repeated id is scored once. Nothing is shuffled.
+        left out, and a repeated id is scored once. Other columns come along inside `document` whatever their
+        names, and an empty table gives an empty result. No text is shuffled.
         """
         texts = document_texts(documents)
         if self.trees is None:

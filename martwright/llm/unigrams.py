@@ -27,6 +27,8 @@ def unigram_scores(documents: DataFrame, training: DataFrame, broadcast_words: i
 
     The counts of at most `broadcast_words` frequent, short words are broadcast. The rest are looked up by
     a join, so the vocabulary may be of any size. Without training documents no token is known.
+    Rows without an id are left out, and a repeated id counts once.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     counts = materialized(
         plain_texts(training)
