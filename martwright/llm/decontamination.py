@@ -3,7 +3,7 @@
 Items fall into size classes, each with a window of word pairs that is sure to fit inside any copy of the item
 even though documents' windows start only every few words. All of an item's windows are indexed by their
 SimHash. A document window within the Hamming radius of one tells where the item would start, and the
-item-sized stretch there is verified exactly. Only the documents with candidates are looked at twice.
+item-sized stretch there is verified exactly.
 """
 
 from __future__ import annotations
@@ -52,34 +52,20 @@ def benchmark_leaks(
 
     Null and empty texts, and items of fewer than five words, match nothing. On either side rows without an id
     are left out and a repeated id counts once. The index is broadcast if it has at most `max_broadcast_keys`
-    keys, and is otherwise joined by a shuffle, with the same result.
+    keys, and then only candidate stretches are shuffled. A larger one is joined by a shuffle, with the same result.
     """
     items = (
         one_row_per_id(benchmark.select("item_id", "text"), "item_id")
         .select("item_id", _words(F.col("text")).alias("words"))
         .where(F.size("words") >= SHINGLE_WORDS)
     )
-    texts = plain_texts(documents)
-    candidates = materialized(_candidates(texts, items, radius, max_broadcast_keys))
-
-    def stretch(place: Column) -> Column:
-        slack = F.ceil(place["item_words"] * SLACK_PER_WORD).cast("int")
-        first = F.greatest(place["start_word"] - slack, F.lit(0))
-        length = place["start_word"] + place["item_words"] + slack - first
-        stretch_words = F.slice("words", first + 1, length)
-        return F.struct(place["item_id"].alias("item_id"), first.alias("first_word"), stretch_words.alias("stretch"))
-
-    stretches = (
-        texts.join(candidates, "doc_id")
-        .select("doc_id", "places", _words(F.col("text")).alias("words"))
-        .select("doc_id", F.inline(F.transform("places", stretch)))
-        .withColumn("shingles", _shingles(F.col("stretch")))
-    )
+    stretches = _candidate_stretches(plain_texts(documents), items, radius, max_broadcast_keys)
     shared = F.array_intersect("shingles", F.map_keys("weights"))
     start_word = F.col("first_word") + F.array_position("shingles", F.get(shared, 0)) - 1
     shared_weight = F.aggregate(shared, F.lit(0.0), lambda total, shingle: total + F.col("weights")[shingle])
     return (
-        stretches.join(_shingle_weights(items), "item_id")
+        stretches.withColumn("shingles", _shingles(F.col("stretch")))
+        .join(_shingle_weights(items), "item_id")
         .withColumns({"similarity": shared_weight / F.col("total_weight"), "earliness": -start_word})
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("similarity", "earliness")).alias("best"))
@@ -103,8 +89,8 @@ def _pair_hashes(words: Column) -> Column:
     return F.slice(hashes, 2, F.size(words)).alias("hashes")
 
 
-def _candidates(texts: DataFrame, items: DataFrame, radius: int, max_broadcast_keys: int) -> DataFrame:
-    """For each document with any, the `places` (`item_id`, `item_words`, `start_word`) where an item may lie."""
+def _candidate_stretches(texts: DataFrame, items: DataFrame, radius: int, max_broadcast_keys: int) -> DataFrame:
+    """Where an item may lie: `doc_id`, `item_id`, and the `stretch` of words there, from `first_word` on."""
     hashes, keys = F.col("hashes"), F.explode(block_keys(F.col("size"), F.col("fingerprint")))
     hashed_items = items.select("item_id", F.size("words").alias("item_words"), _pair_hashes(F.col("words")))
     item_windows = materialized(
@@ -124,23 +110,28 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int, max_broadcast_k
         "item_id",
         "item_words",
     )
-    if sum(count for _, count, _ in in_use) * len(variations) <= max_broadcast_keys:
-        index = F.broadcast(index)
 
     # The longest stride that still puts a whole window inside any copy of the class's shortest item.
     strides = {size: min(shortest - size, size) for size, _, shortest in in_use} or {SIZE_CLASSES[-1].window: 2**30}
     windows = F.concat(*(window_fingerprints(hashes, size, stride) for size, stride in strides.items()))
-    return (
-        texts.select("doc_id", _words(F.col("text")).alias("words"))
-        .select("doc_id", _pair_hashes(F.col("words")))
-        .select("doc_id", F.inline(windows))
+    words = texts.select("doc_id", _words(F.col("text")).alias("words"))
+    # Unlike `inline`, the outer form infers no filter that would compute all fingerprints a second time.
+    probes = (
+        words.select("doc_id", "words", _pair_hashes(F.col("words")))
+        .select("doc_id", "words", windows.alias("windows"))
+        .select("doc_id", "words", F.inline_outer("windows"))
         .withColumn("key", keys)
-        .join(index, "key")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
-        .select("doc_id", "item_id", "item_words", (F.col("position") - F.col("item_position")).alias("start_word"))
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("item_id", "item_words", "start_word")).alias("places"))
     )
+    is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius
+    if sum(count for _, count, _ in in_use) * len(variations) <= max_broadcast_keys:
+        hits = probes.join(F.broadcast(index), "key").where(is_near)
+    else:
+        hits = probes.drop("words").join(index, "key").where(is_near).join(words, "doc_id")
+
+    start, slack = F.col("position") - F.col("item_position"), F.ceil(F.col("item_words") * SLACK_PER_WORD)
+    first, end = F.greatest(start - slack, F.lit(0)), start + F.col("item_words") + slack
+    stretch = F.slice("words", first + 1, end - first)
+    return hits.select("doc_id", "item_id", first.alias("first_word"), stretch.alias("stretch")).distinct()
 
 
 def _shingle_weights(items: DataFrame) -> DataFrame:
