@@ -65,7 +65,7 @@ def benchmark_leaks(
     shared_weight = F.aggregate(shared, F.lit(0.0), lambda total, shingle: total + F.col("weights")[shingle])
     return (
         stretches.withColumn("shingles", _shingles(F.col("stretch")))
-        .join(_shingle_weights(items), "item_id")
+        .join(materialized(_shingle_weights(items)), "item_id")
         .withColumns({"similarity": shared_weight / F.col("total_weight"), "earliness": -start_word})
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("similarity", "earliness")).alias("best"))
