@@ -53,6 +53,7 @@ def benchmark_leaks(
     Null and empty texts, and items of fewer than five words, match nothing. On either side rows without an id
     are left out and a repeated id counts once. The index is broadcast if it has at most `max_broadcast_keys`
     keys, and then only candidate stretches are shuffled. A larger one is joined by a shuffle, with the same result.
+    Other columns are ignored, and an empty table on either side gives an empty result.
     """
     items = (
         one_row_per_id(benchmark.select("item_id", "text"), "item_id")
