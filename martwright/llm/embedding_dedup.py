@@ -185,4 +185,6 @@ def _cliques(units: np.ndarray, centres: list[np.ndarray], threshold: float) ->
 
 def _clique_summaries(hashed: DataFrame) -> DataFrame:
     totals = hashed.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("id").alias("parent"))
-    return hashed.join(totals, "clique").select("id", (F.col("size") - F.col("copies")).alias("links"), "parent")
+    # The sample of the centres bounds the number of cliques, and so this broadcast.
+    members = hashed.join(F.broadcast(totals), "clique")
+    return members.select("id", (F.col("size") - F.col("copies")).alias("links"), "parent")
