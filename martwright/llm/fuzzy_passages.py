@@ -53,7 +53,8 @@ def fuzzy_passages(
     texts = plain_texts(documents)
 
     seeds = texts.mapInArrow(search.seeds, SEED_COLUMNS)
-    sources = (
+    # Stored first, the sources meet the seeds in a plain join, whose hot seeds Spark can split.
+    sources = materialized(
         seeds.where("can_be_source")
         .groupBy("seed")
         .agg(
@@ -62,6 +63,7 @@ def fuzzy_passages(
             F.count("*").alias("documents"),
         )
         .where("documents > 1")
+        .drop("documents")
     )
     chains = materialized(
         seeds.join(sources, "seed")
