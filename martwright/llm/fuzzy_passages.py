@@ -45,7 +45,8 @@ def fuzzy_passages(
     stitched together entirely from shorter pieces that each occur earlier still is measured piece by piece.
 
     Null, empty and short texts have no passages, and repeats within one document are not reported.
-    Rows without an id are left out, and a repeated id counts once.
+    Rows without an id are left out, and a repeated id counts once. Of equal texts the smallest id is the source.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     if min_words < seed_words + window - 1:
         raise ValueError("min_words is too small to be sure of holding a seed")

@@ -95,3 +95,11 @@ def test_no_exact_repeat_in_the_shared_documents_is_missed(spark):
         own = excerpt(texts[row.doc_id], row.start, row.end).lower().split()
         source = excerpt(texts[row.source_doc_id], row.source_start, row.source_end).lower().split()
         assert len(own) == row.n_words and levenshtein(own, source) <= row.n_edits
+
+
+def test_a_line_repeated_more_often_than_in_its_source_is_covered_to_the_end(spark):
+    line = prose(1, 11) + "\n"
+    left = bytearray((line * 30).encode())
+    for passage in fuzzy_passages(documents(spark, {1: line * 8, 2: line * 30})).collect():
+        left[passage.start : passage.end] = b" " * (passage.end - passage.start)
+    assert left.split() == []
