@@ -23,6 +23,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator
         cuts = np.flatnonzero(is_new(bytes_before // chunk_bytes)).tolist()
         for start, end in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, end - start)
+    # Workers outlive their tasks, and would otherwise add this task's spare memory to the next one's needs.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
