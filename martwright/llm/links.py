@@ -58,7 +58,7 @@ def link_classes(rows: DataFrame, key: str, summaries: DataFrame) -> DataFrame:
     A representative is the smallest of its copies, which are all linked. A row without one stands alone.
     """
     components = connected_components(summaries.select("id", "parent"))
-    linked = (
+    linked = materialized(
         summaries.select("id", "links")
         .unionByName(components, allowMissingColumns=True)
         .groupBy("id")
