@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import mixed
 from martwright.llm.batches import list_column, matrix_of
 from martwright.llm.corpus import materialized, one_row_per_id
-from martwright.llm.links import link_classes, link_summaries
+from martwright.llm.links import clique_summaries, link_classes, link_summaries, open_pairs
 from martwright.operators.frames import union_all
 
 WIDTH_IN_RADII = 4
@@ -65,9 +65,8 @@ def embedding_near_duplicates(
             )
 
     def are_linked(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        units, cliques = _unit_vectors(tile["embedding"]), tile["clique"].to_numpy(zero_copy_only=False)
-        is_new_pair = (left[:, None] != right) & (cliques[left, None] != cliques[right])
-        linked = (units[left] @ units[right].T >= threshold) & is_new_pair
+        units = _unit_vectors(tile["embedding"])
+        linked = (units[left] @ units[right].T >= threshold) & open_pairs(tile, left, right)
         if linked.any():
             for earlier in hashing.buckets(units).T[: tile["table"][0].as_py()]:
                 linked &= earlier[left, None] != earlier[right]
@@ -89,7 +88,7 @@ def embedding_near_duplicates(
         for first in range(0, hashing.tables, TABLES_PER_PASS)
     ]
     represented = usable.join(vectors, "embedding").unionByName(rows.where(~is_usable), allowMissingColumns=True)
-    return link_classes(represented, "vec_id", union_all([*summaries, _clique_summaries(hashed)]))
+    return link_classes(represented, "vec_id", union_all([*summaries, clique_summaries(hashed)]))
 
 
 @dataclass(frozen=True)
@@ -181,10 +180,3 @@ def _cliques(units: np.ndarray, centres: list[np.ndarray], threshold: float) ->
         if len(centre) == units.shape[1]:
             cliques[(cliques < 0) & (units @ centre >= _clique_cosine(threshold))] = number
     return pa.array(cliques, mask=cliques < 0)
-
-
-def _clique_summaries(hashed: DataFrame) -> DataFrame:
-    totals = hashed.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("id").alias("parent"))
-    # The sample of the centres bounds the number of cliques, and so this broadcast.
-    members = hashed.join(F.broadcast(totals), "clique")
-    return members.select("id", (F.col("size") - F.col("copies")).alias("links"), "parent")

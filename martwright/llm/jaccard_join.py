@@ -3,7 +3,8 @@
 Documents with equal n-gram sets are merged first. The rest are shuffled on the hash of each band of their
 MinHash signature. A bucket is named after its smallest member, its owner, and all buckets of one owner are
 verified together, so a text travels about once rather than once per band. A pair is verified, on its full
-n-gram sets, by the owner of the first bucket that the two share.
+n-gram sets, by the owner of the first bucket that the two share. In a large group of near copies, those that
+provably all reach the threshold are verified once each instead (see `ngram_cliques`).
 """
 
 from __future__ import annotations
@@ -14,16 +15,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import distinct, is_new, mixed
-from martwright.llm.batches import MEGABYTE, list_column, matrix_of, text_chunks, utf8
+from martwright.llm.arrays import is_new, mixed
+from martwright.llm.batches import MEGABYTE, list_column, matrix_of, text_chunks
 from martwright.llm.corpus import materialized, plain_texts
-from martwright.llm.links import link_classes, link_summaries
-from martwright.llm.words import HashedWords, ngram_hashes
+from martwright.llm.links import clique_summaries, link_classes, link_summaries, open_pairs
+from martwright.llm.ngram_cliques import ngram_cliques
+from martwright.llm.words import ngram_sets
 
 MOST_PERMUTATIONS = 128
 NGRAMS_AT_ONCE = 1024
@@ -55,7 +56,7 @@ def ngram_jaccard_join(
         return (_signatures(chunk, ngram_words, bands, rows) for chunk in text_chunks(batches, MEGABYTE // 4))
 
     def are_linked(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        candidates = _first_met_here(tile, left, right)
+        candidates = open_pairs(tile, left, right) & _first_met_here(tile, left, right)
         if not candidates.any():
             return candidates
         return candidates & (_similarities(ngram_sets(tile["text"], ngram_words), left, right) >= threshold)
@@ -67,11 +68,17 @@ def ngram_jaccard_join(
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     )
     candidates = materialized(
-        _with_bucket_owners(representatives, bands).join(texts.withColumnRenamed("doc_id", "id"), "id")
+        _with_bucket_owners(representatives, bands)
+        .withColumn("group", _most_frequent(F.col("shared_with"), among=F.col("owners")))
+        .withColumn("share_of_block", F.greatest(F.col("ngrams") / BLOCK_NGRAMS, F.lit(1 / block_documents)))
+        .join(texts.withColumnRenamed("doc_id", "id"), "id")
     )
-    members = candidates.withColumn("owner", F.explode("shared_with")).withColumn("clique", F.lit(None).cast("long"))
-    share_of_block = F.greatest(F.col("ngrams") / BLOCK_NGRAMS, F.lit(1 / block_documents))
-    summaries = link_summaries(members.drop("shared_with"), ["owner"], share_of_block, are_linked)
+    cliques = ngram_cliques(candidates, ngram_words, threshold)
+    members = candidates.join(cliques.drop("copies"), "id", "left").select(
+        "id", "copies", "clique", "share_of_block", "owners", "text", F.explode("shared_with").alias("owner")
+    )
+    compared = link_summaries(members, ["owner"], F.col("share_of_block"), are_linked)
+    summaries = compared.unionByName(clique_summaries(cliques))
 
     copies = representatives.select("fingerprint", "id", "copies")
     return link_classes(signed.join(copies, "fingerprint", "left"), "doc_id", summaries)
@@ -94,18 +101,6 @@ def choose_banding(threshold: float, recall: float) -> tuple[int, int]:
     return bands_for(rows), rows
 
 
-def ngram_sets(texts: pa.Array, ngram_words: int) -> list[np.ndarray]:
-    """The sorted 64-bit hashes of each text's different n-grams."""
-    words = HashedWords.of(utf8(pc.utf8_lower(texts)))
-    ngrams = ngram_hashes(words.hashes, ngram_words)
-    return [
-        distinct(ngrams[start : end - ngram_words + 1])
-        if end - start >= ngram_words
-        else ngram_hashes(words.hashes[start:end], end - start)
-        for start, end in pairwise(words.bounds.tolist())
-    ]
-
-
 def _signatures(chunk: pa.RecordBatch, ngram_words: int, bands: int, rows: int) -> pa.RecordBatch:
     sets = ngram_sets(chunk["text"], ngram_words)
     odd_numbers = mixed(np.arange(1, bands * rows + 1, dtype=np.uint64)) | 1
@@ -144,12 +139,18 @@ def _with_bucket_owners(representatives: DataFrame, bands: int) -> DataFrame:
     )
 
 
+def _most_frequent(values: Column, among: Column) -> Column:
+    """The one of `values` that the array `among` has most often; the smallest of equals."""
+    ranked = F.transform(values, lambda value: F.array(F.size(F.array_remove(among, value)), value))
+    return F.array_min(ranked)[1]
+
+
 def _first_met_here(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs of different documents have their first common bucket with this tile's owner."""
+    """Which pairs have their first common bucket with this tile's owner."""
     owners = matrix_of(tile["owners"])
     agree = owners[left, None] == owners[None, right]
     first_owners = np.take_along_axis(owners[left], agree.argmax(axis=2), axis=1)
-    return agree.any(axis=2) & (first_owners == tile["owner"][0].as_py()) & (left[:, None] != right)
+    return agree.any(axis=2) & (first_owners == tile["owner"][0].as_py())
 
 
 def _similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:

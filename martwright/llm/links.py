@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martwright.llm.batches import sorted_groups
 from martwright.llm.components import connected_components
 from martwright.llm.corpus import materialized
+from martwright.operators.joins import salted_join
 
 # Takes a tile's members and the positions of its two sides; says which of left x right are linked.
 LinkTest = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
@@ -32,7 +33,7 @@ def link_summaries(
     `clique`. Members of one clique are known to be linked and are not compared; null is no clique.
 
     A bucket whose members' `share_of_block` adds up to more than 1 is cut into blocks, and each pair of
-    blocks is a tile that any task can take. The bucket's first clique gets blocks of its own, which are
+    blocks is a tile that any task can take. The bucket's largest clique gets blocks of its own, which are
     never paired with each other, so a clique of any size costs only linear work.
     """
     tile = [*bucket, "left_block", "right_block"]
@@ -52,6 +53,23 @@ def link_summaries(
     return materialized(tiled.mapInArrow(compare, "id long, links long, parent long"))
 
 
+def open_pairs(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which of left x right remain to be compared: two different members that share no clique."""
+    is_open = left[:, None] != right
+    if tile["clique"].null_count < tile.num_rows:
+        cliques = tile["clique"].dictionary_encode().indices.fill_null(-1).to_numpy()
+        is_open &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
+    return is_open
+
+
+def clique_summaries(members: DataFrame) -> DataFrame:
+    """The links within the cliques of `members` (`id`, `copies`, `clique`), in the form of `link_summaries`."""
+    members = members.select("id", "copies", "clique").where(F.col("clique").isNotNull())
+    totals = materialized(members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("id").alias("parent")))
+    links = F.col("size") - F.col("copies")
+    return salted_join(members, totals, "clique", "left").select("id", links.alias("links"), "parent")
+
+
 def link_classes(rows: DataFrame, key: str, summaries: DataFrame) -> DataFrame:
     """`key`, `n_links`, `component_id` and `kept` for rows that name the `id` and `copies` of their representative.
 
@@ -80,11 +98,12 @@ def link_classes(rows: DataFrame, key: str, summaries: DataFrame) -> DataFrame:
 def _with_tiles(members: DataFrame, bucket: Sequence[str], share_of_block: Column) -> DataFrame:
     """Each member once for every tile that its `block` is part of."""
     parts = members.groupBy(*bucket, "clique").agg(F.sum(share_of_block).alias("share"))
-    clique_share = F.coalesce(F.min_by("share", "clique"), F.lit(0))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("share", "clique")))
+    clique_share = F.coalesce(largest["share"], F.lit(0))
     large_buckets = materialized(
         parts.groupBy(*bucket)
         .agg(
-            F.min("clique").alias("first_clique"),
+            largest["clique"].alias("largest_clique"),
             F.ceil(F.sum("share") - clique_share).alias("open_blocks"),
             F.ceil(clique_share).alias("clique_blocks"),
             F.sum("share").alias("share"),
@@ -92,7 +111,7 @@ def _with_tiles(members: DataFrame, bucket: Sequence[str], share_of_block: Colum
         .where("share > 1")
     )
     open_blocks, clique_blocks = F.coalesce("open_blocks", F.lit(1)), F.coalesce("clique_blocks", F.lit(0))
-    in_clique, lot = F.col("clique") == F.col("first_clique"), F.xxhash64("id")
+    in_clique, lot = F.col("clique") == F.col("largest_clique"), F.xxhash64("id")
     block = F.when(in_clique, open_blocks + F.pmod(lot, clique_blocks)).otherwise(F.pmod(lot, open_blocks))
     partners = F.when(in_clique, open_blocks).otherwise(open_blocks + clique_blocks)
     return (

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from martwright.llm.arrays import GOLDEN, eight_byte_view, mixed, offsets_of, ranges
+from martwright.llm.arrays import GOLDEN, distinct, eight_byte_view, mixed, offsets_of, ranges
+from martwright.llm.batches import utf8
 
 IS_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 
@@ -76,3 +78,15 @@ def ngram_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     for offset in range(1, size):
         combined = combined * GOLDEN + word_hashes[offset : offset + count]
     return mixed(combined)
+
+
+def ngram_sets(texts: pa.Array, ngram_words: int) -> list[np.ndarray]:
+    """The sorted 64-bit hashes of each text's different n-grams."""
+    words = HashedWords.of(utf8(pc.utf8_lower(texts)))
+    ngrams = ngram_hashes(words.hashes, ngram_words)
+    return [
+        distinct(ngrams[start : end - ngram_words + 1])
+        if end - start >= ngram_words
+        else ngram_hashes(words.hashes[start:end], end - start)
+        for start, end in pairwise(words.bounds.tolist())
+    ]

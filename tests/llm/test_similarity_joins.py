@@ -12,6 +12,7 @@ from martwright.llm import links, queries
 from martwright.llm.components import connected_components
 from martwright.llm.embedding_dedup import StableHashing, embedding_near_duplicates
 from martwright.llm.jaccard_join import choose_banding, ngram_jaccard_join
+from martwright.llm.ngram_cliques import is_in_clique, majority_ngrams
 from tests.llm.support import classes_of, documents, edited, messy_documents, prose, shared_column
 from tests.support import frame, rows_of, shared_tables
 
@@ -68,6 +69,33 @@ def test_the_ngram_join_on_odd_rows_and_groups_larger_than_a_block(spark, no_bro
     assert rows_of(ngram_jaccard_join(messy_documents(spark, texts), block_documents=8)) == jaccard_classes(texts)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_sets_close_to_one_centre_all_reach_the_threshold(threshold):
+    chance = random.Random(0)
+    sets = [
+        {*chance.sample(range(100), 100 - chance.randrange(30)), *chance.sample(range(100, 999), chance.randrange(12))}
+        for _ in range(400)
+    ]
+    arrays = [np.array(sorted(each), np.uint64) for each in sets]
+    centre = majority_ngrams(arrays)
+    close = [each for each, array in zip(sets, arrays) if is_in_clique(array, centre, threshold)]
+    assert centre.tolist() == list(range(100)) and 10 < len(close) < len(sets)
+    assert threshold <= min(len(a & b) / len(a | b) for a, b in combinations(close, 2)) < threshold + 0.03
+
+
+def test_large_groups_of_near_copies_are_counted_exactly_with_few_comparisons(spark, no_broadcasts, monkeypatch):
+    one, other = prose(0, 300), prose(1, 300)
+    texts = {n: edited(one, 1000, start=n) for n in range(200)} | {-n: edited(one, 1000, start=7) for n in range(1, 6)}
+    texts |= {300 + n: edited(one, 35 + 5 * n, start=n) for n in range(6)}
+    texts |= {2**60 + n: edited(other, 150, start=n) for n in range(100)}
+    tiled, with_tiles = [], links._with_tiles
+    monkeypatch.setattr(links, "_with_tiles", lambda *given: tiled.append(with_tiles(*given)) or tiled[-1])
+
+    assert rows_of(ngram_jaccard_join(documents(spark, texts), block_documents=8)) == jaccard_classes(texts)
+    tiles_per_member = tiled[0].groupBy("owner", "id").count().where("count > 2")
+    assert {row.id for row in tiles_per_member.collect()} <= set(range(300, 306))
+
+
 def test_the_ngram_join_on_the_shared_documents(spark):
     expected = jaccard_classes(shared_column("sf0.001", "documents", "text"))
     assert rows_of(queries.ngram_jaccard_join(spark, shared_tables("sf0.001"))) == expected
