@@ -9,8 +9,9 @@ compared throughout; hashes only choose which suffixes stand for their neighbour
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,15 @@ from martwright.llm.arrays import is_new, mixed
 from martwright.llm.batches import MEGABYTE, text_chunks, utf8
 from martwright.llm.corpus import document_texts, materialized, plain_texts
 from martwright.llm.multikey import KEY_BYTES
+from martwright.llm.parcels import PARCEL_COLUMNS, PARCELS, delivered, group_sizes, parcel_runs
 from martwright.llm.suffixes import COMPRESSION_LEVEL, Suffixes
 from martwright.session import shuffle_partitions
 
 CHUNK_BYTES = 2 * MEGABYTE
+REPACKED_BYTES = 8 * MEGABYTE
 SAMPLES_PER_RANGE = 32
 SPLIT_AT_ONCE = 4096
 
-PARCELS = pa.schema({"bucket": pa.int32(), "columns": pa.binary(), "bytes": pa.binary(), "spans": pa.binary()})
-PARCEL_COLUMNS = "bucket int, columns binary, bytes binary, spans binary"
 SPAN_COLUMNS = "doc_id long, start long, end long, edge binary"
 
 
@@ -66,7 +67,11 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 100, **siz
 
 
 def repeated_spans(
-    documents: DataFrame, min_bytes: int = 100, bucket_bytes: int = 8 * MEGABYTE, max_ranges: int = 8192
+    documents: DataFrame,
+    min_bytes: int = 100,
+    bucket_bytes: int = 8 * MEGABYTE,
+    max_ranges: int = 8192,
+    fan_out: int = 8192,
 ) -> DataFrame:
     """The UTF-8 bytes covered by a string of `min_bytes` bytes that also starts earlier in the corpus.
 
@@ -76,6 +81,7 @@ def repeated_spans(
 
     A bucket takes the suffixes of about `bucket_bytes` of text. `max_ranges` bounds the sample and the
     broadcast splitters; if more buckets are needed, each range is divided further by a hash of the lead.
+    One shuffle reaches `fan_out` buckets, two reach its square, and so on. None of these affects the result.
     """
     if min_bytes < KEY_BYTES:
         raise ValueError(f"min_bytes must be at least {KEY_BYTES}")
@@ -83,13 +89,15 @@ def repeated_spans(
     splitters = _sample_splitters(texts, min_bytes, bucket_bytes, max_ranges)
     fields = documents.sparkSession.sparkContext.broadcast(vars(splitters))
 
+    def applied(step: Callable[..., Iterator[pa.RecordBatch]], rows: DataFrame, columns: str) -> DataFrame:
+        return rows.mapInArrow(lambda batches: step(batches, _Splitters(**fields.value)), columns)
+
     # What a task sends depends on which documents share a chunk, so a retry must see them in the same order.
-    found = materialized(
-        texts.sortWithinPartitions("doc_id")
-        .mapInArrow(lambda batches: _deal_suffixes(batches, _Splitters(**fields.value)), PARCEL_COLUMNS)
-        .repartitionById(splitters.buckets, "bucket")
-        .mapInArrow(lambda batches: _sort_bucket(batches, _Splitters(**fields.value)), SPAN_COLUMNS)
-    )
+    rows, deal = texts.sortWithinPartitions("doc_id"), _deal_suffixes
+    for group_size in group_sizes(splitters.buckets, fan_out):
+        parcels = applied(partial(deal, group_size=group_size), rows, PARCEL_COLUMNS)
+        rows, deal = delivered(parcels, splitters.buckets, group_size), _deal_further
+    found = materialized(applied(_sort_buckets, rows, SPAN_COLUMNS))
     # A bucket reports two edges at most, which bounds this window.
     in_corpus_order = Window.partitionBy("edge").orderBy("doc_id", "start")
     edges = found.where(F.col("edge").isNotNull()).withColumn("occurrence", F.row_number().over(in_corpus_order))
@@ -168,7 +176,9 @@ def _excerpt_chunks(batches: Iterable[pa.RecordBatch], window_bytes: int) -> Ite
         yield excerpts
 
 
-def _deal_suffixes(batches: Iterable[pa.RecordBatch], splitters: _Splitters) -> Iterator[pa.RecordBatch]:
+def _deal_suffixes(
+    batches: Iterable[pa.RecordBatch], splitters: _Splitters, group_size: int = 1
+) -> Iterator[pa.RecordBatch]:
     """Send each chunk's suffixes to their buckets. Copies within the chunk are settled here and go on as spans."""
     for excerpts in _excerpt_chunks(batches, splitters.window_bytes):
         suffixes, copies = Suffixes.of(excerpts, splitters.window_bytes).without_copies()
@@ -176,20 +186,31 @@ def _deal_suffixes(batches: Iterable[pa.RecordBatch], splitters: _Splitters) ->
         leads = _strings(suffixes.leads())
         ranges = np.searchsorted(splitters.leads, leads)
         is_split = ranges != np.searchsorted(splitters.leads, leads, side="right")
-        yield _parcels(suffixes[~is_split], ranges[~is_split], splitters)
+        yield _parcels(suffixes[~is_split], ranges[~is_split], splitters, group_size)
 
         split = suffixes[is_split]
         for start in range(0, len(split), SPLIT_AT_ONCE):
             singles, copies = split[start : start + SPLIT_AT_ONCE].one_per_window().without_copies()
             settled.append(copies.spans())
-            yield _parcels(singles, np.searchsorted(splitters.keys, _sort_keys(singles)), splitters)
+            yield _parcels(singles, np.searchsorted(splitters.keys, _sort_keys(singles)), splitters, group_size)
 
         any_bucket = hash(excerpts[0][:2]) % splitters.buckets
         yield pa.RecordBatch.from_pylist([{"bucket": any_bucket, "spans": _coalesced(settled).tobytes()}], PARCELS)
 
 
-def _parcels(suffixes: Suffixes, ranges: np.ndarray, splitters: _Splitters) -> pa.RecordBatch:
-    buckets = splitters.bucket_of(suffixes, ranges)
+def _deal_further(
+    batches: Iterable[pa.RecordBatch], splitters: _Splitters, group_size: int
+) -> Iterator[pa.RecordBatch]:
+    """Repack the parcels of groups of buckets for smaller groups, a bounded amount at a time."""
+    for run in parcel_runs(batches, REPACKED_BYTES):
+        yield pa.RecordBatch.from_pylist([parcel for parcel in run if parcel["spans"]], PARCELS)
+        if packed := [(parcel["columns"], parcel["bytes"]) for parcel in run if parcel["bytes"]]:
+            suffixes = Suffixes.unpacked(packed, splitters.window_bytes)
+            yield _parcels(suffixes, np.searchsorted(splitters.keys, _sort_keys(suffixes)), splitters, group_size)
+
+
+def _parcels(suffixes: Suffixes, ranges: np.ndarray, splitters: _Splitters, group_size: int) -> pa.RecordBatch:
+    buckets = splitters.bucket_of(suffixes, ranges) // group_size * group_size
     order = np.argsort(buckets, kind="stable")
     compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL)
     rows = [
@@ -199,19 +220,16 @@ def _parcels(suffixes: Suffixes, ranges: np.ndarray, splitters: _Splitters) -> p
     return pa.RecordBatch.from_pylist(rows, PARCELS)
 
 
-def _sort_bucket(batches: Iterable[pa.RecordBatch], splitters: _Splitters) -> Iterator[pa.RecordBatch]:
+def _sort_buckets(batches: Iterable[pa.RecordBatch], splitters: _Splitters) -> Iterator[pa.RecordBatch]:
+    """The spans of a task's buckets, of which only one is in memory at a time."""
+    for run in parcel_runs(batches):
+        yield _span_rows(np.frombuffer(b"".join(parcel["spans"] or b"" for parcel in run), np.int64).reshape(-1, 3))
+        if packed := [(parcel["columns"], parcel["bytes"]) for parcel in run if parcel["bytes"]]:
+            yield from _sort_bucket(run[0]["bucket"], Suffixes.unpacked(packed, splitters.window_bytes), splitters)
+
+
+def _sort_bucket(bucket: int, suffixes: Suffixes, splitters: _Splitters) -> Iterator[pa.RecordBatch]:
     """The repeats within one bucket, and the first occurrence of each window at its edges."""
-    bucket, parcels = None, []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["spans"] is None:
-                bucket = row["bucket"]
-                parcels.append((row["columns"], row["bytes"]))
-            else:
-                yield _span_rows(np.frombuffer(row["spans"], np.int64).reshape(-1, 3))
-    if not parcels:
-        return
-    suffixes = Suffixes.unpacked(parcels, splitters.window_bytes)
     yield _span_rows(_coalesced([suffixes.repeated_spans()]))
 
     singles = suffixes[suffixes.windows == 1]

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from martwright.llm import queries, suffix_dedup
 from martwright.llm.multikey import multikey_quicksort
+from martwright.llm.parcels import group_sizes
 from martwright.llm.suffix_dedup import remove_repeated_substrings
 from martwright.llm.suffixes import Suffixes
 from tests.llm.support import by_id, documents, edited, messy_documents, prose, shared_column
@@ -96,6 +97,21 @@ def test_a_passage_that_spans_several_buckets(spark, max_ranges):
     assert_cuts(result, texts, 20)
 
 
+@pytest.mark.parametrize(
+    "buckets, sizes", [(1, [1]), (1024, [1]), (1025, [33, 1]), (12_000_000, [229 * 229, 229, 1])]
+)
+def test_the_fewest_shuffles_reach_all_buckets(buckets, sizes):
+    assert group_sizes(buckets, fan_out=1024) == sizes
+
+
+@pytest.mark.parametrize("fan_out, max_ranges", [(6, 1000), (20, 7)])
+def test_buckets_reached_through_several_shuffles(spark, monkeypatch, fan_out, max_ranges):
+    monkeypatch.setattr(suffix_dedup, "REPACKED_BYTES", 2000)
+    texts = {n: f"{prose(n, 9)} {edited(prose(n % 7, 30), 5 + n % 9)} {'ab' * (n % 40)}" for n in range(150)}
+    sizing = {"bucket_bytes": 300, "max_ranges": max_ranges, "fan_out": fan_out}
+    assert_cuts(remove_repeated_substrings(documents(spark, texts).repartition(5), 30, **sizing), texts, 30)
+
+
 def test_a_passage_in_every_document_does_not_fill_one_bucket(spark):
     texts = {n: f"{n:05}{prose(0, 40).encode()[:98].decode(errors='ignore')}{n:05}" for n in range(4000)}
     splitters = suffix_dedup._sample_splitters(documents(spark, texts), 100, bucket_bytes=10**9, max_ranges=8)
