@@ -3,6 +3,8 @@
 Seeds are winnowed word k-mers. Each is joined with its first occurrence in the corpus only, so a passage
 in a million documents gives a million matches rather than all their pairs. A document's matches with each
 source are chained, and just the two excerpts under a chain are fetched and aligned word by word.
+A seed's first document may hold only a piece of a passage, so a second search looks up whole passage-sized
+windows wherever the first leaves a stretch of shared seeds unexplained.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import LOW_HALF, is_new, minimizers, mixed
+from martwright.llm.arrays import LOW_HALF, is_new, minimizers, mixed, ranges
 from martwright.llm.batches import MEGABYTE, text_chunks, utf8
 from martwright.llm.chaining import Match, aligned_passages, best_chains, merged_seeds
 from martwright.llm.corpus import materialized, plain_texts
@@ -28,6 +30,9 @@ MARGIN_BYTES_PER_WORD = 12
 # A place is a word's number in its text in the high half of a long, and its byte offset in the low half.
 SEED_COLUMNS = "seed long, doc_id long, place long, can_be_source boolean"
 CHAIN_COLUMNS = ("doc_id", "source_id", "first_byte", "last_byte", "source_first_byte", "source_last_byte")
+CHAIN_SCHEMA = ", ".join(f"{name} long" for name in CHAIN_COLUMNS) + ", matches array<long>"
+CHAIN_TYPE = pa.struct([*((name, pa.int64()) for name in CHAIN_COLUMNS), ("matches", pa.list_(pa.int64()))])
+WINDOW_COLUMNS = "hash long, doc_id long, word long, first_byte long, last_byte long, is_open boolean"
 PASSAGE_COLUMNS = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "n_words", "n_edits")
 
 
@@ -41,8 +46,8 @@ def fuzzy_passages(
     and `identity`, which is at least `min_identity`. Words are compared with A to Z in lower case.
 
     One of every `window` k-mers of `seed_words` words is a seed, so every unedited stretch of
-    `seed_words + window - 1` words has one. Seeds lead only to the first document that has them: a passage
-    stitched together entirely from shorter pieces that each occur earlier still is measured piece by piece.
+    `seed_words + window - 1` words has one. Seeds lead to the first document that has them. Whatever they find,
+    any `min_words` words that exactly repeat an earlier document lie within one of the passages.
 
     Null, empty and short texts have no passages, and repeats within one document are not reported.
     Rows without an id are left out, and a repeated id counts once. Of equal texts the smallest id is the source.
@@ -66,15 +71,52 @@ def fuzzy_passages(
         .where("documents > 1")
         .drop("documents")
     )
-    chains = materialized(
+    leads = materialized(
         seeds.join(sources, "seed")
-        .where("doc_id > source_id")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("place", "source_id", "source_place")).alias("hits"))
-        .mapInArrow(search.chains, ", ".join(f"{name} long" for name in CHAIN_COLUMNS) + ", matches array<long>")
+        .mapInArrow(search.leads, f"doc_id long, chains array<struct<{CHAIN_SCHEMA}>>, stretches array<long>")
     )
+    seeded = materialized(_aligned(leads.select(F.inline("chains")), texts, search))
+    stretches = leads.where(F.size("stretches") > 0).select("doc_id", "stretches")
+    remaining = materialized(_exact_chains(stretches, seeded, texts, search))
+    return _outermost(seeded.unionByName(_aligned(remaining, texts, search)))
+
+
+def _aligned(chains: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
     columns = ", ".join(f"{name} long" for name in PASSAGE_COLUMNS) + ", identity double"
-    return _outermost(_with_excerpts(chains, texts, search.margin).mapInArrow(search.passages, columns))
+    return _with_excerpts(chains, texts, search.margin).mapInArrow(search.passages, columns)
+
+
+def _exact_chains(stretches: DataFrame, passages: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
+    """A chain for each run of `min_words`-word windows that an earlier document has and no passage contains."""
+    explained = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    windows = materialized(
+        texts.join(stretches.join(explained, "doc_id", "left"), "doc_id").mapInArrow(search.windows, WINDOW_COLUMNS)
+    )
+    unexplained = windows.where("is_open")
+    sources = materialized(
+        windows.join(materialized(unexplained.select("hash").distinct()), "hash")
+        .groupBy("hash")
+        .agg(F.min(F.struct("doc_id", "word", "first_byte", "last_byte")).alias("source"))
+    )
+    word, size = F.col("word"), F.count("*") + search.min_words - 1
+    along_diagonal = Window.partitionBy("doc_id", "source_id", "shift").orderBy("word")
+    return (
+        unexplained.join(sources, "hash")
+        .withColumns({"source_id": F.col("source.doc_id"), "shift": F.col("source.word") - word})
+        .where("doc_id > source_id")
+        .withColumn("run", word - F.row_number().over(along_diagonal))
+        .groupBy("doc_id", "source_id", "shift", "run")
+        .agg(
+            F.min("first_byte").alias("first_byte"),
+            F.max("last_byte").alias("last_byte"),
+            F.min("source.first_byte").alias("source_first_byte"),
+            F.max("source.last_byte").alias("source_last_byte"),
+            F.array(F.lit(0), size, F.lit(0), size).alias("matches"),
+        )
+        .drop("shift", "run")
+    )
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -137,19 +179,58 @@ class _Search:
             unnumbered = pa.record_batch({"seed": seeds, **located, "can_be_source": occurrences == 0})
             yield pa.concat_batches([numbered, unnumbered.filter(occurrences > 0)])
 
-    def chains(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def leads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each document's chains with earlier ones, and the stretches that it may share exactly with any other."""
         for batch in batches:
-            found = [
-                (doc_id, *chain)
-                for doc_id, hits in zip(batch["doc_id"].to_pylist(), batch["hits"])
-                for chain in self._document_chains(hits.values)
-            ]
-            if found:
-                yield pa.record_batch(list(map(list, zip(*found))), names=[*CHAIN_COLUMNS, "matches"])
+            chains, stretches = [], []
+            for doc_id, hits in zip(batch["doc_id"].to_pylist(), batch["hits"]):
+                places, source_ids, source_places = (field.to_numpy() for field in hits.values.flatten())
+                earlier = np.stack([places, source_ids, source_places])[:, source_ids < doc_id]
+                chains.append([(doc_id, *chain) for chain in self._document_chains(earlier)] if earlier.size else [])
+                stretches.append(self._shared_stretches(np.sort(places >> 32)))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "chains": pa.array(chains, pa.list_(CHAIN_TYPE)),
+                    "stretches": pa.array(stretches, pa.list_(pa.int64())),
+                }
+            )
 
-    def _document_chains(self, found: pa.StructArray) -> Iterator[tuple]:
+    def _shared_stretches(self, positions: np.ndarray) -> list[int]:
+        """The start and end, in turn, of each stretch of `min_words` words or more whose seeds may all be shared."""
+        breaks = np.flatnonzero(np.diff(positions) > self.window)
+        starts = np.maximum(positions[np.append(0, breaks + 1)] - self.window + 1, 0)
+        ends = positions[np.append(breaks, -1)] + self.seed_words + self.window - 1
+        return np.stack([starts, ends], axis=1)[ends - starts >= self.min_words].ravel().tolist()
+
+    def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every `min_words` words within a text's `stretches`. A window is open unless one of its `spans` holds it."""
+        for chunk in text_chunks(batches, MEGABYTE // 2):
+            texts = utf8(pc.ascii_lower(chunk["text"]))
+            words, found = HashedWords.of(texts), []
+            hashes = ngram_hashes(words.hashes, self.min_words).view(np.int64)
+            for text, first_word, row in zip(texts, words.bounds, chunk.drop_columns("text").to_pylist()):
+                sizes = np.fromiter(map(len, text.split()), np.int64)
+                starts, ends = np.reshape(row["stretches"], (-1, 2)).T
+                firsts = ranges(starts, np.maximum(np.minimum(ends, len(sizes)) - starts - self.min_words + 1, 0))
+                lasts = firsts + self.min_words - 1
+                first_bytes = words.byte_offsets[first_word + firsts]
+                last_bytes = words.byte_offsets[first_word + lasts] + sizes[lasts]
+                spans = np.array([(span["start"], span["end"]) for span in row["spans"] or []], np.int64).reshape(-1, 2)
+                columns = {
+                    "hash": hashes[first_word + firsts],
+                    "doc_id": np.full(len(firsts), row["doc_id"]),
+                    "word": firsts,
+                    "first_byte": first_bytes,
+                    "last_byte": last_bytes,
+                    "is_open": _reach(*spans.T, first_bytes) < last_bytes,
+                }
+                found.append(pa.record_batch(columns))
+            yield pa.concat_batches(found)
+
+    def _document_chains(self, found: np.ndarray) -> Iterator[tuple]:
         """The chains worth aligning, with their matches counted in words from the chain's first seed."""
-        hits = sorted(zip(*(field.to_numpy().tolist() for field in found.flatten())))
+        hits = sorted(zip(*found.tolist()))
         least_span = self.min_words - 2 * (self.window - 1)
         if (hits[-1][0] >> 32) - (hits[0][0] >> 32) + self.seed_words < least_span:
             return
@@ -241,6 +322,12 @@ class _Excerpt:
         return self._offset + len(self._data) - len(self._data.split(None, index + self._cut_words)[-1])
 
 
+def _reach(starts: np.ndarray, ends: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """For each position, the furthest end of the spans that start there or before, or 0."""
+    order = np.argsort(starts)
+    return np.maximum.accumulate(np.append(0, ends[order]))[np.searchsorted(starts[order], positions, "right")]
+
+
 def _occurrence_numbers(rows: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """How often each seed has occurred before in its row."""
     order = np.argsort(seeds, kind="stable")

@@ -103,3 +103,26 @@ def test_a_line_repeated_more_often_than_in_its_source_is_covered_to_the_end(spa
     for passage in fuzzy_passages(documents(spark, {1: line * 8, 2: line * 30})).collect():
         left[passage.start : passage.end] = b" " * (passage.end - passage.start)
     assert left.split() == []
+
+
+def test_a_repeat_is_found_when_all_its_seeds_occur_first_in_short_pieces(spark):
+    passage = prose(0, 80)
+    texts = {start: " ".join(passage.split()[start : start + 30]) for start in range(0, 60, 10)}
+    texts |= {n: f"{prose(n, 40)} {passage} {prose(n + 50, 40)}" for n in (100, 101, 102)}
+    found = sorted(fuzzy_passages(documents(spark, texts)).collect())
+    passages = [(row.doc_id, row.source_doc_id, excerpt(texts[row.doc_id], row.start, row.end)) for row in found]
+    assert passages == [(101, 100, passage), (102, 100, passage)]
+
+
+def test_every_exactly_repeated_window_of_the_larger_corpus_lies_in_a_passage(spark):
+    texts, spans, seen, missed = shared_column("sf0.1", "documents", "text"), {}, set(), set()
+    for row in queries.repeated_passages(spark, shared_tables("sf0.1")).collect():
+        first = len(texts[row.doc_id].encode()[: row.start].split())
+        spans.setdefault(row.doc_id, []).append(range(first, first + row.n_words - 49))
+    for doc_id, text in sorted(texts.items()):
+        words, covered = text.encode().lower().split(), set().union(*spans.get(doc_id, []))
+        windows = [hash(tuple(words[start : start + 50])) for start in range(len(words) - 49)]
+        if any(window in seen and start not in covered for start, window in enumerate(windows)):
+            missed.add(doc_id)
+        seen.update(windows)
+    assert len(missed) == 0
