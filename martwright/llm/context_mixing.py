@@ -1,10 +1,13 @@
 """Language-model scoring by online logistic context mixing.
 
-A text is predicted bit by bit. Several predictors each look up the odds of the next bit in a hashed
+A text is predicted bit by bit. Several predictors each look up the odds of the next bit in a
 table, under a different context: the last few bytes, or the word so far. Their logits are summed with
 weights that a gate selects, and an adaptive map refines the sum. The tables hold counts from the whole
 training corpus. The weights and the map learn online from the document being scored, always after
 predicting, so a score is a true probability and does not depend on the document's neighbours.
+
+Every context has entries of its own, so the table grows with the corpus. Those of frequent contexts are
+broadcast, and the rest stay in Spark and reach the documents that need them by a join.
 """
 
 from __future__ import annotations
@@ -14,29 +17,31 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import GOLDEN, eight_byte_view, offsets_of
-from martwright.llm.batches import MEGABYTE, list_column, text_chunks, utf8
-from martwright.llm.corpus import plain_texts
+from martwright.llm.arrays import GOLDEN, LOW_HALF, distinct, eight_byte_view, is_new, offsets_of
+from martwright.llm.batches import MEGABYTE, text_chunks, utf8
+from martwright.llm.corpus import materialized, plain_texts
+from martwright.llm.unigrams import frequency_cut
 
 ORDERS = (2, 4)
 PREDICTORS = len(ORDERS) + 1
 HISTORY = b" " * 8
 END = b"\n"
 
-# A slot counts the 16 values of a half byte. A context owns one slot for the high half, and the
-# 16 slots after it for the low half that follows each high half.
-SLOT_CELLS = 16
-CELL_OFFSETS = np.array([(byte >> 4, SLOT_CELLS + byte) for byte in range(256)], np.uint32).view(np.uint64).ravel()
-BOTH_HALVES = 1 + 2**32
-SHARD_SLOTS = 1024
-SHARD_CELLS = SHARD_SLOTS * SLOT_CELLS
+# A key is a 56-bit fingerprint of a predictor and its context, and then the byte that followed.
+CONTEXT_MASK = -256
+PREDICTOR_SALTS = (0x2001 << 48, 0x2002 << 48, 0)
+ENTRY_BYTES = 16
+# For each way in which two keys can differ, a mask of the packed logits that they have in common.
+SHARED_LOGITS = np.array([256 ** min(9 - bits.bit_length(), 8) - 1 for bits in range(257)], np.uint64).view(np.int64)
 PRIOR_COUNT = 0.4
 LOGIT_UNIT = 1 / 12
-COUNTED_AT_ONCE = 1 << 16
+CHUNK_BYTES = MEGABYTE
+COUNTS_HELD = 1 << 21
 
 # The gate is the bit's place in its byte and the byte's place in its word, up to GATES - 1.
 GATES = 4
@@ -56,70 +61,73 @@ LANES = 16
 
 @dataclass(frozen=True)
 class ContextModel:
-    """For each predictor and cell, the logits of the four bits of that cell's half byte, packed as signed bytes."""
+    """For each key, in order, the logits of the eight bits of its byte, packed as signed bytes.
+
+    `overflow` has the `key` and `logits` of the contexts that are not held in memory, if there are any.
+    """
 
-    table_bits: int
+    keys: np.ndarray
     logits: np.ndarray
+    overflow: DataFrame | None = None
+
+    @classmethod
+    def of(cls, keys: pa.Array, logits: pa.Array, overflow: DataFrame | None = None) -> ContextModel:
+        """A model of these entries, which may repeat and come in any order."""
+        keys, logits = keys.to_numpy(), logits.to_numpy()
+        order = np.argsort(keys)
+        order = order[is_new(keys[order])]
+        return cls(keys[order], logits[order], overflow)
 
     def bits(self, texts: Sequence[bytes]) -> np.ndarray:
         """The bits needed to code each text, which must be normalised."""
-        longest_first = np.argsort([-len(text) for text in texts], kind="stable")
-        costs = np.zeros(len(texts))
-        for start in range(0, len(texts), LANES):
-            lanes = longest_first[start : start + LANES]
-            costs[lanes] = self._bits_side_by_side([texts[lane] for lane in lanes])
-        return costs
-
-    def _bits_side_by_side(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Advance through all texts, which get shorter from first to last, one step at a time."""
-        sizes = [len(text) for text in texts]
-        symbols, text_starts = _Symbols.of(texts, spare_bytes=STEP_BYTES)
-        steps, mixers = symbols.windows(STEP_BYTES), _Mixers(len(texts))
-        bits, done = np.zeros(len(texts)), 0
-        while sizes:
-            step = steps[text_starts[: len(sizes)] + done]
-            inputs = np.empty((PREDICTORS, len(sizes), STEP_BYTES, 8), np.float32)
-            for own_inputs, table, cells in zip(inputs, self.logits, step.cells(self.table_bits)):
-                own_inputs.ravel()[:] = table.take(cells, mode="wrap").view(np.int8)
-            log_probabilities = mixers.predict_then_learn(inputs, step)
-            while sizes and sizes[-1] <= done + STEP_BYTES:
-                log_probabilities[len(sizes) - 1, sizes[-1] - done :] = 0
-                sizes.pop()
-            bits[: len(log_probabilities)] -= log_probabilities.sum(axis=(1, 2))
-            done += STEP_BYTES
-        return bits
+        if self.overflow is None:
+            return _bits(texts, [self])
+        _, contexts = self.missing_contexts(texts)
+        wanted = self.overflow.sparkSession.createDataFrame(pa.table({"context": distinct(contexts)}))
+        fetched = self.overflow.join(wanted, _context() == F.col("context"), "semi").toArrow()
+        return _bits(texts, [self, ContextModel.of(*fetched.columns)])
+
+    def missing_contexts(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The different pairs of a text's number and a context in it that is not held in memory."""
+        rows, pairs = np.repeat(np.arange(len(texts)), [len(text) for text in texts]), []
+        for keys in _Symbols.without_blanks(texts).keys():
+            contexts, codes = _coded(keys & CONTEXT_MASK)
+            is_missing = (self._nearest(contexts)[1] > 255)[codes]
+            missing = distinct(rows[is_missing] << 32 | codes[is_missing])
+            pairs.append((missing >> 32, contexts[missing & LOW_HALF]))
+        return tuple(map(np.concatenate, zip(*pairs)))
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's packed logits. They are 0 for an unseen context, and after the bit where a byte becomes new."""
+        logits, differences = self._nearest(keys)
+        return logits & SHARED_LOGITS.take(np.minimum(differences, 256).view(np.int64))
+
+    def _nearest(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logits of the entry that shares the most leading bits with each key, and the bits that differ."""
+        if not len(self.keys):
+            return np.zeros_like(keys), np.full(len(keys), 256, np.uint64)
+        places = np.searchsorted(self.keys, keys)
+        below, above = ((self.keys.take(each, mode="clip") ^ keys).view(np.uint64) for each in (places - 1, places))
+        return self.logits.take(places - (below < above), mode="clip"), np.minimum(below, above)
 
 
 def train_context_model(training: DataFrame, table_bits: int = 17) -> ContextModel:
-    """Count every half byte of every training document under each context.
+    """Count every byte of every training document under each context.
 
-    The model takes 192 * 2 ** table_bits bytes whatever the corpus, which bounds its broadcast.
-    Without training documents it starts from even odds for every bit.
+    At most 192 * 2 ** table_bits bytes of the model are held in memory and broadcast. The rest stays in Spark,
+    so `table_bits` has no effect on scores. Without training documents the model starts from even odds for every bit.
     """
-    table_cells = (2**table_bits // SHARD_SLOTS + 1) * SHARD_CELLS
-
-    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((PREDICTORS, table_cells), np.uint32)
-        counted_bytes = 0
-        for chunk in text_chunks(batches, MEGABYTE):
-            counted_bytes += _add_counts(counts, [normalised(text) for text in utf8(chunk["text"])], table_bits)
-            if counted_bytes >= 2**30:
-                yield from _sparse_shards(counts)
-                counts[:], counted_bytes = 0, 0
-        if counted_bytes:
-            yield from _sparse_shards(counts)
-
-    shards = (
+    entries = materialized(
         plain_texts(training)
-        .mapInArrow(count_cells, "shard long, cells array<short>, counts array<long>")
-        .repartition("shard")
-        .mapInArrow(_sum_shards, "shard long, logits array<int>")
-        .toArrow()
+        .mapInArrow(_count_keys, "key long, count long")
+        .repartition(_context())
+        .sortWithinPartitions("key")
+        .mapInArrow(_entries, "key long, logits long, occurrences long")
     )
-    logits = np.zeros((PREDICTORS, table_cells), np.int32)
-    for shard, values in zip(shards["shard"].to_pylist(), shards["logits"]):
-        logits.reshape(-1, SHARD_CELLS)[shard] = values.values
-    return ContextModel(table_bits, logits)
+    cut = frequency_cut(entries, 192 * 2**table_bits // ENTRY_BYTES)
+    is_frequent = F.col("occurrences") > cut
+    frequent, rare = (entries.where(chosen).drop("occurrences") for chosen in (is_frequent, ~is_frequent))
+    return ContextModel.of(*frequent.toArrow().columns, rare if cut else None)
 
 
 def context_mixing_scores(documents: DataFrame, model: ContextModel) -> DataFrame:
@@ -129,15 +137,31 @@ def context_mixing_scores(documents: DataFrame, model: ContextModel) -> DataFram
     and equal texts get equal scores. Rows without an id are left out, and a repeated id is scored once.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    table_bits, logits = model.table_bits, documents.sparkSession.sparkContext.broadcast(model.logits)
+    frequent = documents.sparkSession.sparkContext.broadcast(ContextModel(model.keys, model.logits))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            rows, contexts = frequent.value.missing_contexts([normalised(text) for text in utf8(chunk["text"])])
+            yield pa.record_batch({"doc_id": chunk["doc_id"].take(rows), "context": contexts})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 16 * MEGABYTE):
-            texts = [normalised(text) for text in utf8(chunk["text"])]
-            bits = ContextModel(table_bits, logits.value).bits(texts)
+        for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
+            texts, parts = [normalised(text) for text in utf8(chunk["text"])], [frequent.value]
+            if "entries" in chunk.column_names:
+                parts.append(ContextModel.of(*chunk["entries"].flatten().flatten()))
+            bits = _bits(texts, parts)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "n_bytes": [len(text) for text in texts], "bits": bits})
 
-    scored = plain_texts(documents).mapInArrow(score, "doc_id long, n_bytes long, bits double")
+    texts = plain_texts(documents)
+    if model.overflow is not None:
+        fetched = (
+            texts.mapInArrow(ask, "doc_id long, context long")
+            .join(model.overflow, _context() == F.col("context"))
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct("key", "logits")).alias("entries"))
+        )
+        texts = texts.join(fetched, "doc_id", "left")
+    scored = texts.mapInArrow(score, "doc_id long, n_bytes long, bits double")
     bits = F.col("bits")
     return scored.withColumns({"bits_per_byte": bits / F.col("n_bytes"), "score": -bits * F.log10(F.lit(2.0))})
 
@@ -168,23 +192,25 @@ class _Symbols:
         text_starts = offsets_of([len(text) + skipped for text in texts])
         return cls(values[skipped:], eight_byte_view(data)[:-1], word_lengths), text_starts
 
-    def __getitem__(self, chosen: np.ndarray) -> _Symbols:
-        return _Symbols(self.values[chosen], self.histories[chosen], self.word_lengths[chosen])
-
-    def windows(self, width: int) -> _Symbols:
-        """A view with a row of `width` symbols for each position."""
-        return _Symbols(*(sliding_window_view(column, width) for column in vars(self).values()))
-
-    def cells(self, table_bits: int) -> Iterator[np.ndarray]:
-        """For each predictor, the table cell of every half byte. Both of a byte are worked out in one number."""
-        offsets = CELL_OFFSETS.take(self.values)
-        for unused_bits in (*(64 - 8 * order for order in ORDERS), 56 - 8 * self.word_lengths):
-            cells = self.histories >> unused_bits
-            cells *= GOLDEN
-            cells >>= 64 - table_bits
-            cells *= SLOT_CELLS * BOTH_HALVES
-            cells += offsets
-            yield cells.view(np.uint32).ravel()
+    @classmethod
+    def without_blanks(cls, texts: Sequence[bytes]) -> _Symbols:
+        """The bytes of the texts alone."""
+        symbols, text_starts = cls.of(texts)
+        is_text = np.ones(text_starts[-1], bool)
+        is_text[text_starts[1:, None] - 1 - np.arange(len(HISTORY))] = False
+        return cls(*(column[is_text] for column in vars(symbols).values()))
+
+    def keys(self) -> Iterator[np.ndarray]:
+        """For each predictor, the key of every byte."""
+        unused = (*(64 - 8 * order for order in ORDERS), 56 - 8 * self.word_lengths)
+        for unused_bits, salt in zip(unused, PREDICTOR_SALTS):
+            keys = self.histories >> unused_bits
+            keys |= salt
+            keys *= GOLDEN
+            keys = keys.view(np.int64)
+            keys &= CONTEXT_MASK
+            keys |= self.values
+            yield keys
 
 
 class _Mixers:
@@ -197,16 +223,16 @@ class _Mixers:
         self.first_gates = np.arange(documents)[:, None] * GATES
         self.first_buckets = np.arange(documents, dtype=np.int32)[:, None, None] * MAP_BUCKETS
 
-    def predict_then_learn(self, inputs: np.ndarray, step: _Symbols) -> np.ndarray:
+    def predict_then_learn(self, inputs: np.ndarray, values: np.ndarray, word_lengths: np.ndarray) -> np.ndarray:
         """The log2 probability of each bit of the first documents. `inputs` is by predictor, document, byte and bit."""
-        lanes = len(step.values)
-        gates = np.minimum(step.word_lengths, GATES - 1)
+        lanes = len(values)
+        gates = np.minimum(word_lengths, GATES - 1)
         weight_rows = (self.weights * LOGIT_UNIT).reshape(PREDICTORS, -1, 8)
         weights = weight_rows.take(self.first_gates[:lanes] + gates, axis=1, mode="wrap")
         logits = np.einsum("k...,k...->...", weights, inputs).clip(-LARGEST_LOGIT, LARGEST_LOGIT)
         buckets = (logits + MAP_BUCKETS // 2).astype(np.int32) + self.first_buckets[:lanes]
         logits += self.corrections.take(buckets, mode="wrap")
-        errors = np.unpackbits(step.values).reshape(logits.shape) - 1 / (1 + np.exp(-logits))
+        errors = np.unpackbits(values).reshape(logits.shape) - 1 / (1 + np.exp(-logits))
 
         inputs *= errors
         gradients = GATE_INDICATORS.take(gates, axis=0).mT @ inputs
@@ -216,49 +242,94 @@ class _Mixers:
         return np.log2(1 + SMALLEST_PROBABILITY - np.abs(errors))
 
 
-def _add_counts(counts: np.ndarray, texts: Sequence[bytes], table_bits: int) -> int:
-    """Count the texts into the tables, and return how many bytes they have."""
-    symbols, text_starts = _Symbols.of(texts)
-    is_text = np.ones(text_starts[-1], bool)
-    is_text[text_starts[1:, None] - 1 - np.arange(len(HISTORY))] = False
-    symbols = symbols[is_text]
-    for start in range(0, len(symbols.values), COUNTED_AT_ONCE):
-        for table, cells in zip(counts, symbols[start : start + COUNTED_AT_ONCE].cells(table_bits)):
-            np.add.at(table, cells.astype(np.intp), np.uint32(1))
-    return len(symbols.values)
-
-
-def _sparse_shards(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each shard of the tables, listing the cells that were counted."""
-    for predictor, table in enumerate(counts):
-        shards = np.arange(len(table) // SHARD_CELLS)
-        used = np.flatnonzero(table)
-        bounds = np.append(np.searchsorted(used, shards * SHARD_CELLS), len(used)).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "shard": predictor * len(shards) + shards,
-                "cells": pa.ListArray.from_arrays(bounds, (used % SHARD_CELLS).astype(np.int16)),
-                "counts": pa.ListArray.from_arrays(bounds, table[used].astype(np.int64)),
-            }
-        ).filter(np.diff(bounds) > 0)
-
-
-def _sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the tasks' counts as they stream in, and turn each shard's sums into packed logits."""
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for shard, cells, counts in zip(batch["shard"].to_pylist(), batch["cells"], batch["counts"]):
-            if shard not in totals:
-                totals[shard] = np.zeros(SHARD_CELLS, np.int64)
-            totals[shard][cells.values.to_numpy()] += counts.values.to_numpy()
-    for shard, total in totals.items():
-        yield pa.record_batch({"shard": [shard], "logits": list_column(_packed_logits(total)[None])})
-
-
-def _packed_logits(counts: np.ndarray) -> np.ndarray:
-    """For each cell, the logit of a one at each of the four decisions that lead to its half byte."""
+def _context() -> Column:
+    return F.col("key").bitwiseAND(CONTEXT_MASK)
+
+
+def _coded(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, which makes searching for them fast, and each key's place among them."""
+    coded = pc.dictionary_encode(keys)
+    different = coded.dictionary.to_numpy()
+    order, places = np.argsort(different), np.empty(len(different), np.intp)
+    places[order] = np.arange(len(order))
+    return different[order], places.take(coded.indices.to_numpy())
+
+
+def _bits(texts: Sequence[bytes], parts: Sequence[ContextModel]) -> np.ndarray:
+    """The bits needed to code each text under a model whose parts have no context in common."""
+    symbols, text_starts = _Symbols.of(texts, spare_bytes=STEP_BYTES)
+    columns = [symbols.values, symbols.word_lengths]
+    for keys, codes in map(_coded, symbols.keys()):
+        columns.append(sum(part.look_up(keys) for part in parts).take(codes))
+    steps = [sliding_window_view(column, STEP_BYTES) for column in columns]
+    longest_first = np.argsort([-len(text) for text in texts], kind="stable")
+    costs = np.zeros(len(texts))
+    for start in range(0, len(texts), LANES):
+        lanes = longest_first[start : start + LANES]
+        costs[lanes] = _bits_side_by_side(steps, text_starts[lanes], [len(texts[lane]) for lane in lanes])
+    return costs
+
+
+def _bits_side_by_side(steps: Sequence[np.ndarray], text_starts: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """Advance through all texts, which get shorter from first to last, one step at a time."""
+    mixers, bits, done = _Mixers(len(sizes)), np.zeros(len(sizes)), 0
+    while sizes:
+        values, word_lengths, *logits = (column[text_starts[: len(sizes)] + done] for column in steps)
+        inputs = np.array(logits)[..., None].view(np.int8).astype(np.float32)
+        log_probabilities = mixers.predict_then_learn(inputs, values, word_lengths)
+        while sizes and sizes[-1] <= done + STEP_BYTES:
+            log_probabilities[len(sizes) - 1, sizes[-1] - done :] = 0
+            sizes.pop()
+        bits[: len(log_probabilities)] -= log_probabilities.sum(axis=(1, 2))
+        done += STEP_BYTES
+    return bits
+
+
+def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's keys with their counts, passed on whenever it holds too many."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for chunk in text_chunks(batches, CHUNK_BYTES):
+        for keys in _Symbols.without_blanks([normalised(text) for text in utf8(chunk["text"])]).keys():
+            keys.sort()
+            firsts = np.flatnonzero(is_new(keys))
+            held.append((keys[firsts], np.diff(firsts, append=len(keys))))
+        if sum(len(keys) for keys, _ in held) > COUNTS_HELD:
+            held = [_summed(held)]
+            if len(held[0][0]) > COUNTS_HELD // 2:
+                yield pa.record_batch(list(held.pop()), names=["key", "count"])
+    if held:
+        yield pa.record_batch(list(_summed(held)), names=["key", "count"])
+
+
+def _summed(pieces: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge sorted pieces of keys and counts."""
+    keys, counts = map(np.concatenate, zip(*pieces))
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(is_new(keys[order]))
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn counts that stream in by key into entries. A batch's last context waits, as it may go on in the next."""
+    waiting = np.empty(0, np.int64), np.empty(0, np.int64)
+    for batch in filter(len, batches):
+        keys, counts = _summed([waiting, (batch["key"].to_numpy(), batch["count"].to_numpy())])
+        complete = np.searchsorted(keys, keys[-1] & CONTEXT_MASK)
+        yield _context_entries(keys[:complete], counts[:complete])
+        waiting = keys[complete:], counts[complete:]
+    yield _context_entries(*waiting)
+
+
+def _context_entries(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """For each key, the logit of a one at each of the eight decisions that lead to its byte."""
+
+    def totals(values: np.ndarray, open_bits: int) -> np.ndarray:
+        firsts = np.flatnonzero(is_new(keys >> open_bits))
+        return np.repeat(np.add.reduceat(values, firsts), np.diff(firsts, append=len(keys)))
+
     levels = []
-    for cells_below in (8, 4, 2, 1):
-        zeros, ones = counts.reshape(-1, 2, cells_below).sum(axis=2).T
-        levels.append(np.repeat(np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)), 2 * cells_below))
-    return np.rint(np.stack(levels, axis=1) / LOGIT_UNIT).clip(-127, 127).astype(np.int8).view(np.int32).ravel()
+    for bit in reversed(range(8)):
+        ones = totals(counts * (keys >> bit & 1), bit + 1)
+        levels.append(np.log((ones + PRIOR_COUNT) / (totals(counts, bit + 1) - ones + PRIOR_COUNT)))
+    logits = np.rint(np.stack(levels, axis=1) / LOGIT_UNIT).clip(-127, 127).astype(np.int8).view(np.int64).ravel()
+    return pa.record_batch({"key": keys, "logits": logits, "occurrences": totals(counts, 8)})

@@ -42,7 +42,7 @@ def unigram_scores(documents: DataFrame, training: DataFrame, broadcast_words: i
 
     words = counts.where(~is_end)
     is_short = F.octet_length("word") <= LONGEST_BROADCAST_WORD
-    is_frequent = is_short & (F.col("occurrences") > _frequency_cut(words, broadcast_words))
+    is_frequent = is_short & (F.col("occurrences") > frequency_cut(words, broadcast_words))
     frequent = documents.sparkSession.sparkContext.broadcast(words.where(is_frequent).toArrow().combine_chunks())
 
     def look_up_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +79,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"word": tokens, "occurrences": np.append(np.bincount(words.codes), chunk.num_rows)})
 
 
-def _frequency_cut(words: DataFrame, most_words: int) -> int:
+def frequency_cut(words: DataFrame, most_words: int) -> int:
     """A count that at most `most_words` words exceed, from a histogram of counts by powers of two."""
     ceiling = F.pow(2, F.ceil(F.log2("occurrences"))).cast("long")
     words_above = 0

@@ -102,3 +102,23 @@ def test_the_shared_documents(spark):
     held_out = by_id(result.where("held_out"))
     assert set(held_out) == set(texts) - set(training)
     assert np.median([row.bits_per_byte for row in held_out.values()]) < 2.5
+
+
+def test_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, model):
+    small = train_context_model(documents(spark, TRAINING), table_bits=6)
+    texts = {1: prose(999, 400), 2: TRAINING[3], 3: "qzj xwq", 4: ""}
+    data = [normalised(text.encode()) for text in texts.values()]
+    scores = by_id(context_mixing_scores(documents(spark, texts), small))
+    assert [scores[doc_id].bits for doc_id in texts] == pytest.approx(model.bits(data))
+    assert small.bits(data) == pytest.approx(model.bits(data))
+    assert 0 < small.keys.nbytes + small.logits.nbytes <= 192 * 2**6
+
+
+def test_the_model_has_an_entry_for_every_context_and_next_byte(model):
+    seen = set()
+    for text in TRAINING.values():
+        data = b" " * 8 + normalised(text.encode())
+        for at in range(8, len(data)):
+            word_start = max(data.rindex(b" ", 0, at), at - 8)
+            seen.update(enumerate(data[start : at + 1] for start in (at - 2, at - 4, word_start)))
+    assert len(model.logits) == len(seen)
