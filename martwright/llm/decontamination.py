@@ -24,7 +24,7 @@ class _SizeClass(NamedTuple):
     longest_item: float
 
 
-# An item is in the largest class that fits it, and in the next smaller so that edits cannot spoil all its windows.
+# An item is in the classes of its size, and in one whose window fits into what every near copy leaves intact.
 SIZE_CLASSES = (
     _SizeClass(window=3, shortest_item=5, longest_item=10),
     _SizeClass(window=7, shortest_item=11, longest_item=46),
@@ -60,13 +60,15 @@ def benchmark_leaks(
         .select("item_id", _words(F.col("text")).alias("words"))
         .where(F.size("words") >= SHINGLE_WORDS)
     )
-    stretches = _candidate_stretches(plain_texts(documents), items, radius, max_broadcast_keys)
+    weights = materialized(_shingle_weights(items))
+    items = items.join(weights, "item_id").select("item_id", "words", _intact_words(threshold).alias("intact"))
+    stretches = _candidate_stretches(plain_texts(documents), materialized(items), radius, max_broadcast_keys)
     shared = F.array_intersect("shingles", F.map_keys("weights"))
     start_word = F.col("first_word") + F.array_position("shingles", F.get(shared, 0)) - 1
     shared_weight = F.aggregate(shared, F.lit(0.0), lambda total, shingle: total + F.col("weights")[shingle])
     return (
         stretches.withColumn("shingles", _shingles(F.col("stretch")))
-        .join(materialized(_shingle_weights(items)), "item_id")
+        .join(weights, "item_id")
         .withColumns({"similarity": shared_weight / F.col("total_weight"), "earliness": -start_word})
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("similarity", "earliness")).alias("best"))
@@ -90,19 +92,40 @@ def _pair_hashes(words: Column) -> Column:
     return F.slice(hashes, 2, F.size(words)).alias("hashes")
 
 
+def _intact_words(threshold: float) -> Column:
+    """How many of an item's words in a row stay unedited in any copy that still reaches `threshold`.
+
+    Such a copy lacks at most the lightest shingles, and each break inside it costs `SHINGLE_WORDS - 1` or more.
+    """
+
+    def without(state: Column, weight: Column) -> Column:
+        left = state["left"] - weight
+        return F.struct(left.alias("left"), (state["lost"] + (left > -1e-9).cast("int")).alias("lost"))
+
+    spare = F.struct((F.col("total_weight") * (1 - threshold)).alias("left"), F.lit(0).alias("lost"))
+    lost = F.aggregate(F.sort_array(F.map_values("weights")), spare, without)["lost"]
+    kept = F.greatest(F.size("weights") - lost, F.lit(1))
+    breaks = F.floor((F.size("words") - SHINGLE_WORDS + 1 - kept) / (SHINGLE_WORDS - 1))
+    return F.ceil(kept / (breaks + 1)) + SHINGLE_WORDS - 1
+
+
 def _candidate_stretches(texts: DataFrame, items: DataFrame, radius: int, max_broadcast_keys: int) -> DataFrame:
     """Where an item may lie: `doc_id`, `item_id`, and the `stretch` of words there, from `first_word` on."""
     hashes, keys = F.col("hashes"), F.explode(block_keys(F.col("size"), F.col("fingerprint")))
-    hashed_items = items.select("item_id", F.size("words").alias("item_words"), _pair_hashes(F.col("words")))
+    item_words, intact = F.col("item_words"), F.col("intact")
+    smallest, usual = (each.window for each in SIZE_CLASSES[:2])
+    sure_size = F.when(intact > usual + 1, usual).otherwise(smallest)
+    hashed_items = items.select("item_id", "intact", F.size("words").alias("item_words"), _pair_hashes(F.col("words")))
     item_windows = materialized(
         union_all(
-            hashed_items.where(F.col("item_words").between(each.shortest_item, each.longest_item)).select(
-                "item_id", "item_words", F.inline(window_fingerprints(hashes, each.window, 1))
-            )
+            hashed_items.where(
+                item_words.between(each.shortest_item, each.longest_item) | (sure_size == each.window)
+            ).select("item_id", "item_words", "intact", F.inline(window_fingerprints(hashes, each.window, 1)))
             for each in SIZE_CLASSES
         ).withColumn("key", keys)
     )
-    in_use = item_windows.groupBy("size").agg(F.count("*"), F.min("item_words")).collect()
+    must_fit = F.when(sure_size == F.col("size"), intact).otherwise(item_words)
+    in_use = item_windows.groupBy("size").agg(F.count("*"), F.min(must_fit)).collect()
     variations = key_variations(radius)
     index = item_windows.withColumn("flipped", F.explode(F.lit(variations))).select(
         F.col("key").bitwiseXOR(F.col("flipped")).alias("key"),
@@ -112,7 +135,7 @@ def _candidate_stretches(texts: DataFrame, items: DataFrame, radius: int, max_br
         "item_words",
     )
 
-    # The longest stride that still puts a whole window inside any copy of the class's shortest item.
+    # The longest stride that still puts a whole window inside the shortest stretch that the class must find.
     strides = {size: min(shortest - size, size) for size, _, shortest in in_use} or {SIZE_CLASSES[-1].window: 2**30}
     windows = F.concat(*(window_fingerprints(hashes, size, stride) for size, stride in strides.items()))
     words = texts.select("doc_id", _words(F.col("text")).alias("words"))

@@ -88,3 +88,15 @@ def test_the_shared_documents_without_python(spark):
     expected = [(doc_id, item_id) for doc_id, text in texts.items() for item_id, item in items.items() if item in text]
     assert_same_rows(found.select("doc_id", "item_id"), expected)
     assert not runs_python(found)
+
+
+def test_near_copies_that_reach_the_threshold_are_found_at_every_alignment(spark):
+    # The items and the damage done to their copies are made up for the test.
+    items = {size: prose(size, size) for size in (11, 12, 13, 14, 29)}
+    copies = [(size, edited(item, 100, start=place)) for size, item in items.items() for place in (0, size - 1)]
+    copies += [(size, item.split(maxsplit=1)[1]) for size, item in items.items()]
+    copies += [(14, items[14].split(maxsplit=2)[2]), (29, edited(items[29], 100, start=14))]
+    places = dict(enumerate((size, copy, before) for size, copy in copies for before in range(8)))
+    texts = {each: f"{prose(1000 + each, before)} {copy}" for each, (_, copy, before) in places.items()}
+    found = benchmark_leaks(documents(spark, texts), benchmark(spark, items.items()))
+    assert_same_rows(found.select("doc_id", "item_id"), [(each, size) for each, (size, _, _) in places.items()])
