@@ -18,8 +18,9 @@ class Rule(NamedTuple):
 
 UNKNOWN = "unknown"
 
+_GRANT_VERBS = "licensed|released|distributed|published|provided|available|covered|governed|subject|modify it"
 _GRANT = (
-    r"(?:\b(?:licensed|released|distributed|published|provided|available|covered|governed|subject|modify it) "
+    rf"(?:\b(?:{_GRANT_VERBS}) "
     r"(?:\w+ ){0,6}?(?:under|by|to)|^license|\blicense identifier) (?:\w+ ){0,6}?"
 )
 
@@ -106,8 +107,8 @@ SENTENCES = {
     "other-grant": r"\blicensed under\b|\bspdx license identifier\b",
 }
 
-# Every sentence above has one of these pieces of text, so texts and sentences without any need no closer look.
-CUES = (
+# An unknown sentence interrupts a notice only if it has one of these pieces of legal wording.
+LEGAL_WORDING = (
     "licen",
     "under",
     "permission",
@@ -122,6 +123,10 @@ CUES = (
     "commons",
 )
 
+# Every sentence above has one of these pieces of text, so texts and sentences without any need no closer look.
+_VERB_CUES = [verb.split()[0] for verb in _GRANT_VERBS.split("|")]
+CUES = (*LEGAL_WORDING, *(verb for verb in _VERB_CUES if not any(piece in verb for piece in LEGAL_WORDING)))
+
 # Tried in this order. A rule uses up its sentences, so a longer text comes before any that it contains.
 RULES = (
     Rule("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorsement")),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import any_of
 from martwright.llm.corpus import plain_texts
-from martwright.llm.licence_rules import CATEGORIES, CUES, RULES, SENTENCES, UNKNOWN, Rule
+from martwright.llm.licence_rules import CATEGORIES, CUES, LEGAL_WORDING, RULES, SENTENCES, UNKNOWN, Rule
 
 # Notices are often wrapped, so a line break ends a sentence only before a blank line or beside a one-line tag.
 SENTENCE_END = (
@@ -39,7 +39,7 @@ def scan_licences(
 
     Sentences with one of the `cues` are normalised and given the identifier of the first of `sentences` that
     they match. The `rules` are then matched in order against the sequence of identifiers; one unknown sentence
-    may stand between two of a rule's.
+    with legal wording may stand between two of a rule's.
 
     Returns for each document `doc_id`, its known `sentence_ids` and its `licences` in the order of the text,
     `has_licence`, and the most restrictive `category`. A null or empty text, like any without a notice, has
@@ -55,12 +55,13 @@ def scan_licences(
 
     def identifier(sentence: Column) -> Column:
         matches = (F.when(sentence.rlike(pattern), name) for name, pattern in sentences.items())
-        return F.coalesce(*matches, F.lit(UNKNOWN))
+        return F.coalesce(*matches, F.when(any_of(sentence.contains(piece) for piece in LEGAL_WORDING), UNKNOWN))
 
     identified = (
         plain_texts(documents)
         .select("doc_id", F.lower("text").alias("text"))
         .select("doc_id", F.transform(F.transform(cued_sentences(F.col("text")), _normalised), identifier).alias("ids"))
+        .withColumn("ids", F.array_compact("ids"))
     )
     known = F.array_remove("ids", UNKNOWN)
     licences = F.when(F.size(known) > 0, _matched_licences(F.col("ids"), rules)).otherwise(F.array())

@@ -79,3 +79,14 @@ def test_the_shared_documents_without_python(spark):
     for doc_id, text in shared_column("sf0.01", "documents", "text").items():
         assert set(found[doc_id].licences) & set(marks) == {name for name, mark in marks.items() if mark in text}
     assert not runs_python(result)
+
+
+def test_the_cues_never_change_the_result(spark):
+    verbs = "licensed released distributed published provided available covered governed subject".split()
+    grants = [f"It is {verb} {link} CC BY-NC 4.0." for verb in (*verbs, "modify\nit") for link in ("under", "by", "to")]
+    texts = [*grants, "This file is subject to the MPL 2.0.", f"{MIT_GRANT}It is available. So is this. {MIT_NOTICE}"]
+    table = documents(spark, dict(enumerate([*texts, *(case[0] for case in CASES)])))
+    found = by_id(scan_licences(table))
+    assert found == by_id(scan_licences(table, cues=[""]))
+    expected = [["CC-BY-NC-4.0"]] * len(grants) + [["MPL-2.0"], ["MIT"]]
+    assert [found[number].licences for number in range(len(texts))] == expected
