@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import count
+from itertools import count, islice
 from typing import NamedTuple
 
+import numpy as np
+
+from martwright.llm.arrays import offsets_of
+
 GAP_COST = 0.05
 LONGEST_GAP = 200
 LONGEST_MATCH = 256
 MOST_EDITS_IN_GAP = 20
 MOST_EDITS_AT_END = 4
+ANCHOR_WORDS = 4
+# A single equal word that lies further than this off the alignment is taken for chance, and ends no passage.
+LONE_WORD_SHIFT = 2
 
 
 class Match(NamedTuple):
@@ -65,8 +72,8 @@ def merged_seeds(seeds: Iterable[tuple[int, int]], seed_words: int, reach: int)
         run = latest.get(shift)
         if run and end - run[1] <= reach and end - run[0] <= LONGEST_MATCH:
             run[1] = end
-        else:
-            latest[shift] = [max(position, run[1]) if run else position, end, shift]
+        elif not run or position >= run[1]:
+            latest[shift] = [position, end, shift]
             runs.append(latest[shift])
     return sorted(Match(start, end, start + shift, end + shift) for start, end, shift in runs)
 
@@ -110,8 +117,18 @@ def best_chains(matches: Sequence[Match]) -> list[list[Match]]:
     return [chain[::-1] for chain in chains]
 
 
-def aligned_passages(words: Sequence, source: Sequence, chain: Sequence[Match], min_identity: float) -> list[Match]:
-    """Align the two word lists through the chain's matches, breaking where they diverge, and extend each end."""
+def most_edits(words: int, min_identity: float) -> int:
+    """The edits that a passage of so many words may have."""
+    return int(words * (1 - min_identity) + 1e-9)
+
+
+def aligned_passages(
+    words: Sequence, source: Sequence, chain: Sequence[Match], min_identity: float, min_words: int
+) -> list[Match]:
+    """Align the two word lists through the chain's matches, breaking where they diverge, and extend each end.
+
+    Returns passages of `min_words` words or more. A match that is in none is stretched as far as `min_identity` allows.
+    """
 
     def aligned(match: Match) -> Match:
         start, end, source_start, source_end, _ = match
@@ -130,7 +147,41 @@ def aligned_passages(words: Sequence, source: Sequence, chain: Sequence[Match],
                 continue
         passages.append(match)
     edit_penalty = 1 / max(1 - min_identity, 1e-9)
-    return [_extended(words, source, passage, edit_penalty) for passage in passages]
+    extended = (_extended(words, source, passage, edit_penalty) for passage in passages)
+    found = [each for each in extended if each.end - each.start >= min_words and each.identity >= min_identity]
+    least_equal, possible, source_possible = min_words - most_edits(min_words, min_identity), None, None
+    for match in chain:
+        size = min(match.end - match.start, match.source_end - match.source_start, ANCHOR_WORDS)
+        for start, source_start in ((match.start, match.source_start), (match.end - size, match.source_end - size)):
+            if not size or any(each.start <= start and start + size <= each.end for each in found):
+                continue
+            if possible is None:
+                possible = _may_be_in_passage(words, set(source), min_identity, min_words, least_equal)
+                source_possible = _may_be_in_passage(source, set(words), min_identity, least_equal, least_equal)
+            if possible[start]:
+                places = (place for place in _recurrences(source, source_start, size) if source_possible[place])
+                anchors = (aligned(Match(start, start + size, place, place + size)) for place in places)
+                stretched = (_stretched(words, source, anchor, min_identity, min_words) for anchor in anchors)
+                found += islice(filter(None, stretched), 1)
+    return found
+
+
+def _may_be_in_passage(words: Sequence, others: set, share: float, least_words: int, least_equal: int) -> np.ndarray:
+    """Which words lie in a long enough stretch of which `share` is among the `others`, as those of any passage do."""
+    equal, places = offsets_of([word in others for word in words]), np.arange(len(words) + 1)
+    surplus = equal - share * places
+    ends = len(words) - np.searchsorted(np.maximum.accumulate(surplus[::-1]), surplus - 1e-6)
+    is_enough = (ends - places >= least_words) & (equal[ends] - equal >= least_equal)
+    return np.maximum.accumulate(ends * is_enough) > places
+
+
+def _recurrences(words: Sequence, start: int, size: int) -> Iterator[int]:
+    """This place, and then those nearby with the same words. A seed of a repeated line may stand for any of them."""
+    yield start
+    wanted = words[start : start + size]
+    for place in range(max(start - LONGEST_GAP, 0), min(start + LONGEST_GAP, len(words))):
+        if place != start and words[place] == wanted[0] and words[place : place + size] == wanted:
+            yield place
 
 
 def edit_distance(left: Sequence, right: Sequence, most: int) -> int:
@@ -143,10 +194,42 @@ def edit_distance(left: Sequence, right: Sequence, most: int) -> int:
     return sum(a != b for a, b in zip(left, right)) + abs(len(left) - len(right))
 
 
+def _surroundings(words: Sequence, source: Sequence, match: Match) -> tuple[list[Sequence], list[Sequence]]:
+    """The words of both texts before the match, nearest first, and those after it."""
+    start, end, source_start, source_end, _ = match
+    before = [side[max(at - LONGEST_GAP, 0) : at][::-1] for side, at in ((words, start), (source, source_start))]
+    return before, [side[at : at + LONGEST_GAP] for side, at in ((words, end), (source, source_end))]
+
+
+def _stretched(words: Sequence, source: Sequence, anchor: Match, min_identity: float, min_words: int) -> Match | None:
+    """Of the passages through the anchor that end in equal words, the one where those most outnumber the edits."""
+    allowed, rate = most_edits(min_words, min_identity), 1 - min_identity
+
+    def ends(left: Sequence, right: Sequence) -> list[tuple[int, int, int]]:
+        found = []
+        for edits, i, j in _wavefronts(left, right, lambda edits, i, j: edits < allowed + rate * (max(i, j) - edits)):
+            if edits and not (i and j and left[i - 1] == right[j - 1]):
+                continue
+            is_lone = edits and not (i > 1 and j > 1 and left[i - 2] == right[j - 2])
+            if not is_lone or any(abs(j - i - b + a) <= LONE_WORD_SHIFT for _, a, b in found):
+                found.append((edits, i, j))
+        return found
+
+    start, end, source_start, source_end, edits = anchor
+    before, after = (ends(*sides) for sides in _surroundings(words, source, anchor))
+    long_enough = (
+        Match(start - back, end + on, source_start - source_back, source_end + source_on, edits + earlier + later)
+        for earlier, back, source_back in before
+        for later, on, source_on in after
+        if back + end - start + on >= min_words
+    )
+    passages = (each for each in long_enough if each.identity >= min_identity)
+    return min(passages, key=lambda each: (2 * each.edits - (each.end - each.start), each.edits, each), default=None)
+
+
 def _extended(words: Sequence, source: Sequence, passage: Match, edit_penalty: float) -> Match:
     start, end, source_start, source_end, edits = passage
-    before = (side[max(at - LONGEST_GAP, 0) : at][::-1] for side, at in ((words, start), (source, source_start)))
-    after = (side[at : at + LONGEST_GAP] for side, at in ((words, end), (source, source_end)))
+    before, after = _surroundings(words, source, passage)
     edits_before, back, source_back = _best_prefixes(*before, edit_penalty)
     edits_after, on, source_on = _best_prefixes(*after, edit_penalty)
     edits += edits_before + edits_after

@@ -1,7 +1,8 @@
 """Passages that repeat an earlier document, exactly or with edits, found by collinear chaining.
 
-Seeds are winnowed word k-mers. Each is joined with its first occurrence in the corpus only, so a passage
-in a million documents gives a million matches rather than all their pairs. A document's matches with each
+Seeds are all word k-mers of a size that edits cannot avoid, and winnowed longer ones, which still lead to the
+source where the short ones are common phrases. Each is joined with its first occurrence in the corpus only, so a
+passage in a million documents gives a million matches rather than all their pairs. A document's matches with each
 source are chained, and just the two excerpts under a chain are fetched and aligned word by word.
 A seed's first document may hold only a piece of a passage, so a second search looks up whole passage-sized
 windows wherever the first leaves a stretch of shared seeds unexplained.
@@ -12,6 +13,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import LOW_HALF, is_new, minimizers, mixed, ranges
+from martwright.llm.arrays import LOW_HALF, distinct, is_new, minimizers, mixed, ranges
 from martwright.llm.batches import MEGABYTE, text_chunks, utf8
-from martwright.llm.chaining import Match, aligned_passages, best_chains, merged_seeds
+from martwright.llm.chaining import LONGEST_GAP, Match, aligned_passages, best_chains, merged_seeds, most_edits
 from martwright.llm.corpus import materialized, plain_texts
 from martwright.llm.words import HashedWords, ngram_hashes
+from martwright.operators.frames import union_all
 
 MARGIN_BYTES_PER_WORD = 12
+# Seeds are joined in so many slices, one after another, so that only one slice's shuffle is on disk at a time.
+SEED_SLICES = 4
 
 # A place is a word's number in its text in the high half of a long, and its byte offset in the low half.
 SEED_COLUMNS = "seed long, doc_id long, place long, can_be_source boolean"
@@ -45,9 +51,10 @@ def fuzzy_passages(
     (`source_doc_id`, `source_start`, `source_end`), `n_words`, `n_edits` (words inserted, deleted or replaced)
     and `identity`, which is at least `min_identity`. Words are compared with A to Z in lower case.
 
-    One of every `window` k-mers of `seed_words` words is a seed, so every unedited stretch of
-    `seed_words + window - 1` words has one. Seeds lead to the first document that has them. Whatever they find,
-    any `min_words` words that exactly repeat an earlier document lie within one of the passages.
+    However a passage is edited, some words in a row stay intact (four, by default), and every k-mer of that size
+    is a seed. So is one of every `window` k-mers of `seed_words` words. Seeds lead to the first document that has
+    them, so an edited passage can be missed if nearly all its seeds occur earlier than in its source.
+    Any `min_words` words that exactly repeat an earlier document always lie within one of the passages.
 
     Null, empty and short texts have no passages, and repeats within one document are not reported.
     Rows without an id are left out, and a repeated id counts once. Of equal texts the smallest id is the source.
@@ -58,7 +65,22 @@ def fuzzy_passages(
     search = _Search(min_words, min_identity, seed_words, window)
     texts = plain_texts(documents)
 
-    seeds = texts.mapInArrow(search.seeds, SEED_COLUMNS)
+    slices = (texts.mapInArrow(partial(search.seeds, part=part), SEED_COLUMNS) for part in range(SEED_SLICES))
+    leads = materialized(
+        union_all(map(_hits, slices))
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("place", "source_id", "source_place")).alias("hits"))
+        .mapInArrow(search.leads, f"doc_id long, chains array<struct<{CHAIN_SCHEMA}>>, stretches array<long>")
+    )
+    seeded = materialized(_aligned(leads.select(F.inline("chains")), texts, search))
+    stretches = leads.where(F.size("stretches") > 0).select("doc_id", "stretches")
+    remaining = materialized(_exact_chains(stretches, seeded, texts, search))
+    return _outermost(seeded.unionByName(_aligned(remaining, texts, search)))
+
+
+def _hits(seeds: DataFrame) -> DataFrame:
+    """Each place of a seed that several documents have, with its place in the first of them."""
     # Stored first, the sources meet the seeds in a plain join, whose hot seeds Spark can split.
     sources = materialized(
         seeds.where("can_be_source")
@@ -71,16 +93,7 @@ def fuzzy_passages(
         .where("documents > 1")
         .drop("documents")
     )
-    leads = materialized(
-        seeds.join(sources, "seed")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("place", "source_id", "source_place")).alias("hits"))
-        .mapInArrow(search.leads, f"doc_id long, chains array<struct<{CHAIN_SCHEMA}>>, stretches array<long>")
-    )
-    seeded = materialized(_aligned(leads.select(F.inline("chains")), texts, search))
-    stretches = leads.where(F.size("stretches") > 0).select("doc_id", "stretches")
-    remaining = materialized(_exact_chains(stretches, seeded, texts, search))
-    return _outermost(seeded.unionByName(_aligned(remaining, texts, search)))
+    return materialized(seeds.join(sources, "seed").select("doc_id", "place", "source_id", "source_place"))
 
 
 def _aligned(chains: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
@@ -159,25 +172,26 @@ class _Search:
         """The bytes fetched on either side of a chain, into which its alignment may extend."""
         return MARGIN_BYTES_PER_WORD * self.min_words
 
-    def seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A k-mer's n-th occurrence in a text looks for the n-th in its source, and for the first as well."""
+    @cached_property
+    def intact_words(self) -> int:
+        """The size of the short seeds: every passage has so many unedited words in a row."""
+        return max(1, min(self.seed_words, *(size // (edits + 1) for size, edits in self._hardest_passages())))
+
+    @cached_property
+    def least_span(self) -> int:
+        """The words that a passage's short seeds span at least, given that an edit spoils `intact_words` of them."""
+        return min(size - edits * self.intact_words for size, edits in self._hardest_passages())
+
+    def _hardest_passages(self) -> list[tuple[int, int]]:
+        """Sizes with their most edits. Of any longer passage, one half is a passage too."""
+        return [(size, most_edits(size, self.min_identity)) for size in range(self.min_words, 2 * self.min_words)]
+
+    def seeds(self, batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
+        windows_by_size = {self.seed_words: self.window} | {self.intact_words: 1}
         for chunk in text_chunks(batches, MEGABYTE // 2):
             words = HashedWords.of(utf8(pc.ascii_lower(chunk["text"])))
-            kmers = ngram_hashes(words.hashes, self.seed_words)
-            row_of_word = np.repeat(np.arange(chunk.num_rows), np.diff(words.bounds))
-            chosen = minimizers(kmers, self.window)
-            chosen = chosen[row_of_word[: len(chosen)] == row_of_word[len(row_of_word) - len(chosen) :]]
-            chosen = chosen[is_new(chosen)]
-
-            rows, seeds = row_of_word[chosen], mixed(kmers[chosen]).view(np.int64)
-            occurrences = _occurrence_numbers(rows, seeds)
-            located = {
-                "doc_id": chunk["doc_id"].to_numpy()[rows],
-                "place": (chosen - words.bounds[rows]) << 32 | words.byte_offsets[chosen],
-            }
-            numbered = pa.record_batch({"seed": seeds + occurrences, **located, "can_be_source": occurrences >= 0})
-            unnumbered = pa.record_batch({"seed": seeds, **located, "can_be_source": occurrences == 0})
-            yield pa.concat_batches([numbered, unnumbered.filter(occurrences > 0)])
+            for size, window in windows_by_size.items():
+                yield _winnowed_seeds(chunk["doc_id"].to_numpy(), words, size, window, part)
 
     def leads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's chains with earlier ones, and the stretches that it may share exactly with any other."""
@@ -187,7 +201,7 @@ class _Search:
                 places, source_ids, source_places = (field.to_numpy() for field in hits.values.flatten())
                 earlier = np.stack([places, source_ids, source_places])[:, source_ids < doc_id]
                 chains.append([(doc_id, *chain) for chain in self._document_chains(earlier)] if earlier.size else [])
-                stretches.append(self._shared_stretches(np.sort(places >> 32)))
+                stretches.append(self._shared_stretches(distinct(places >> 32)))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -197,10 +211,9 @@ class _Search:
             )
 
     def _shared_stretches(self, positions: np.ndarray) -> list[int]:
-        """The start and end, in turn, of each stretch of `min_words` words or more whose seeds may all be shared."""
-        breaks = np.flatnonzero(np.diff(positions) > self.window)
-        starts = np.maximum(positions[np.append(0, breaks + 1)] - self.window + 1, 0)
-        ends = positions[np.append(breaks, -1)] + self.seed_words + self.window - 1
+        """The start and end, in turn, of each stretch of `min_words` words or more whose seeds are all shared."""
+        breaks = np.flatnonzero(np.diff(positions) > 1)
+        starts, ends = positions[np.append(0, breaks + 1)], positions[np.append(breaks, -1)] + self.intact_words
         return np.stack([starts, ends], axis=1)[ends - starts >= self.min_words].ravel().tolist()
 
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,49 +243,46 @@ class _Search:
 
     def _document_chains(self, found: np.ndarray) -> Iterator[tuple]:
         """The chains worth aligning, with their matches counted in words from the chain's first seed."""
-        hits = sorted(zip(*found.tolist()))
-        least_span = self.min_words - 2 * (self.window - 1)
-        if (hits[-1][0] >> 32) - (hits[0][0] >> 32) + self.seed_words < least_span:
-            return
-        in_long_stretch = self._long_stretches(sorted({place >> 32 for place, _, _ in hits}), least_span)
-        seeds_by_source, byte_offsets = defaultdict(list), {}
-        for place, source_id, source_place in hits:
-            seeds_by_source[source_id].append((place >> 32, source_place >> 32))
+        found = found[:, self._may_be_chained(found[0] >> 32, found[1], found[2] >> 32)]
+        seeds_by_source, byte_offsets = defaultdict(set), {}
+        for place, source_id, source_place in zip(*found.tolist()):
+            seeds_by_source[source_id].add((place >> 32, source_place >> 32))
             byte_offsets[None, place >> 32] = place & LOW_HALF
             byte_offsets[source_id, source_place >> 32] = source_place & LOW_HALF
-
-        promising = sorted(
-            (chain[0].start, -chain[-1].end, source_id, chain)
+        chains = [
+            (source_id, chain)
             for source_id, seeds in seeds_by_source.items()
-            if len(seeds) > 1 or seeds[0][0] in in_long_stretch
-            for chain in best_chains(merged_seeds(seeds, self.seed_words, self.window))
-            if chain[-1].end - chain[0].start >= least_span or chain[0].start in in_long_stretch
-        )
-        covered_until = 0
-        for _, _, source_id, chain in promising:
+            for chain in best_chains(merged_seeds(sorted(seeds), self.intact_words, self.window))
+        ]
+        if not chains:
+            return
+        starts, ends = np.array([(chain[0].start, chain[-1].end) for _, chain in chains]).T
+        is_long = ends - starts >= self.least_span
+        for source_id, chain in compress(chains, is_long | _carries_on(starts, ends, starts[is_long], ends[is_long])):
             first, last = chain[0], chain[-1]
-            if last.end <= covered_until and last.end - first.start < least_span:
-                continue
-            covered_until = max(covered_until, last.end)
             origin = (first.start, first.start, first.source_start, first.source_start)
             yield (
                 source_id,
                 byte_offsets[None, first.start],
-                byte_offsets[None, last.end - self.seed_words],
+                byte_offsets[None, last.end - self.intact_words],
                 byte_offsets[source_id, first.source_start],
-                byte_offsets[source_id, last.source_end - self.seed_words],
+                byte_offsets[source_id, last.source_end - self.intact_words],
                 [position - start for match in chain for position, start in zip(match, origin)],
             )
 
-    def _long_stretches(self, positions: list[int], least_span: int) -> set[int]:
-        """The positions in long unbroken runs of shared seeds. Such a run may be one passage with several sources."""
-        found, first = set(), 0
-        for last, position in enumerate(positions):
-            if last + 1 == len(positions) or positions[last + 1] - position > self.window:
-                if position + self.seed_words - positions[first] >= least_span:
-                    found.update(positions[first : last + 1])
-                first = last + 1
-        return found
+    def _may_be_chained(self, starts: np.ndarray, source_ids: np.ndarray, source_starts: np.ndarray) -> np.ndarray:
+        """Which hits lie close enough to others, in both texts, for a chain of `least_span` words, or touch those."""
+        groups = source_ids
+        for positions in (starts, source_starts):
+            order = np.lexsort((positions, groups))
+            is_first = is_new(groups[order])
+            is_first[1:] |= np.diff(positions[order]) > LONGEST_GAP + self.intact_words
+            groups = np.empty_like(order)
+            groups[order] = np.cumsum(is_first) - 1
+        firsts = np.minimum.reduceat(starts[order], np.flatnonzero(is_first))
+        ends = np.maximum.reduceat(starts[order], np.flatnonzero(is_first)) + self.intact_words
+        is_long = ends - firsts >= self.least_span
+        return _reach(firsts[is_long], ends[is_long], starts + self.intact_words - 1) > starts
 
     def passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -288,17 +298,16 @@ class _Search:
             Match(own.index(start), own.index(end), source.index(source_start), source.index(source_end))
             for start, end, source_start, source_end in zip(numbers, numbers, numbers, numbers)
         ]
-        for passage in aligned_passages(own.words, source.words, matches, self.min_identity):
-            if passage.end - passage.start >= self.min_words and passage.identity >= self.min_identity:
-                yield (
-                    chain["doc_id"],
-                    *own.byte_range(passage.start, passage.end),
-                    chain["source_id"],
-                    *source.byte_range(passage.source_start, passage.source_end),
-                    passage.end - passage.start,
-                    passage.edits,
-                    passage.identity,
-                )
+        for passage in aligned_passages(own.words, source.words, matches, self.min_identity, self.min_words):
+            yield (
+                chain["doc_id"],
+                *own.byte_range(passage.start, passage.end),
+                chain["source_id"],
+                *source.byte_range(passage.source_start, passage.source_end),
+                passage.end - passage.start,
+                passage.edits,
+                passage.identity,
+            )
 
 
 class _Excerpt:
@@ -322,6 +331,27 @@ class _Excerpt:
         return self._offset + len(self._data) - len(self._data.split(None, index + self._cut_words)[-1])
 
 
+def _winnowed_seeds(doc_ids: np.ndarray, words: HashedWords, size: int, window: int, part: int) -> pa.RecordBatch:
+    """A k-mer's n-th occurrence in a text looks for the n-th in its source, and for the first as well."""
+    kmers = ngram_hashes(words.hashes, size)
+    row_of_word = np.repeat(np.arange(len(doc_ids)), np.diff(words.bounds))
+    chosen = minimizers(kmers, window)
+    chosen = chosen[row_of_word[: len(chosen)] == row_of_word[len(row_of_word) - len(chosen) :]]
+    chosen = chosen[is_new(chosen) & (kmers[chosen] % SEED_SLICES == part)]
+
+    rows, seeds = row_of_word[chosen], mixed(kmers[chosen]).view(np.int64)
+    occurrences = _occurrence_numbers(rows, seeds)
+    located = {"doc_id": doc_ids[rows], "place": (chosen - words.bounds[rows]) << 32 | words.byte_offsets[chosen]}
+    numbered = pa.record_batch({"seed": seeds + occurrences, **located, "can_be_source": occurrences >= 0})
+    unnumbered = pa.record_batch({"seed": seeds, **located, "can_be_source": occurrences == 0})
+    return pa.concat_batches([numbered, unnumbered.filter(occurrences > 0)])
+
+
+def _carries_on(starts: np.ndarray, ends: np.ndarray, long_starts: np.ndarray, long_ends: np.ndarray) -> np.ndarray:
+    """Which chains stick out of a long one. That one's source may have taken the rest of their seeds."""
+    return (_reach(long_starts, long_ends, ends - 1) > starts) & (_reach(long_starts, long_ends, starts) < ends)
+
+
 def _reach(starts: np.ndarray, ends: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """For each position, the furthest end of the spans that start there or before, or 0."""
     order = np.argsort(starts)

@@ -1,5 +1,7 @@
 """Chaining and alignment against quadratic versions, and the search against planted passages."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -126,3 +128,23 @@ def test_every_exactly_repeated_window_of_the_larger_corpus_lies_in_a_passage(sp
             missed.add(doc_id)
         seen.update(windows)
     assert len(missed) == 0
+
+
+def test_short_passages_are_found_with_up_to_one_edit_in_five_words(spark):
+    # The passages and the damage done to their copies are made up for the test.
+    chance, texts = random.Random(0), {}
+    cases = [(size, every, kind) for size in (50, 60, 100) for every in (20, 10, 5) for kind in range(8)]
+    for number, (size, every, kind) in enumerate(cases):
+        words = prose(number, size).split()
+        places = chance.sample(range(1, size - 1), size // every) if kind else range(2, size, every)
+        source = list(words)
+        for place in places:
+            source[place] = chance.choice(["other", "", f"{words[place]} other"]) if kind > 3 else "other"
+        texts[number] = " ".join([prose(1000 + number, 40), *source, prose(2000 + number, 40)])
+        texts[500 + number] = " ".join([prose(3000 + number, 40), *words, prose(4000 + number, 40)])
+    found = fuzzy_passages(documents(spark, texts)).collect()
+    assert {(row.doc_id, row.source_doc_id) for row in found} == {(500 + n, n) for n in range(len(cases))}
+    for row in found:
+        own = excerpt(texts[row.doc_id], row.start, row.end).split()
+        source = excerpt(texts[row.source_doc_id], row.source_start, row.source_end).split()
+        assert len(own) >= 50 and levenshtein(own, source) <= row.n_edits <= max(len(own), len(source)) / 5
