@@ -53,8 +53,9 @@ LARGEST_LOGIT = 11.9
 SMALLEST_PROBABILITY = 1e-7
 # The map holds a correction for each whole number that the mixed logit can round down to.
 MAP_BUCKETS = 24
-MAP_RATE = 0.005
-MAP_LEARNS_FROM_BYTES = 32
+MAP_RATE = 0.000625
+# Steps start short and double, so that short texts are learned from too.
+FIRST_STEP_BYTES = 32
 STEP_BYTES = 256
 LANES = 16
 
@@ -237,8 +238,7 @@ class _Mixers:
         inputs *= errors
         gradients = GATE_INDICATORS.take(gates, axis=0).mT @ inputs
         self.weights[:, :lanes] += (gradients * MIXER_RATE * LOGIT_UNIT).clip(-LARGEST_WEIGHT_STEP, LARGEST_WEIGHT_STEP)
-        latest_buckets, latest_errors = (each[:, -MAP_LEARNS_FROM_BYTES:].ravel() for each in (buckets, errors))
-        self.corrections += MAP_RATE * np.bincount(latest_buckets, latest_errors, len(self.corrections))
+        self.corrections += MAP_RATE * np.bincount(buckets.ravel(), errors.ravel(), len(self.corrections))
         return np.log2(1 + SMALLEST_PROBABILITY - np.abs(errors))
 
 
@@ -274,14 +274,15 @@ def _bits_side_by_side(steps: Sequence[np.ndarray], text_starts: np.ndarray, siz
     """Advance through all texts, which get shorter from first to last, one step at a time."""
     mixers, bits, done = _Mixers(len(sizes)), np.zeros(len(sizes)), 0
     while sizes:
-        values, word_lengths, *logits = (column[text_starts[: len(sizes)] + done] for column in steps)
+        width = min(max(done, FIRST_STEP_BYTES), STEP_BYTES)
+        values, word_lengths, *logits = (column[text_starts[: len(sizes)] + done, :width] for column in steps)
         inputs = np.array(logits)[..., None].view(np.int8).astype(np.float32)
         log_probabilities = mixers.predict_then_learn(inputs, values, word_lengths)
-        while sizes and sizes[-1] <= done + STEP_BYTES:
+        while sizes and sizes[-1] <= done + width:
             log_probabilities[len(sizes) - 1, sizes[-1] - done :] = 0
             sizes.pop()
         bits[: len(log_probabilities)] -= log_probabilities.sum(axis=(1, 2))
-        done += STEP_BYTES
+        done += width
     return bits
 
 

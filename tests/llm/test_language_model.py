@@ -122,3 +122,20 @@ def test_the_model_has_an_entry_for_every_context_and_next_byte(model):
             word_start = max(data.rindex(b" ", 0, at), at - 8)
             seen.update(enumerate(data[start : at + 1] for start in (at - 2, at - 4, word_start)))
     assert len(model.logits) == len(seen)
+
+
+def test_the_map_learns_from_every_byte_of_a_step():
+    values = np.eye(context_mixing.STEP_BYTES + 1, context_mixing.STEP_BYTES, dtype=np.uint8)
+    mixers = context_mixing._Mixers(len(values))
+    inputs = np.zeros((context_mixing.PREDICTORS, *values.shape, 8), np.float32)
+    mixers.predict_then_learn(inputs, values, np.zeros_like(values))
+    *with_a_one, all_zeros = mixers.corrections.reshape(len(values), -1).sum(axis=1)
+    assert min(with_a_one) > all_zeros
+
+
+def test_a_short_text_is_learned_from(model, monkeypatch):
+    text = [b"qzj xwq " * 30]
+    adaptive = model.bits(text)
+    monkeypatch.setattr(context_mixing, "MIXER_RATE", 0)
+    monkeypatch.setattr(context_mixing, "MAP_RATE", 0)
+    assert adaptive < model.bits(text)
