@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
-
-from martwright.llm.arrays import offsets_of
+from numpy.lib.stride_tricks import sliding_window_view
 
 GAP_COST = 0.05
 LONGEST_GAP = 200
@@ -19,6 +18,8 @@ MOST_EDITS_AT_END = 4
 ANCHOR_WORDS = 4
 # A single equal word that lies further than this off the alignment is taken for chance, and ends no passage.
 LONE_WORD_SHIFT = 2
+# From so many places for one anchor, it is faster to rule out most of them together than to align each.
+MANY_PLACES = 6
 
 
 class Match(NamedTuple):
@@ -63,19 +64,24 @@ class PrefixMaxima:
         return best
 
 
-def merged_seeds(seeds: Iterable[tuple[int, int]], seed_words: int, reach: int) -> list[Match]:
-    """Seeds (position, source position) in order, with those on one diagonal and within `reach` merged."""
-    runs: list[list[int]] = []
-    latest: dict[int, list[int]] = {}
-    for position, source_position in seeds:
-        shift, end = source_position - position, position + seed_words
-        run = latest.get(shift)
-        if run and end - run[1] <= reach and end - run[0] <= LONGEST_MATCH:
-            run[1] = end
-        elif not run or position >= run[1]:
-            latest[shift] = [position, end, shift]
-            runs.append(latest[shift])
-    return sorted(Match(start, end, start + shift, end + shift) for start, end, shift in runs)
+def seed_runs(positions: np.ndarray, is_new_diagonal: np.ndarray, seed_words: int, reach: int) -> np.ndarray:
+    """The first and the last seeds of matches, which merge the seeds that are on one diagonal and within `reach`.
+
+    `positions` ascend on each diagonal. Its matches do not overlap, and have `LONGEST_MATCH` words at most.
+    """
+    steps = np.diff(positions, prepend=0)
+    is_first = is_new_diagonal | (steps > max(reach, seed_words - 1))
+    firsts, lasts = np.flatnonzero(is_first), np.flatnonzero(np.roll(is_first, -1))
+    leaps = np.cumsum(steps > reach)
+    is_whole = (leaps[firsts] == leaps[lasts]) & (positions[lasts] - positions[firsts] + seed_words <= LONGEST_MATCH)
+    pieces = []
+    for first, end in zip(firsts[~is_whole].tolist(), (lasts[~is_whole] + 1).tolist()):
+        while first < end:
+            within_reach = bisect_right(leaps, leaps[first], first, end)
+            last = bisect_right(positions, positions[first] + LONGEST_MATCH - seed_words, first + 1, within_reach) - 1
+            pieces.append((first, last))
+            first = bisect_left(positions, positions[last] + seed_words, last, end)
+    return np.sort(np.hstack([[firsts[is_whole], lasts[is_whole]], np.array(pieces, np.int64).reshape(-1, 2).T]))
 
 
 def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
@@ -103,6 +109,8 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
 
 def best_chains(matches: Sequence[Match]) -> list[list[Match]]:
     """Divide the matches among chains, taking the best chain first and cutting it at very long gaps."""
+    if len(matches) == 1:
+        return [list(matches)]
     scores, predecessors = chain_scores(matches)
     chains, used = [], {-1}
     for index in sorted(range(len(matches)), key=lambda index: -scores[index]):
@@ -135,6 +143,12 @@ def aligned_passages(
         edits = edit_distance(words[start:end], source[source_start:source_end], MOST_EDITS_IN_GAP)
         return Match(start, end, source_start, source_end, edits)
 
+    least_equal, possible, source_possible = min_words - most_edits(min_words, min_identity), None, None
+    if chain and chain[-1].end - chain[0].start < min_words:
+        possible = _may_be_in_passage(words, set(source), min_identity, min_words, least_equal)
+        if not possible[chain[0].start : chain[-1].end].any():
+            return []
+
     passages: list[Match] = []
     for match in map(aligned, chain):
         if passages:
@@ -149,30 +163,93 @@ def aligned_passages(
     edit_penalty = 1 / max(1 - min_identity, 1e-9)
     extended = (_extended(words, source, passage, edit_penalty) for passage in passages)
     found = [each for each in extended if each.end - each.start >= min_words and each.identity >= min_identity]
-    least_equal, possible, source_possible = min_words - most_edits(min_words, min_identity), None, None
     for match in chain:
         size = min(match.end - match.start, match.source_end - match.source_start, ANCHOR_WORDS)
-        for start, source_start in ((match.start, match.source_start), (match.end - size, match.source_end - size)):
+        for start, source_start in dict.fromkeys(
+            [(match.start, match.source_start), (match.end - size, match.source_end - size)]
+        ):
             if not size or any(each.start <= start and start + size <= each.end for each in found):
                 continue
             if possible is None:
                 possible = _may_be_in_passage(words, set(source), min_identity, min_words, least_equal)
+            if not possible[start]:
+                continue
+            if source_possible is None:
                 source_possible = _may_be_in_passage(source, set(words), min_identity, least_equal, least_equal)
-            if possible[start]:
-                places = (place for place in _recurrences(source, source_start, size) if source_possible[place])
-                anchors = (aligned(Match(start, start + size, place, place + size)) for place in places)
-                stretched = (_stretched(words, source, anchor, min_identity, min_words) for anchor in anchors)
-                found += islice(filter(None, stretched), 1)
+            places = [place for place in _recurrences(source, source_start, size) if source_possible[place]]
+            if len(places) >= MANY_PLACES:
+                places = _promising(words, source, start, size, places, min_identity, min_words)
+            anchors = (aligned(Match(start, start + size, place, place + size)) for place in places)
+            stretched = (_stretched(words, source, anchor, min_identity, min_words) for anchor in anchors)
+            found += islice(filter(None, stretched), 1)
     return found
 
 
 def _may_be_in_passage(words: Sequence, others: set, share: float, least_words: int, least_equal: int) -> np.ndarray:
-    """Which words lie in a long enough stretch of which `share` is among the `others`, as those of any passage do."""
-    equal, places = offsets_of([word in others for word in words]), np.arange(len(words) + 1)
-    surplus = equal - share * places
-    ends = len(words) - np.searchsorted(np.maximum.accumulate(surplus[::-1]), surplus - 1e-6)
-    is_enough = (ends - places >= least_words) & (equal[ends] - equal >= least_equal)
-    return np.maximum.accumulate(ends * is_enough) > places
+    """Which words lie in a long enough stretch whose ends and `share` of all are among `others`, as in any passage."""
+    places = np.flatnonzero(np.fromiter(map(others.__contains__, words), bool, len(words)))
+    if len(places) < least_equal:
+        return np.zeros(len(words) + 1, bool)
+    firsts = np.arange(len(places))
+    surplus = firsts - share * places
+    lasts = len(places) - 1 - np.searchsorted(np.maximum.accumulate(surplus[::-1]), surplus - (1 - share) - 1e-6)
+    ends, reach = places[lasts] + 1, np.zeros(len(words) + 1, np.int64)
+    reach[places] = ends * ((ends - places >= least_words) & (lasts - firsts + 1 >= least_equal))
+    return np.maximum.accumulate(reach) > np.arange(len(reach))
+
+
+def _promising(
+    words: Sequence, source: Sequence, start: int, size: int, places: list[int], min_identity: float, min_words: int
+) -> Iterator[int]:
+    """The anchor's first place in the source, and those of the others from which it stretches far enough."""
+    yield places[0]
+    others, codes = np.array(places[1:]), {}
+    lowest, highest = int(others.min()), int(others.max())
+    sides = (
+        words[max(start - LONGEST_GAP, 0) : start][::-1],
+        source[max(lowest - LONGEST_GAP, 0) : highest][::-1],
+        words[start + size : start + size + LONGEST_GAP],
+        source[lowest + size : highest + size + LONGEST_GAP],
+    )
+    coded = [np.array([codes.setdefault(word, len(codes)) for word in side], np.int16) for side in sides]
+    allowed, rate = most_edits(min_words, min_identity), 1 - min_identity
+    before = _furthest_ends(*coded[:2], highest - others, allowed, rate)
+    after = _furthest_ends(*coded[2:], others - lowest, allowed, rate)
+    lengths, source_lengths = before[:, :, None] + size + after[:, None]
+    edits = np.add.outer(np.arange(before.shape[1]), np.arange(after.shape[1]))[..., None]
+    is_enough = (lengths >= min_words) & (edits <= rate * np.maximum(lengths, source_lengths) + 1e-6)
+    yield from others[is_enough.any(axis=(0, 1))].tolist()
+
+
+def _furthest_ends(left: np.ndarray, right: np.ndarray, origins: np.ndarray, allowed: int, rate: float) -> np.ndarray:
+    """The wavefronts of `_stretched` from many origins in `right` at once.
+
+    By text, number of edits and origin: the most words up to an equal pair, or a large negative number.
+    """
+    nowhere, size, origins = -4 * LONGEST_GAP, len(left), origins[:, None]
+    # `is_equal[size + j - i, i]` compares the words before i and j, and `stops` says how far equal words lead on.
+    padded = np.concatenate([np.full(size + 1, -1, np.int16), right, np.full(size + 1, -1, np.int16)])
+    is_equal = sliding_window_view(padded, size + 2) == np.concatenate([[-2], left, [-2]], dtype=np.int16)
+    stops = np.where(is_equal[:, :0:-1], np.int16(size), np.arange(size, -1, -1, dtype=np.int16))
+    stops = np.minimum.accumulate(stops, axis=1)[:, ::-1]
+    right_sizes = np.minimum(len(right) - origins, LONGEST_GAP)
+    front, shifts, limits, found = np.zeros_like(origins), np.arange(1), np.minimum(right_sizes, size), []
+    for edits in count():
+        is_live = front >= 0
+        if not is_live.any():
+            break
+        diagonals = (size + origins + shifts) * is_live
+        i = np.minimum(stops[diagonals, front * is_live], limits) * is_live
+        ends = np.where(is_live & is_equal[diagonals, i], i, nowhere) if edits else i
+        found.append((ends.max(axis=1), (ends + shifts).max(axis=1)))
+        pursued = np.full((len(origins), len(shifts) + 4), nowhere)
+        goes_on = is_live & (edits < allowed + rate * (i + np.maximum(shifts, 0) - edits))
+        np.copyto(pursued[:, 2:-2], i, where=goes_on)
+        shifts = np.arange(-edits - 1, edits + 2)
+        limits = np.minimum(right_sizes - shifts, size)
+        moves = np.array([pursued[:, 1:-1] + 1, pursued[:, 2:] + 1, pursued[:, :-2]])
+        front = np.where(moves <= limits, moves, nowhere).max(axis=0)
+    return np.swapaxes(found, 0, 1)
 
 
 def _recurrences(words: Sequence, start: int, size: int) -> Iterator[int]:
@@ -262,9 +339,13 @@ def _wavefronts(
                 i, j = i + 1, j + 1
             yield edits, i, j
             if goes_on(edits, i, j):
-                for next_i, next_j in ((i + 1, j + 1), (i + 1, j), (i, j + 1)):
-                    if next_i <= left_size and next_j <= right_size and following.get(next_j - next_i, -1) < next_i:
-                        following[next_j - next_i] = next_i
+                if i < left_size:
+                    if j < right_size and following.get(diagonal, -1) <= i:
+                        following[diagonal] = i + 1
+                    if following.get(diagonal - 1, -1) <= i:
+                        following[diagonal - 1] = i + 1
+                if j < right_size and following.get(diagonal + 1, -1) < i:
+                    following[diagonal + 1] = i
         if not following:
             return
         front = following

@@ -2,19 +2,20 @@
 
 Seeds are all word k-mers of a size that edits cannot avoid, and winnowed longer ones, which still lead to the
 source where the short ones are common phrases. Each is joined with its first occurrence in the corpus only, so a
-passage in a million documents gives a million matches rather than all their pairs. A document's matches with each
-source are chained, and just the two excerpts under a chain are fetched and aligned word by word.
+passage in a million documents gives a million matches rather than all their pairs. Only the different seeds of each
+block of documents are shuffled for that. A document's matches with each source are chained, and just the two
+excerpts under a chain are fetched and aligned word by word.
 A seed's first document may hold only a piece of a passage, so a second search looks up whole passage-sized
 windows wherever the first leaves a stretch of shared seeds unexplained.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +25,22 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import LOW_HALF, distinct, is_new, minimizers, mixed, ranges
 from martwright.llm.batches import MEGABYTE, text_chunks, utf8
-from martwright.llm.chaining import LONGEST_GAP, Match, aligned_passages, best_chains, merged_seeds, most_edits
+from martwright.llm.blocks import PARCEL_COLUMNS, block_chunks, buckets_of, packed, text_blocks, unpacked
+from martwright.llm.chaining import LONGEST_GAP, Match, aligned_passages, best_chains, most_edits, seed_runs
 from martwright.llm.corpus import materialized, plain_texts
 from martwright.llm.words import HashedWords, ngram_hashes
 from martwright.operators.frames import union_all
 
 MARGIN_BYTES_PER_WORD = 12
 # Seeds are joined in so many slices, one after another, so that only one slice's shuffle is on disk at a time.
-SEED_SLICES = 4
+# A seed's slice is given by the leading bits of its hash.
+SLICE_BITS = 2
+SEED_SLICES = 2**SLICE_BITS
 
-# A place is a word's number in its text in the high half of a long, and its byte offset in the low half.
-SEED_COLUMNS = "seed long, doc_id long, place long, can_be_source boolean"
 CHAIN_COLUMNS = ("doc_id", "source_id", "first_byte", "last_byte", "source_first_byte", "source_last_byte")
 CHAIN_SCHEMA = ", ".join(f"{name} long" for name in CHAIN_COLUMNS) + ", matches array<long>"
 CHAIN_TYPE = pa.struct([*((name, pa.int64()) for name in CHAIN_COLUMNS), ("matches", pa.list_(pa.int64()))])
+LEAD_COLUMNS = f"doc_id long, chains array<struct<{CHAIN_SCHEMA}>>, stretches array<long>, repeats array<long>"
 WINDOW_COLUMNS = "hash long, doc_id long, word long, first_byte long, last_byte long, is_open boolean"
 PASSAGE_COLUMNS = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "n_words", "n_edits")
 
@@ -65,35 +68,46 @@ def fuzzy_passages(
     search = _Search(min_words, min_identity, seed_words, window)
     texts = plain_texts(documents)
 
-    slices = (texts.mapInArrow(partial(search.seeds, part=part), SEED_COLUMNS) for part in range(SEED_SLICES))
-    leads = materialized(
-        union_all(map(_hits, slices))
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("place", "source_id", "source_place")).alias("hits"))
-        .mapInArrow(search.leads, f"doc_id long, chains array<struct<{CHAIN_SCHEMA}>>, stretches array<long>")
-    )
+    leads = _leads(texts, search)
     seeded = materialized(_aligned(leads.select(F.inline("chains")), texts, search))
-    stretches = leads.where(F.size("stretches") > 0).select("doc_id", "stretches")
+    stretches = leads.where(F.size("stretches") > 0).drop("chains")
     remaining = materialized(_exact_chains(stretches, seeded, texts, search))
     return _outermost(seeded.unionByName(_aligned(remaining, texts, search)))
 
 
-def _hits(seeds: DataFrame) -> DataFrame:
-    """Each place of a seed that several documents have, with its place in the first of them."""
-    # Stored first, the sources meet the seeds in a plain join, whose hot seeds Spark can split.
-    sources = materialized(
-        seeds.where("can_be_source")
-        .groupBy("seed")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.min_by("place", "doc_id").alias("source_place"),
-            F.count("*").alias("documents"),
-        )
-        .where("documents > 1")
-        .drop("documents")
-    )
-    return materialized(seeds.join(sources, "seed").select("doc_id", "place", "source_id", "source_place"))
+def _leads(texts: DataFrame, search: _Search) -> DataFrame:
+    """Tell each block where the seeds that it shares with other blocks first occur, and chain them there."""
+    texts, block_count = text_blocks(texts)
+    blocks, buckets = texts.groupBy("block"), math.ceil(block_count / SEED_SLICES) * SEED_SLICES
+
+    def sources(part: int) -> DataFrame:
+        def offered(key: tuple, block: pa.Table) -> pa.Table:
+            return search.seeds(block, part).parcels(key[0].as_py(), buckets)
+
+        offers = blocks.applyInArrow(offered, PARCEL_COLUMNS)
+        return materialized(offers.groupBy("receiver").applyInArrow(_first_occurrences, PARCEL_COLUMNS))
+
+    def chained(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return search.leads(block, answers, buckets)
+
+    answered = blocks.cogroup(union_all(map(sources, range(SEED_SLICES))).groupBy("receiver"))
+    return materialized(answered.applyInArrow(chained, LEAD_COLUMNS))
+
+
+def _first_occurrences(key: tuple, offers: pa.Table) -> pa.Table:
+    """For each seed that several blocks offer, its number in each one's parcel with its first document and place."""
+    offers = offers.sort_by("sender")
+    (seeds, doc_ids, places), sizes = unpacked(offers, 3)
+    # The seeds of one bucket agree in their leading bits, so they are ordered by the others.
+    codes, firsts = _earliest(seeds.byteswap())
+    shared = np.flatnonzero((np.bincount(codes) > 1)[codes])
+    codes, least_ids = codes[shared], doc_ids[firsts]
+    np.minimum.at(least_ids, codes, doc_ids[shared])
+    is_source = doc_ids[shared] == least_ids[codes]
+    firsts[codes[is_source]] = shared[is_source]
+    numbers, sources = ranges(0, sizes)[shared], firsts[codes]
+    blocks = np.repeat(offers["sender"].to_numpy(), sizes)[shared]
+    return packed(key[0].as_py(), blocks, [numbers, doc_ids[sources], places[sources]])
 
 
 def _aligned(chains: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
@@ -103,7 +117,7 @@ def _aligned(chains: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
 
 def _exact_chains(stretches: DataFrame, passages: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
     """A chain for each run of `min_words`-word windows that an earlier document has and no passage contains."""
-    explained = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    explained = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "n_edits")).alias("spans"))
     windows = materialized(
         texts.join(stretches.join(explained, "doc_id", "left"), "doc_id").mapInArrow(search.windows, WINDOW_COLUMNS)
     )
@@ -160,6 +174,43 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFram
     )
 
 
+@dataclass(frozen=True)
+class _Seeds:
+    """The seeds of a block: its different `hashes` in order, and `codes` into them for all occurrences.
+
+    An occurrence has its row in `doc_ids` and a place, which is a word's number in its text in the high half of a
+    long and its byte offset in the low half. `firsts` has the earliest occurrence of each hash.
+    """
+
+    doc_ids: np.ndarray
+    hashes: np.ndarray
+    firsts: np.ndarray
+    codes: np.ndarray
+    rows: np.ndarray
+    places: np.ndarray
+
+    def sources(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first document and place of each hash within the block."""
+        return self.doc_ids[self.rows[self.firsts]], self.places[self.firsts]
+
+    def parcels(self, block: int, buckets: int) -> pa.Table:
+        return packed(block, buckets_of(self.hashes, buckets), [self.hashes, *self.sources()])
+
+    def hits(self, answers: pa.Table, buckets: int) -> np.ndarray:
+        """The row and place of each seed that several documents have, with its first document and place there."""
+        (numbers, *elsewhere), sizes = unpacked(answers, 3)
+        parcel_starts = np.searchsorted(buckets_of(self.hashes, buckets), answers["sender"].to_numpy())
+        numbers = numbers + np.repeat(parcel_starts, sizes)
+        source_ids, source_places = self.sources()
+        source_ids[numbers], source_places[numbers] = elsewhere
+        is_shared = np.zeros(len(self.hashes), bool)
+        is_shared[numbers] = True
+        is_shared[self.codes.compress(source_ids[self.codes] != self.doc_ids[self.rows])] = True
+        chosen = np.flatnonzero(is_shared[self.codes])
+        codes = self.codes[chosen]
+        return np.stack([self.rows[chosen], self.places[chosen], source_ids[codes], source_places[codes]])
+
+
 @dataclass(frozen=True)
 class _Search:
     min_words: int
@@ -186,87 +237,111 @@ class _Search:
         """Sizes with their most edits. Of any longer passage, one half is a passage too."""
         return [(size, most_edits(size, self.min_identity)) for size in range(self.min_words, 2 * self.min_words)]
 
-    def seeds(self, batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
+    def seeds(self, block: pa.Table, part: int | None = None) -> _Seeds:
+        """All the seeds of a block, or those in one slice."""
         windows_by_size = {self.seed_words: self.window} | {self.intact_words: 1}
-        for chunk in text_chunks(batches, MEGABYTE // 2):
+        found, rows_before = [], 0
+        for chunk in block_chunks(block, MEGABYTE // 8):
             words = HashedWords.of(utf8(pc.ascii_lower(chunk["text"])))
             for size, window in windows_by_size.items():
-                yield _winnowed_seeds(chunk["doc_id"].to_numpy(), words, size, window, part)
-
-    def leads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's chains with earlier ones, and the stretches that it may share exactly with any other."""
-        for batch in batches:
-            chains, stretches = [], []
-            for doc_id, hits in zip(batch["doc_id"].to_pylist(), batch["hits"]):
-                places, source_ids, source_places = (field.to_numpy() for field in hits.values.flatten())
-                earlier = np.stack([places, source_ids, source_places])[:, source_ids < doc_id]
-                chains.append([(doc_id, *chain) for chain in self._document_chains(earlier)] if earlier.size else [])
-                stretches.append(self._shared_stretches(distinct(places >> 32)))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "chains": pa.array(chains, pa.list_(CHAIN_TYPE)),
-                    "stretches": pa.array(stretches, pa.list_(pa.int64())),
-                }
-            )
+                hashes, rows, places = _winnowed_seeds(words, size, window, part)
+                found.append((hashes, rows + rows_before, places))
+            rows_before += chunk.num_rows
+        hashes, rows, places = map(np.concatenate, zip(*found))
+        codes, firsts = _earliest(hashes)
+        return _Seeds(np.sort(block["doc_id"].to_numpy()), hashes[firsts], firsts, codes, rows, places)
+
+    def leads(self, block: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
+        """Each document's chains with earlier ones, and what it may share exactly with any other or an earlier one."""
+        doc_ids, hits = np.sort(block["doc_id"].to_numpy()), self.seeds(block).hits(answers, buckets)
+        # With its row in the high half, a word's position is far from all those of other documents.
+        positions, is_repeat = hits[0] << 32 | hits[1] >> 32, hits[2] < doc_ids[hits[0]]
+        chains = [[] for _ in doc_ids]
+        for row, *chain in self._chains(positions[is_repeat], *hits[1:].compress(is_repeat, axis=1)):
+            chains[row].append((doc_ids[row], *chain))
+        return pa.table(
+            {
+                "doc_id": doc_ids,
+                "chains": pa.array(chains, pa.list_(CHAIN_TYPE)),
+                "stretches": self._unbroken_stretches(distinct(positions), len(doc_ids)),
+                "repeats": self._unbroken_stretches(distinct(positions[is_repeat]), len(doc_ids)),
+            }
+        )
 
-    def _shared_stretches(self, positions: np.ndarray) -> list[int]:
-        """The start and end, in turn, of each stretch of `min_words` words or more whose seeds are all shared."""
-        breaks = np.flatnonzero(np.diff(positions) > 1)
-        starts, ends = positions[np.append(0, breaks + 1)], positions[np.append(breaks, -1)] + self.intact_words
-        return np.stack([starts, ends], axis=1)[ends - starts >= self.min_words].ravel().tolist()
+    def _unbroken_stretches(self, positions: np.ndarray, rows: int) -> pa.Array:
+        """For each row the start and end, in turn, of each stretch of `min_words` words or more with all its seeds."""
+        is_first = is_new(positions - np.arange(len(positions)))
+        starts, ends = positions[is_first], positions[np.roll(is_first, -1)] + self.intact_words
+        edges = np.stack([starts, ends], axis=1)[ends - starts >= self.min_words].ravel()
+        bounds = np.searchsorted(edges >> 32, np.arange(rows + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, edges & LOW_HALF)
 
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every `min_words` words within a text's `stretches`. A window is open unless one of its `spans` holds it."""
+        """Every `min_words` words within a text's `stretches`, unless an unedited one of its `spans` holds them.
+
+        Those have a source already and cannot be one. A window is open if it is within `repeats` and in no span.
+        """
         for chunk in text_chunks(batches, MEGABYTE // 2):
             texts = utf8(pc.ascii_lower(chunk["text"]))
             words, found = HashedWords.of(texts), []
             hashes = ngram_hashes(words.hashes, self.min_words).view(np.int64)
             for text, first_word, row in zip(texts, words.bounds, chunk.drop_columns("text").to_pylist()):
-                sizes = np.fromiter(map(len, text.split()), np.int64)
                 starts, ends = np.reshape(row["stretches"], (-1, 2)).T
+                sizes = np.fromiter(map(len, text.split(None, ends[-1])), np.int64)
                 firsts = ranges(starts, np.maximum(np.minimum(ends, len(sizes)) - starts - self.min_words + 1, 0))
                 lasts = firsts + self.min_words - 1
                 first_bytes = words.byte_offsets[first_word + firsts]
                 last_bytes = words.byte_offsets[first_word + lasts] + sizes[lasts]
-                spans = np.array([(span["start"], span["end"]) for span in row["spans"] or []], np.int64).reshape(-1, 2)
+                spans = np.array([tuple(span.values()) for span in row["spans"] or []], np.int64).reshape(-1, 3)
+                is_needed = _reach(*spans[spans[:, 2] == 0, :2].T, first_bytes) < last_bytes
+                if not is_needed.any():
+                    continue
+                is_repeat = _reach(*np.array(row["repeats"], np.int64).reshape(-1, 2).T, firsts) > lasts
                 columns = {
                     "hash": hashes[first_word + firsts],
                     "doc_id": np.full(len(firsts), row["doc_id"]),
                     "word": firsts,
                     "first_byte": first_bytes,
                     "last_byte": last_bytes,
-                    "is_open": _reach(*spans.T, first_bytes) < last_bytes,
+                    "is_open": is_repeat & (_reach(*spans[:, :2].T, first_bytes) < last_bytes),
                 }
-                found.append(pa.record_batch(columns))
-            yield pa.concat_batches(found)
-
-    def _document_chains(self, found: np.ndarray) -> Iterator[tuple]:
-        """The chains worth aligning, with their matches counted in words from the chain's first seed."""
-        found = found[:, self._may_be_chained(found[0] >> 32, found[1], found[2] >> 32)]
-        seeds_by_source, byte_offsets = defaultdict(set), {}
-        for place, source_id, source_place in zip(*found.tolist()):
-            seeds_by_source[source_id].add((place >> 32, source_place >> 32))
-            byte_offsets[None, place >> 32] = place & LOW_HALF
-            byte_offsets[source_id, source_place >> 32] = source_place & LOW_HALF
-        chains = [
-            (source_id, chain)
-            for source_id, seeds in seeds_by_source.items()
-            for chain in best_chains(merged_seeds(sorted(seeds), self.intact_words, self.window))
-        ]
-        if not chains:
+                found.append(pa.record_batch({name: column[is_needed] for name, column in columns.items()}))
+            if found:
+                yield pa.concat_batches(found)
+
+    def _chains(
+        self, positions: np.ndarray, places: np.ndarray, source_ids: np.ndarray, source_places: np.ndarray
+    ) -> Iterator[tuple]:
+        """The chains worth aligning, each after its row, with their matches counted in words from the first seed."""
+        kept = np.flatnonzero(self._may_be_chained(positions, source_ids, source_places >> 32))
+        if not len(kept):
             return
-        starts, ends = np.array([(chain[0].start, chain[-1].end) for _, chain in chains]).T
-        is_long = ends - starts >= self.least_span
-        for source_id, chain in compress(chains, is_long | _carries_on(starts, ends, starts[is_long], ends[is_long])):
-            first, last = chain[0], chain[-1]
-            origin = (first.start, first.start, first.source_start, first.source_start)
+        rows, starts, source_starts = positions >> 32, places >> 32, source_places >> 32
+        diagonals = (source_starts - starts, source_ids, rows)
+        kept = kept[np.lexsort([column[kept] for column in (starts, *diagonals)])]
+        is_new_diagonal = np.any([is_new(column[kept]) for column in diagonals], axis=0)
+        firsts, lasts = kept[seed_runs(starts[kept], is_new_diagonal, self.intact_words, self.window)]
+        size = self.intact_words
+        sides = np.stack([starts[firsts], starts[lasts] + size, source_starts[firsts], source_starts[lasts] + size])
+
+        # Most sources have a single match, which is its own chain. A longer chain is kept under its first match.
+        bounds = np.append(np.flatnonzero(is_new(rows[firsts]) | is_new(source_ids[firsts])), len(firsts))
+        is_head, longer = np.repeat(np.diff(bounds) == 1, np.diff(bounds)), {}
+        for start, end in compress(pairwise(bounds.tolist()), (np.diff(bounds) > 1).tolist()):
+            numbers = dict(zip(map(Match, *sides[:, start:end].tolist()), range(start, end)))
+            for chain in best_chains(sorted(numbers)):
+                head = numbers[chain[0]]
+                is_head[head], longer[head], lasts[head] = True, chain, lasts[numbers[chain[-1]]]
+        heads = np.flatnonzero(is_head)
+        begins, ends = positions[firsts[heads]], positions[lasts[heads]] + size
+        is_long = ends - begins >= self.least_span
+        for head in heads[is_long | _carries_on(begins, ends, begins[is_long], ends[is_long])].tolist():
+            first, last, chain = firsts[head], lasts[head], longer.get(head) or [Match(*sides[:, head].tolist())]
+            origin = (chain[0].start, chain[0].start, chain[0].source_start, chain[0].source_start)
             yield (
-                source_id,
-                byte_offsets[None, first.start],
-                byte_offsets[None, last.end - self.intact_words],
-                byte_offsets[source_id, first.source_start],
-                byte_offsets[source_id, last.source_end - self.intact_words],
+                rows[first],
+                source_ids[first],
+                *(side[hit] & LOW_HALF for side in (places, source_places) for hit in (first, last)),
                 [position - start for match in chain for position, start in zip(match, origin)],
             )
 
@@ -331,20 +406,44 @@ class _Excerpt:
         return self._offset + len(self._data) - len(self._data.split(None, index + self._cut_words)[-1])
 
 
-def _winnowed_seeds(doc_ids: np.ndarray, words: HashedWords, size: int, window: int, part: int) -> pa.RecordBatch:
-    """A k-mer's n-th occurrence in a text looks for the n-th in its source, and for the first as well."""
+def _winnowed_seeds(words: HashedWords, size: int, window: int, part: int | None) -> tuple[np.ndarray, ...]:
+    """Hashes, rows and places. A k-mer's n-th occurrence in a text looks for the n-th in its source, and the first."""
     kmers = ngram_hashes(words.hashes, size)
-    row_of_word = np.repeat(np.arange(len(doc_ids)), np.diff(words.bounds))
-    chosen = minimizers(kmers, window)
-    chosen = chosen[row_of_word[: len(chosen)] == row_of_word[len(row_of_word) - len(chosen) :]]
-    chosen = chosen[is_new(chosen) & (kmers[chosen] % SEED_SLICES == part)]
-
-    rows, seeds = row_of_word[chosen], mixed(kmers[chosen]).view(np.int64)
+    row_of_word = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    windows = max(len(kmers) - window + 1, 0)
+    chosen = np.flatnonzero(row_of_word[:windows] == row_of_word[len(row_of_word) - windows :])
+    if window > 1:
+        chosen = minimizers(kmers, window)[chosen]
+        chosen = chosen.compress(is_new(chosen))
+    # Minimizers are small, so they are scrambled again to spread over the buckets.
+    seeds = (mixed(kmers[chosen]) if window > 1 else kmers[chosen]).view(np.int64)
+    if part is not None:
+        in_slice = np.flatnonzero(buckets_of(seeds, SEED_SLICES) == part)
+        chosen, seeds = chosen[in_slice], seeds[in_slice]
+
+    rows = row_of_word[chosen]
+    places = (chosen - words.bounds[rows]) << 32 | words.byte_offsets[chosen]
     occurrences = _occurrence_numbers(rows, seeds)
-    located = {"doc_id": doc_ids[rows], "place": (chosen - words.bounds[rows]) << 32 | words.byte_offsets[chosen]}
-    numbered = pa.record_batch({"seed": seeds + occurrences, **located, "can_be_source": occurrences >= 0})
-    unnumbered = pa.record_batch({"seed": seeds, **located, "can_be_source": occurrences == 0})
-    return pa.concat_batches([numbered, unnumbered.filter(occurrences > 0)])
+    again = np.flatnonzero(occurrences)
+    # Numbers are scrambled within the slice, or those of one much repeated k-mer would all fall into one bucket.
+    numbered = seeds ^ (mixed(occurrences.view(np.uint64)) >> SLICE_BITS).view(np.int64)
+    return np.append(numbered, seeds[again]), np.append(rows, rows[again]), np.append(places, places[again])
+
+
+def _stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable `argsort`. Sorting the leading bits with the places is faster, and leaves little to put right."""
+    place_mask = (1 << len(hashes).bit_length()) - 1
+    order = np.sort(hashes & ~place_mask | np.arange(len(hashes))) & place_mask
+    ordered = hashes[order]
+    return order if (ordered[:-1] <= ordered[1:]).all() else order[np.argsort(ordered, kind="stable")]
+
+
+def _earliest(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's number among the different ones in order, and where each of those first occurs."""
+    order = _stable_order(hashes)
+    is_first, codes = is_new(hashes[order]), np.empty_like(order)
+    codes[order] = np.cumsum(is_first) - 1
+    return codes, order[is_first]
 
 
 def _carries_on(starts: np.ndarray, ends: np.ndarray, long_starts: np.ndarray, long_ends: np.ndarray) -> np.ndarray:
@@ -360,7 +459,7 @@ def _reach(starts: np.ndarray, ends: np.ndarray, positions: np.ndarray) -> np.nd
 
 def _occurrence_numbers(rows: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """How often each seed has occurred before in its row."""
-    order = np.argsort(seeds, kind="stable")
+    order = _stable_order(seeds)
     places = np.arange(len(order))
     numbers = np.empty_like(places)
     numbers[order] = places - np.maximum.accumulate(places * (is_new(seeds[order]) | is_new(rows[order])))

@@ -77,6 +77,19 @@ def classes_of(ids: Iterable[int], pairs: Iterable[tuple[int, int]]) -> list[tup
     return [(each, len(neighbours[each]), component[each], component[each] == each) for each in sorted(neighbours)]
 
 
+def stored_row_counts(module, monkeypatch) -> list[int]:
+    """A list that gains the size of every table that the module stores from now on."""
+    counts, store = [], module.materialized
+
+    def counted(rows: DataFrame) -> DataFrame:
+        stored = store(rows)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(module, "materialized", counted)
+    return counts
+
+
 def runs_python(result: DataFrame) -> bool:
     plan = result._jdf.queryExecution().executedPlan().toString()
     return any(step in plan for step in ("Python", "Pandas", "Arrow"))

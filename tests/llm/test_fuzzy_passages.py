@@ -2,14 +2,16 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martwright.llm import queries
+from martwright.llm import chaining, queries
+from martwright.llm import fuzzy_passages as search
 from martwright.llm.chaining import GAP_COST, Match, best_chains, chain_scores, edit_distance
 from martwright.llm.fuzzy_passages import fuzzy_passages
-from tests.llm.support import documents, edited, messy_documents, prose, shared_column
+from tests.llm.support import documents, edited, messy_documents, prose, shared_column, stored_row_counts
 from tests.support import shared_tables
 
 thoroughly = settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -148,3 +150,44 @@ def test_short_passages_are_found_with_up_to_one_edit_in_five_words(spark):
         own = excerpt(texts[row.doc_id], row.start, row.end).split()
         source = excerpt(texts[row.source_doc_id], row.source_start, row.source_end).split()
         assert len(own) >= 50 and levenshtein(own, source) <= row.n_edits <= max(len(own), len(source)) / 5
+
+
+def test_copies_store_no_row_for_each_of_their_words(spark, monkeypatch):
+    stored = stored_row_counts(search, monkeypatch)
+    found = fuzzy_passages(documents(spark, dict.fromkeys(range(200), prose(0, 2000))))
+    assert sorted(found.select("doc_id", "source_doc_id", "n_words").collect()) == [(n, 0, 2000) for n in range(1, 200)]
+    assert sum(stored) < 200 * 2000 / 10
+
+
+def test_runs_of_one_word_are_not_aligned_at_every_place(monkeypatch):
+    tried, stretched = [], chaining._stretched
+    monkeypatch.setattr(chaining, "_stretched", lambda *arguments: tried.append(1) or stretched(*arguments))
+    words, source = ["ka"] * 35 + ["lo"] * 35, ["lo"] * 100 + ["ka"] * 100
+    assert chaining.aligned_passages(words, source, [Match(0, 35, 100, 135)], 0.8, 50) == []
+    assert len(tried) <= 2
+
+
+@thoroughly
+@given(*[st.lists(st.tuples(st.sampled_from("abc"), st.integers(1, 14)), max_size=6)] * 4)
+def test_ruling_out_places_loses_no_passage(before, after, source_before, source_after):
+    sides = ["".join(word * times for word, times in runs) for runs in (before, after, source_before, source_after)]
+    words, source = list("aaaa".join(sides[:2])), list("aaaa".join(sides[2:]))
+    chain = [Match(len(sides[0]), len(sides[0]) + 4, len(sides[2]), len(sides[2]) + 4)]
+    found = chaining.aligned_passages(words, source, chain, 0.8, 20)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(chaining, "MANY_PLACES", 10**6)
+        patch.setattr(chaining, "_may_be_in_passage", lambda words, *_: np.ones(len(words) + 1, bool))
+        assert found == chaining.aligned_passages(words, source, chain, 0.8, 20)
+
+
+@pytest.mark.parametrize(
+    "positions, reach, expected",
+    [
+        ([0, 1, 13, 26], 12, [(0, 13), (26, 26)]),
+        (range(300), 12, [(0, 252), (256, 299)]),
+        ([0, 1, 3, 5, 6], 1, [(0, 1), (5, 6)]),
+    ],
+)
+def test_seeds_within_reach_merge_into_bounded_matches(positions, reach, expected):
+    positions = np.array(positions)
+    assert list(zip(*positions[chaining.seed_runs(positions, positions == 0, 4, reach)])) == expected
