@@ -56,6 +56,15 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
     return {value: load for value, load in loads.items() if load >= HOT_LOAD}
 
 
+def clustered(rows: DataFrame, key: str, keys: DataFrame | None = None) -> DataFrame:
+    """The same rows, partitioned so that grouping by `key` and more columns shares a shuffle with a join on `key`.
+
+    If a key is hot they are left as they are, so that the grouping shrinks its rows before they meet in one task.
+    Hot keys are looked for in `keys`, by default in the rows themselves, which should be cheap to read.
+    """
+    return rows if hot_keys(rows if keys is None else keys, key) else rows.repartition(key)
+
+
 def _salted(rows: DataFrame, key: str, plan: DataFrame, is_left: bool) -> DataFrame:
     planned = rows.join(F.broadcast(plan), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
     is_divided = F.col("_divides_left").eqNullSafe(is_left)

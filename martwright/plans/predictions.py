@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from martwright.functions import money
 from martwright.functions.text import standardised
+from martwright.operators.joins import clustered
 from martwright.operators.learning import prediction_quality, with_cluster, with_probability
 from martwright.plans.retention import MEASURES
+from martwright.session import overridden
 from martwright.sources.schemas import PAYMENT_TYPES
 from martwright.sources.scratch import checkpointed
 from martwright.sources.tables import TableReader
@@ -22,6 +24,9 @@ HORIZON_DAYS = 180
 TYPICAL_REVIEW_SCORE = 4
 TYPICAL_LOG_SPEND = 5
 
+# Rows that are partitioned by one of a join's keys already stay where they are, and only the other side moves.
+KEEP_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 @dataclass(frozen=True)
 class Prediction:
@@ -49,8 +54,9 @@ def repeat_buyer_propensity(
     `score_from`, and is judged on the scored ones whose horizon had passed before `known_until`.
     `read` supplies the staging views and dimensions that describe an order.
     """
-    horizon = timedelta(horizon_days)
-    first_orders = _first_orders(purchases, read("stg_orders"), horizon_days)
+    horizon, first_purchase = timedelta(horizon_days), F.col("first_purchase_date")
+    is_scored, is_example = first_purchase >= score_from, first_purchase < score_from - horizon
+    first_orders = _first_orders(_with_customer_details(purchases, read), read("dim_customers"), horizon_days)
     numbers = {
         "review_stars": F.zeroifnull(F.col("review_score") - TYPICAL_REVIEW_SCORE),
         "top_review": F.zeroifnull((F.col("review_score") == 5).cast("int")),
@@ -64,20 +70,19 @@ def repeat_buyer_propensity(
         _tagged("category", F.split(standardised("category_name"), "_")),
         _tagged("state", F.array("customer_state")),
     )
-    persons = checkpointed(
-        _with_order_details(first_orders, read).select(
-            "customer_unique_id",
-            "first_purchase_date",
-            "repeated",
-            *(value.alias(name) for name, value in numbers.items()),
-            tags.alias("tags"),
-        )
+    persons = _with_order_details(first_orders.where(is_scored | is_example), read).select(
+        "customer_unique_id",
+        "first_purchase_date",
+        "repeated",
+        *(value.alias(name) for name, value in numbers.items()),
+        tags.alias("tags"),
     )
-    first_purchase = F.col("first_purchase_date")
+    with overridden(persons.sparkSession, KEEP_PARTITIONING):
+        persons = checkpointed(persons)
     scored = with_probability(
-        persons.where(first_purchase >= score_from),
+        persons.where(is_scored),
         "repeat_probability",
-        training=persons.where(first_purchase < score_from - horizon),
+        training=persons.where(is_example),
         outcome="repeated",
         numbers=list(numbers),
         tags="tags",
@@ -93,9 +98,9 @@ def _tagged(topic: str, values: Column) -> Column:
     return F.transform(present, lambda value: F.concat(F.lit(f"{topic}="), value))
 
 
-def _first_orders(purchases: DataFrame, stg_orders: DataFrame, horizon_days: int) -> DataFrame:
-    """Each person's first order with its dearest product, and whether they `repeated` within the horizon."""
-    timing = stg_orders.groupBy(
+def _with_customer_details(purchases: DataFrame, read: TableReader) -> DataFrame:
+    """Add the order's timing and the customer's state. Both go by `customer_key`, as purchases are partitioned."""
+    timing = clustered(read("stg_orders"), "customer_id").groupBy(
         F.col("order_id").alias("order_key"),
         F.col("customer_id").alias("customer_key"),
         F.col("order_purchase_date").alias("purchase_date"),
@@ -103,6 +108,12 @@ def _first_orders(purchases: DataFrame, stg_orders: DataFrame, horizon_days: int
         F.min("order_purchase_timestamp").alias("purchased_at"),
         F.max(F.datediff("order_delivered_customer_date", "order_estimated_delivery_date")).alias("days_late"),
     )
+    states = read("dim_customers").groupBy("customer_key").agg(F.min("customer_state").alias("customer_state"))
+    return purchases.join(states, "customer_key", "left").join(timing, ["order_key", "customer_key", "purchase_date"])
+
+
+def _first_orders(purchases: DataFrame, dim_customers: DataFrame, horizon_days: int) -> DataFrame:
+    """Each person's first order with its dearest product, and whether they `repeated` within the horizon."""
     first_to_last = F.struct(
         "purchased_at",
         "order_key",
@@ -111,23 +122,22 @@ def _first_orders(purchases: DataFrame, stg_orders: DataFrame, horizon_days: int
         "customer_key",
         "spend",
         "days_late",
+        "customer_state",
+    )
+    records = purchases.groupBy("customer_key", "customer_unique_id", "purchase_date").agg(
+        F.min(first_to_last).alias("first"), F.min("order_key").alias("least"), F.max("order_key").alias("greatest")
     )
     days = (
-        purchases.join(timing, ["order_key", "customer_key", "purchase_date"])
+        clustered(records, "customer_unique_id", keys=dim_customers)
         .groupBy("customer_unique_id", "purchase_date")
-        .agg(
-            F.min(first_to_last).alias("first"),
-            F.min("order_key").alias("least_key"),
-            F.max("order_key").alias("greatest_key"),
-        )
+        .agg(F.min("first").alias("first_of_day"), (F.min("least") != F.max("greatest")).alias("has_several"))
     )
     # A person has at most one row per day here, however many orders they placed.
     history = Window.partitionBy("customer_unique_id").orderBy("purchase_date")
-    first_order = F.col("first.order_key")
-    has_other_order = (F.col("least_key") != first_order) | (F.col("greatest_key") != first_order)
+    has_other_order = F.col("has_several") | (F.col("first_of_day.order_key") != F.col("first.order_key"))
     days_later = F.datediff("purchase_date", "first.purchased_at")
     return (
-        days.withColumn("first", F.first("first").over(history))
+        days.withColumn("first", F.first("first_of_day").over(history))
         .groupBy("customer_unique_id", "first")
         .agg(
             F.min("purchase_date").alias("first_purchase_date"),
@@ -138,7 +148,7 @@ def _first_orders(purchases: DataFrame, stg_orders: DataFrame, horizon_days: int
 
 
 def _with_order_details(orders: DataFrame, read: TableReader) -> DataFrame:
-    """Add each order's payments, reviews, category and customer state, without multiplying rows."""
+    """Add each order's payments, reviews and category, without multiplying rows."""
     order_key = F.col("order_id").alias("order_key")
     payment_type = F.col("payment_type")
     payments = read("stg_payments").groupBy(order_key).agg(
@@ -148,11 +158,9 @@ def _with_order_details(orders: DataFrame, read: TableReader) -> DataFrame:
     valid_reviews = read("stg_reviews").where(F.col("review_score").between(1, 5))
     reviews = valid_reviews.groupBy(order_key).agg(F.avg("review_score").alias("review_score"))
     categories = read("dim_products").groupBy("product_key").agg(F.min("category_name").alias("category_name"))
-    states = read("dim_customers").groupBy("customer_key").agg(F.min("customer_state").alias("customer_state"))
     return (
         orders.join(payments, "order_key", "left")
         .join(reviews, "order_key", "left")
-        .join(states, "customer_key", "left")
         # Spark can split a best seller's rows in a join with stored rows, but not with an aggregate.
         .join(checkpointed(categories), "product_key", "left")
     )

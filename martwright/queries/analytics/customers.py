@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions import money
 from martwright.operators.frames import labelled_union
+from martwright.operators.joins import clustered
 from martwright.plans import loyalty, predictions, retention
 from martwright.plans.analysis import export_analysis
 from martwright.plans.build import build_models, derived_models
@@ -23,8 +24,9 @@ logger = logging.getLogger(__name__)
 
 def _purchases(read: TableReader, *detail: str) -> DataFrame:
     by_item = [name.replace("_key", "_id") for name in detail]
-    sales = order_sales(read("stg_order_items"), covered_orders(read("stg_orders")), by_item, ["customer_id"])
-    return retention.purchases(sales, read("dim_customers"), read("dim_date"), *detail)
+    items = clustered(read("stg_order_items"), "order_id") if by_item else read("stg_order_items")
+    sales = order_sales(items, clustered(covered_orders(read("stg_orders")), "order_id"), by_item, ["customer_id"])
+    return retention.purchases(sales, clustered(read("dim_customers"), "customer_key"), read("dim_date"), *detail)
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,6 +153,18 @@ def test_churn_scores_do_not_depend_on_the_future(spark, damaged_tables):
     assert with_future == pytest.approx(without, abs=1e-6)
 
 
+def test_the_features_of_both_models_take_few_shuffles(spark, no_broadcasts, monkeypatch):
+    shuffles, store = [], predictions.checkpointed
+
+    def counted(rows):
+        shuffles.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return store(rows)
+
+    monkeypatch.setattr(predictions, "checkpointed", counted)
+    assert customers.prediction_quality(spark, shared_tables("sf0.001")).count() == 2
+    assert shuffles == [1, 15, 9]
+
+
 def test_the_area_under_the_curve_is_exact_on_many_scores(spark):
     chance = np.random.default_rng(0)
     scores = chance.random(20_000).round(5)

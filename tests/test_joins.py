@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import hot_keys, salted_join
+from martwright.operators.joins import clustered, hot_keys, salted_join
 from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions", "no_broadcasts")
@@ -61,3 +61,11 @@ def test_copies_of_one_row_are_divided_among_tasks(spark, hot_on_left, hot_on_ri
 def test_joins_that_keep_unmatched_right_rows_are_refused(spark):
     with pytest.raises(ValueError):
         salted_join(table(spark, "left_value"), table(spark, "right_value"), "key", "full")
+
+
+@pytest.mark.parametrize("key, shuffles", [("id div 2", 1), ("least(id, 10000)", 2)])
+def test_clustering_saves_a_shuffle_unless_a_key_is_hot(spark, key, shuffles):
+    rows = spark.range(30_000).selectExpr(f"{key} AS key", "id % 3 AS kind")
+    kinds = clustered(rows, "key").groupBy("key", "kind").count().groupBy("key").sum("count")
+    assert kinds._jdf.queryExecution().executedPlan().toString().count("Exchange") == shuffles
+    assert sorted(kinds.collect()) == sorted(rows.groupBy("key").count().collect())
