@@ -7,12 +7,12 @@ training corpus. The weights and the map learn online from the document being sc
 predicting, so a score is a true probability and does not depend on the document's neighbours.
 
 Every context has entries of its own, so the table grows with the corpus. Those of frequent contexts are
-broadcast, and the rest stay in Spark and reach the documents that need them by a join.
+broadcast. The rest stay in Spark, where each chunk of documents looks up its different keys once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +22,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import GOLDEN, LOW_HALF, distinct, eight_byte_view, is_new, offsets_of
+from martwright.llm.arrays import GOLDEN, distinct, eight_byte_view, is_new, offsets_of
 from martwright.llm.batches import MEGABYTE, text_chunks, utf8
+from martwright.llm.blocks import PARCEL_COLUMNS, block_chunks, bucket_column, buckets_of, packed, text_blocks, unpacked
 from martwright.llm.corpus import materialized, plain_texts
 from martwright.llm.unigrams import frequency_cut
 
@@ -42,6 +43,8 @@ PRIOR_COUNT = 0.4
 LOGIT_UNIT = 1 / 12
 CHUNK_BYTES = MEGABYTE
 COUNTS_HELD = 1 << 21
+BUCKET_ENTRIES = 1 << 20
+SLOT_BITS = 20
 
 # The gate is the bit's place in its byte and the byte's place in its word, up to GATES - 1.
 GATES = 4
@@ -82,21 +85,20 @@ class ContextModel:
     def bits(self, texts: Sequence[bytes]) -> np.ndarray:
         """The bits needed to code each text, which must be normalised."""
         if self.overflow is None:
-            return _bits(texts, [self])
-        _, contexts = self.missing_contexts(texts)
-        wanted = self.overflow.sparkSession.createDataFrame(pa.table({"context": distinct(contexts)}))
+            return _bits(texts, self)
+        missing = self.missing_keys(texts)
+        wanted = self.overflow.sparkSession.createDataFrame(pa.table({"context": distinct(missing & CONTEXT_MASK)}))
         fetched = self.overflow.join(wanted, _context() == F.col("context"), "semi").toArrow()
-        return _bits(texts, [self, ContextModel.of(*fetched.columns)])
-
-    def missing_contexts(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The different pairs of a text's number and a context in it that is not held in memory."""
-        rows, pairs = np.repeat(np.arange(len(texts)), [len(text) for text in texts]), []
-        for keys in _Symbols.without_blanks(texts).keys():
-            contexts, codes = _coded(keys & CONTEXT_MASK)
-            is_missing = (self._nearest(contexts)[1] > 255)[codes]
-            missing = distinct(rows[is_missing] << 32 | codes[is_missing])
-            pairs.append((missing >> 32, contexts[missing & LOW_HALF]))
-        return tuple(map(np.concatenate, zip(*pairs)))
+        return _bits(texts, self, ContextModel.of(*fetched.columns).look_up(missing))
+
+    def missing_keys(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The different keys, in order, that scoring these texts looks up and whose contexts are not held in memory."""
+        symbols, _ = _Symbols.of(texts, spare_bytes=STEP_BYTES)
+        return self.missing_among(_KeySet(keys).different for keys in symbols.keys())
+
+    def missing_among(self, keys_by_predictor: Iterable[np.ndarray]) -> np.ndarray:
+        """Those of the keys whose contexts are not held in memory, each once and in order."""
+        return distinct(np.concatenate([keys[self._nearest(keys)[1] > 255] for keys in keys_by_predictor]))
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """Each key's packed logits. They are 0 for an unseen context, and after the bit where a byte becomes new."""
@@ -139,30 +141,36 @@ def context_mixing_scores(documents: DataFrame, model: ContextModel) -> DataFram
     Other columns are ignored, and an empty table gives an empty result.
     """
     frequent = documents.sparkSession.sparkContext.broadcast(ContextModel(model.keys, model.logits))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            rows, contexts = frequent.value.missing_contexts([normalised(text) for text in utf8(chunk["text"])])
-            yield pa.record_batch({"doc_id": chunk["doc_id"].take(rows), "context": contexts})
+    texts, columns = plain_texts(documents), "doc_id long, n_bytes long, bits double"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
-            texts, parts = [normalised(text) for text in utf8(chunk["text"])], [frequent.value]
-            if "entries" in chunk.column_names:
-                parts.append(ContextModel.of(*chunk["entries"].flatten().flatten()))
-            bits = _bits(texts, parts)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_bytes": [len(text) for text in texts], "bits": bits})
-
-    texts = plain_texts(documents)
-    if model.overflow is not None:
-        fetched = (
-            texts.mapInArrow(ask, "doc_id long, context long")
-            .join(model.overflow, _context() == F.col("context"))
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("key", "logits")).alias("entries"))
-        )
-        texts = texts.join(fetched, "doc_id", "left")
-    scored = texts.mapInArrow(score, "doc_id long, n_bytes long, bits double")
+        return (_chunk_scores(chunk, frequent.value) for chunk in text_chunks(batches, 2 * CHUNK_BYTES))
+
+    def ask(key: tuple, block: pa.Table) -> pa.Table:
+        """A sender is a block's number in the high half of a long, and that of its chunk in the low half."""
+        parcels = []
+        for sender, chunk in enumerate(block_chunks(block, 2 * CHUNK_BYTES), key[0].as_py() << 32):
+            keys = frequent.value.missing_keys([normalised(text) for text in utf8(chunk["text"])])
+            parcels.append(packed(sender, buckets_of(keys, buckets), [keys]))
+        return pa.concat_tables(parcels)
+
+    def score_answered(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
+        scores = []
+        for receiver, chunk in enumerate(block_chunks(block, 2 * CHUNK_BYTES), key[0].as_py() << 32):
+            (logits,), _ = unpacked(answers.filter(pc.equal(answers["receiver"], receiver)).sort_by("sender"), 1)
+            scores.append(_chunk_scores(chunk, frequent.value, logits))
+        return pa.Table.from_batches(scores)
+
+    if model.overflow is None:
+        scored = texts.mapInArrow(score, columns)
+    else:
+        texts, block_count = text_blocks(texts)
+        blocks, buckets = texts.groupBy("block"), max(block_count, model.overflow.count() // BUCKET_ENTRIES)
+        entries = model.overflow.withColumn("bucket", bucket_column("key", buckets)).groupBy("bucket")
+        questions = blocks.applyInArrow(ask, PARCEL_COLUMNS).groupBy("receiver")
+        answers = materialized(questions.cogroup(entries).applyInArrow(_answers, PARCEL_COLUMNS))
+        by_block = answers.withColumn("block", F.shiftright("receiver", 32)).groupBy("block")
+        scored = materialized(blocks.cogroup(by_block).applyInArrow(score_answered, columns))
     bits = F.col("bits")
     return scored.withColumns({"bits_per_byte": bits / F.col("n_bytes"), "score": -bits * F.log10(F.lit(2.0))})
 
@@ -246,20 +254,54 @@ def _context() -> Column:
     return F.col("key").bitwiseAND(CONTEXT_MASK)
 
 
-def _coded(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys in order, which makes searching for them fast, and each key's place among them."""
-    coded = pc.dictionary_encode(keys)
-    different = coded.dictionary.to_numpy()
-    order, places = np.argsort(different), np.empty(len(different), np.intp)
-    places[order] = np.arange(len(order))
-    return different[order], places.take(coded.indices.to_numpy())
+class _KeySet:
+    """The `different` keys in order, which makes searching for them fast.
 
+    Most repeats drop out in a table with one slot for each key, so that few keys are left to sort.
+    """
 
-def _bits(texts: Sequence[bytes], parts: Sequence[ContextModel]) -> np.ndarray:
-    """The bits needed to code each text under a model whose parts have no context in common."""
+    def __init__(self, keys: np.ndarray) -> None:
+        bits = min(len(keys).bit_length(), SLOT_BITS)
+        slots = keys.view(np.uint64) * GOLDEN
+        slots >>= 64 - bits
+        self._keys, self._slots, self._table = keys, slots.view(np.int64), np.full(1 << bits, keys[-1])
+        self._table[self._slots] = keys
+        self._used = np.append(np.flatnonzero(self._table != keys[-1]), self._slots[-1])
+        self._displaced = np.flatnonzero(self._table.take(self._slots) != keys)
+        self.different = distinct(np.append(self._table[self._used], keys[self._displaced]))
+
+    def codes(self) -> np.ndarray:
+        """Each key's place among the different ones."""
+        used, places = self._used[np.argsort(self._table[self._used])], np.empty(len(self._table), np.int32)
+        places[used] = np.searchsorted(self.different, self._table[used])
+        codes = places.take(self._slots)
+        codes[self._displaced] = np.searchsorted(self.different, self._keys[self._displaced])
+        return codes
+
+
+def _answers(key: tuple, questions: pa.Table, entries: pa.Table) -> pa.Table:
+    """The logits of the keys that were sent to one bucket, for each sender in the order in which it asked."""
+    questions = questions.sort_by("sender")
+    (keys,), sizes = unpacked(questions, 1)
+    logits = ContextModel.of(entries["key"], entries["logits"]).look_up(keys)
+    return packed(key[0].as_py(), np.repeat(questions["sender"].to_numpy(), sizes), [logits])
+
+
+def _chunk_scores(chunk: pa.RecordBatch, model: ContextModel, fetched: np.ndarray | None = None) -> pa.RecordBatch:
+    texts = [normalised(text) for text in utf8(chunk["text"])]
+    sizes = [len(text) for text in texts]
+    return pa.record_batch({"doc_id": chunk["doc_id"], "n_bytes": sizes, "bits": _bits(texts, model, fetched)})
+
+
+def _bits(texts: Sequence[bytes], model: ContextModel, fetched: np.ndarray | None = None) -> np.ndarray:
+    """The bits needed to code each text. `fetched` has the logits of the model's `missing_keys` for these texts."""
     symbols, text_starts = _Symbols.of(texts, spare_bytes=STEP_BYTES)
+    coded, parts = [(keys.different, keys.codes()) for keys in map(_KeySet, symbols.keys())], [model]
+    if fetched is not None:
+        parts.append(ContextModel(model.missing_among(keys for keys, _ in coded), fetched))
     columns = [symbols.values, symbols.word_lengths]
-    for keys, codes in map(_coded, symbols.keys()):
+    while coded:
+        keys, codes = coded.pop(0)
         columns.append(sum(part.look_up(keys) for part in parts).take(codes))
     steps = [sliding_window_view(column, STEP_BYTES) for column in columns]
     longest_first = np.argsort([-len(text) for text in texts], kind="stable")

@@ -139,3 +139,20 @@ def test_a_short_text_is_learned_from(model, monkeypatch):
     monkeypatch.setattr(context_mixing, "MIXER_RATE", 0)
     monkeypatch.setattr(context_mixing, "MAP_RATE", 0)
     assert adaptive < model.bits(text)
+
+
+def test_copies_ask_for_a_key_outside_the_broadcast_only_once(spark):
+    small = train_context_model(documents(spark, TRAINING), table_bits=6)
+    text = normalised(prose(999, 400).encode())
+    asked = small.missing_keys([text] * 50)
+    assert 0 < len(set(asked)) == len(asked) == len(small.missing_keys([text] * 2))
+
+
+def test_every_chunk_of_a_block_gets_its_own_answers(spark, model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "CHUNK_BYTES", 2000)
+    texts = TRAINING | ODD
+    small = train_context_model(documents(spark, TRAINING), table_bits=6)
+    scores = by_id(context_mixing_scores(messy_documents(spark, texts), small))
+    expected = model.bits([normalised((text or "").encode()) for text in texts.values()])
+    assert [scores[doc_id].bits for doc_id in texts] == pytest.approx(expected)
+    assert context_mixing_scores(documents(spark, {}), small).isEmpty()
