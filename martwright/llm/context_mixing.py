@@ -12,8 +12,9 @@ broadcast. The rest stay in Spark, where each chunk of documents looks up its di
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import GOLDEN, distinct, eight_byte_view, is_new, offsets_of
-from martwright.llm.batches import MEGABYTE, text_chunks, utf8
+from martwright.llm.batches import MEGABYTE, sorted_groups, text_chunks, utf8
 from martwright.llm.blocks import PARCEL_COLUMNS, block_chunks, bucket_column, buckets_of, packed, text_blocks, unpacked
 from martwright.llm.corpus import materialized, plain_texts
 from martwright.llm.unigrams import frequency_cut
@@ -32,11 +33,13 @@ ORDERS = (2, 4)
 PREDICTORS = len(ORDERS) + 1
 HISTORY = b" " * 8
 END = b"\n"
+PLAIN_BYTES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
 
 # A key is a 56-bit fingerprint of a predictor and its context, and then the byte that followed.
 CONTEXT_MASK = -256
 PREDICTOR_SALTS = (0x2001 << 48, 0x2002 << 48, 0)
-ENTRY_BYTES = 16
+# A key, its packed logits and its priority.
+ENTRY_BYTES = 8 + 8 + 1
 # For each way in which two keys can differ, a mask of the packed logits that they have in common.
 SHARED_LOGITS = np.array([256 ** min(9 - bits.bit_length(), 8) - 1 for bits in range(257)], np.uint64).view(np.int64)
 PRIOR_COUNT = 0.4
@@ -44,7 +47,12 @@ LOGIT_UNIT = 1 / 12
 CHUNK_BYTES = MEGABYTE
 COUNTS_HELD = 1 << 21
 BUCKET_ENTRIES = 1 << 20
-SLOT_BITS = 20
+# Counts are summed in one bucket for each megabyte of text, which bounds a bucket even if no key repeats.
+COUNT_BUCKETS_PER_BLOCK = 4
+FEWEST_SLOT_BITS = 9
+# The bytes whose keys are made, and those that are mixed, at a time: few enough to stay in a processor's cache.
+KEYED_BYTES = 1 << 14
+MIXED_BYTES = 1 << 12
 
 # The gate is the bit's place in its byte and the byte's place in its word, up to GATES - 1.
 GATES = 4
@@ -60,27 +68,30 @@ MAP_RATE = 0.000625
 # Steps start short and double, so that short texts are learned from too.
 FIRST_STEP_BYTES = 32
 STEP_BYTES = 256
-LANES = 16
 
 
 @dataclass(frozen=True)
 class ContextModel:
     """For each key, in order, the logits of the eight bits of its byte, packed as signed bytes.
 
+    Keys of higher `priorities` are found faster; scores do not depend on them.
     `overflow` has the `key` and `logits` of the contexts that are not held in memory, if there are any.
     """
 
     keys: np.ndarray
     logits: np.ndarray
     overflow: DataFrame | None = None
+    priorities: np.ndarray | None = None
 
     @classmethod
-    def of(cls, keys: pa.Array, logits: pa.Array, overflow: DataFrame | None = None) -> ContextModel:
+    def of(
+        cls, keys: pa.Array, logits: pa.Array, overflow: DataFrame | None = None, priorities: pa.Array | None = None
+    ) -> ContextModel:
         """A model of these entries, which may repeat and come in any order."""
         keys, logits = keys.to_numpy(), logits.to_numpy()
         order = np.argsort(keys)
         order = order[is_new(keys[order])]
-        return cls(keys[order], logits[order], overflow)
+        return cls(keys[order], logits[order], overflow, None if priorities is None else priorities.to_numpy()[order])
 
     def bits(self, texts: Sequence[bytes]) -> np.ndarray:
         """The bits needed to code each text, which must be normalised."""
@@ -94,16 +105,47 @@ class ContextModel:
     def missing_keys(self, texts: Sequence[bytes]) -> np.ndarray:
         """The different keys, in order, that scoring these texts looks up and whose contexts are not held in memory."""
         symbols, _ = _Symbols.of(texts, spare_bytes=STEP_BYTES)
-        return self.missing_among(_KeySet(keys).different for keys in symbols.keys())
+        keys = distinct(np.concatenate([keys[self._probe(keys)[1]] for _, _, keys in symbols.keys()]))
+        return keys[self._nearest(keys)[1] > 255]
 
-    def missing_among(self, keys_by_predictor: Iterable[np.ndarray]) -> np.ndarray:
-        """Those of the keys whose contexts are not held in memory, each once and in order."""
-        return distinct(np.concatenate([keys[self._nearest(keys)[1] > 255] for keys in keys_by_predictor]))
+    def look_up(self, keys: np.ndarray, fetched: np.ndarray | None = None) -> np.ndarray:
+        """Each key's packed logits. They are 0 for an unseen context, and after the bit where a byte becomes new.
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's packed logits. They are 0 for an unseen context, and after the bit where a byte becomes new."""
+        `fetched` has the logits of those keys whose contexts are not held in memory.
+        """
         logits, differences = self._nearest(keys)
-        return logits & SHARED_LOGITS.take(np.minimum(differences, 256).view(np.int64))
+        logits &= SHARED_LOGITS.take(np.minimum(differences, 256).view(np.int64))
+        if fetched is not None:
+            logits[differences > 255] = fetched
+        return logits
+
+    def logits_of(self, symbols: _Symbols, fetched: np.ndarray | None = None) -> np.ndarray:
+        """The packed logits by predictor and byte. Only keys without a slot are sorted and searched for."""
+        logits, places, others = np.empty((PREDICTORS, len(symbols.values)), np.int64), [], []
+        for predictor, piece, keys in symbols.keys():
+            logits[predictor, piece], missed = self._probe(keys)
+            places.append(missed + (predictor * len(symbols.values) + piece.start))
+            others.append(keys[missed])
+        different, codes = np.unique(np.concatenate(others), return_inverse=True)
+        logits.put(np.concatenate(places), self.look_up(different, fetched).take(codes))
+        return logits
+
+    @cached_property
+    def _slot_table(self) -> np.ndarray:
+        """A hash table with a key and its logits in each slot: of the keys that hash there, the highest in priority."""
+        table = np.zeros((1 << max(len(self.keys).bit_length(), FEWEST_SLOT_BITS), 2), np.int64)
+        # An empty slot holds a key that hashes elsewhere.
+        table[0, 0] = 1
+        order = np.arange(len(self.keys)) if self.priorities is None else np.argsort(self.priorities, kind="stable")
+        for chosen in np.split(order, range(KEYED_BYTES, len(order), KEYED_BYTES)):
+            keys = self.keys[chosen]
+            table[_slots(keys, len(table))] = np.stack([keys, self.logits[chosen]], axis=1)
+        return table
+
+    def _probe(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logits in each key's slot, and the places of the keys whose slot holds another."""
+        found = self._slot_table.take(_slots(keys, len(self._slot_table)), axis=0, mode="clip")
+        return found[:, 1], np.flatnonzero(found[:, 0] != keys)
 
     def _nearest(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The logits of the entry that shares the most leading bits with each key, and the bits that differ."""
@@ -120,17 +162,24 @@ def train_context_model(training: DataFrame, table_bits: int = 17) -> ContextMod
     At most 192 * 2 ** table_bits bytes of the model are held in memory and broadcast. The rest stays in Spark,
     so `table_bits` has no effect on scores. Without training documents the model starts from even odds for every bit.
     """
+    texts, block_count = text_blocks(plain_texts(training))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count_parcels(batches, block_count * COUNT_BUCKETS_PER_BLOCK)
+
     entries = materialized(
-        plain_texts(training)
-        .mapInArrow(_count_keys, "key long, count long")
-        .repartition(_context())
-        .sortWithinPartitions("key")
-        .mapInArrow(_entries, "key long, logits long, occurrences long")
+        texts.select("text")
+        .mapInArrow(count, PARCEL_COLUMNS)
+        .drop("sender")
+        .repartition("receiver")
+        .sortWithinPartitions("receiver")
+        .mapInArrow(_entries, "key long, logits long, priority byte, occurrences long")
     )
     cut = frequency_cut(entries, 192 * 2**table_bits // ENTRY_BYTES)
     is_frequent = F.col("occurrences") > cut
-    frequent, rare = (entries.where(chosen).drop("occurrences") for chosen in (is_frequent, ~is_frequent))
-    return ContextModel.of(*frequent.toArrow().columns, rare if cut else None)
+    keys, logits, priorities = entries.where(is_frequent).drop("occurrences").toArrow().columns
+    rare = entries.where(~is_frequent).select("key", "logits")
+    return ContextModel.of(keys, logits, rare if cut else None, priorities)
 
 
 def context_mixing_scores(documents: DataFrame, model: ContextModel) -> DataFrame:
@@ -140,7 +189,7 @@ def context_mixing_scores(documents: DataFrame, model: ContextModel) -> DataFram
     and equal texts get equal scores. Rows without an id are left out, and a repeated id is scored once.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    frequent = documents.sparkSession.sparkContext.broadcast(ContextModel(model.keys, model.logits))
+    frequent = documents.sparkSession.sparkContext.broadcast(replace(model, overflow=None))
     texts, columns = plain_texts(documents), "doc_id long, n_bytes long, bits double"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +226,10 @@ def context_mixing_scores(documents: DataFrame, model: ContextModel) -> DataFram
 
 def normalised(text: bytes) -> bytes:
     """The words with A to Z in lower case, single spaces between them, and an end byte."""
-    return b" ".join(text.lower().split()) + END
+    text = text.translate(PLAIN_BYTES).strip()
+    while len(shorter := text.replace(b"  ", b" ")) < len(text):
+        text = shorter
+    return text + END
 
 
 @dataclass(frozen=True)
@@ -209,17 +261,20 @@ class _Symbols:
         is_text[text_starts[1:, None] - 1 - np.arange(len(HISTORY))] = False
         return cls(*(column[is_text] for column in vars(symbols).values()))
 
-    def keys(self) -> Iterator[np.ndarray]:
-        """For each predictor, the key of every byte."""
-        unused = (*(64 - 8 * order for order in ORDERS), 56 - 8 * self.word_lengths)
-        for unused_bits, salt in zip(unused, PREDICTOR_SALTS):
-            keys = self.histories >> unused_bits
-            keys |= salt
-            keys *= GOLDEN
-            keys = keys.view(np.int64)
-            keys &= CONTEXT_MASK
-            keys |= self.values
-            yield keys
+    def keys(self) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """For each piece of the bytes and each predictor: the predictor, the piece, and the key of every byte."""
+        for start in range(0, len(self.values), KEYED_BYTES):
+            piece = slice(start, start + KEYED_BYTES)
+            histories, values = np.ascontiguousarray(self.histories[piece]), self.values[piece].astype(np.int64)
+            unused = (*(64 - 8 * order for order in ORDERS), 56 - 8 * self.word_lengths[piece])
+            for predictor, (unused_bits, salt) in enumerate(zip(unused, PREDICTOR_SALTS)):
+                keys = histories >> unused_bits
+                keys |= salt
+                keys *= GOLDEN
+                keys = keys.view(np.int64)
+                keys &= CONTEXT_MASK
+                keys |= values
+                yield predictor, piece, keys
 
 
 class _Mixers:
@@ -228,55 +283,85 @@ class _Mixers:
     def __init__(self, documents: int) -> None:
         self.weights = np.empty((PREDICTORS, documents, GATES, 8), np.float32)
         self.weights[:] = np.reshape(FIRST_WEIGHTS, (-1, 1, 1, 1))
-        self.corrections = np.zeros(documents * MAP_BUCKETS, np.float32)
+        self.corrections = np.zeros((documents, MAP_BUCKETS), np.float32)
         self.first_gates = np.arange(documents)[:, None] * GATES
         self.first_buckets = np.arange(documents, dtype=np.int32)[:, None, None] * MAP_BUCKETS
-
-    def predict_then_learn(self, inputs: np.ndarray, values: np.ndarray, word_lengths: np.ndarray) -> np.ndarray:
-        """The log2 probability of each bit of the first documents. `inputs` is by predictor, document, byte and bit."""
-        lanes = len(values)
-        gates = np.minimum(word_lengths, GATES - 1)
-        weight_rows = (self.weights * LOGIT_UNIT).reshape(PREDICTORS, -1, 8)
-        weights = weight_rows.take(self.first_gates[:lanes] + gates, axis=1, mode="wrap")
-        logits = np.einsum("k...,k...->...", weights, inputs).clip(-LARGEST_LOGIT, LARGEST_LOGIT)
-        buckets = (logits + MAP_BUCKETS // 2).astype(np.int32) + self.first_buckets[:lanes]
-        logits += self.corrections.take(buckets, mode="wrap")
-        errors = np.unpackbits(values).reshape(logits.shape) - 1 / (1 + np.exp(-logits))
-
-        inputs *= errors
-        gradients = GATE_INDICATORS.take(gates, axis=0).mT @ inputs
-        self.weights[:, :lanes] += (gradients * MIXER_RATE * LOGIT_UNIT).clip(-LARGEST_WEIGHT_STEP, LARGEST_WEIGHT_STEP)
-        self.corrections += MAP_RATE * np.bincount(buckets.ravel(), errors.ravel(), len(self.corrections))
-        return np.log2(1 + SMALLEST_PROBABILITY - np.abs(errors))
+        self.workspace = _aligned_floats((PREDICTORS + 3) * MIXED_BYTES * 8)
+
+    def predict_then_learn(
+        self, inputs: np.ndarray, values: np.ndarray, word_lengths: np.ndarray, last_sizes: Sequence[int] = ()
+    ) -> np.ndarray:
+        """The log2 probability of one step of each of the first documents.
+
+        `inputs` is by predictor, document, byte and bit. The last documents end after `last_sizes` bytes of the step.
+        """
+        documents, width = values.shape
+        gates = np.minimum(word_lengths, GATES - 1, dtype=np.intp)
+        weight_rows = (self.weights[:, :documents] * LOGIT_UNIT).reshape(PREDICTORS, -1, 8)
+        rows, bits = self.first_gates[:documents] + gates, np.unpackbits(values).reshape(documents, width, 8)
+        gradients, totals = np.empty((PREDICTORS, documents, 8, GATES), np.float32), np.empty(documents, np.float32)
+        map_errors, first_ending, most_lanes = [], documents - len(last_sizes), MIXED_BYTES // width
+        for first in range(0, documents, most_lanes):
+            end = min(first + most_lanes, documents)
+            space = self.workspace[: (PREDICTORS + 3) * (end - first) * width * 8].reshape(-1, end - first, width, 8)
+            floats, errors, spare, whole = space[:PREDICTORS], space[-3], space[-2], space[-1].view(np.int32)
+            floats[:] = inputs[:, first:end]
+            corrections = self.corrections[first:end]
+
+            logits = _mixed_logits(floats, weight_rows, rows[first:end], errors, spare)
+            whole[:] = np.add(logits, MAP_BUCKETS // 2, out=spare)
+            buckets = np.add(whole, self.first_buckets[: end - first], out=whole).astype(np.intp)
+            logits += corrections.take(buckets, mode="wrap", out=spare)
+            spare[:] = bits[first:end]
+            np.subtract(spare, _squashed(logits), out=errors)
+
+            floats *= errors
+            np.matmul(floats.mT, GATE_INDICATORS.take(gates[first:end], 0, mode="clip"), out=gradients[:, first:end])
+            doubles = space[-2:].ravel().view(np.float64)
+            doubles[:] = errors.ravel()
+            map_errors.append(np.bincount(buckets.ravel(), doubles, corrections.size))
+
+            chances = np.subtract(1 + SMALLEST_PROBABILITY, np.abs(errors, out=errors), out=errors)
+            for ending in range(max(first, first_ending), end):
+                chances[ending - first, last_sizes[ending - first_ending] :] = 1
+            np.add.reduce(np.log2(chances, out=chances), axis=(1, 2), out=totals[first:end])
+        steps = gradients.mT * MIXER_RATE * LOGIT_UNIT
+        self.weights[:, :documents] += steps.clip(-LARGEST_WEIGHT_STEP, LARGEST_WEIGHT_STEP)
+        self.corrections[:documents] += MAP_RATE * np.concatenate(map_errors).reshape(documents, -1)
+        return totals
+
+
+def _aligned_floats(size: int) -> np.ndarray:
+    """An unfilled array that starts on a cache line, so that no vector instruction has to read two."""
+    floats = np.empty(size + 16, np.float32)
+    return floats[-floats.ctypes.data % 64 // 4 :][:size]
+
+
+def _mixed_logits(
+    inputs: np.ndarray, weights: np.ndarray, rows: np.ndarray, out: np.ndarray, spare: np.ndarray
+) -> np.ndarray:
+    """The sum over predictors of their inputs times the given rows of their weights."""
+    np.multiply(weights[0].take(rows, 0, out, "clip"), inputs[0], out=out)
+    for predictor in range(1, PREDICTORS):
+        out += np.multiply(weights[predictor].take(rows, 0, spare, "clip"), inputs[predictor], out=spare)
+    return out.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=out)
+
+
+def _squashed(logits: np.ndarray) -> np.ndarray:
+    """The probabilities of the logits, which they overwrite."""
+    odds_against = np.exp(np.negative(logits, out=logits), out=logits)
+    return np.divide(1, np.add(1, odds_against, out=logits), out=logits)
 
 
 def _context() -> Column:
     return F.col("key").bitwiseAND(CONTEXT_MASK)
 
 
-class _KeySet:
-    """The `different` keys in order, which makes searching for them fast.
-
-    Most repeats drop out in a table with one slot for each key, so that few keys are left to sort.
-    """
-
-    def __init__(self, keys: np.ndarray) -> None:
-        bits = min(len(keys).bit_length(), SLOT_BITS)
-        slots = keys.view(np.uint64) * GOLDEN
-        slots >>= 64 - bits
-        self._keys, self._slots, self._table = keys, slots.view(np.int64), np.full(1 << bits, keys[-1])
-        self._table[self._slots] = keys
-        self._used = np.append(np.flatnonzero(self._table != keys[-1]), self._slots[-1])
-        self._displaced = np.flatnonzero(self._table.take(self._slots) != keys)
-        self.different = distinct(np.append(self._table[self._used], keys[self._displaced]))
-
-    def codes(self) -> np.ndarray:
-        """Each key's place among the different ones."""
-        used, places = self._used[np.argsort(self._table[self._used])], np.empty(len(self._table), np.int32)
-        places[used] = np.searchsorted(self.different, self._table[used])
-        codes = places.take(self._slots)
-        codes[self._displaced] = np.searchsorted(self.different, self._keys[self._displaced])
-        return codes
+def _slots(keys: np.ndarray, slot_count: int) -> np.ndarray:
+    """Where each key hashes among a power of two of slots. The keys of one context lie close, but never together."""
+    slots = (keys.view(np.uint64) >> (65 - slot_count.bit_length())).view(np.int64)
+    slots ^= keys & ~CONTEXT_MASK
+    return slots
 
 
 def _answers(key: tuple, questions: pa.Table, entries: pa.Table) -> pa.Table:
@@ -296,52 +381,55 @@ def _chunk_scores(chunk: pa.RecordBatch, model: ContextModel, fetched: np.ndarra
 def _bits(texts: Sequence[bytes], model: ContextModel, fetched: np.ndarray | None = None) -> np.ndarray:
     """The bits needed to code each text. `fetched` has the logits of the model's `missing_keys` for these texts."""
     symbols, text_starts = _Symbols.of(texts, spare_bytes=STEP_BYTES)
-    coded, parts = [(keys.different, keys.codes()) for keys in map(_KeySet, symbols.keys())], [model]
-    if fetched is not None:
-        parts.append(ContextModel(model.missing_among(keys for keys, _ in coded), fetched))
-    columns = [symbols.values, symbols.word_lengths]
-    while coded:
-        keys, codes = coded.pop(0)
-        columns.append(sum(part.look_up(keys) for part in parts).take(codes))
-    steps = [sliding_window_view(column, STEP_BYTES) for column in columns]
-    longest_first = np.argsort([-len(text) for text in texts], kind="stable")
-    costs = np.zeros(len(texts))
-    for start in range(0, len(texts), LANES):
-        lanes = longest_first[start : start + LANES]
-        costs[lanes] = _bits_side_by_side(steps, text_starts[lanes], [len(texts[lane]) for lane in lanes])
+    sizes = np.diff(text_starts) - len(HISTORY)
+    longest_first = np.argsort(-sizes, kind="stable")
+    logits, costs = model.logits_of(symbols, fetched), np.zeros(len(texts))
+    costs[longest_first] = _bits_side_by_side(symbols, logits, text_starts[longest_first], sizes[longest_first])
     return costs
 
 
-def _bits_side_by_side(steps: Sequence[np.ndarray], text_starts: np.ndarray, sizes: list[int]) -> np.ndarray:
+def _bits_side_by_side(symbols: _Symbols, logits: np.ndarray, text_starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Advance through all texts, which get shorter from first to last, one step at a time."""
-    mixers, bits, done = _Mixers(len(sizes)), np.zeros(len(sizes)), 0
-    while sizes:
+    value_steps, word_length_steps, logit_steps = (
+        sliding_window_view(column, STEP_BYTES) for column in (symbols.values, symbols.word_lengths, logits.ravel())
+    )
+    predictor_starts = np.arange(PREDICTORS)[:, None] * len(symbols.values)
+    mixers, bits, done, unfinished = _Mixers(len(sizes)), np.zeros(len(sizes)), 0, np.count_nonzero(sizes)
+    while unfinished:
         width = min(max(done, FIRST_STEP_BYTES), STEP_BYTES)
-        values, word_lengths, *logits = (column[text_starts[: len(sizes)] + done, :width] for column in steps)
-        inputs = np.array(logits)[..., None].view(np.int8).astype(np.float32)
-        log_probabilities = mixers.predict_then_learn(inputs, values, word_lengths)
-        while sizes and sizes[-1] <= done + width:
-            log_probabilities[len(sizes) - 1, sizes[-1] - done :] = 0
-            sizes.pop()
-        bits[: len(log_probabilities)] -= log_probabilities.sum(axis=(1, 2))
-        done += width
+        starts, longer = text_starts[:unfinished] + done, np.count_nonzero(sizes[:unfinished] > done + width)
+        inputs = logit_steps[predictor_starts + starts, :width][..., None].view(np.int8)
+        values, word_lengths = value_steps[starts, :width], word_length_steps[starts, :width]
+        last_sizes = (sizes[longer:unfinished] - done).tolist()
+        bits[:unfinished] -= mixers.predict_then_learn(inputs, values, word_lengths, last_sizes)
+        done, unfinished = done + width, longer
     return bits
 
 
-def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's keys with their counts, passed on whenever it holds too many."""
+def _count_parcels(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """A task's keys and counts as parcels to buckets. All keys of a context go to the same one."""
+    for keys, counts in _count_keys(batches):
+        yield from packed(0, buckets_of(keys, buckets), [keys, counts]).to_batches()
+
+
+def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A task's keys in order with their counts, passed on whenever it holds too many."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for chunk in text_chunks(batches, CHUNK_BYTES):
-        for keys in _Symbols.without_blanks([normalised(text) for text in utf8(chunk["text"])]).keys():
+        symbols = _Symbols.without_blanks([normalised(text) for text in utf8(chunk["text"])])
+        by_predictor = np.empty((PREDICTORS, len(symbols.values)), np.int64)
+        for predictor, piece, keys in symbols.keys():
+            by_predictor[predictor, piece] = keys
+        for keys in by_predictor:
             keys.sort()
             firsts = np.flatnonzero(is_new(keys))
             held.append((keys[firsts], np.diff(firsts, append=len(keys))))
         if sum(len(keys) for keys, _ in held) > COUNTS_HELD:
             held = [_summed(held)]
             if len(held[0][0]) > COUNTS_HELD // 2:
-                yield pa.record_batch(list(held.pop()), names=["key", "count"])
+                yield held.pop()
     if held:
-        yield pa.record_batch(list(_summed(held)), names=["key", "count"])
+        yield _summed(held)
 
 
 def _summed(pieces: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -353,14 +441,10 @@ def _summed(pieces: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn counts that stream in by key into entries. A batch's last context waits, as it may go on in the next."""
-    waiting = np.empty(0, np.int64), np.empty(0, np.int64)
-    for batch in filter(len, batches):
-        keys, counts = _summed([waiting, (batch["key"].to_numpy(), batch["count"].to_numpy())])
-        complete = np.searchsorted(keys, keys[-1] & CONTEXT_MASK)
-        yield _context_entries(keys[:complete], counts[:complete])
-        waiting = keys[complete:], counts[complete:]
-    yield _context_entries(*waiting)
+    """Turn parcels of counts that stream in by bucket into entries."""
+    for parcels in sorted_groups(batches, ["receiver"]):
+        (keys, counts), _ = unpacked(pa.Table.from_batches([parcels]), 2)
+        yield _context_entries(*_summed([(keys, counts)]))
 
 
 def _context_entries(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -370,9 +454,16 @@ def _context_entries(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         firsts = np.flatnonzero(is_new(keys >> open_bits))
         return np.repeat(np.add.reduceat(values, firsts), np.diff(firsts, append=len(keys)))
 
-    levels = []
-    for bit in reversed(range(8)):
+    logits = np.empty((len(keys), 8), np.int8)
+    for bit in range(8):
         ones = totals(counts * (keys >> bit & 1), bit + 1)
-        levels.append(np.log((ones + PRIOR_COUNT) / (totals(counts, bit + 1) - ones + PRIOR_COUNT)))
-    logits = np.rint(np.stack(levels, axis=1) / LOGIT_UNIT).clip(-127, 127).astype(np.int8).view(np.int64).ravel()
-    return pa.record_batch({"key": keys, "logits": logits, "occurrences": totals(counts, 8)})
+        level = np.log((ones + PRIOR_COUNT) / (totals(counts, bit + 1) - ones + PRIOR_COUNT))
+        logits[:, 7 - bit] = np.rint(level / LOGIT_UNIT).clip(-127, 127)
+    return pa.record_batch(
+        {
+            "key": keys,
+            "logits": logits.view(np.int64).ravel(),
+            "priority": np.log2(counts).astype(np.int8),
+            "occurrences": totals(counts, 8),
+        }
+    )

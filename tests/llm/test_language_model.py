@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from martwright.llm import context_mixing, queries
@@ -156,3 +157,62 @@ def test_every_chunk_of_a_block_gets_its_own_answers(spark, model, monkeypatch):
     expected = model.bits([normalised((text or "").encode()) for text in texts.values()])
     assert [scores[doc_id].bits for doc_id in texts] == pytest.approx(expected)
     assert context_mixing_scores(documents(spark, {}), small).isEmpty()
+
+
+def test_most_keys_held_in_memory_are_found_without_a_search(model, monkeypatch):
+    searched, nearest = [], context_mixing.ContextModel._nearest
+
+    def counted(self, keys):
+        searched.append(len(keys))
+        return nearest(self, keys)
+
+    monkeypatch.setattr(context_mixing.ContextModel, "_nearest", counted)
+    texts = [normalised(text.encode()) for text in TRAINING.values()]
+    for look_up in (model.bits, model.missing_keys):
+        searched.clear()
+        look_up(texts)
+        assert sum(searched) < len(model.keys) / 2
+
+
+@pytest.mark.parametrize("entries", [0, 1, 500, None])
+def test_the_hash_table_gives_what_a_search_gives(model, entries):
+    part = context_mixing.ContextModel(model.keys[:entries], model.logits[:entries])
+    # The noise is made up for the test.
+    symbols, _ = context_mixing._Symbols.of([prose(7, 9000).encode(), random.Random(0).randbytes(3000)])
+    logits = part.logits_of(symbols)
+    for predictor, piece, keys in symbols.keys():
+        assert np.array_equal(logits[predictor, piece], part.look_up(keys))
+
+
+def test_an_empty_slot_is_not_taken_for_a_key():
+    untrained = context_mixing.ContextModel(np.empty(0, np.int64), np.empty(0, np.int64))
+    assert {0, 1} <= set(untrained.missing_keys([b"\0" * 9 + b"\1"]))
+
+
+def test_counts_are_shuffled_as_one_row_for_each_bucket(model):
+    texts = pa.record_batch({"text": list(TRAINING.values())})
+    sent = [batch for task in (texts[:15], texts[15:]) for batch in context_mixing._count_parcels([task], 5)]
+    parcels = pa.Table.from_batches(sent).sort_by("receiver")
+    assert parcels.num_rows == 2 * 5
+    entries = pa.Table.from_batches(context_mixing._entries(parcels.to_batches(max_chunksize=3)))
+    assert np.array_equal(entries["key"], model.keys) and np.array_equal(entries["logits"], model.logits)
+
+
+def test_many_texts_share_each_step_and_keep_their_own_scores(model, monkeypatch):
+    texts = [prose(seed, 200).encode()[:seed] for seed in range(400)]
+    alone = [model.bits([text])[0] for text in texts]
+    widths, step = [], context_mixing._Mixers.predict_then_learn
+
+    def counted(self, inputs, *others):
+        widths.append(inputs.shape[2])
+        return step(self, inputs, *others)
+
+    monkeypatch.setattr(context_mixing._Mixers, "predict_then_learn", counted)
+    assert model.bits(texts) == pytest.approx(alone)
+    assert widths == [32, 32, 64, 128, 256]
+
+
+def test_normalising_changes_only_capitals_and_white_space():
+    chance, alphabet = random.Random(0), bytes(range(256)) + b" \t\n\v\f\r" * 40
+    for text in [b" " * 99, b"a" + b" " * 99 + b"b", *(bytes(chance.choices(alphabet, k=size)) for size in range(200))]:
+        assert normalised(text) == b" ".join(text.lower().split()) + b"\n"
