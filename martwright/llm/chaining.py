@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
-from itertools import count, islice
+from itertools import compress, count, islice
+from operator import ne
 from typing import NamedTuple
 
 import numpy as np
@@ -52,14 +53,16 @@ class PrefixMaxima:
 
     def raise_to(self, slot: int, value: tuple) -> None:
         """Slots are numbered from 1."""
-        while slot < len(self._nodes):
-            self._nodes[slot] = max(self._nodes[slot], value)
+        nodes = self._nodes
+        while slot < len(nodes) and nodes[slot] < value:
+            nodes[slot] = value
             slot += slot & -slot
 
     def largest(self, slots: int) -> tuple:
         best = self._nodes[0]
         while slots:
-            best = max(best, self._nodes[slots])
+            if self._nodes[slots] > best:
+                best = self._nodes[slots]
             slots &= slots - 1
         return best
 
@@ -187,7 +190,7 @@ def aligned_passages(
 
 def _may_be_in_passage(words: Sequence, others: set, share: float, least_words: int, least_equal: int) -> np.ndarray:
     """Which words lie in a long enough stretch whose ends and `share` of all are among `others`, as in any passage."""
-    places = np.flatnonzero(np.fromiter(map(others.__contains__, words), bool, len(words)))
+    places = np.frombuffer(bytes(map(others.__contains__, words)), bool).nonzero()[0]
     if len(places) < least_equal:
         return np.zeros(len(words) + 1, bool)
     firsts = np.arange(len(places))
@@ -226,29 +229,34 @@ def _furthest_ends(left: np.ndarray, right: np.ndarray, origins: np.ndarray, all
 
     By text, number of edits and origin: the most words up to an equal pair, or a large negative number.
     """
-    nowhere, size, origins = -4 * LONGEST_GAP, len(left), origins[:, None]
-    # `is_equal[size + j - i, i]` compares the words before i and j, and `stops` says how far equal words lead on.
+    nowhere, size = np.int16(-4 * LONGEST_GAP), len(left)
+    # `is_equal[i, size + j - i]` compares the words before i and j, and `stops` says how far equal words lead on.
     padded = np.concatenate([np.full(size + 1, -1, np.int16), right, np.full(size + 1, -1, np.int16)])
-    is_equal = sliding_window_view(padded, size + 2) == np.concatenate([[-2], left, [-2]], dtype=np.int16)
-    stops = np.where(is_equal[:, :0:-1], np.int16(size), np.arange(size, -1, -1, dtype=np.int16))
-    stops = np.minimum.accumulate(stops, axis=1)[:, ::-1]
-    right_sizes = np.minimum(len(right) - origins, LONGEST_GAP)
-    front, shifts, limits, found = np.zeros_like(origins), np.arange(1), np.minimum(right_sizes, size), []
+    width = np.int64(size + len(right) + 1)
+    is_equal = sliding_window_view(padded, width) == np.concatenate([[-2], left, [-2]], dtype=np.int16)[:, None]
+    steps = np.arange(size + 1, dtype=np.int16)[:, None]
+    stops = steps + is_equal[1:] * (size - steps)
+    for step in reversed(range(size)):
+        np.minimum(stops[step], stops[step + 1], out=stops[step])
+    right_sizes = np.minimum(len(right) - origins, LONGEST_GAP).astype(np.int16)
+    # A front has a row for each shift and a column for each origin. What its dead cells look up is never used.
+    front, shifts = np.zeros((1, len(origins)), np.int16), np.zeros((1, 1), np.int16)
+    limits, found = np.minimum(right_sizes, size), []
     for edits in count():
         is_live = front >= 0
         if not is_live.any():
             break
-        diagonals = (size + origins + shifts) * is_live
-        i = np.minimum(stops[diagonals, front * is_live], limits) * is_live
-        ends = np.where(is_live & is_equal[diagonals, i], i, nowhere) if edits else i
-        found.append((ends.max(axis=1), (ends + shifts).max(axis=1)))
-        pursued = np.full((len(origins), len(shifts) + 4), nowhere)
-        goes_on = is_live & (edits < allowed + rate * (i + np.maximum(shifts, 0) - edits))
-        np.copyto(pursued[:, 2:-2], i, where=goes_on)
-        shifts = np.arange(-edits - 1, edits + 2)
+        diagonals = origins + (size + shifts)
+        i = np.minimum(stops.take(front * width + diagonals, mode="clip"), limits)
+        ends = np.where(is_live & is_equal.take(i * width + diagonals, mode="clip"), i, nowhere) if edits else i
+        found.append((ends.max(axis=0), (ends + shifts).max(axis=0)))
+        pursued = np.full((len(shifts) + 4, len(origins)), nowhere)
+        goes_on = is_live & (edits < allowed + rate * (i + (np.maximum(shifts, 0) - edits)))
+        np.copyto(pursued[2:-2], i, where=goes_on)
+        shifts = np.arange(-edits - 1, edits + 2, dtype=np.int16)[:, None]
         limits = np.minimum(right_sizes - shifts, size)
-        moves = np.array([pursued[:, 1:-1] + 1, pursued[:, 2:] + 1, pursued[:, :-2]])
-        front = np.where(moves <= limits, moves, nowhere).max(axis=0)
+        moves = np.array([pursued[1:-1] + 1, pursued[2:] + 1, pursued[:-2]])
+        front = (moves + (moves > limits) * nowhere).max(axis=0)
     return np.swapaxes(found, 0, 1)
 
 
@@ -265,10 +273,16 @@ def edit_distance(left: Sequence, right: Sequence, most: int) -> int:
     """The Levenshtein distance if it is at most `most`. Otherwise the cost of pairing the words off in order."""
     if left == right:
         return 0
-    for edits, i, j in _wavefronts(left, right, lambda edits, i, j: edits < most):
-        if i == len(left) and j == len(right):
-            return edits
-    return sum(a != b for a, b in zip(left, right)) + abs(len(left) - len(right))
+    shorter, longer = sorted((left, right), key=len)
+    paired = sum(map(ne, left, right)) + len(longer) - len(shorter)
+    # Each word that the other side lacks costs an edit, which mostly shows that nothing beats pairing them off.
+    least = len(longer) - min(sum(map(set(shorter).__contains__, longer)), len(shorter))
+    most = min(most, paired - 1)
+    if least <= most:
+        for edits, i, j in _wavefronts(left, right, lambda edits, i, j: edits < most):
+            if i == len(left) and j == len(right):
+                return edits
+    return paired
 
 
 def _surroundings(words: Sequence, source: Sequence, match: Match) -> tuple[list[Sequence], list[Sequence]]:
@@ -315,6 +329,13 @@ def _extended(words: Sequence, source: Sequence, passage: Match, edit_penalty: f
 
 def _best_prefixes(left: Sequence, right: Sequence, edit_penalty: float) -> tuple[int, int, int]:
     """The edits and lengths of the two prefixes whose words outweigh their edits the most."""
+    equal = next(compress(count(), map(ne, left, right)), min(len(left), len(right)))
+    if edit_penalty >= 4:
+        # Short of three equal words in a row, an edit gains three words at most, and the search gives up before `end`.
+        end = equal + 3 * (int((MOST_EDITS_AT_END - 1) * edit_penalty / (edit_penalty - 3)) + 2) + 1
+        own, other = (zip(side[equal:end], side[equal + 1 : end], side[equal + 2 : end]) for side in (left, right))
+        if set(own).isdisjoint(other):
+            return 0, equal, equal
     best, best_score = (0, 0, 0), 0.0
 
     def is_promising(edits: int, i: int, j: int) -> bool:

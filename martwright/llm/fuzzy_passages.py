@@ -23,24 +23,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import LOW_HALF, distinct, is_new, minimizers, mixed, ranges
+from martwright.llm.arrays import LOW_HALF, is_new, minimizers, mixed, offsets_of, ranges
 from martwright.llm.batches import MEGABYTE, text_chunks, utf8
-from martwright.llm.blocks import PARCEL_COLUMNS, block_chunks, buckets_of, packed, text_blocks, unpacked
+from martwright.llm.blocks import PARCEL_COLUMNS, buckets_of, packed, text_blocks, unpacked
 from martwright.llm.chaining import LONGEST_GAP, Match, aligned_passages, best_chains, most_edits, seed_runs
 from martwright.llm.corpus import materialized, plain_texts
+from martwright.llm.word_blocks import block_ids, block_words, word_blocks
 from martwright.llm.words import HashedWords, ngram_hashes
 from martwright.operators.frames import union_all
 
 MARGIN_BYTES_PER_WORD = 12
 # Seeds are joined in so many slices, one after another, so that only one slice's shuffle is on disk at a time.
-# A seed's slice is given by the leading bits of its hash.
+# A seed's slice is given by the leading bits of its hash. Winnowed seeds, few but costly to find, are all in the first.
 SLICE_BITS = 2
 SEED_SLICES = 2**SLICE_BITS
+# Likewise, the blocks are shuffled with their answers in so many turns.
+CHAINING_TURNS = 2
 
 CHAIN_COLUMNS = ("doc_id", "source_id", "first_byte", "last_byte", "source_first_byte", "source_last_byte")
 CHAIN_SCHEMA = ", ".join(f"{name} long" for name in CHAIN_COLUMNS) + ", matches array<long>"
 CHAIN_TYPE = pa.struct([*((name, pa.int64()) for name in CHAIN_COLUMNS), ("matches", pa.list_(pa.int64()))])
 LEAD_COLUMNS = f"doc_id long, chains array<struct<{CHAIN_SCHEMA}>>, stretches array<long>, repeats array<long>"
+WINDOW_NAMES = ("hash", "doc_id", "word", "first_byte", "last_byte", "is_open")
 WINDOW_COLUMNS = "hash long, doc_id long, word long, first_byte long, last_byte long, is_open boolean"
 PASSAGE_COLUMNS = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "n_words", "n_edits")
 
@@ -67,31 +71,42 @@ def fuzzy_passages(
         raise ValueError("min_words is too small to be sure of holding a seed")
     search = _Search(min_words, min_identity, seed_words, window)
     texts = plain_texts(documents)
+    dealt, block_count = text_blocks(texts)
 
-    leads = _leads(texts, search)
+    with word_blocks(dealt) as blocks:
+        leads = _leads(blocks, block_count, search)
     seeded = materialized(_aligned(leads.select(F.inline("chains")), texts, search))
     stretches = leads.where(F.size("stretches") > 0).drop("chains")
-    remaining = materialized(_exact_chains(stretches, seeded, texts, search))
+    windows = materialized(_recurring_windows(stretches, seeded, dealt, block_count, search))
+    remaining = materialized(_exact_chains(windows, search))
     return _outermost(seeded.unionByName(_aligned(remaining, texts, search)))
 
 
-def _leads(texts: DataFrame, search: _Search) -> DataFrame:
+def _leads(blocks: DataFrame, block_count: int, search: _Search) -> DataFrame:
     """Tell each block where the seeds that it shares with other blocks first occur, and chain them there."""
-    texts, block_count = text_blocks(texts)
-    blocks, buckets = texts.groupBy("block"), math.ceil(block_count / SEED_SLICES) * SEED_SLICES
+    buckets = math.ceil(block_count / SEED_SLICES) * SEED_SLICES
 
     def sources(part: int) -> DataFrame:
-        def offered(key: tuple, block: pa.Table) -> pa.Table:
-            return search.seeds(block, part).parcels(key[0].as_py(), buckets)
+        def offered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, block in enumerate(batch["block"].to_pylist()):
+                    yield from search.seeds(batch.slice(row, 1), part).parcels(block, buckets).to_batches()
 
-        offers = blocks.applyInArrow(offered, PARCEL_COLUMNS)
+        offers = blocks.mapInArrow(offered, PARCEL_COLUMNS)
         return materialized(offers.groupBy("receiver").applyInArrow(_first_occurrences, PARCEL_COLUMNS))
 
     def chained(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return search.leads(block, answers, buckets)
+        found = search.leads(block, answers, buckets)
+        return found.append_column("block", pa.repeat(block["block"][0], len(found)))
 
-    answered = blocks.cogroup(union_all(map(sources, range(SEED_SLICES))).groupBy("receiver"))
-    return materialized(answered.applyInArrow(chained, LEAD_COLUMNS))
+    def leads(answers: DataFrame, turn: int) -> DataFrame:
+        own, theirs = (
+            rows.where(F.col(key) % CHAINING_TURNS == turn).groupBy(key)
+            for rows, key in ((blocks, "block"), (answers, "receiver"))
+        )
+        return materialized(own.cogroup(theirs).applyInArrow(chained, f"{LEAD_COLUMNS}, block long"))
+
+    return union_all(map(partial(leads, union_all(map(sources, range(SEED_SLICES)))), range(CHAINING_TURNS)))
 
 
 def _first_occurrences(key: tuple, offers: pa.Table) -> pa.Table:
@@ -99,14 +114,15 @@ def _first_occurrences(key: tuple, offers: pa.Table) -> pa.Table:
     offers = offers.sort_by("sender")
     (seeds, doc_ids, places), sizes = unpacked(offers, 3)
     # The seeds of one bucket agree in their leading bits, so they are ordered by the others.
-    codes, firsts = _earliest(seeds.byteswap())
-    shared = np.flatnonzero((np.bincount(codes) > 1)[codes])
-    codes, least_ids = codes[shared], doc_ids[firsts]
-    np.minimum.at(least_ids, codes, doc_ids[shared])
-    is_source = doc_ids[shared] == least_ids[codes]
-    firsts[codes[is_source]] = shared[is_source]
-    numbers, sources = ranges(0, sizes)[shared], firsts[codes]
-    blocks = np.repeat(offers["sender"].to_numpy(), sizes)[shared]
+    order, seeds = _stable_sort(seeds.byteswap())
+    kept = np.flatnonzero(_recurs(seeds))
+    shared, is_first = order[kept], is_new(seeds[kept])
+    codes, ids = np.cumsum(is_first) - 1, doc_ids[shared]
+    least_ids = np.minimum.reduceat(ids, np.flatnonzero(is_first))
+    shared, sources = _sorted_pairs(shared, shared.compress(ids == least_ids[codes])[codes])
+    starts = offsets_of(sizes)
+    counts = np.diff(np.searchsorted(shared, starts))
+    numbers, blocks = shared - np.repeat(starts[:-1], counts), np.repeat(offers["sender"].to_numpy(), counts)
     return packed(key[0].as_py(), blocks, [numbers, doc_ids[sources], places[sources]])
 
 
@@ -115,12 +131,44 @@ def _aligned(chains: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
     return _with_excerpts(chains, texts, search.margin).mapInArrow(search.passages, columns)
 
 
-def _exact_chains(stretches: DataFrame, passages: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
-    """A chain for each run of `min_words`-word windows that an earlier document has and no passage contains."""
+def _recurring_windows(
+    stretches: DataFrame, passages: DataFrame, texts: DataFrame, buckets: int, search: _Search
+) -> DataFrame:
+    """The `windows` of the stretches that occur more than once. Most do not, and those never become rows."""
+
+    def offered(key: tuple, block: pa.Table, leads: pa.Table) -> pa.Table:
+        leads = leads.sort_by("doc_id")
+        leads = leads.append_column("text", block["text"].take(pc.index_in(leads["doc_id"], block["doc_id"])))
+        found = [np.stack(batch.columns) for batch in search.windows(leads.to_batches())]
+        return _window_parcels(key[0].as_py(), np.hstack([np.empty((len(WINDOW_NAMES), 0), np.int64), *found]), buckets)
+
     explained = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "n_edits")).alias("spans"))
-    windows = materialized(
-        texts.join(stretches.join(explained, "doc_id", "left"), "doc_id").mapInArrow(search.windows, WINDOW_COLUMNS)
-    )
+    blocks = texts.groupBy("block").cogroup(stretches.join(explained, "doc_id", "left").groupBy("block"))
+    return blocks.applyInArrow(offered, PARCEL_COLUMNS).groupBy("receiver").applyInArrow(_recurring, WINDOW_COLUMNS)
+
+
+def _window_parcels(block: int, windows: np.ndarray, buckets: int) -> pa.Table:
+    """A block's windows, each marked if it recurs there.
+
+    Only the first with a hash goes to the hash's bucket. The others are spread evenly, so no common one fills a bucket.
+    """
+    order, hashes = _stable_sort(windows[0])
+    receivers = np.where(is_new(hashes), buckets_of(hashes, buckets), (block + order) % buckets)
+    receivers, ranks = _sorted_pairs(receivers, np.arange(len(order)))
+    return packed(block, receivers, [*windows.take(order[ranks], axis=1), _recurs(hashes)[ranks].astype(np.int64)])
+
+
+def _recurring(parcels: pa.Table) -> pa.Table:
+    """The windows in a bucket that recur in their own block or in another."""
+    (*columns, is_open, is_marked), _ = unpacked(parcels, len(WINDOW_NAMES) + 1)
+    order, hashes = _stable_sort(columns[0].byteswap())
+    is_kept = is_marked > 0
+    is_kept[order.compress(_recurs(hashes))] = True
+    return pa.table([column[is_kept] for column in (*columns, is_open > 0)], names=WINDOW_NAMES)
+
+
+def _exact_chains(windows: DataFrame, search: _Search) -> DataFrame:
+    """A chain for each run of `min_words`-word windows that an earlier document has and no passage contains."""
     unexplained = windows.where("is_open")
     sources = materialized(
         windows.join(materialized(unexplained.select("hash").distinct()), "hash")
@@ -176,38 +224,58 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFram
 
 @dataclass(frozen=True)
 class _Seeds:
-    """The seeds of a block: its different `hashes` in order, and `codes` into them for all occurrences.
+    """The seeds of a block: its different `hashes` in order, and the `occurrences` of each, earliest first.
 
-    An occurrence has its row in `doc_ids` and a place, which is a word's number in its text in the high half of a
-    long and its byte offset in the low half. `firsts` has the earliest occurrence of each hash.
+    Those of hash i lie from `bounds[i]` to `bounds[i + 1]`, and point into `rows` and `places`. A row is an index
+    of `doc_ids`. A place is a word's number in its text in the high half of a long and its byte offset in the low half.
     """
 
     doc_ids: np.ndarray
     hashes: np.ndarray
-    firsts: np.ndarray
-    codes: np.ndarray
+    bounds: np.ndarray
+    occurrences: np.ndarray
     rows: np.ndarray
     places: np.ndarray
 
-    def sources(self) -> tuple[np.ndarray, np.ndarray]:
-        """The first document and place of each hash within the block."""
-        return self.doc_ids[self.rows[self.firsts]], self.places[self.firsts]
+    @classmethod
+    def of(cls, doc_ids: np.ndarray, kmers: np.ndarray, rows: np.ndarray, places: np.ndarray) -> _Seeds:
+        """A k-mer's n-th occurrence in a text looks for the n-th in its source, and the first, so it is two seeds."""
+        order, hashes = _stable_sort(kmers)
+        later = np.flatnonzero(~is_new(hashes))
+        again = later.compress(rows[order[later]] == rows[order[later - 1]])
+        steps = np.arange(len(again))
+        numbers = steps + 1 - np.maximum.accumulate(steps * is_new(again - steps))
+        # Numbers are scrambled within the slice, or those of one much repeated k-mer would all fall into one bucket.
+        ranks, numbered = _stable_sort(hashes[again] ^ (mixed(numbers.view(np.uint64)) >> SLICE_BITS).view(np.int64))
+        slots = np.searchsorted(hashes, numbered)
+        hashes, order = np.insert(hashes, slots, numbered), np.insert(order, slots, order[again[ranks]])
+        firsts = np.flatnonzero(is_new(hashes))
+        return cls(doc_ids, hashes[firsts], np.append(firsts, len(order)), order, rows, places)
+
+    def sources(self, numbers: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        """The first document and place of these of the hashes within the block."""
+        firsts = self.occurrences[self.bounds[:-1][numbers]]
+        return self.doc_ids[self.rows[firsts]], self.places[firsts]
 
     def parcels(self, block: int, buckets: int) -> pa.Table:
-        return packed(block, buckets_of(self.hashes, buckets), [self.hashes, *self.sources()])
+        return packed(block, buckets_of(self.hashes, buckets), [self.hashes, *self.sources(slice(None))])
 
     def hits(self, answers: pa.Table, buckets: int) -> np.ndarray:
         """The row and place of each seed that several documents have, with its first document and place there."""
         (numbers, *elsewhere), sizes = unpacked(answers, 3)
         parcel_starts = np.searchsorted(buckets_of(self.hashes, buckets), answers["sender"].to_numpy())
-        numbers = numbers + np.repeat(parcel_starts, sizes)
-        source_ids, source_places = self.sources()
-        source_ids[numbers], source_places[numbers] = elsewhere
-        is_shared = np.zeros(len(self.hashes), bool)
-        is_shared[numbers] = True
-        is_shared[self.codes.compress(source_ids[self.codes] != self.doc_ids[self.rows])] = True
-        chosen = np.flatnonzero(is_shared[self.codes])
-        codes = self.codes[chosen]
+        numbers, counts = numbers + np.repeat(parcel_starts, sizes), np.diff(self.bounds)
+        is_local = counts > 1
+        is_local[numbers] = False
+        local = np.flatnonzero(is_local)
+        first_rows, last_rows = self.rows[self.occurrences[np.stack([self.bounds[local], self.bounds[local + 1] - 1])]]
+        local = local.compress(first_rows != last_rows)
+        source_ids, source_places = map(np.append, elsewhere, self.sources(local))
+        shared = np.append(numbers, local)
+        counts = counts[shared]
+        chosen, codes = _sorted_pairs(
+            self.occurrences[ranges(self.bounds[shared], counts)], np.repeat(np.arange(len(shared)), counts)
+        )
         return np.stack([self.rows[chosen], self.places[chosen], source_ids[codes], source_places[codes]])
 
 
@@ -237,23 +305,21 @@ class _Search:
         """Sizes with their most edits. Of any longer passage, one half is a passage too."""
         return [(size, most_edits(size, self.min_identity)) for size in range(self.min_words, 2 * self.min_words)]
 
-    def seeds(self, block: pa.Table, part: int | None = None) -> _Seeds:
+    def seeds(self, block: pa.Table | pa.RecordBatch, part: int | None = None) -> _Seeds:
         """All the seeds of a block, or those in one slice."""
-        windows_by_size = {self.seed_words: self.window} | {self.intact_words: 1}
+        longer = {} if part and self.window > 1 else {self.seed_words: self.window}
+        windows_by_size = longer | {self.intact_words: 1}
         found, rows_before = [], 0
-        for chunk in block_chunks(block, MEGABYTE // 8):
-            words = HashedWords.of(utf8(pc.ascii_lower(chunk["text"])))
+        for words in block_words(block):
             for size, window in windows_by_size.items():
                 hashes, rows, places = _winnowed_seeds(words, size, window, part)
                 found.append((hashes, rows + rows_before, places))
-            rows_before += chunk.num_rows
-        hashes, rows, places = map(np.concatenate, zip(*found))
-        codes, firsts = _earliest(hashes)
-        return _Seeds(np.sort(block["doc_id"].to_numpy()), hashes[firsts], firsts, codes, rows, places)
+            rows_before += len(words.bounds) - 1
+        return _Seeds.of(block_ids(block), *map(np.concatenate, zip(*found)))
 
     def leads(self, block: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
         """Each document's chains with earlier ones, and what it may share exactly with any other or an earlier one."""
-        doc_ids, hits = np.sort(block["doc_id"].to_numpy()), self.seeds(block).hits(answers, buckets)
+        doc_ids, hits = block_ids(block), self.seeds(block).hits(answers, buckets)
         # With its row in the high half, a word's position is far from all those of other documents.
         positions, is_repeat = hits[0] << 32 | hits[1] >> 32, hits[2] < doc_ids[hits[0]]
         chains = [[] for _ in doc_ids]
@@ -263,13 +329,16 @@ class _Search:
             {
                 "doc_id": doc_ids,
                 "chains": pa.array(chains, pa.list_(CHAIN_TYPE)),
-                "stretches": self._unbroken_stretches(distinct(positions), len(doc_ids)),
-                "repeats": self._unbroken_stretches(distinct(positions[is_repeat]), len(doc_ids)),
+                "stretches": self._unbroken_stretches(positions, len(doc_ids)),
+                "repeats": self._unbroken_stretches(positions[is_repeat], len(doc_ids)),
             }
         )
 
     def _unbroken_stretches(self, positions: np.ndarray, rows: int) -> pa.Array:
         """For each row the start and end, in turn, of each stretch of `min_words` words or more with all its seeds."""
+        # The positions come in long ascending runs, which a stable sort only has to merge.
+        positions = np.sort(positions, kind="stable")
+        positions = positions.compress(is_new(positions))
         is_first = is_new(positions - np.arange(len(positions)))
         starts, ends = positions[is_first], positions[np.roll(is_first, -1)] + self.intact_words
         edges = np.stack([starts, ends], axis=1)[ends - starts >= self.min_words].ravel()
@@ -282,32 +351,33 @@ class _Search:
         Those have a source already and cannot be one. A window is open if it is within `repeats` and in no span.
         """
         for chunk in text_chunks(batches, MEGABYTE // 2):
-            texts = utf8(pc.ascii_lower(chunk["text"]))
-            words, found = HashedWords.of(texts), []
-            hashes = ngram_hashes(words.hashes, self.min_words).view(np.int64)
-            for text, first_word, row in zip(texts, words.bounds, chunk.drop_columns("text").to_pylist()):
-                starts, ends = np.reshape(row["stretches"], (-1, 2)).T
-                sizes = np.fromiter(map(len, text.split(None, ends[-1])), np.int64)
-                firsts = ranges(starts, np.maximum(np.minimum(ends, len(sizes)) - starts - self.min_words + 1, 0))
-                lasts = firsts + self.min_words - 1
-                first_bytes = words.byte_offsets[first_word + firsts]
-                last_bytes = words.byte_offsets[first_word + lasts] + sizes[lasts]
-                spans = np.array([tuple(span.values()) for span in row["spans"] or []], np.int64).reshape(-1, 3)
-                is_needed = _reach(*spans[spans[:, 2] == 0, :2].T, first_bytes) < last_bytes
-                if not is_needed.any():
-                    continue
-                is_repeat = _reach(*np.array(row["repeats"], np.int64).reshape(-1, 2).T, firsts) > lasts
-                columns = {
-                    "hash": hashes[first_word + firsts],
-                    "doc_id": np.full(len(firsts), row["doc_id"]),
-                    "word": firsts,
-                    "first_byte": first_bytes,
-                    "last_byte": last_bytes,
-                    "is_open": is_repeat & (_reach(*spans[:, :2].T, first_bytes) < last_bytes),
+            words, sizes = HashedWords.with_sizes(utf8(pc.ascii_lower(chunk["text"])))
+            starts, ends = _positions(chunk["stretches"], chunk["stretches"].flatten()).reshape(-1, 2).T
+            ends = np.minimum(ends, ends & ~LOW_HALF | np.diff(words.bounds)[ends >> 32])
+            firsts = ranges(starts, np.maximum(ends - starts - self.min_words + 1, 0))
+            first_words = words.bounds[firsts >> 32] + (firsts & LOW_HALF)
+            last_words = first_words + self.min_words - 1
+            first_bytes = firsts & ~LOW_HALF | words.byte_offsets[first_words]
+            last_bytes = firsts & ~LOW_HALF | words.byte_offsets[last_words] + sizes[last_words]
+
+            *edges, edits = chunk["spans"].flatten().flatten()
+            spans = np.stack([_positions(chunk["spans"], edge) for edge in edges])
+            needed = np.flatnonzero(_reach(*spans[:, edits.to_numpy() == 0], first_bytes) < last_bytes)
+            if not len(needed):
+                continue
+            firsts, first_bytes, last_bytes = firsts[needed], first_bytes[needed], last_bytes[needed]
+            repeats = _positions(chunk["repeats"], chunk["repeats"].flatten()).reshape(-1, 2).T
+            is_repeat = _reach(*repeats, firsts) >= firsts + self.min_words
+            yield pa.record_batch(
+                {
+                    "hash": ngram_hashes(words.hashes, self.min_words).view(np.int64)[first_words[needed]],
+                    "doc_id": chunk["doc_id"].to_numpy()[firsts >> 32],
+                    "word": firsts & LOW_HALF,
+                    "first_byte": first_bytes & LOW_HALF,
+                    "last_byte": last_bytes & LOW_HALF,
+                    "is_open": is_repeat & (_reach(*spans, first_bytes) < last_bytes),
                 }
-                found.append(pa.record_batch({name: column[is_needed] for name, column in columns.items()}))
-            if found:
-                yield pa.concat_batches(found)
+            )
 
     def _chains(
         self, positions: np.ndarray, places: np.ndarray, source_ids: np.ndarray, source_places: np.ndarray
@@ -347,21 +417,21 @@ class _Search:
 
     def _may_be_chained(self, starts: np.ndarray, source_ids: np.ndarray, source_starts: np.ndarray) -> np.ndarray:
         """Which hits lie close enough to others, in both texts, for a chain of `least_span` words, or touch those."""
-        groups = source_ids
+        kept, groups = np.arange(len(starts)), source_ids
         for positions in (starts, source_starts):
-            order = np.lexsort((positions, groups))
-            is_first = is_new(groups[order])
-            is_first[1:] |= np.diff(positions[order]) > LONGEST_GAP + self.intact_words
-            groups = np.empty_like(order)
-            groups[order] = np.cumsum(is_first) - 1
-        firsts = np.minimum.reduceat(starts[order], np.flatnonzero(is_first))
-        ends = np.maximum.reduceat(starts[order], np.flatnonzero(is_first)) + self.intact_words
-        is_long = ends - firsts >= self.least_span
+            order = np.lexsort((positions[kept], groups))
+            kept, is_first = kept[order], is_new(groups[order])
+            is_first[1:] |= np.diff(positions[kept]) > LONGEST_GAP + self.intact_words
+            firsts = np.minimum.reduceat(starts[kept], np.flatnonzero(is_first))
+            ends = np.maximum.reduceat(starts[kept], np.flatnonzero(is_first)) + self.intact_words
+            is_long, groups = ends - firsts >= self.least_span, np.cumsum(is_first) - 1
+            # Dividing a short group further cannot give a long one.
+            kept, groups = np.compress(is_long[groups], [kept, groups], axis=1)
         return _reach(firsts[is_long], ends[is_long], starts + self.intact_words - 1) > starts
 
     def passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [passage for chain in batch.to_pylist() for passage in self._chain_passages(chain)]
+            found = [passage for chain in _chain_rows(batch) for passage in self._chain_passages(chain)]
             if found:
                 yield pa.record_batch(list(map(list, zip(*found))), names=[*PASSAGE_COLUMNS, "identity"])
 
@@ -389,11 +459,15 @@ class _Excerpt:
     """The whole words among the bytes that were fetched around a chain."""
 
     def __init__(self, data: bytes, first_byte: int, last_byte: int, margin: int) -> None:
-        self._data, self._offset = data, max(first_byte - margin, 0)
-        self._cut_words = int(self._offset > 0 and not data[:1].isspace())
-        ends_in_cut_word = self._offset + len(data) == last_byte + margin and not data[-1:].isspace()
-        self.words = data.lower().split()[self._cut_words : -1 if ends_in_cut_word else None]
-        self._first_seed = len(data[: first_byte - self._offset].split()) - self._cut_words
+        self._offset = offset = max(first_byte - margin, 0)
+        starts_in_cut_word = offset > 0 and not data[:1].isspace()
+        ends_in_cut_word = offset + len(data) == last_byte + margin and not data[-1:].isspace()
+        self._before, self._rest = data[: first_byte - offset].lower(), data[first_byte - offset :].lower()
+        self.words = self._before.split()[starts_in_cut_word:]
+        self._first_seed, self._first_byte = len(self.words), first_byte
+        self.words += self._rest.split()
+        if ends_in_cut_word:
+            self.words.pop()
 
     def index(self, words_from_first_seed: int) -> int:
         return min(self._first_seed + words_from_first_seed, len(self.words))
@@ -403,47 +477,81 @@ class _Excerpt:
         return self._byte_of(start), self._byte_of(end - 1) + len(self.words[end - 1])
 
     def _byte_of(self, index: int) -> int:
-        return self._offset + len(self._data) - len(self._data.split(None, index + self._cut_words)[-1])
+        """Counted from the first seed, near which most passages start."""
+        if index >= self._first_seed:
+            return self._first_byte + len(self._rest) - len(self._rest.split(None, index - self._first_seed)[-1])
+        return len(self._before.rsplit(None, self._first_seed - index - 1)[0]) - len(self.words[index]) + self._offset
+
+
+def _chain_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch without nulls. Converting whole columns is much faster than `to_pylist`."""
+
+    def values(column: pa.Array) -> list:
+        if not pa.types.is_nested(column.type):
+            return column.to_numpy(zero_copy_only=False).tolist()
+        elements, bounds = values(column.flatten()), offsets_of(column.value_lengths().to_numpy()).tolist()
+        return [elements[start:end] for start, end in pairwise(bounds)]
+
+    names = batch.schema.names
+    return (dict(zip(names, row)) for row in zip(*map(values, batch.columns)))
 
 
 def _winnowed_seeds(words: HashedWords, size: int, window: int, part: int | None) -> tuple[np.ndarray, ...]:
-    """Hashes, rows and places. A k-mer's n-th occurrence in a text looks for the n-th in its source, and the first."""
+    """The hash, row and place of the least k-mer in each window that lies within one text."""
     kmers = ngram_hashes(words.hashes, size)
-    row_of_word = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    windows = max(len(kmers) - window + 1, 0)
-    chosen = np.flatnonzero(row_of_word[:windows] == row_of_word[len(row_of_word) - windows :])
+    is_wanted = np.ones(len(words.hashes), bool)
+    tails = np.minimum(np.diff(words.bounds), size + window - 2)
+    is_wanted[ranges(words.bounds[1:] - tails, tails)] = False
     if window > 1:
-        chosen = minimizers(kmers, window)[chosen]
+        chosen = minimizers(kmers, window)
+        chosen = chosen[is_wanted[: len(chosen)]]
         chosen = chosen.compress(is_new(chosen))
-    # Minimizers are small, so they are scrambled again to spread over the buckets.
-    seeds = (mixed(kmers[chosen]) if window > 1 else kmers[chosen]).view(np.int64)
-    if part is not None:
-        in_slice = np.flatnonzero(buckets_of(seeds, SEED_SLICES) == part)
-        chosen, seeds = chosen[in_slice], seeds[in_slice]
-
-    rows = row_of_word[chosen]
-    places = (chosen - words.bounds[rows]) << 32 | words.byte_offsets[chosen]
-    occurrences = _occurrence_numbers(rows, seeds)
-    again = np.flatnonzero(occurrences)
-    # Numbers are scrambled within the slice, or those of one much repeated k-mer would all fall into one bucket.
-    numbered = seeds ^ (mixed(occurrences.view(np.uint64)) >> SLICE_BITS).view(np.int64)
-    return np.append(numbered, seeds[again]), np.append(rows, rows[again]), np.append(places, places[again])
-
-
-def _stable_order(hashes: np.ndarray) -> np.ndarray:
-    """A stable `argsort`. Sorting the leading bits with the places is faster, and leaves little to put right."""
+        # Minimizers are small, so they are scrambled again to spread over the buckets of their slice.
+        seeds = mixed(kmers[chosen]) >> SLICE_BITS | _slice_start(0)
+    else:
+        if part is not None:
+            is_wanted[: len(kmers)] &= kmers - _slice_start(part) < 2**64 // SEED_SLICES
+        chosen = np.flatnonzero(is_wanted)
+        seeds = kmers[chosen]
+
+    counts = np.diff(np.searchsorted(chosen, words.bounds))
+    places = (chosen - np.repeat(words.bounds[:-1], counts)) << 32 | words.byte_offsets[chosen]
+    return seeds.view(np.int64), np.repeat(np.arange(len(counts)), counts), places
+
+
+def _slice_start(part: int) -> int:
+    """A slice's first hash, unsigned. Like buckets, slices ascend with the signed hashes."""
+    return part << (64 - SLICE_BITS) ^ 2**63
+
+
+def _stable_sort(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable `argsort` and its result. Sorting leading bits with the places is faster, and leaves little to mend."""
     place_mask = (1 << len(hashes).bit_length()) - 1
-    order = np.sort(hashes & ~place_mask | np.arange(len(hashes))) & place_mask
+    order = hashes & ~place_mask | np.arange(len(hashes))
+    order.sort()
+    order &= place_mask
     ordered = hashes[order]
-    return order if (ordered[:-1] <= ordered[1:]).all() else order[np.argsort(ordered, kind="stable")]
+    if (ordered[:-1] <= ordered[1:]).all():
+        return order, ordered
+    mended = np.argsort(ordered, kind="stable")
+    return order[mended], ordered[mended]
+
+
+def _recurs(ordered: np.ndarray) -> np.ndarray:
+    """Which of the sorted values are there more than once."""
+    is_first = is_new(ordered)
+    return ~(is_first & np.roll(is_first, -1))
 
 
-def _earliest(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash's number among the different ones in order, and where each of those first occurs."""
-    order = _stable_order(hashes)
-    is_first, codes = is_new(hashes[order]), np.empty_like(order)
-    codes[order] = np.cumsum(is_first) - 1
-    return codes, order[is_first]
+def _sorted_pairs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both arrays of indices, in order of the keys."""
+    pairs = np.sort(keys << 32 | values)
+    return pairs >> 32, pairs & LOW_HALF
+
+
+def _positions(lists: pa.Array, values: pa.Array) -> np.ndarray:
+    """A value for each element of the lists, with its row in the high half, so that all rows are searched at once."""
+    return pc.list_parent_indices(lists).to_numpy() << 32 | values.to_numpy()
 
 
 def _carries_on(starts: np.ndarray, ends: np.ndarray, long_starts: np.ndarray, long_ends: np.ndarray) -> np.ndarray:
@@ -455,12 +563,3 @@ def _reach(starts: np.ndarray, ends: np.ndarray, positions: np.ndarray) -> np.nd
     """For each position, the furthest end of the spans that start there or before, or 0."""
     order = np.argsort(starts)
     return np.maximum.accumulate(np.append(0, ends[order]))[np.searchsorted(starts[order], positions, "right")]
-
-
-def _occurrence_numbers(rows: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """How often each seed has occurred before in its row."""
-    order = _stable_order(seeds)
-    places = np.arange(len(order))
-    numbers = np.empty_like(places)
-    numbers[order] = places - np.maximum.accumulate(places * (is_new(seeds[order]) | is_new(rows[order])))
-    return numbers

@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from martwright.llm.arrays import GOLDEN, distinct, eight_byte_view, mixed, offsets_of, ranges
 from martwright.llm.batches import utf8
 
-IS_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
+# By the bytes that remain of a word, how many bits of an eight-byte piece lie beyond its end.
+SPARE_BITS = np.arange(64, -1, -8).astype(np.uint64)
 
 
 @dataclass(frozen=True)
@@ -53,30 +54,49 @@ class HashedWords:
 
     @classmethod
     def of(cls, texts: Sequence[bytes]) -> HashedWords:
+        return cls.with_sizes(texts)[0]
+
+    @classmethod
+    def with_sizes(cls, texts: Sequence[bytes]) -> tuple[HashedWords, np.ndarray]:
+        """The words, and the number of bytes in each."""
         data = b" ".join([b"", *texts, b" " * 8])
-        in_word = np.frombuffer(data.translate(IS_IN_WORD), bool)
-        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-        starts, ends = edges[::2], edges[1::2]
+        codes = np.frombuffer(data, np.uint8)
+        in_word = (codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r")))
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
         text_starts = offsets_of([len(text) + 1 for text in texts]) + 1
         bounds = np.searchsorted(starts, text_starts)
-        return cls(_hash_spans(data, starts, ends), starts - np.repeat(text_starts[:-1], np.diff(bounds)), bounds)
+        byte_offsets = starts - np.repeat(text_starts[:-1], np.diff(bounds))
+        return cls(_hash_spans(data, starts, sizes), byte_offsets, bounds), sizes
 
 
-def _hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hash_spans(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Hash eight bytes at a time, each piece salted with the number of bytes that remain from its start."""
-    pieces = (ends - starts + 7) // 8
-    positions = np.repeat(starts, pieces) + 8 * ranges(0, pieces)
-    remaining = (np.repeat(ends, pieces) - positions).view(np.uint64)
-    own_bytes = eight_byte_view(data)[positions] << (64 - 8 * np.minimum(remaining, 8))
-    return np.add.reduceat(mixed(own_bytes + remaining * GOLDEN), offsets_of(pieces)[:-1])
+
+    def hashed(positions: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        own_bytes = eight_byte_view(data)[positions] << SPARE_BITS.take(remaining, mode="clip")
+        return mixed(own_bytes + remaining.view(np.uint64) * GOLDEN)
+
+    # Most words are a single piece, so only the others are cut up.
+    hashes, longer = hashed(starts, sizes), np.flatnonzero(sizes > 8)
+    pieces = (sizes[longer] - 1) // 8
+    owners, skipped = np.repeat(longer, pieces), 8 * ranges(1, pieces)
+    np.add.at(hashes, owners, hashed(starts[owners] + skipped, sizes[owners] - skipped))
+    return hashes
 
 
 def ngram_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every `size` consecutive words, at the position of the first."""
-    count = max(len(word_hashes) - size + 1, 0)
-    combined = word_hashes[:count]
-    for offset in range(1, size):
-        combined = combined * GOLDEN + word_hashes[offset : offset + count]
+    """A hash of every `size` consecutive words, at the position of the first.
+
+    It is a polynomial in the words, so each binary digit of `size` doubles the words covered, and may add one.
+    """
+    combined, covered = word_hashes, 1
+    for digit in f"{size:b}"[1:]:
+        combined = combined[:-covered] * pow(GOLDEN, covered, 2**64) + combined[covered:]
+        covered *= 2
+        if digit == "1":
+            combined = combined[:-1] * GOLDEN + word_hashes[covered:]
+            covered += 1
     return mixed(combined)
 
 

@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from martwright.llm import chaining, queries
 from martwright.llm import fuzzy_passages as search
@@ -191,3 +193,52 @@ def test_ruling_out_places_loses_no_passage(before, after, source_before, source
 def test_seeds_within_reach_merge_into_bounded_matches(positions, reach, expected):
     positions = np.array(positions)
     assert list(zip(*positions[chaining.seed_runs(positions, positions == 0, 4, reach)])) == expected
+
+
+def test_the_texts_are_read_once_for_all_slices_of_the_seeds(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text)
+    texts = documents(spark, dict.fromkeys(range(10), prose(0, 80))).withColumn("text", counted("text"))
+    assert sorted(row.doc_id for row in fuzzy_passages(texts).collect()) == list(range(1, 10))
+    # Once each for their size, the seeds and the windows, and twice for excerpts.
+    assert 10 <= reads.value <= 5 * 10
+
+
+def test_windows_that_occur_once_store_no_rows(spark, monkeypatch):
+    stored, words = stored_row_counts(search, monkeypatch), prose(0, 2000).split()
+    # Made up for the test: the earlier text has every seed of the later one, but in short pieces and backwards.
+    pieces = [" ".join(words[start : start + 8]) for start in reversed(range(0, 2000, 4))]
+    assert fuzzy_passages(documents(spark, {1: " ".join(pieces), 2: " ".join(words)})).isEmpty()
+    assert sum(stored) < 2000 / 2
+
+
+def test_a_common_window_is_spread_over_the_buckets_and_every_recurring_one_is_kept():
+    def parcels(block, hashes):
+        places = np.arange(len(hashes))
+        return search._window_parcels(block, np.stack([hashes, places * 0 + block, *[places] * 3, places % 2]), 4)
+
+    sent = pa.concat_tables([parcels(0, [7] * 100 + [-3, 5]), parcels(1, [6, -3, 7])])
+    kept = [search._recurring(sent.filter(sent["receiver"].to_numpy() == bucket)) for bucket in range(4)]
+    found = sorted((row["doc_id"], row["word"], row["is_open"]) for row in pa.concat_tables(kept).to_pylist())
+    assert found == [*((0, word, word % 2 == 1) for word in range(101)), (1, 1, True), (1, 2, False)]
+    assert max(map(len, kept)) < 30
+
+
+def test_longer_seeds_need_not_be_winnowed(spark):
+    texts = {n: f"{prose(n + 1, 30)} own{n} {prose(0, 70)}" for n in range(6)}
+    found = fuzzy_passages(documents(spark, texts), window=1).select("doc_id", "source_doc_id", "n_words")
+    assert sorted(found.collect()) == [(n, 0, 70) for n in range(1, 6)]
+
+
+@thoroughly
+@given(st.text("abcd", max_size=30), st.text("cdef", max_size=8), st.integers(0, 8), st.sampled_from([4, 5, 20]))
+def test_giving_up_early_loses_no_extension(common, inserted, left_out, penalty):
+    left, right, best, best_score = common * 3, common[:2] + inserted + (common * 3)[2 + left_out :], (0, 0, 0), 0
+
+    def is_promising(edits, i, j):
+        return min(i, j) - penalty * (edits + 1 - chaining.MOST_EDITS_AT_END) >= best_score
+
+    for edits, i, j in chaining._wavefronts(left, right, is_promising):
+        if min(i, j) - penalty * edits > best_score:
+            best, best_score = (edits, i, j), min(i, j) - penalty * edits
+    assert chaining._best_prefixes(left, right, penalty) == best
